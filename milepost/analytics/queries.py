@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from milepost.analytics import factors, incidents, maps, patrols, patterns, segments, timing
+from milepost.analytics import factors, incidents, maps, patrols, patterns, segments, sketches, timing
 from milepost.schema import DIM_LOCATION, SILVER
-from milepost.sources.tables import Export
+from milepost.sources.tables import Export, Warehouse
 
 
 def critical_road_segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,6 +39,12 @@ def segment_expected_accidents(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.expected_serious_accidents(_silver(spark, data_dir))
 
 
+def approx_distinct_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store monthly sketches of the places with accidents, and estimate their number at every level."""
+    monthly = sketches.monthly_sketches(_silver(spark, data_dir))
+    return sketches.distinct_locations(Warehouse.temporary(spark).store(sketches.LOCATION_SKETCHES, monthly))
+
+
 def accident_heat_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accidents and victims on map grids of three resolutions."""
     return maps.heat_grid(_silver(spark, data_dir))
