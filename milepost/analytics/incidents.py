@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from milepost.functions.calendar import moment_of
 from milepost.functions.roads import ROAD, on_roads, to_metres
-from milepost.operators.joins import lookup, measured
+from milepost.operators.joins import lookup
+from milepost.operators.sizing import measured
 from milepost.operators.proximity import chained_groups
 from milepost.operators.range_search import preceding_neighbours
 

@@ -10,7 +10,8 @@ from milepost.functions.geo import COORDINATES, grid_cell, has_coordinates
 from milepost.functions.numeric import floor_div, wide
 from milepost.functions.roads import ROAD, on_roads
 from milepost.operators.components import connected_components
-from milepost.operators.joins import lookup, measured
+from milepost.operators.joins import lookup
+from milepost.operators.sizing import measured
 from milepost.operators.nearest import nearest_sites
 from milepost.operators.neighbours import bracket
 from milepost.operators.ordering import lower_medians

@@ -7,15 +7,23 @@ header that repeats a name.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _RECORD = "map<string,string>"
 
-# Skips strings and plain integers, which survive parsing, and stops at the next other number.
+# Texts are parsed as ``[<text>,<end mark>]``. The mark comes back as the second and last element
+# only if the text was one complete value.
+_END = "end of the enclosed text"
+
+# A quick test for a value that may be a number other than the likes of 716 and 716.0, which survive.
+_MAYBE_A_FRAGILE_NUMBER = r":\s*+(?:-0|-?+(?!\d{1,7}\.0[^\deE])\d++[.eE])"
+# Skips strings and plain integers, and stops at the next other number.
 _UP_TO_A_FRAGILE_NUMBER = (
-    r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++|(?!-0)-?\d++(?![.eE]))*+)'
+    r'\G((?>"(?>[^"\\]+|\\.)*+"|[^"\d-]+|(?!-0)-?\d++(?![.eE]))*+)'
     r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?=\s*+[,}\]])"
 )
 
@@ -31,37 +39,30 @@ def record_to_json(names: Column, values: Column) -> Column:
 
 def parse_record(text: Column) -> Column:
     """A JSON object as a map of each value's written text; null if the text is anything else."""
-    return _parse_whole(_quote_numbers(text), _RECORD, '{"%d":null}')
+    pair = _parse_marked(_quote_numbers(text), _RECORD, f'{{"{_END}":null}}')
+    return _first_if(pair, lambda parsed: F.map_contains_key(parsed[1], _END))
 
 
 def parse_records(text: Column) -> Column:
     """A JSON array of objects as an array of such maps; null if the text is anything else."""
-    records = _parse_whole(_quote_numbers(text), f"array<{_RECORD}>", '[{"%d":null}]')
-    return F.get(F.filter(F.array(records), lambda found: ~F.exists(found, F.isnull)), 0)
+    pair = _parse_marked(_quote_numbers(text), f"array<{_RECORD}>", f'[{{"{_END}":null}}]')
+    return _first_if(pair, lambda parsed: F.map_contains_key(F.get(parsed[1], 0), _END) & ~F.exists(parsed[0], F.isnull))
 
 
 def is_json(text: Column) -> Column:
     """Whether the text is exactly one standard JSON value."""
-    return F.size(_parse_with_end_mark(text, "string", '"%d"')) == 1
+    return F.slice(_parse_marked(text, "string", f'"{_END}"'), 2, 2).eqNullSafe(F.lit([_END]))
 
 
 def _quote_numbers(text: Column) -> Column:
-    return F.regexp_replace(text, _UP_TO_A_FRAGILE_NUMBER, '$1"$2"')
-
-
-def _parse_whole(text: Column, kind: str, mark_format: str) -> Column:
-    return F.get(F.get(_parse_with_end_mark(text, kind, mark_format), 0), 0)
+    quoted = F.regexp_replace(text, _UP_TO_A_FRAGILE_NUMBER, '$1"$2"')
+    return F.when(text.rlike(_MAYBE_A_FRAGILE_NUMBER), quoted).otherwise(text)
 
 
-def _parse_with_end_mark(text: Column, kind: str, mark_format: str) -> Column:
-    """Parse ``[<text>,<mark>]``, and keep the pair only if the mark comes back as its second element.
+def _parse_marked(text: Column, kind: str, mark: str) -> Column:
+    return F.from_json(F.concat(F.lit("["), text, F.lit(f",{mark}]")), f"array<{kind}>", _STANDARD_JSON)
 
-    The parser only gets to the mark if the text was one complete value.
-    """
-    def parse(once: Column) -> Column:
-        mark = F.format_string(mark_format, F.xxhash64(once))
-        pair = F.from_json(F.concat(F.lit("["), once, F.lit(","), mark, F.lit("]")), f"array<{kind}>", _STANDARD_JSON)
-        expected_rest = F.concat(F.lit("["), mark, F.lit("]"))
-        return F.filter(F.array(pair), lambda found: F.to_json(F.slice(found, 2, 2)) == expected_rest)
 
-    return F.flatten(F.transform(F.array(text), parse))
+def _first_if(pair: Column, accept: Callable[[Column], Column]) -> Column:
+    """The first of exactly two elements, if they are accepted. The lambda makes sure of a single parse."""
+    return F.get(F.filter(F.array(pair), lambda parsed: F.when(F.size(parsed) == 2, accept(parsed))), 0)[0]

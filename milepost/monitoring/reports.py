@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from milepost.functions.calendar import utc_date
 from milepost.functions.numeric import is_finite, or_zero
 from milepost.monitoring.ledger import INGESTION, LAST_ATTEMPT, LOAD, STAGES
-from milepost.operators.joins import lookup, measured
+from milepost.operators.joins import lookup
+from milepost.operators.sizing import measured
 
 # Upper bounds, in seconds, of the buckets of the run-time histogram.
 DURATION_BUCKETS = (1, 5, 10, 30, 60, 120, 300, 600)

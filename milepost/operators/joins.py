@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from milepost.sources.scratch import materialize
+from milepost.operators.sizing import fits_broadcast
 
 # A key is salted when it is among this many heaviest ones. Any other key holds at most this
 # fraction of the rows, and is left to adaptive skew handling.
@@ -64,16 +64,3 @@ def absent_from(rows: DataFrame, stored: DataFrame, keys: Sequence[str], nulls_m
     Stored keys are made distinct before the shuffle, so one that is stored very often is harmless.
     """
     return join_on(rows, stored.select(*keys).distinct(), keys, "left_anti", nulls_match)
-
-
-def fits_broadcast(table: DataFrame, row_bound: int | None = None) -> bool:
-    """Whether the table is known to be within ``spark.sql.autoBroadcastJoinThreshold``."""
-    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    if row_bound is not None:
-        return row_bound * table._jdf.schema().defaultSize() <= threshold
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
-
-
-def measured(table: DataFrame) -> DataFrame:
-    """Give an aggregate a real size for :func:`lookup`, where its estimate is too large to trust."""
-    return table if fits_broadcast(table) else materialize(table)

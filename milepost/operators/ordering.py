@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from milepost.functions.numeric import floor_div, or_zero
-from milepost.operators.joins import join_on, lookup, measured
+from milepost.operators.joins import join_on, lookup
+from milepost.operators.sizing import measured
 from milepost.sources.scratch import materialize, materialize_with_totals
 
 # monotonically_increasing_id() holds the row's place in its partition in this many low bits.

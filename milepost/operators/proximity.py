@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from milepost.functions.numeric import floor_div
 from milepost.operators.components import connected_components
-from milepost.operators.joins import lookup, measured
+from milepost.operators.joins import lookup
+from milepost.operators.sizing import measured
 from milepost.sources.scratch import materialize
 
 # Half of a cell's eight neighbours; the other half sees the cell as one of these.

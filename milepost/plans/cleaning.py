@@ -6,7 +6,7 @@ read becomes null, or 0 for a count; only a record without a valid date is dropp
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection
 from dataclasses import dataclass
 from functools import cache
 
@@ -20,7 +20,8 @@ from milepost.functions.text import blank_to_null, normalize_name, state_code, s
 from milepost.monitoring.ledger import TRANSFORM, Run, recorded_stage
 from milepost.operators.joins import absent_from
 from milepost.operators.shaping import compute_once
-from milepost.schema import ACCIDENT_FIELDS, BRONZE, COUNT_COLUMNS, SILVER
+from milepost.operators.sizing import use_all_cores
+from milepost.schema import ACCIDENT_FIELDS, BRONZE, COUNT_COLUMNS, LINEAGE_FIELDS, SILVER
 from milepost.sources.tables import Warehouse
 
 IS_DATED = "data_inversa IS NOT NULL"
@@ -29,19 +30,32 @@ IS_DATED = "data_inversa IS NOT NULL"
 ACCIDENT_NO = "accident_no"
 _SOURCE_NAMES = {ACCIDENT_NO: "id"}
 
+# Names that need no normalizing, which most records consist of.
+_USUAL_NAMES = ("id", *ACCIDENT_FIELDS, *LINEAGE_FIELDS)
 
-def with_fields(rows: DataFrame, record: str = "record") -> DataFrame:
-    """Replace a map column by ``names`` and ``texts``, the arrays that :func:`field_text` reads.
 
-    Names are normalized. Both arrays run backwards, so that of colliding names the last is found.
+def with_fields(rows: DataFrame) -> DataFrame:
+    """Replace the ``record`` map by parallel arrays of its normalized ``names`` and written ``texts``.
+
+    Both run backwards, so that a search finds the last of colliding names.
     """
-    names = F.transform(F.reverse(F.map_keys(record)), normalize_name)
-    return compute_once(rows, names=names, texts=F.reverse(F.map_values(record))).drop(record)
+    names = F.transform(
+        F.reverse(F.map_keys("record")), lambda name: F.when(name.isin(*_USUAL_NAMES), name).otherwise(normalize_name(name))
+    )
+    return compute_once(rows, names=names, texts=F.reverse(F.map_values("record"))).drop("record")
 
 
-def field_text(name: Column | str, names: str = "names", texts: str = "texts") -> Column:
-    """A field's text as it was written; null if the field is null or absent."""
-    return F.get(texts, F.array_position(names, name).cast("int") - 1)
+def with_stripped_texts(rows: DataFrame, fields: Collection[str]) -> DataFrame:
+    """Replace the ``record`` map by one column of stripped text per field, and the arrays of :func:`with_fields`."""
+    # find_in_set is much faster than an array search. It splits at commas, which a normalized name
+    # may hold, while it never holds a space.
+    name_list = F.expr("replace(replace(array_join(names, ' '), ',', ';'), ' ', ',')")
+    stripped = F.transform(
+        F.lit([_SOURCE_NAMES.get(field, field) for field in fields]),
+        lambda name: strip(F.get("texts", F.find_in_set(name, F.col("name_list")) - 1)),
+    )
+    found = compute_once(with_fields(rows).withColumn("name_list", name_list), stripped=stripped)
+    return found.selectExpr("*", *(f"stripped[{place}] AS {field}" for place, field in enumerate(fields)))
 
 
 def typed_value(field: str, text: Column) -> Column:
@@ -60,11 +74,9 @@ def typed_value(field: str, text: Column) -> Column:
     return blank_to_null(text)
 
 
-def clean_records(rows: DataFrame, fields: Iterable[str] = ACCIDENT_FIELDS) -> DataFrame:
+def clean_records(rows: DataFrame, fields: Collection[str] = ACCIDENT_FIELDS) -> DataFrame:
     """Replace the ``record`` map by the cleaned fields. Undated records are still there."""
-    texts, values = _cleaning_steps(tuple(fields))
-    passed_on = [column for column in rows.columns if column != "record"]
-    return compute_once(with_fields(rows), **texts).select(*passed_on, *values)
+    return with_stripped_texts(rows, fields).select(*rows.drop("record").columns, *map(_cleaned, fields))
 
 
 def clean_columns(rows: DataFrame) -> DataFrame:
@@ -79,7 +91,7 @@ def clean_columns(rows: DataFrame) -> DataFrame:
 
 def bronze_records(bronze: DataFrame, *columns: str) -> DataFrame:
     """The given columns and the parsed ``record`` of every bronze row that holds a JSON object."""
-    parsed = compute_once(bronze, record=parse_record(F.col("raw_data")))
+    parsed = compute_once(use_all_cores(bronze, "id"), record=parse_record(F.col("raw_data")))
     return parsed.where("record IS NOT NULL").select(*columns, "record")
 
 
@@ -105,8 +117,7 @@ def replay_bronze(warehouse: Warehouse, bronze: DataFrame | None = None, run: Ru
 
 
 @cache
-def _cleaning_steps(fields: tuple[str, ...]) -> tuple[dict[str, Column], list[Column]]:
-    """The stripped text and the final value of each field. Cached, as streams ask once per batch."""
-    texts = {field: strip(field_text(_SOURCE_NAMES.get(field, field))) for field in fields}
-    values = {field: typed_value(field, F.col(field)) for field in fields}
-    return texts, [(or_zero(value) if field in COUNT_COLUMNS else value).alias(field) for field, value in values.items()]
+def _cleaned(field: str) -> Column:
+    """Cached, as building an expression takes many calls into the JVM and a stream asks once per batch."""
+    value = typed_value(field, F.col(field))
+    return (or_zero(value) if field in COUNT_COLUMNS else value).alias(field)

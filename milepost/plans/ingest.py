@@ -16,14 +16,13 @@ from milepost.functions.json_records import record_to_json
 from milepost.monitoring.ledger import INGESTION, Run, StageReport, recorded_stage
 from milepost.operators.joins import absent_from
 from milepost.plans.publish import pack_messages
-from milepost.schema import BRONZE, INGESTED_FILES, QUEUE, SILVER
+from milepost.schema import BRONZE, INGESTED_FILES, LINEAGE_FIELDS, QUEUE, SILVER
 from milepost.sources.delimited import open_files
 from milepost.sources.landing import LandedFile, list_files
 from milepost.sources.scratch import scratch_scope
 from milepost.sources.tables import Warehouse, local_rows
 
 DEFAULT_YEARS = ("2021", "2022", "2023")
-LINEAGE_FIELDS = ("_source_year", "_source_file")
 
 _RANGES = (
     "source_file string, source_year string, first_ordinal bigint, last_ordinal bigint, first_id bigint, "

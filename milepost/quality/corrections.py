@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from milepost.operators.joins import lookup, measured
+from milepost.operators.joins import lookup
+from milepost.operators.sizing import measured
 from milepost.operators.ordering import number_rows
-from milepost.plans.cleaning import ACCIDENT_NO, bronze_records, field_text, with_fields
+from milepost.plans.cleaning import ACCIDENT_NO, bronze_records, with_fields
 from milepost.sources.scratch import materialize
 
 
@@ -17,7 +18,7 @@ def correction_log(bronze: DataFrame) -> DataFrame:
     Only accidents that were sent more than once are sorted. Each record then meets its predecessor
     by row number, so an accident number with very many records never gathers in one task.
     """
-    records = with_fields(bronze_records(bronze, "id")).withColumn(ACCIDENT_NO, field_text("id"))
+    records = with_fields(bronze_records(bronze, "id")).withColumn(ACCIDENT_NO, _written_text("id"))
     records = materialize(records.where(F.col(ACCIDENT_NO).isNotNull()))
     resent = measured(records.groupBy(ACCIDENT_NO).count().where("count > 1").select(ACCIDENT_NO))
     versions = lookup(records, resent, [ACCIDENT_NO], spread="id", how="left_semi")
@@ -35,8 +36,13 @@ def correction_log(bronze: DataFrame) -> DataFrame:
             name,
             ACCIDENT_NO,
             "previous_id",
-            field_text(name, "old_names", "old_texts").alias("old_value"),
-            field_text(name).alias("new_value"),
+            _written_text(name, "old_names", "old_texts").alias("old_value"),
+            _written_text(name).alias("new_value"),
         )
         .where(~name.startswith("_") & ~F.col("old_value").eqNullSafe(F.col("new_value")))
     )
+
+
+def _written_text(name: Column | str, names: str = "names", texts: str = "texts") -> Column:
+    """A field's text; null if the field is null or absent."""
+    return F.get(texts, F.array_position(names, name).cast("int") - 1)

@@ -17,6 +17,9 @@ CONDITIONS = ("fase_dia", "condicao_metereologica", "tipo_pista", "tracado_via",
 LOCATION_KEY = ("uf", "municipio", "br", "km")
 LOCATION_ATTRIBUTES = ("regional", "delegacia", "uop", "latitude", "longitude")
 
+# The two fields that ingestion adds to every record.
+LINEAGE_FIELDS = ("_source_year", "_source_file")
+
 # What the source writes for a condition that is not known.
 UNKNOWN = "Ignorado"
 

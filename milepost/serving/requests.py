@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milepost.functions.cursors import cursor_of, key_of
-from milepost.operators.joins import lookup, measured
+from milepost.operators.joins import lookup
+from milepost.operators.sizing import measured
 from milepost.operators.ordering import running_totals
 from milepost.operators.shaping import union_all
 from milepost.serving.accident_list import listed_facts

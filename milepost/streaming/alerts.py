@@ -10,7 +10,7 @@ from milepost.operators.joins import absent_from, lookup
 from milepost.schema import DIM_LOCATION, FACTS, TableSpec, accident_fields
 from milepost.sources.scratch import materialize, scratch_scope
 from milepost.sources.tables import Tables, Warehouse
-from milepost.streaming.messages import dated_records
+from milepost.streaming.messages import dated_records, distinct_messages
 from milepost.streaming.runner import drain
 
 HOTSPOT_ALERTS = TableSpec(
@@ -47,11 +47,10 @@ def raise_alerts(warehouse: Warehouse, deliveries: DataFrame, star: Tables | Non
         hotspots = materialize(fatal_segments(star or warehouse, min_fatal))
 
         def alert(batch: DataFrame, _: int) -> None:
-            records = dated_records(batch, (*ROAD, "km", "mortos", "feridos_graves"))
+            records = dated_records(distinct_messages(batch), (*ROAD, "km", "mortos", "feridos_graves"))
             serious = records.where("mortos > 0 OR feridos_graves > 0").select("*", segment_start())
             alerts = lookup(serious, hotspots, SEGMENT, spread="message_id", how="inner")
-            once = alerts.select(*HOTSPOT_ALERTS.columns).distinct()
             raised = warehouse.read(HOTSPOT_ALERTS)
-            warehouse.append(HOTSPOT_ALERTS, absent_from(once, raised, ["message_id", "record_no"]))
+            warehouse.append(HOTSPOT_ALERTS, absent_from(alerts, raised, ["message_id", "record_no"]))
 
         drain(deliveries, warehouse.progress_folder(HOTSPOT_ALERTS.name), alert)

@@ -71,9 +71,9 @@ def set_aside_bad_messages(warehouse: Warehouse, deliveries: DataFrame, run: Run
     Nothing is consumed, so this can inspect a backlog before it is loaded.
     """
     with recorded_stage(warehouse, TRANSFORM, run) as report, scratch_scope(warehouse.spark):
-        bad = judge(deliveries).where("error_type IS NOT NULL").drop("records")
-        unseen = absent_from(distinct_messages(bad), warehouse.read(REJECTS), ["message_id"])
-        rejects, counts = materialize_with_totals(unseen, **_error_counts())
+        unseen = absent_from(distinct_messages(deliveries), warehouse.read(REJECTS), ["message_id"])
+        bad = judge(unseen).where("records IS NULL").drop("records")
+        rejects, counts = materialize_with_totals(bad, **_error_counts())
         warehouse.append(REJECTS, rejects)
         for error_type, count in counts.items():
             report.errors(error_type, count)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from milepost.functions.json_records import is_json, parse_records
 from milepost.operators.shaping import compute_once
+from milepost.operators.sizing import use_all_cores
 from milepost.plans.cleaning import IS_DATED, clean_records
 
 EMPTY_BODY, INVALID_JSON, NOT_RECORDS = ERROR_TYPES = ("empty_body", "invalid_json", "not_records")
@@ -17,7 +18,7 @@ EMPTY_BODY, INVALID_JSON, NOT_RECORDS = ERROR_TYPES = ("empty_body", "invalid_js
 def distinct_messages(deliveries: DataFrame) -> DataFrame:
     """One row per message, with its number of ``deliveries``. Copies are reduced before the shuffle."""
     content = (F.first(column).alias(column) for column in deliveries.columns if column != "message_id")
-    return deliveries.groupBy("message_id").agg(F.count("*").alias("deliveries"), *content)
+    return use_all_cores(deliveries.groupBy("message_id").agg(F.count("*").alias("deliveries"), *content), "message_id")
 
 
 def judge(messages: DataFrame) -> DataFrame:

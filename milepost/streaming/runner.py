@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from milepost.operators.sizing import use_all_cores
 from milepost.schema import TableSpec
 from milepost.sources.tables import Tables, Warehouse
 
@@ -48,5 +49,5 @@ def replay(source: Tables, spec: TableSpec, waves: int = 2) -> Iterator[Tables]:
     inbox, rows = Warehouse.temporary(source.spark), source.read(spec)
     wave_of_row = F.pmod(F.xxhash64(spec.key), F.lit(waves))
     for wave in range(waves):
-        inbox.append(spec, rows.where(wave_of_row == wave))
+        inbox.append(spec, use_all_cores(rows.where(wave_of_row == wave), spec.key))
         yield inbox
