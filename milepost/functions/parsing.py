@@ -28,7 +28,8 @@ def parse_time(text: Column) -> Column:
 
 def parse_count(text: Column) -> Column:
     """A number truncated toward zero, if it fits an int. A comma is not a decimal mark here."""
-    number = _parse_number(text, "decimal(38,28)").try_cast("int")
+    # Casting a fraction straight to int would go through a double, and make 0.99999999999999999 a 1.
+    number = F.call_function("div", _parse_number(text, "decimal(38,28)"), F.lit(1)).try_cast("int")
     return F.when(text.rlike(r"\A\d{1,9}\z"), text.try_cast("int")).otherwise(number)
 
 

@@ -27,8 +27,9 @@ def suggest_causes(training: DataFrame, accidents: DataFrame) -> DataFrame:
         )
         ranked = combinations.groupBy("causa_acidente").agg(F.sum("count").alias("count"))
         causes = [cause for cause, _ in ranked.orderBy(F.desc("count"), "causa_acidente").take(MAX_CAUSES)]
-        if not causes:
-            return accidents.selectExpr(*stored, "string(NULL) AS predicted_cause", "double(NULL) AS confidence")
+        if len(causes) < 2:
+            only = F.lit(causes[0] if causes else None).cast("string")
+            return accidents.select(*stored, only.alias("predicted_cause"), F.when(only.isNotNull(), 1.0).alias("confidence"))
 
         # Class 0 holds the rare causes, and class n the n-th commonest.
         classes = F.lit(causes)

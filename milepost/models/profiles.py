@@ -41,14 +41,13 @@ def cluster_profiles(accidents: DataFrame, subject: Sequence[str], traits: Seque
     )
     overall = counts.groupBy("trait").agg(F.sum("count").alias("count")).orderBy(F.desc("count"), "trait")
     commonest = dict(overall.take(MAX_TRAITS))
-    if not commonest:
-        return counts.selectExpr(*subject, "count AS accidents", "0 AS cluster_no", "array(trait) AS typical_traits")
     names = list(commonest)
-    average = np.array(list(commonest.values())) * len(traits) / sum(commonest.values())
+    average = np.array(list(commonest.values())) * len(traits) / max(sum(commonest.values()), 1)
 
     profiles = materialize(_profiles(counts, subject, len(traits), names, average))
-    profiles = profiles.withColumn("departure", array_to_vector(F.col("departure")))
-    profiles = Normalizer(inputCol="departure", outputCol="features").transform(profiles)
+    clusters = profiles.select("features").distinct().limit(clusters).count()
+    if clusters < 2:
+        return profiles.selectExpr(*subject, "accidents", "1 AS cluster_no", "array()::array<string> AS typical_traits")
     model = KMeans(k=clusters, seed=1, weightCol="reliability", tol=0.01).fit(profiles)
     typical = [
         [names[place] for place in np.argsort(-centre, kind="stable")[:_TYPICAL_TRAITS]]
@@ -93,7 +92,7 @@ def _profiles(
     def departure(share: Column, at: Column) -> Column:
         return F.sqrt((or_zero(F.col("seen")[at]) + _PRIOR_ACCIDENTS * share) / blended_size) - F.sqrt(share)
 
-    return (
+    departures = (
         counts.withColumn("place", place)
         .groupBy(*subject)
         .agg(
@@ -103,7 +102,8 @@ def _profiles(
         .select(
             *subject,
             "accidents",
-            F.transform(F.lit(average.tolist()), departure).alias("departure"),
+            array_to_vector(F.transform(F.lit(average), departure)).alias("departure"),
             (F.col("accidents") / blended_size).alias("reliability"),
         )
     )
+    return Normalizer(inputCol="departure", outputCol="features").transform(departures).drop("departure")

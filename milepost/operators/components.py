@@ -34,10 +34,11 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
         return pieces.withColumnRenamed("piece", "component")
 
     # A node occurs at most once per slice, which bounds this window.
-    joined = pieces.withColumn("lowest", F.min("piece").over(Window.partitionBy("node")))
+    of_node = Window.partitionBy("node").orderBy("piece")
+    joined = pieces.withColumns({"lowest": F.first("piece").over(of_node), "occurrence": F.row_number().over(of_node)})
     links = joined.where("piece != lowest").selectExpr("piece AS source", "lowest AS target").distinct()
     merged = measured(connected_components(links, edges_per_task)).withColumnRenamed("node", "piece")
-    labelled = lookup(joined.where("piece = lowest"), merged, ["piece"], spread="node")
+    labelled = lookup(joined.where("occurrence = 1"), merged, ["piece"], spread="node")
     return labelled.select("node", F.coalesce("component", "piece").alias("component"))
 
 

@@ -37,7 +37,8 @@ def lookup(
     if fits_broadcast(table, row_bound):
         return join_on(rows, F.broadcast(table), keys, how, nulls_match)
 
-    table = table.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
+    # Equal keys only hash alike if they have the same type.
+    table = table.withColumns({key: F.col(key).cast(kind) for key, kind in rows.dtypes if key in keys})
     key_hash = F.xxhash64(*keys)
     weights = rows.groupBy(key_hash.alias("key_hash")).count().where("count > 1")
     heaviest = weights.orderBy(F.desc("count")).limit(SALTED_KEYS).collect()

@@ -49,4 +49,5 @@ def refresh_aggregate(warehouse: Warehouse, aggregate: TableSpec, star: Tables |
 
 
 def refresh_aggregates(warehouse: Warehouse) -> None:
+    """Recompute and store both yearly aggregates."""
     run_together(warehouse.spark, [partial(refresh_aggregate, warehouse, aggregate) for aggregate in DEFINITIONS])
