@@ -24,7 +24,7 @@ from milepost.session import build_session
 from milepost.sources.scratch import scratch_scope
 from milepost.sources.tables import Warehouse
 from milepost.streaming.consumer import consume_queue
-from milepost.streaming.layers import ingest_arrivals
+from milepost.streaming.layers import ingest_arrivals, load_arrivals
 
 _OPTIONS = {
     "landing": {"help": "folder that holds the delivered files"},
@@ -61,6 +61,7 @@ _STAGES = {
     "transform": (consume_queue, "--max-messages"),
     "replay-bronze": (replay_bronze,),
     "load": (load_star, "--batch-rows"),
+    "load-arrivals": (load_arrivals,),
     "check": (run_quality_gate,),
 }
 _MAINTENANCE = {

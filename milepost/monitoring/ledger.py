@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import math
 import time
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -72,5 +73,6 @@ def _append(warehouse: Warehouse, stage: str, run: Run, report: StageReport) ->
         entries.append({**entry, "first_id": first_id, "run_id": run.run_id, "stage": stage, "attempt": run.attempt})
         first_id += entry["repeats"]
     rows = local_rows(warehouse.spark, entries, f"{RUN_LEDGER.ddl()}, first_id bigint, repeats int").drop("entry_id")
-    expanded = rows.selectExpr("*", "explode(sequence(first_id, first_id + repeats - 1)) AS entry_id")
-    warehouse.append(RUN_LEDGER, expanded.hint("rebalance"))
+    files = math.ceil(sum(entry["repeats"] for entry in entries) / _REPEATS_PER_ROW)
+    entry_ids = "explode(sequence(first_id, first_id + repeats - 1)) AS entry_id"
+    warehouse.append(RUN_LEDGER, rows.coalesce(files).selectExpr("*", entry_ids))

@@ -1,7 +1,14 @@
-"""The two stored yearly aggregates that the reports are served from."""
+"""The two stored yearly aggregates that the reports are served from.
+
+Each is published as a new version, so readers keep the previous one until the new one is complete.
+A version notes the last fact that it covers. As facts and members are only ever appended under
+higher keys, the next load just adds the totals of the facts after that one.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -9,45 +16,76 @@ from pyspark.sql import functions as F
 
 from milepost.concurrency import run_together
 from milepost.functions.numeric import rounded_mean
-from milepost.operators.shaping import sums_of
+from milepost.operators.shaping import sums_of, union_all
 from milepost.plans.star import totals_by_state, with_attributes
-from milepost.schema import CAUSE_YEAR_SUMMARY, DIM_CAUSE, DIM_DATE, FACTS, STATE_YEAR_SUMMARY, TableSpec
+from milepost.schema import CAUSE_YEAR_SUMMARY, DIM_CAUSE, DIM_DATE, FACTS, STAR_TABLES, STATE_YEAR_SUMMARY, TableSpec
 from milepost.sources.tables import Tables, Warehouse
 
 SUMMED_MEASURES = ("mortos", "feridos_graves", "feridos_leves", "veiculos")
 
 
-def state_year_summary(star: Tables) -> DataFrame:
-    """Accidents, deaths, injuries and vehicles by year and state."""
+@dataclass(frozen=True)
+class Aggregate:
+    """A stored summary. ``totals`` reduces facts to rows of the table's groups and ``total_`` columns."""
+
+    table: TableSpec
+    groups: tuple[str, ...]
+    totals: Callable[[DataFrame, Tables], DataFrame]
+
+    def compute(self, star: Tables) -> DataFrame:
+        """The summary of all facts, without storing it."""
+        return self._added_up(self.totals(star.read(FACTS), star))
+
+    def refresh(self, warehouse: Warehouse, star: Tables | None = None) -> DataFrame:
+        """Recompute the summary, by default from the warehouse's own star, and return the stored rows."""
+        return warehouse.store(self.table, self.compute(star or warehouse))
+
+    def update(self, warehouse: Warehouse, last_fact: int) -> None:
+        """Add the facts that the stored summary lacks. After a repair of the star, that is all of them."""
+        star_version = " ".join(map(warehouse.version, STAR_TABLES))
+        facts, parts = warehouse.read(FACTS), []
+        if warehouse.exists(self.table):
+            still_valid = warehouse.read(self.table, lineage=True).where(F.col("star_version") == star_version)
+            if covered := still_valid.first():
+                facts, parts = facts.where(F.col(FACTS.key) > covered.last_fact), [still_valid]
+        summary = self._added_up(union_all([self.totals(facts, warehouse), *parts]))
+        coverage = {"star_version": F.lit(star_version), "last_fact": F.lit(last_fact)}
+        warehouse.replace(self.table, summary.withColumns(coverage))
+
+    def _added_up(self, parts: DataFrame) -> DataFrame:
+        return (
+            parts.groupBy(*self.groups)
+            .agg(*sums_of(*(column for column in self.table.columns if column.startswith("total_"))))
+            .withColumn("media_mortos_por_acidente", rounded_mean(F.col("total_mortos"), F.col("total_acidentes")))
+            .select(*self.table.columns)
+        )
+
+
+def _by_year_and_state(facts: DataFrame, star: Tables) -> DataFrame:
     totals = {"total_acidentes": F.count("*"), **{f"total_{measure}": F.sum(measure) for measure in SUMMED_MEASURES}}
-    summary = totals_by_state(with_attributes(star.read(FACTS), star, DIM_DATE, "ano"), star, ["ano"], totals)
-    deaths_per_accident = rounded_mean(F.col("total_mortos"), F.col("total_acidentes"))
-    return summary.withColumn("media_mortos_por_acidente", deaths_per_accident).select(*STATE_YEAR_SUMMARY.columns)
+    return totals_by_state(with_attributes(facts, star, DIM_DATE, "ano"), star, ["ano"], totals)
 
 
-def cause_year_summary(star: Tables) -> DataFrame:
-    """Accidents and deaths by year and cause. Facts without a cause are left out."""
+def _by_year_and_cause(facts: DataFrame, star: Tables) -> DataFrame:
     return (
-        with_attributes(star.read(FACTS), star, DIM_DATE, "ano")
+        with_attributes(facts, star, DIM_DATE, "ano")
         .groupBy("ano", DIM_CAUSE.key)
         .agg(F.count("*").alias("total_acidentes"), F.sum("mortos").alias("total_mortos"))
         .join(star.read(DIM_CAUSE), DIM_CAUSE.key)
-        .groupBy("ano", "causa_acidente", "categoria_causa")
-        .agg(*sums_of("total_acidentes", "total_mortos"))
     )
 
 
-DEFINITIONS = {STATE_YEAR_SUMMARY: state_year_summary, CAUSE_YEAR_SUMMARY: cause_year_summary}
-
+STATE_YEAR = Aggregate(STATE_YEAR_SUMMARY, ("ano", "uf"), _by_year_and_state)
+CAUSE_YEAR = Aggregate(CAUSE_YEAR_SUMMARY, ("ano", "causa_acidente", "categoria_causa"), _by_year_and_cause)
+AGGREGATES = (STATE_YEAR, CAUSE_YEAR)
 
-def refresh_aggregate(warehouse: Warehouse, aggregate: TableSpec, star: Tables | None = None) -> DataFrame:
-    """Recompute an aggregate, by default from the warehouse's own star, and return the stored rows.
 
-    Readers keep seeing the previous version until the new one is complete.
-    """
-    return warehouse.store(aggregate, DEFINITIONS[aggregate](star or warehouse))
+def refresh_aggregates(warehouse: Warehouse) -> None:
+    """Recompute both yearly aggregates from all facts."""
+    run_together(warehouse.spark, [partial(aggregate.refresh, warehouse) for aggregate in AGGREGATES])
 
 
-def refresh_aggregates(warehouse: Warehouse) -> None:
-    """Recompute and store both yearly aggregates."""
-    run_together(warehouse.spark, [partial(refresh_aggregate, warehouse, aggregate) for aggregate in DEFINITIONS])
+def update_aggregates(warehouse: Warehouse) -> None:
+    """Bring both yearly aggregates up to date, reading only the facts that they don't cover yet."""
+    last_fact = warehouse.highest_key(FACTS)
+    run_together(warehouse.spark, [partial(aggregate.update, warehouse, last_fact) for aggregate in AGGREGATES])

@@ -6,10 +6,10 @@ from collections.abc import Iterable
 
 from milepost.monitoring.ledger import Run
 from milepost.plans.ingest import DEFAULT_YEARS, ingest_years
-from milepost.plans.load import load_star
 from milepost.quality.gate import run_quality_gate
 from milepost.sources.tables import Warehouse
 from milepost.streaming.consumer import consume_queue
+from milepost.streaming.layers import load_arrivals
 
 
 def run_daily(
@@ -21,12 +21,13 @@ def run_daily(
 ) -> None:
     """Bring the warehouse up to date with the landed files of the given years.
 
-    The first stage that fails ends the job with its exception, and is recorded in the ledger like
-    the stages before it. Running the job again never loses or doubles a row. A failed quality check
-    raises ``QualityError`` and leaves the loaded tables as they are.
+    Each of the three writing stages reads only what is new to it. The first stage that fails ends the
+    job with its exception, and is recorded in the ledger like the stages before it. Running the job
+    again never loses or doubles a row. A failed quality check raises ``QualityError`` and leaves the
+    loaded tables as they are.
     """
     run = run or Run()
     ingest_years(warehouse, landing, years, max_records, run)
     consume_queue(warehouse, run=run)
-    load_star(warehouse, run=run)
+    load_arrivals(warehouse, run=run)
     run_quality_gate(warehouse, run)

@@ -15,7 +15,7 @@ from milepost.concurrency import run_together
 from milepost.monitoring.ledger import LOAD, Run, recorded_stage
 from milepost.operators.joins import absent_from
 from milepost.operators.ordering import Numbered, number_rows
-from milepost.plans.aggregates import refresh_aggregates
+from milepost.plans.aggregates import update_aggregates
 from milepost.plans.dimensions import DIMENSIONS, natural_keys
 from milepost.schema import FACTS, MEASURES, SILVER
 from milepost.sources.scratch import scratch_scope
@@ -25,7 +25,7 @@ from milepost.sources.tables import Warehouse
 def load_star(
     warehouse: Warehouse, silver: DataFrame | None = None, batch_rows: int = 0, run: Run | None = None
 ) -> int:
-    """Load silver, by default the warehouse's own, then refresh the aggregates. Returns the new facts' number.
+    """Load silver, by default the warehouse's own, then update the aggregates. Returns the new facts' number.
 
     With empty silver nothing changes. ``batch_rows`` stores facts in several writes of that size, so
     that a very long load keeps its progress if it is stopped; 0 means one write.
@@ -37,7 +37,7 @@ def load_star(
         loaded = 0
         if not silver.isEmpty():
             loaded = load_rows(warehouse, silver, batch_rows)
-            refresh_aggregates(warehouse)
+            update_aggregates(warehouse)
         report.rows(loaded)
     return loaded
 

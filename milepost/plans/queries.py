@@ -18,7 +18,7 @@ from milepost.concurrency import run_together
 from milepost.operators.joins import absent_from
 from milepost.operators.shaping import union_all
 from milepost.plans import dimensions, repair
-from milepost.plans.aggregates import refresh_aggregate, refresh_aggregates
+from milepost.plans.aggregates import CAUSE_YEAR, STATE_YEAR, refresh_aggregates
 from milepost.plans.catalog import CatalogWarehouse
 from milepost.plans.cleaning import replay_bronze
 from milepost.plans.daily import run_daily
@@ -172,12 +172,12 @@ def load_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_state_year_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recompute and store the summary by year and state, and return the stored rows."""
-    return refresh_aggregate(Warehouse.temporary(spark), schema.STATE_YEAR_SUMMARY, Export(spark, data_dir))
+    return STATE_YEAR.refresh(Warehouse.temporary(spark), Export(spark, data_dir))
 
 
 def refresh_cause_year_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recompute and store the summary by year and cause, and return the stored rows."""
-    return refresh_aggregate(Warehouse.temporary(spark), schema.CAUSE_YEAR_SUMMARY, Export(spark, data_dir))
+    return CAUSE_YEAR.refresh(Warehouse.temporary(spark), Export(spark, data_dir))
 
 
 def init_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from milepost.functions.numeric import or_zero
 from milepost.operators.duplicates import redirect, surplus_rows, without_surplus
 from milepost.operators.joins import lookup
 from milepost.operators.shaping import union_all
-from milepost.plans.aggregates import refresh_aggregates
+from milepost.plans.aggregates import update_aggregates
 from milepost.plans.load import build_facts, extend_dimensions
 from milepost.schema import ACCIDENT_FIELDS, DIM_DATE, DIM_LOCATION, FACTS, LOCATION_KEY, SILVER
 from milepost.sources.scratch import materialize, scratch_scope
@@ -79,5 +79,5 @@ def reload_year(warehouse: Warehouse, year: int, silver: DataFrame | None = None
         fresh, total = build_facts(warehouse, of_year, first_key)
         facts = kept.unionByName(fresh.withColumn("loaded_at", F.current_timestamp()))
         warehouse.replace(FACTS, facts.orderBy(FACTS.key))
-    refresh_aggregates(warehouse)
+    update_aggregates(warehouse)
     return total

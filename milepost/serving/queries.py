@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.operators.shaping import union_all
-from milepost.plans.aggregates import refresh_aggregate
-from milepost.schema import API_REQUESTS, CAUSE_YEAR_SUMMARY, STATE_YEAR_SUMMARY
+from milepost.plans.aggregates import CAUSE_YEAR, STATE_YEAR
+from milepost.schema import API_REQUESTS
 from milepost.serving import pages, reports, requests
 from milepost.serving.accident_list import ACCIDENT_LIST, accident_list, listed_facts
 from milepost.sources.scratch import new_folder
@@ -17,7 +17,7 @@ from milepost.sources.tables import Export, Warehouse
 def state_year_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored summary by year and state in report order: once for all years and once for 2021."""
     warehouse = Warehouse.temporary(spark)
-    refresh_aggregate(warehouse, STATE_YEAR_SUMMARY, Export(spark, data_dir))
+    STATE_YEAR.refresh(warehouse, Export(spark, data_dir))
     answers = union_all(
         reports.state_year_report(warehouse, year).withColumn("asked_ano", F.lit(year))
         for year in (reports.ALL_YEARS, 2021)
@@ -28,7 +28,7 @@ def state_year_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_causes_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten leading causes of each year and of all years, from the stored summary."""
     warehouse = Warehouse.temporary(spark)
-    refresh_aggregate(warehouse, CAUSE_YEAR_SUMMARY, Export(spark, data_dir))
+    CAUSE_YEAR.refresh(warehouse, Export(spark, data_dir))
     return reports.top_causes_of_every_year(warehouse)
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from typing import Protocol
 
 import pyarrow as pa
@@ -88,12 +88,19 @@ class Warehouse:
         warehouse.append_all({spec: source.read(spec) for spec in specs})
         return warehouse
 
-    def location(self, spec: TableSpec) -> str:
-        """The folder of the table's current version."""
+    def version(self, spec: TableSpec) -> str:
+        """The name of the table's current version."""
         folder = self._table_folder(spec)
         newest_first = reversed(self._versions(spec))
         published = (version for version in newest_first if self._files.exists(f"{folder}/{version}/{_PUBLISHED}"))
-        return f"{folder}/{next(published, _FIRST_VERSION)}"
+        return next(published, _FIRST_VERSION)
+
+    def location(self, spec: TableSpec) -> str:
+        """The folder of the table's current version."""
+        return f"{self._table_folder(spec)}/{self.version(spec)}"
+
+    def exists(self, spec: TableSpec) -> bool:
+        return self._files.exists(self.location(spec))
 
     def create(self, spec: TableSpec) -> str:
         """Make the table's folder if it is absent, and return it."""
@@ -139,10 +146,8 @@ class Warehouse:
 
     def highest_key(self, *specs: TableSpec) -> int:
         """The largest key in any of the tables, or 0 if they are empty."""
-        keys = self.read(specs[0]).select(specs[0].key)
-        for spec in specs[1:]:
-            keys = keys.union(self.read(spec).select(spec.key))
-        return keys.agg(F.max(specs[0].key)).first()[0] or 0
+        keys = [self.read(spec).selectExpr(f"{spec.key} AS key") for spec in specs if self.exists(spec)]
+        return reduce(DataFrame.union, keys).selectExpr("coalesce(max(key), 0)").collect()[0][0] if keys else 0
 
     def _table_folder(self, spec: TableSpec) -> str:
         return f"{self.root}/{spec.layer}/{spec.name}"

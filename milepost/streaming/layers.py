@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from milepost.monitoring.ledger import INGESTION, LOAD, Run, recorded_stage
-from milepost.plans.aggregates import refresh_aggregates
+from milepost.plans.aggregates import update_aggregates
 from milepost.plans.ingest import ingest_files
 from milepost.plans.load import load_rows
+from milepost.schema import FACTS, SILVER
 from milepost.sources.landing import listed_files, watch_files
 from milepost.sources.scratch import materialize, scratch_scope
 from milepost.sources.tables import Warehouse
@@ -27,8 +28,12 @@ def ingest_arrivals(warehouse: Warehouse, landing: str, run: Run | None = None)
         )
 
 
-def load_arrivals(warehouse: Warehouse, silver: DataFrame, run: Run | None = None) -> None:
-    """Load a stream of silver rows into the star, batch by batch, then refresh the aggregates."""
+def load_arrivals(warehouse: Warehouse, source: Tables | None = None, run: Run | None = None) -> None:
+    """Load the silver rows that have arrived since the last call into the star, and update the aggregates.
+
+    ``source`` holds silver, if the warehouse itself doesn't. Once a repair has replaced the
+    warehouse's silver, it is gone through again from its start, which adds only what is missing.
+    """
     with recorded_stage(warehouse, LOAD, run) as report:
 
         def load_batch(batch: DataFrame, _: int) -> None:
@@ -36,5 +41,7 @@ def load_arrivals(warehouse: Warehouse, silver: DataFrame, run: Run | None = Non
             with scratch_scope(warehouse.spark):
                 report.rows(load_rows(warehouse, materialize(batch)))
 
-        drain(silver, warehouse.progress_folder(LOAD), load_batch)
-        refresh_aggregates(warehouse)
+        progress = warehouse.progress_folder(f"{LOAD}-{warehouse.version(SILVER)}")
+        drain((source or warehouse).stream(SILVER), progress, load_batch)
+        if warehouse.exists(FACTS):
+            update_aggregates(warehouse)

@@ -91,7 +91,7 @@ def stream_silver_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream silver into an empty star, and return its facts and the members they use by year and state."""
     warehouse = Warehouse.temporary(spark)
     for inbox in replay(Export(spark, data_dir), SILVER):
-        load_arrivals(warehouse, inbox.stream(SILVER))
+        load_arrivals(warehouse, inbox)
     facts = with_attributes(warehouse.read(FACTS), warehouse, LOCATION.table, "uf")
     counted = {"dates": DATE, "locations": LOCATION, "causes": CAUSE, "types": TYPE, "conditions": CONDITION}
     return (

@@ -7,6 +7,7 @@ import pytest
 from milepost import schema
 from milepost.monitoring.reports import row_totals, run_outcomes
 from milepost.plans import repair
+from milepost.plans.aggregates import AGGREGATES
 from milepost.plans.cleaning import replay_bronze
 from milepost.plans.daily import run_daily
 from milepost.plans.dimensions import CAUSE, CONDITION, DATE, LOCATION, natural_keys
@@ -69,10 +70,24 @@ def test_a_replayed_stream_batch_adds_nothing_to_the_star(warehouse, export):
     silver = export(acidentes=[accident(1), accident(2, km=3)])
     load_star(warehouse, silver.read(SILVER))
     before = [sorted(warehouse.read(spec).collect()) for spec in STAR_TABLES]
-    load_arrivals(warehouse, silver.stream(SILVER))
+    load_arrivals(warehouse, silver)
     assert [sorted(warehouse.read(spec).collect()) for spec in STAR_TABLES] == before
 
 
+def test_updated_aggregates_equal_recomputed_ones_through_loads_and_a_repair(warehouse, export):
+    def load(*accidents):
+        warehouse.append(SILVER, export(acidentes=accidents).read(SILVER))
+        load_arrivals(warehouse)
+        for aggregate in AGGREGATES:
+            assert sorted(warehouse.read(aggregate.table).collect()) == sorted(aggregate.compute(warehouse).collect())
+        return tuples(warehouse.read(STATE_YEAR_SUMMARY), "uf", "total_acidentes")
+
+    assert load(accident(5, mortos=1), accident(6, mortos=1)) == [("SP", 2)]
+    assert load(accident(2), accident(9, uf="MG", causa_acidente="Animal")) == [("MG", 1), ("SP", 3)]
+    repair.remove_rerun_duplicates(warehouse)
+    assert load(accident(10, uf="MG")) == [("MG", 2), ("SP", 2)]
+
+
 def test_daily_runs_keep_earlier_keys_and_account_for_every_row(warehouse, tmp_path):
     header = "data_inversa;uf;causa_acidente"
     land(tmp_path / "in", "acidentes_2022.csv", header, "2022-05-01;SP;Sono", "2022-05-01;SP;Sono", "never;SP;Sono")

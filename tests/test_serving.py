@@ -7,8 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from milepost.functions.cursors import cursor_of, decode_cursor, encode_cursor, key_of
-from milepost.plans.aggregates import refresh_aggregate, state_year_summary
-from milepost.schema import CAUSE_YEAR_SUMMARY, STATE_YEAR_SUMMARY
+from milepost.plans.aggregates import AGGREGATES, STATE_YEAR
 from milepost.serving import reports
 from milepost.serving.accident_list import ACCIDENT_LIST, accident_list
 from milepost.serving.pages import export_pages, page_by_cursor, page_by_offset
@@ -87,8 +86,8 @@ def test_cursors_mean_the_same_for_one_request_and_for_a_table_of_them(spark):
 def test_reports_come_in_order_and_a_cause_may_lead_in_several_years(warehouse, export):
     groups = [(1, 1, 1)] * 3 + [(2, 1, 1)] * 2 + [(2, 2, 2)] * 1 + [(2, 2, None)] * 2
     facts = [fact(key, sk_tempo=day, sk_localizacao=place, sk_causa=cause) for key, (day, place, cause) in enumerate(groups)]
-    for aggregate in (STATE_YEAR_SUMMARY, CAUSE_YEAR_SUMMARY):
-        refresh_aggregate(warehouse, aggregate, export(fato_acidente=facts, **DIMENSIONS))
+    for aggregate in AGGREGATES:
+        aggregate.refresh(warehouse, export(fato_acidente=facts, **DIMENSIONS))
 
     def leading(report):
         return [row[:2] for row in report.collect()]
@@ -101,7 +100,7 @@ def test_reports_come_in_order_and_a_cause_may_lead_in_several_years(warehouse,
 
 def test_deaths_per_accident_round_halves_away_from_zero(export):
     facts = [fact(key, sk_localizacao=1 + key % 2, mortos={0: 1, 1: -1}.get(key, 0)) for key in range(64)]
-    summary = state_year_summary(export(fato_acidente=facts, **DIMENSIONS))
+    summary = STATE_YEAR.compute(export(fato_acidente=facts, **DIMENSIONS))
     assert tuples(summary, "media_mortos_por_acidente") == [(Decimal("-0.0313"),), (Decimal("0.0313"),)]
 
 
