@@ -153,6 +153,9 @@ FACTS = TableSpec(
 STAR_TABLES = (FACTS, *DIMENSION_TABLES)
 BASE_TABLES = (BRONZE, SILVER, *STAR_TABLES)
 
+# Which facts a stored aggregate has counted.
+_COVERAGE = {"star_version": "string", "last_fact": "bigint"}
+
 STATE_YEAR_SUMMARY = TableSpec(
     "gold",
     "mv_resumo_uf_ano",
@@ -166,6 +169,7 @@ STATE_YEAR_SUMMARY = TableSpec(
         "total_veiculos": "bigint",
         "media_mortos_por_acidente": "decimal(14,4)",
     },
+    lineage=_COVERAGE,
 )
 CAUSE_YEAR_SUMMARY = TableSpec(
     "gold",
@@ -177,6 +181,7 @@ CAUSE_YEAR_SUMMARY = TableSpec(
         "total_acidentes": "bigint",
         "total_mortos": "bigint",
     },
+    lineage=_COVERAGE,
 )
 PUBLIC_TABLES = (*BASE_TABLES, STATE_YEAR_SUMMARY, CAUSE_YEAR_SUMMARY)
 
