@@ -95,5 +95,5 @@ def place_bases(silver: DataFrame, bases: int = 3, iterations: int = 10) -> Data
         )
     moved = F.struct(*(move.alias(name) for move, name in zip(moves, names))).alias("moved")
     for _ in range(iterations):
-        positions = assigned_to(positions).agg(moved).select(*ROAD, "moved.*")
+        positions = materialize(assigned_to(positions).agg(moved).select(*ROAD, "moved.*"))
     return assigned_to(positions).agg(F.array(*reports).alias("bases")).select(*ROAD, F.inline("bases"))

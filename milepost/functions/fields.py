@@ -22,26 +22,25 @@ def decode_line(line: Column) -> Column:
     return F.decode(line, ENCODING)
 
 
+def split_line(line: Column) -> Column:
+    """The fields of a line as written, empty ones included. A separator inside quotes doesn't split."""
+    quoted = F.regexp_extract_all(F.concat(line, F.lit(SEPARATOR)), F.lit(_FIELD), 1)
+    return F.when(line.contains('"'), quoted).otherwise(F.split(line, SEPARATOR))
+
+
 def field_count(line: Column) -> Column:
-    """The number of fields, empty ones included. A separator inside quotes doesn't count."""
-    return F.size(_split(line))
+    return F.size(split_line(line))
 
 
 def field_names(header: Column) -> Column:
     """The fields of a header, unquoted but otherwise as written."""
-    return F.transform(_split(header), _unquote)
+    return F.transform(split_line(header), _unquote)
 
 
-def field_values(line: Column, width: Column) -> Column:
-    """The fields of a line, unquoted and padded to ``width``, with null for missing values."""
-    unquoted = F.transform(_split(line), _unquote)
-    values = F.transform(unquoted, lambda value: F.when(~value.isin(*MISSING_TOKENS), value))
-    return F.slice(F.concat(values, F.array_repeat(F.lit(None).cast("string"), width)), 1, width)
-
-
-def _split(line: Column) -> Column:
-    quoted = F.regexp_extract_all(F.concat(line, F.lit(SEPARATOR)), F.lit(_FIELD), 1)
-    return F.when(line.contains('"'), quoted).otherwise(F.split(line, SEPARATOR))
+def field_values(fields: Column, names: Column) -> Column:
+    """The fields of a split line, unquoted and padded to one per name, with null for missing values."""
+    missing = [*MISSING_TOKENS, *(f'"{token}"' for token in MISSING_TOKENS)]
+    return F.zip_with(fields, names, lambda field, _: F.when(~field.isin(missing), _unquote(field)))
 
 
 def _unquote(field: Column) -> Column:

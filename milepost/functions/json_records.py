@@ -12,12 +12,18 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from milepost.functions.binding import let
+
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _RECORD = "map<string,string>"
 
 # Texts are parsed as ``[<text>,<end mark>]``. The mark comes back as the second and last element
 # only if the text was one complete value.
 _END = "end of the enclosed text"
+_END_RECORD = f'{{"{_END}":""}}'
+
+# Sets a repeated name apart while it is a map key. Unicode reserves this code point for such internal use.
+_REPEAT_MARK = "\uffff"
 
 # A quick test for a value that may be a number other than the likes of 716 and 716.0, which survive.
 _MAYBE_A_FRAGILE_NUMBER = r":\s*+(?:-0|-?+(?!\d{1,7}\.0[^\deE])\d++[.eE])"
@@ -28,25 +34,31 @@ _UP_TO_A_FRAGILE_NUMBER = (
 )
 
 
-def record_to_json(names: Column, values: Column) -> Column:
-    """A JSON object of parallel name and value arrays, keeping order, nulls and repeated names."""
-    entries = F.arrays_zip(names.alias("k"), values.alias("v"))
-    listed = F.to_json(entries, {"ignoreNullFields": "false"})
-    # Quotes inside strings are escaped, so these two patterns only ever match the structure.
-    members = F.replace(F.replace(listed, F.lit('},{"k":'), F.lit(",")), F.lit(',"v":'), F.lit(":"))
-    return F.concat(F.lit("{"), F.rtrim(F.substr(members, F.lit(len('[{"k":') + 1)), F.lit("]")))
+def json_keys(names: Column) -> Column:
+    """Names as the distinct keys that :func:`record_to_json` takes, even if some are repeated."""
+
+    def key(name: Column, place: Column) -> Column:
+        marked = F.concat(name, F.repeat(F.lit(_REPEAT_MARK), place))
+        return F.when(F.array_position(names, name) > place, name).otherwise(marked)
+
+    return F.transform(names, key)
+
+
+def record_to_json(keys: Column, values: Column) -> Column:
+    """A JSON object of parallel key and value arrays, keeping order, nulls and repeated names."""
+    return F.replace(F.to_json(F.map_from_arrays(keys, values)), F.lit(_REPEAT_MARK))
 
 
 def parse_record(text: Column) -> Column:
     """A JSON object as a map of each value's written text; null if the text is anything else."""
-    pair = _parse_marked(_quote_numbers(text), _RECORD, f'{{"{_END}":null}}')
-    return _first_if(pair, lambda parsed: F.map_contains_key(parsed[1], _END))
+    pair = _parse_marked(_quote_numbers(text), _RECORD, _END_RECORD)
+    return _first_if(pair, lambda _, mark: mark[_END].isNotNull())
 
 
 def parse_records(text: Column) -> Column:
     """A JSON array of objects as an array of such maps; null if the text is anything else."""
-    pair = _parse_marked(_quote_numbers(text), f"array<{_RECORD}>", f'[{{"{_END}":null}}]')
-    return _first_if(pair, lambda parsed: F.map_contains_key(F.get(parsed[1], 0), _END) & ~F.exists(parsed[0], F.isnull))
+    pair = _parse_marked(_quote_numbers(text), f"array<{_RECORD}>", f"[{_END_RECORD}]")
+    return _first_if(pair, lambda records, marks: F.get(marks, 0)[_END].isNotNull() & ~F.exists(records, F.isnull))
 
 
 def is_json(text: Column) -> Column:
@@ -63,6 +75,6 @@ def _parse_marked(text: Column, kind: str, mark: str) -> Column:
     return F.from_json(F.concat(F.lit("["), text, F.lit(f",{mark}]")), f"array<{kind}>", _STANDARD_JSON)
 
 
-def _first_if(pair: Column, accept: Callable[[Column], Column]) -> Column:
-    """The first of exactly two elements, if they are accepted. The lambda makes sure of a single parse."""
-    return F.get(F.filter(F.array(pair), lambda parsed: F.when(F.size(parsed) == 2, accept(parsed))), 0)[0]
+def _first_if(pair: Column, accept: Callable[[Column, Column], Column]) -> Column:
+    """The first of exactly two elements, if the two are accepted."""
+    return let(pair, lambda both: F.when(F.size(both) == 2, F.when(accept(both[0], both[1]), both[0])))

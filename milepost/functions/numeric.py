@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -39,3 +41,8 @@ def nearest_div(number: Column, divisor: Column | int) -> Column:
 def wide(column: Column | str) -> Column:
     """A count as a decimal, so that products of counts are exact and can't overflow."""
     return (F.col(column) if isinstance(column, str) else column).cast("decimal(18,0)")
+
+
+def number_array(numbers: Iterable[float], kind: str) -> Column:
+    """A constant array of at least one number. Unlike ``lit`` of a list, it is one node of a plan however long."""
+    return F.split(F.lit(",".join(map(str, numbers))), ",").cast(f"array<{kind}>")

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from milepost.functions.binding import let
+
 _ISO_DATE = r"\A(?!0000)\d{4}-\d\d-\d\d\z"
 _DAY_FIRST_DATE = r"\A(\d\d?)/(\d\d?)/(?!0000)(\d{4})\z"
 _TIME = r"\A(?:[01]?\d|2[0-3]):[0-5]?\d:[0-5]?\d\z"
@@ -39,8 +41,13 @@ def parse_decimal(text: Column, decimal_type: str) -> Column:
 
 
 def _parse_number(text: Column, decimal_type: str) -> Column:
+    # The binding also keeps a whole record's cleaning out of a single generated method, which would be
+    # too long for the JVM to compile and run at half the speed.
+    return let(text, _safe_digits).try_cast(decimal_type)
+
+
+def _safe_digits(text: Column) -> Column:
     # The magnitude is judged as a double first: rescaling "1e-999999999" as a decimal never ends.
     magnitude = F.abs(text.try_cast("double"))
     plain = ~text.contains("e") & ~text.contains("E")
-    digits = F.when(plain, text).when(magnitude < 1e-30, "0").when(magnitude < 1e30, text)
-    return F.when(text.rlike(_NUMBER), digits).try_cast(decimal_type)
+    return F.when(text.rlike(_NUMBER), F.when(plain, text).when(magnitude < 1e-30, "0").when(magnitude < 1e30, text))

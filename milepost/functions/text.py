@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -39,8 +38,8 @@ def state_code(text: Column) -> Column:
 def fold_spelling(text: Column) -> Column:
     """Text without accents, case and surplus white space, so that variants of a name become equal.
 
-    Spark has no Unicode normalization, so that one step runs in Arrow.
+    Spark has no function for Unicode normalization, so that step calls the ICU library that it ships with.
     """
-    decompose = F.arrow_udf(lambda texts: pc.utf8_normalize(texts, "NFD"), "string")
-    unaccented = F.regexp_replace(decompose(text), r"[\u0300-\u036f]", "")
+    decomposed = F.java_method(F.lit("com.ibm.icu.text.Normalizer"), F.lit("decompose"), text, F.lit(False))
+    unaccented = F.regexp_replace(F.when(text.isNotNull(), decomposed), r"[\u0300-\u036f]", "")
     return F.trim(F.regexp_replace(F.lower(unaccented), f"[{WHITE_SPACE}]+", " "))

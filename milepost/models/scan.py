@@ -18,6 +18,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from milepost.functions.numeric import number_array
 from milepost.functions.roads import ROAD, SEGMENT, SEGMENT_KM, on_roads, segment_start
 from milepost.operators.joins import lookup
 from milepost.sources.scratch import materialize, materialize_with_totals
@@ -39,7 +40,7 @@ def rising_stretches(silver: DataFrame, significance: float = 0.05) -> DataFrame
     cells = materialize(on_roads(silver).groupBy(*ROAD, segment_start(), "data_inversa").count())
     days = sorted(cells.groupBy("data_inversa").agg(F.sum("count")).collect())
     running = list(accumulate((count for _, count in days), initial=0))
-    shares_before = F.expr(f"array({', '.join(f'{count / max(running[-1], 1)}D' for count in running)})")
+    shares_before = number_array((count / max(running[-1], 1) for count in running), "double")
     day_numbers = [{"data_inversa": day, "day_no": day_no} for day_no, (day, _) in enumerate(days)]
     calendar = local_rows(silver.sparkSession, day_numbers, "data_inversa date, day_no int")
     cells = lookup(cells, calendar, ["data_inversa"], spread="km_start")

@@ -9,12 +9,16 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from milepost.operators.sizing import fits_broadcast
+from milepost.operators.sizing import estimated_bytes, fits_broadcast
 
 # A key is salted when it is among this many heaviest ones. Any other key holds at most this
 # fraction of the rows, and is left to adaptive skew handling.
 SALTED_KEYS = 256
 
+# Heavy keys are looked for in about this much of the rows. One that is missed costs time, never rows.
+_SAMPLE_BYTES = 2**20
+_SMALLEST_SAMPLE = 0.001
+
 
 def lookup(
     rows: DataFrame,
@@ -39,10 +43,7 @@ def lookup(
 
     # Equal keys only hash alike if they have the same type.
     table = table.withColumns({key: F.col(key).cast(kind) for key, kind in rows.dtypes if key in keys})
-    key_hash = F.xxhash64(*keys)
-    weights = rows.groupBy(key_hash.alias("key_hash")).count().where("count > 1")
-    heaviest = weights.orderBy(F.desc("count")).limit(SALTED_KEYS).collect()
-    is_heavy = key_hash.isin([row.key_hash for row in heaviest])
+    is_heavy = F.xxhash64(*keys).isin(_heavy_key_hashes(rows, keys))
     salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     salted = rows.withColumn("_salt", F.when(is_heavy, F.pmod(F.hash(spread), F.lit(salts))).otherwise(0))
@@ -65,3 +66,14 @@ def absent_from(rows: DataFrame, stored: DataFrame, keys: Sequence[str], nulls_m
     Stored keys are made distinct before the shuffle, so one that is stored very often is harmless.
     """
     return join_on(rows, stored.select(*keys).distinct(), keys, "left_anti", nulls_match)
+
+
+def not_yet_stored(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """:func:`absent_from` for a ``stored`` that is usually empty, in which case the rows are not shuffled."""
+    return rows if stored.isEmpty() else absent_from(rows, stored, keys)
+
+
+def _heavy_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+    fraction = min(max(_SAMPLE_BYTES / (estimated_bytes(rows) + 1), _SMALLEST_SAMPLE), 1.0)
+    weights = rows.select(*keys).sample(fraction, seed=0).groupBy(F.xxhash64(*keys).alias("key_hash")).count()
+    return [row.key_hash for row in weights.where("count > 1").orderBy(F.desc("count")).take(SALTED_KEYS)]

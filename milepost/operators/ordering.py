@@ -14,13 +14,14 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from milepost.functions.numeric import floor_div, or_zero
+from milepost.functions.numeric import floor_div, number_array, or_zero
+from milepost.functions.tasks import place_in_task, task_number
 from milepost.operators.joins import join_on, lookup
 from milepost.operators.sizing import measured
-from milepost.sources.scratch import materialize, materialize_with_totals
+from milepost.sources.scratch import materialize, materialize_with_totals, scratch_scope
 
-# monotonically_increasing_id() holds the row's place in its partition in this many low bits.
-_PLACE_BITS = 33
+# The most ranges whose counts are collected in one step of a search.
+_RANGES_PER_STEP = 4096
 
 
 class Numbered(NamedTuple):
@@ -28,16 +29,22 @@ class Numbered(NamedTuple):
     total: int
 
 
+class Place(NamedTuple):
+    """A value, and how many rows with that same value come before the row that was looked for."""
+
+    value: int
+    ties_before: int
+
+
 def number_rows(rows: DataFrame, order: Sequence[str], name: str, first: int = 1) -> Numbered:
     """Number the rows consecutively from ``first`` in ascending order, nulls first."""
     placed = rows.orderBy(*order).withColumn("_place", F.monotonically_increasing_id())
-    slice_no = F.shiftright("_place", _PLACE_BITS).cast("int")
+    slice_no = task_number("_place")
     placed, totals = materialize_with_totals(placed, rows=F.count("*"), last_slice=or_zero(F.max(slice_no)))
 
     sizes = dict(placed.groupBy(slice_no).count().collect()) if totals["last_slice"] else {}
     starts = accumulate((sizes.get(earlier, 0) for earlier in range(totals["last_slice"])), initial=first)
-    slice_start = F.expr(f"array({', '.join(f'{start}L' for start in starts)})")[slice_no]
-    number = slice_start + F.col("_place").bitwiseAND(2**_PLACE_BITS - 1)
+    number = number_array(starts, "bigint")[slice_no] + place_in_task("_place")
     return Numbered(placed.withColumn(name, number).drop("_place"), totals["rows"])
 
 
@@ -49,10 +56,31 @@ def number_within(rows: DataFrame, groups: Sequence[str], order: Sequence[str],
     return located.withColumn(name, F.col(name) - F.col("_start") + 1).drop("_start")
 
 
-def nth_value(rows: DataFrame, column: str, position: int):
-    """The column's value at a position, counted from 1 in ascending order; None past the end."""
-    numbered, total = number_rows(rows.select(column), [column], "_position")
-    return numbered.where(F.col("_position") == position).collect()[0][column] if position <= total else None
+def seek(rows: DataFrame, value: Column, skip: int) -> Place | None:
+    """The row that follows ``skip`` others in ascending order of a non-null integer; None past the end.
+
+    Nothing is sorted. Rows are counted per value once, and then the range of values that holds the
+    row is narrowed a few thousand times per step.
+    """
+    with scratch_scope(rows.sparkSession):
+        counts, totals = materialize_with_totals(
+            rows.groupBy(value.alias("value")).count(),
+            low=F.min("value"),
+            high=F.max("value"),
+            rows=or_zero(F.sum("count")),
+        )
+        if skip >= totals["rows"]:
+            return None
+        low, high = totals["low"], totals["high"]
+        while low < high:
+            bits = ((high - low) // _RANGES_PER_STEP).bit_length()
+            ranges = counts.where(F.col("value").between(low, high)).groupBy(F.shiftright("value", bits)).sum("count")
+            for range_no, size in sorted(ranges.collect()):
+                if skip < size:
+                    low, high = range_no << bits, ((range_no + 1) << bits) - 1
+                    break
+                skip -= size
+    return Place(low, skip)
 
 
 def lower_medians(rows: DataFrame, groups: Sequence[str], value: str) -> DataFrame:

@@ -42,7 +42,7 @@ def chained_groups(points: DataFrame, groups: Sequence[str], x_reach: int, t_rea
     cells = materialize(
         columns.groupBy(*cell, "node")
         .agg(F.sum("size").alias("size"))
-        .join(connected_components(_cell_links(columns, groups)), "node", "left")
+        .join(connected_components(_cell_links(_beside_others(columns, groups), groups)), "node", "left")
         .where("size > 1 OR component IS NOT NULL")
         .select(*cell, "node", "size", F.coalesce("component", "node").alias("group_id"))
     )
@@ -51,6 +51,18 @@ def chained_groups(points: DataFrame, groups: Sequence[str], x_reach: int, t_rea
     return lookup(placed, sized, cell, spread="id", how="inner").select("id", "group_id", "group_size")
 
 
+def _beside_others(columns: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Leave out the many cells that share no corner with another. A hash collision only keeps a needless one."""
+    corners = (F.xxhash64(*groups, F.col("cell_x") + dx, F.col("cell_t") + dt) for dx in (0, 1) for dt in (0, 1))
+    touching = (
+        columns.where("id = node")
+        .select("node", F.explode(F.array(*corners)).alias("corner"))
+        .withColumn("cells", F.count("*").over(Window.partitionBy("corner")))
+        .where("cells > 1")
+    )
+    return columns.join(touching.select("node"), "node", "left_semi")
+
+
 def _cell_links(columns: DataFrame, groups: Sequence[str]) -> DataFrame:
     """The adjacent cells that hold a linked pair of points.
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from milepost.sources.scratch import materialize
 
@@ -15,10 +15,15 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """``spark.sql.autoBroadcastJoinThreshold`` in bytes."""
+    return _settings(spark).autoBroadcastJoinThreshold()
+
+
 def fits_broadcast(table: DataFrame, row_bound: int | None = None) -> bool:
-    """Whether the table is known to be within ``spark.sql.autoBroadcastJoinThreshold``."""
+    """Whether the table is known to be within the session's limit for broadcasts."""
     size = estimated_bytes(table) if row_bound is None else row_bound * table._jdf.schema().defaultSize()
-    return size <= _settings(table).autoBroadcastJoinThreshold()
+    return size <= broadcast_limit(table.sparkSession)
 
 
 def measured(table: DataFrame) -> DataFrame:
@@ -34,10 +39,10 @@ def use_all_cores(rows: DataFrame, key: str) -> DataFrame:
     if rows.isStreaming:
         return rows
     cores, size = rows.sparkSession.sparkContext.defaultParallelism, estimated_bytes(rows)
-    if not 2 * _BYTES_WORTH_A_TASK <= size < cores * _settings(rows).filesMaxPartitionBytes():
+    if not 2 * _BYTES_WORTH_A_TASK <= size < cores * _settings(rows.sparkSession).filesMaxPartitionBytes():
         return rows
     return rows.repartition(min(cores, size // _BYTES_WORTH_A_TASK), key)
 
 
-def _settings(rows: DataFrame):
-    return rows.sparkSession._jsparkSession.sessionState().conf()
+def _settings(spark: SparkSession):
+    return spark._jsparkSession.sessionState().conf()

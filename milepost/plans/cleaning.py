@@ -16,12 +16,13 @@ from pyspark.sql import functions as F
 from milepost.functions.json_records import parse_record
 from milepost.functions.numeric import or_zero
 from milepost.functions.parsing import parse_count, parse_date, parse_decimal, parse_time
-from milepost.functions.text import blank_to_null, normalize_name, state_code, strip
+from milepost.functions.record_fields import name_index, written_text
+from milepost.functions.text import blank_to_null, state_code, strip
 from milepost.monitoring.ledger import TRANSFORM, Run, recorded_stage
 from milepost.operators.joins import absent_from
 from milepost.operators.shaping import compute_once
 from milepost.operators.sizing import use_all_cores
-from milepost.schema import ACCIDENT_FIELDS, BRONZE, COUNT_COLUMNS, LINEAGE_FIELDS, SILVER
+from milepost.schema import ACCIDENT_FIELDS, BRONZE, COUNT_COLUMNS, SILVER
 from milepost.sources.tables import Warehouse
 
 IS_DATED = "data_inversa IS NOT NULL"
@@ -30,32 +31,14 @@ IS_DATED = "data_inversa IS NOT NULL"
 ACCIDENT_NO = "accident_no"
 _SOURCE_NAMES = {ACCIDENT_NO: "id"}
 
-# Names that need no normalizing, which most records consist of.
-_USUAL_NAMES = ("id", *ACCIDENT_FIELDS, *LINEAGE_FIELDS)
-
-
-def with_fields(rows: DataFrame) -> DataFrame:
-    """Replace the ``record`` map by parallel arrays of its normalized ``names`` and written ``texts``.
-
-    Both run backwards, so that a search finds the last of colliding names.
-    """
-    names = F.transform(
-        F.reverse(F.map_keys("record")), lambda name: F.when(name.isin(*_USUAL_NAMES), name).otherwise(normalize_name(name))
-    )
-    return compute_once(rows, names=names, texts=F.reverse(F.map_values("record"))).drop("record")
-
 
 def with_stripped_texts(rows: DataFrame, fields: Collection[str]) -> DataFrame:
-    """Replace the ``record`` map by one column of stripped text per field, and the arrays of :func:`with_fields`."""
-    # find_in_set is much faster than an array search. It splits at commas, which a normalized name
-    # may hold, while it never holds a space.
-    name_list = F.expr("replace(replace(array_join(names, ' '), ',', ';'), ' ', ',')")
-    stripped = F.transform(
-        F.lit([_SOURCE_NAMES.get(field, field) for field in fields]),
-        lambda name: strip(F.get("texts", F.find_in_set(name, F.col("name_list")) - 1)),
-    )
-    found = compute_once(with_fields(rows).withColumn("name_list", name_list), stripped=stripped)
-    return found.selectExpr("*", *(f"stripped[{place}] AS {field}" for place, field in enumerate(fields)))
+    """Add one column of stripped text per field of the ``record`` map, and the record's ``name_index``."""
+    record, index = F.col("record"), F.col("name_index")
+    names = F.lit([_SOURCE_NAMES.get(field, field) for field in fields])
+    indexed = compute_once(rows, name_index=name_index(record))
+    found = compute_once(indexed, texts=F.transform(names, lambda name: strip(written_text(record, index, name))))
+    return found.selectExpr("*", *(f"texts[{place}] AS {field}" for place, field in enumerate(fields)))
 
 
 def typed_value(field: str, text: Column) -> Column:

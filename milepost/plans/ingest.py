@@ -7,23 +7,27 @@ a stopped run did not get onto the list is read again, and only its missing reco
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from milepost.functions.json_records import record_to_json
+from milepost.functions.json_records import json_keys, record_to_json
 from milepost.monitoring.ledger import INGESTION, Run, StageReport, recorded_stage
-from milepost.operators.joins import absent_from
+from milepost.operators.joins import not_yet_stored
 from milepost.plans.publish import pack_messages
-from milepost.schema import BRONZE, INGESTED_FILES, LINEAGE_FIELDS, QUEUE, SILVER
-from milepost.sources.delimited import open_files
+from milepost.schema import BRONZE, INGESTED_FILES, LINEAGE_FIELDS, QUEUE, SILVER, TableSpec
+from milepost.sources.delimited import DelimitedFiles, open_files
 from milepost.sources.landing import LandedFile, list_files
 from milepost.sources.scratch import scratch_scope
 from milepost.sources.tables import Warehouse, local_rows
 
 DEFAULT_YEARS = ("2021", "2022", "2023")
 
+# A large backlog is ingested in portions. Each is listed when it is done, so a restart skips it.
+PORTION_FILES = 4000
+PORTION_BYTES = 512 * 2**30
+
 _RANGES = (
     "source_file string, source_year string, first_ordinal bigint, last_ordinal bigint, first_id bigint, "
     "size_when_complete bigint"
@@ -63,31 +67,14 @@ def ingest_files(warehouse: Warehouse, files: Sequence[LandedFile], report: Stag
     A file that was read to its end is not opened again unless its size has changed; then only the
     records after the last stored one are taken.
     """
-    spark, known = warehouse.spark, _ingested_so_far(warehouse)
+    known = _ingested_so_far(warehouse)
     unread = [file for file in files if not _is_done(file, known.get(file.name), max_records)]
-    if not unread:
-        return 0
-    of_these_files = F.col("source_file").isin([file.name for file in unread])
-
-    with scratch_scope(spark), open_files(spark, unread) as opened:
-        # Bronze and silver draw on one sequence of ids, as a record keeps its id in both.
-        plan = _plan_ranges(unread, opened.record_counts(), known, max_records, warehouse.highest_key(BRONZE, SILVER))
-        ranges = local_rows(spark, plan, _RANGES)
-        stored = warehouse.read(BRONZE, lineage=True).where(of_these_files)
-        records = _bronze_rows(opened.records(ranges))
-        warehouse.append(BRONZE, absent_from(records, stored, ["source_file", "row_ordinal"]))
-
-    stored = warehouse.read(BRONZE, lineage=True).where(of_these_files)
-    published = warehouse.read(QUEUE, lineage=True).where(of_these_files).select(F.explode("record_ids").alias("id"))
-    warehouse.append(QUEUE, pack_messages(absent_from(stored, published, ["id"])))
-    warehouse.append(INGESTED_FILES, ranges.hint("rebalance"))
-
-    by_year = Counter()
-    for entry in plan:
-        by_year[entry["source_year"]] += entry["last_ordinal"] - entry["first_ordinal"] + 1
-    for year, count in by_year.items():
-        report.rows(count, year)
-    return by_year.total()
+    ingested = 0
+    for portion in _portions(unread):
+        for year, count in _ingest_portion(warehouse, portion, known, max_records).items():
+            report.rows(count, year)
+            ingested += count
+    return ingested
 
 
 def unpack_fields(bronze: DataFrame) -> DataFrame:
@@ -118,6 +105,44 @@ def _is_done(file: LandedFile, entry: Row | None, max_records: int) -> bool:
     return entry is not None and (entry.size_when_complete == file.size or 0 < max_records <= entry.last_ordinal)
 
 
+def _portions(files: Iterable[LandedFile]) -> Iterator[list[LandedFile]]:
+    portion, size = [], 0
+    for file in files:
+        portion.append(file)
+        size += file.size
+        if len(portion) >= PORTION_FILES or size >= PORTION_BYTES:
+            yield portion
+            portion, size = [], 0
+    if portion:
+        yield portion
+
+
+def _ingest_portion(
+    warehouse: Warehouse, files: Sequence[LandedFile], known: dict[str, Row], max_records: int
+) -> Counter:
+    """Store, publish and list the files. Returns the number of new records by source year."""
+    spark = warehouse.spark
+
+    def of_these_files(spec: TableSpec) -> DataFrame:
+        return warehouse.read(spec, lineage=True).where(F.col("source_file").isin([file.name for file in files]))
+
+    with scratch_scope(spark), open_files(spark, files) as opened:
+        # Bronze and silver draw on one sequence of ids, as a record keeps its id in both.
+        plan = _plan_ranges(files, opened.record_counts(), known, max_records, warehouse.highest_key(BRONZE, SILVER))
+        ranges = local_rows(spark, plan, _RANGES)
+        records = _bronze_rows(opened, ranges)
+        warehouse.append(BRONZE, not_yet_stored(records, of_these_files(BRONZE), ["source_file", "row_ordinal"]))
+
+    published = of_these_files(QUEUE).select(F.explode("record_ids").alias("id"))
+    warehouse.append(QUEUE, pack_messages(not_yet_stored(of_these_files(BRONZE), published, ["id"])))
+    warehouse.append(INGESTED_FILES, ranges.coalesce(1))
+
+    by_year = Counter()
+    for entry in plan:
+        by_year[entry["source_year"]] += entry["last_ordinal"] - entry["first_ordinal"] + 1
+    return by_year
+
+
 def _plan_ranges(
     files: Sequence[LandedFile], counts: dict[str, int], known: dict[str, Row], max_records: int, last_id: int
 ) -> list[dict]:
@@ -141,12 +166,12 @@ def _plan_ranges(
     return plan
 
 
-def _bronze_rows(records: DataFrame) -> DataFrame:
-    names = F.concat("field_names", F.lit(list(LINEAGE_FIELDS)))
+def _bronze_rows(files: DelimitedFiles, ranges: DataFrame) -> DataFrame:
+    records = files.records(ranges, keys=json_keys(F.concat("field_names", F.lit(list(LINEAGE_FIELDS)))))
     values = F.concat("field_values", F.array("source_year", F.substring_index("source_file", "/", -1)))
     return records.select(
         F.expr("first_id + row_ordinal - first_ordinal AS id"),
-        record_to_json(names, values).alias("raw_data"),
+        record_to_json(F.col("keys"), values).alias("raw_data"),
         "source_file",
         "row_ordinal",
     )

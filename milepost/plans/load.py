@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from milepost.concurrency import run_together
 from milepost.monitoring.ledger import LOAD, Run, recorded_stage
-from milepost.operators.joins import absent_from
+from milepost.operators.joins import not_yet_stored
 from milepost.operators.ordering import Numbered, number_rows
 from milepost.plans.aggregates import update_aggregates
 from milepost.plans.dimensions import DIMENSIONS, natural_keys
@@ -51,7 +51,7 @@ def load_rows(warehouse: Warehouse, silver: DataFrame, batch_rows: int = 0) -> i
     loaded = warehouse.read(FACTS).where(F.col("source_id").between(lowest, highest)).selectExpr("source_id AS id")
     first_key = extend_dimensions(warehouse, silver)
     with scratch_scope(warehouse.spark):
-        facts, total = build_facts(warehouse, absent_from(silver, loaded, ["id"]), first_key)
+        facts, total = build_facts(warehouse, not_yet_stored(silver, loaded, ["id"]), first_key)
         step = batch_rows or max(total, 1)
         for start in range(first_key, first_key + total, step):
             warehouse.append(FACTS, facts.where(F.col(FACTS.key).between(start, start + step - 1)))

@@ -5,44 +5,57 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from milepost.functions.record_fields import name_index, written_text
+from milepost.functions.text import normalize_name
 from milepost.operators.joins import lookup
-from milepost.operators.sizing import measured
 from milepost.operators.ordering import number_rows
-from milepost.plans.cleaning import ACCIDENT_NO, bronze_records, with_fields
+from milepost.operators.shaping import compute_once
+from milepost.operators.sizing import measured
+from milepost.plans.cleaning import ACCIDENT_NO, bronze_records
 from milepost.sources.scratch import materialize
 
 
 def correction_log(bronze: DataFrame) -> DataFrame:
     """One row per resent record and field whose written text differs from the accident's previous record.
 
-    Only accidents that were sent more than once are sorted. Each record then meets its predecessor
-    by row number, so an accident number with very many records never gathers in one task.
+    Each record meets its predecessor by row number, so an accident number with very many records
+    never gathers in one task.
     """
-    records = with_fields(bronze_records(bronze, "id")).withColumn(ACCIDENT_NO, _written_text("id"))
-    records = materialize(records.where(F.col(ACCIDENT_NO).isNotNull()))
-    resent = measured(records.groupBy(ACCIDENT_NO).count().where("count > 1").select(ACCIDENT_NO))
-    versions = lookup(records, resent, [ACCIDENT_NO], spread="id", how="left_semi")
-    versions = number_rows(versions, [ACCIDENT_NO, "id"], "position").rows
+    resent = bronze_records(bronze.join(_resent_in_order(bronze), "id"), "id", ACCIDENT_NO, "position")
+    # Both arrays run backwards, so that a search finds the last of colliding names.
+    versions = compute_once(
+        resent,
+        names=F.transform(F.reverse(F.map_keys("record")), normalize_name),
+        texts=F.reverse(F.map_values("record")),
+    )
     previous = versions.selectExpr(
         ACCIDENT_NO, "position + 1 AS position", "id AS previous_id", "names AS old_names", "texts AS old_texts"
     )
-    name = F.col("field_name")
     return (
         versions.join(previous, ["position", ACCIDENT_NO])
         .where("names != old_names OR texts != old_texts")
         .withColumn("field_name", F.explode(F.array_union("names", "old_names")))
         .select(
             F.col("id").alias("bronze_id"),
-            name,
+            "field_name",
             ACCIDENT_NO,
             "previous_id",
-            _written_text(name, "old_names", "old_texts").alias("old_value"),
-            _written_text(name).alias("new_value"),
+            _text_of_field("old_names", "old_texts").alias("old_value"),
+            _text_of_field("names", "texts").alias("new_value"),
         )
-        .where(~name.startswith("_") & ~F.col("old_value").eqNullSafe(F.col("new_value")))
+        .where("NOT startswith(field_name, '_') AND old_value IS DISTINCT FROM new_value")
     )
 
 
-def _written_text(name: Column | str, names: str = "names", texts: str = "texts") -> Column:
-    """A field's text; null if the field is null or absent."""
-    return F.get(texts, F.array_position(names, name).cast("int") - 1)
+def _resent_in_order(bronze: DataFrame) -> DataFrame:
+    """The ``id``, accident number and ``position`` of the records of accidents that were sent more than once."""
+    record = F.col("record")
+    accident_no = written_text(record, name_index(record), "id").alias(ACCIDENT_NO)
+    numbers = materialize(bronze_records(bronze, "id").select("id", accident_no)).dropna()
+    repeated = measured(numbers.groupBy(ACCIDENT_NO).count().where("count > 1").select(ACCIDENT_NO))
+    resent = lookup(numbers, repeated, [ACCIDENT_NO], spread="id", how="left_semi")
+    return number_rows(resent, [ACCIDENT_NO, "id"], "position").rows
+
+
+def _text_of_field(names: str, texts: str) -> Column:
+    return F.get(texts, F.array_position(names, F.col("field_name")).cast("int") - 1)

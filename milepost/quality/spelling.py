@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from milepost.functions.text import fold_spelling
+from milepost.operators.joins import lookup
+from milepost.sources.scratch import materialize
 
 NAME_COLUMNS = ("municipio", "causa_acidente", "tipo_acidente")
 
@@ -17,15 +19,16 @@ def spelling_variants(silver: DataFrame, columns: Sequence[str] = NAME_COLUMNS)
 
     Rows are counted per spelling first, so each distinct spelling is folded only once.
     """
-    spellings = (
+    spellings = materialize(
         silver.unpivot([], list(columns), "column_name", "spelling")
         .where("spelling IS NOT NULL")
         .groupBy("column_name", "spelling")
         .agg(F.count("*").alias("accidents"))
         .withColumn("folded", fold_spelling(F.col("spelling")))
     )
-    commonest = F.min(F.struct(-F.col("accidents"), "spelling"))["spelling"]
-    groups = spellings.groupBy("column_name", "folded").agg(F.count("*").alias("variants"), commonest.alias("preferred"))
-    return spellings.join(groups.where("variants > 1"), ["column_name", "folded"]).select(
-        "column_name", "spelling", "accidents", "preferred"
+    name = ["column_name", "folded"]
+    groups = spellings.groupBy(*name).agg(
+        F.count("*").alias("variants"), F.expr("min_by(spelling, struct(-accidents, spelling)) AS preferred")
     )
+    variants = lookup(spellings, groups.where("variants > 1"), name, spread="spelling", how="inner")
+    return variants.select("column_name", "spelling", "accidents", "preferred")

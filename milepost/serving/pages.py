@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from milepost.functions.cursors import cursor_of, decode_cursor, encode_cursor
 from milepost.functions.numeric import ceil_div
-from milepost.operators.ordering import nth_value, number_rows
+from milepost.operators.ordering import number_rows, seek
 from milepost.schema import FACTS
 from milepost.serving.accident_list import ACCIDENT_LIST, accident_list, describe, listed_facts
 from milepost.sources.scratch import materialize_with_totals, scratch_scope
@@ -19,6 +19,12 @@ DEFAULT_LIMIT = 50
 MAX_LIMIT = 500
 STATE_CODE_LENGTH = 2
 
+# A page is looked for among this many keys first, then among the next number, and at last among all.
+_KEY_SPANS = (2**15, 2**23, 2**64)
+_HIGHEST_KEY = 2**63 - 1
+# To find an offset, facts are counted in blocks of 2^12 consecutive keys.
+_BLOCK_BITS = 12
+
 PAGE_SCHEMA = f"page_no bigint, count int, next_cursor string, items array<struct<{ACCIDENT_LIST.ddl()}>>"
 
 
@@ -47,28 +53,27 @@ class OffsetPage:
 def page_by_cursor(
     star: Tables, limit: int = DEFAULT_LIMIT, cursor: str | None = None, uf: str | None = None
 ) -> CursorPage:
-    """The page after a cursor, or the first page. Files of facts before the cursor are skipped."""
+    """The page after a cursor, or the first page. Its cost doesn't depend on how deep in the list it is."""
     _validate(limit, uf)
     after = decode_cursor(cursor) if cursor else 0
-    items, count, last_key = _fetch(star, star.read(FACTS).where(F.col(FACTS.key) > after), limit, uf)
+    items, count, last_key = _fetch(star, after + 1, 0, limit, uf)
     return CursorPage(count, encode_cursor(last_key) if count == limit else None, items)
 
 
 def page_by_offset(star: Tables, limit: int = DEFAULT_LIMIT, offset: int = 0, uf: str | None = None) -> OffsetPage:
     """The page after skipping ``offset`` accidents.
 
-    Spark's own ``OFFSET`` brings all skipped rows into one task. Here the keys alone are numbered in
-    parallel, and the page is then fetched from the key at that position.
+    Spark's own ``OFFSET`` brings all skipped rows into one task. Here they are only counted, and the
+    page is fetched from the block of keys that holds the position.
     """
     _validate(limit, uf)
     if offset < 0:
         raise ValueError(f"offset must not be negative, got {offset}")
-    facts = star.read(FACTS)
-    if offset:
-        with scratch_scope(star.spark):
-            first_key = nth_value(listed_facts(star, facts, uf and uf.upper()), FACTS.key, offset + 1)
-        facts = facts.where(F.col(FACTS.key) >= F.lit(first_key))
-    items, count, _ = _fetch(star, facts, limit, uf)
+    listed = listed_facts(star, uf=uf and uf.upper())
+    start = seek(listed, F.shiftright(FACTS.key, _BLOCK_BITS), offset)
+    if start is None:
+        return OffsetPage(0, offset, describe(listed, star).limit(0))
+    items, count, _ = _fetch(star, start.value << _BLOCK_BITS, start.ties_before, limit, uf)
     return OffsetPage(count, offset, items)
 
 
@@ -93,10 +98,19 @@ def _validate(limit: int, uf: str | None) -> None:
         raise ValueError(f"a state code has {STATE_CODE_LENGTH} characters, got {uf!r}")
 
 
-def _fetch(star: Tables, facts: DataFrame, limit: int, uf: str | None) -> tuple[DataFrame, int, int | None]:
-    """The first listed ones of the facts, their number and their last key."""
-    first = listed_facts(star, facts, uf and uf.upper()).orderBy(FACTS.key).limit(limit)
-    page, totals = materialize_with_totals(first, count=F.count("*"), last_key=F.max(FACTS.key))
+def _fetch(star: Tables, first_key: int, skip: int, limit: int, uf: str | None) -> tuple[DataFrame, int, int | None]:
+    """A page of the list from a key on, with its number of items and its last key.
+
+    Facts are stored in key order, so a narrow range of keys reads only a few row groups.
+    """
+    for span in _KEY_SPANS:
+        nearby = star.read(FACTS).where(F.col(FACTS.key).between(first_key, min(first_key + span - 1, _HIGHEST_KEY)))
+        listed = listed_facts(star, nearby, uf and uf.upper(), fact_bound=span)
+        page, totals = materialize_with_totals(
+            listed.orderBy(FACTS.key).offset(skip).limit(limit), count=F.count("*"), last_key=F.max(FACTS.key)
+        )
+        if totals["count"] == limit:
+            break
     return describe(page, star).orderBy(FACTS.key).limit(limit), totals["count"], totals["last_key"]
 
 

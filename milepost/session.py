@@ -6,12 +6,22 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+_STREAMING = "org.apache.spark.sql.execution.streaming"
+
 # No result depends on these settings; they only make the jobs faster or their files more portable.
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM doesn't compile longer methods, so Spark must not generate any.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Lets streams share generated code with each other and with batch jobs.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # The state of the live views grows with the data, and must not have to fit the heap.
+    "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -29,7 +39,12 @@ def local_session(cores: int | str = "*", settings: Mapping[str, str] | None = N
     local = {
         "spark.master": f"local[{cores}]",
         "spark.driver.memory": "8g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms2g",
         "spark.sql.shuffle.partitions": "8",
+        # Without Hadoop's native library, the default manager starts a process for most file operations.
+        "spark.sql.streaming.checkpointFileManagerClass": (
+            f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
+        ),
         "spark.log.level": "ERROR",
     }
     return build_session({**local, **(settings or {})})

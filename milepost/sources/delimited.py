@@ -5,27 +5,32 @@ surplus empty field from none. These files differ in their headers, so they are
 split by expressions.
 
 A file is never handled as one group. A first pass counts the lines of each input split; the second
-numbers lines within a split and adds the count of the splits before it.
+numbers lines within a split as it reads them, and adds the count of the splits before it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from milepost.functions.fields import decode_line, field_count, field_names, field_values
-from milepost.sources.filesystem import escape_glob
+from milepost.functions.fields import decode_line, field_count, field_names, field_values, split_line
+from milepost.functions.tasks import place_in_task, task_number
+from milepost.operators.shaping import compute_once
+from milepost.operators.sizing import broadcast_limit
+from milepost.sources.filesystem import path_of
 from milepost.sources.landing import LandedFile
-from milepost.sources.scratch import materialize
+from milepost.sources.scratch import materialize_with_totals
 from milepost.sources.tables import local_rows
 
 _SPLIT = ["uri", "split_start"]
 _SPLIT_COUNT_SETTING = "spark.sql.files.minPartitionNum"
 
+# The bytes that the descriptions of the splits take in memory.
+_SIZE = "coalesce(sum(octet_length(concat_ws('', uri, source_file, field_names)) + 16 * size(field_names) + 128), 0)"
+
 
 class DelimitedFiles:
     """The records of some landed files. Get one from :func:`open_files`.
@@ -42,36 +47,51 @@ class DelimitedFiles:
         ]
         self._lines = _scan(spark, [piece["uri"] for piece in pieces])
         owners = local_rows(spark, pieces, "uri string, source_file string, piece_no int")
-        self._splits = materialize(_describe_splits(self._lines, owners))
+        self._splits, totals = materialize_with_totals(_describe_splits(self._lines, owners), size=F.expr(_SIZE))
+        self._splits_fit_broadcast = totals["size"] <= broadcast_limit(spark)
 
     def record_counts(self) -> dict[str, int]:
         """The number of records in each file that has a header."""
         lines = self._splits.groupBy("source_file").agg(F.sum("kept_lines"))
         return {name: kept_lines - 1 for name, kept_lines in lines.collect()}
 
-    def records(self, wanted: DataFrame) -> DataFrame:
+    def records(self, wanted: DataFrame, **per_file: Column) -> DataFrame:
         """One row per record, with ``row_ordinal`` (from 1), ``field_names`` and ``field_values``.
 
         ``wanted`` has one row per ``source_file`` with the ``first_ordinal`` and ``last_ordinal`` to
-        read. Its other columns are passed on to the file's records.
+        read. Its other columns are passed on to the file's records. So are the ``per_file``
+        expressions, which may use ``field_names`` and are not computed again for every record.
         """
-        splits = self._splits.join(wanted, "source_file").where(
-            "lines_before <= last_ordinal AND lines_before + kept_lines > first_ordinal"
-        )
-        in_split = Window.partitionBy(*_SPLIT).orderBy("position")
-        numbered = (
-            self._lines.join(splits.select(*_SPLIT, F.size("field_names").alias("header_width")), _SPLIT)
-            .where("width <= header_width")
-            .select(*_SPLIT, "line", F.row_number().over(in_split).alias("line_no"))
+        splits = (
+            self._splits.join(wanted, "source_file")
+            .where("lines_before <= last_ordinal AND lines_before + kept_lines > first_ordinal")
+            .withColumns(per_file)
         )
+        numbered = self._number_in_place(splits) if self._splits_fit_broadcast else self._number_by_sorting(splits)
+        as_counted = F.when(F.expr("line_no BETWEEN 1 AND kept_lines"), F.col("line_no"))
+        line_no = as_counted.otherwise(F.raise_error(F.concat("uri", F.lit(" changed while it was being read"))))
         return (
-            numbered.join(splits, _SPLIT)
-            .withColumn("row_ordinal", F.col("lines_before") + F.col("line_no") - 1)
+            numbered.withColumn("row_ordinal", F.col("lines_before") + line_no - 1)
             .where("row_ordinal BETWEEN greatest(first_ordinal, 1) AND last_ordinal")
-            .withColumn("field_values", field_values(F.col("line"), F.size("field_names")))
-            .select(*wanted.columns, "row_ordinal", "field_names", "field_values")
+            .withColumn("field_values", field_values(F.col("fields"), F.col("field_names")))
+            .select(*wanted.columns, *per_file, "row_ordinal", "field_names", "field_values")
         )
 
+    def _number_in_place(self, splits: DataFrame) -> DataFrame:
+        """Number each split's kept lines without a shuffle. A task reads its splits one after the other."""
+        in_task = Window.partitionBy(task_number("first_position")).orderBy("first_position")
+        splits = splits.withColumn("read_earlier", F.sum("kept_lines").over(in_task) - F.col("kept_lines"))
+        line_no = place_in_task(F.monotonically_increasing_id()) - F.col("read_earlier") + 1
+        return self._kept_lines(F.broadcast(splits)).withColumn("line_no", line_no)
+
+    def _number_by_sorting(self, splits: DataFrame) -> DataFrame:
+        in_split = Window.partitionBy(*_SPLIT).orderBy("position")
+        return self._kept_lines(splits).withColumn("line_no", F.row_number().over(in_split))
+
+    def _kept_lines(self, splits: DataFrame) -> DataFrame:
+        lines = compute_once(self._lines.join(splits, _SPLIT), fields=split_line(F.col("line")))
+        return lines.where("size(fields) <= size(field_names)")
+
 
 @contextmanager
 def open_files(spark: SparkSession, files: Sequence[LandedFile]) -> Iterator[DelimitedFiles]:
@@ -92,7 +112,7 @@ def open_files(spark: SparkSession, files: Sequence[LandedFile]) -> Iterator[Del
 
 def _scan(spark: SparkSession, uris: Sequence[str]) -> DataFrame:
     return (
-        spark.read.text([escape_glob(unquote(uri)) for uri in uris])
+        spark.read.text([path_of(uri) for uri in uris])
         .where("octet_length(value) > 0")
         .select(
             F.col("_metadata.file_path").alias("uri"),
@@ -100,14 +120,13 @@ def _scan(spark: SparkSession, uris: Sequence[str]) -> DataFrame:
             F.monotonically_increasing_id().alias("position"),
             decode_line(F.col("value").cast("binary")).alias("line"),
         )
-        .withColumn("width", field_count(F.col("line")))
     )
 
 
 def _describe_splits(lines: DataFrame, owners: DataFrame) -> DataFrame:
     """Per split: its file's header, and the lines kept in and before it, the header included."""
     in_file = Window.partitionBy("source_file").orderBy("piece_no", "split_start")
-    by_width = lines.groupBy(*_SPLIT, "width").agg(
+    by_width = lines.groupBy(*_SPLIT, field_count(F.col("line")).alias("width")).agg(
         F.count("*").alias("lines"),
         F.min("position").alias("position"),
         F.min_by("line", "position").alias("line"),
@@ -118,11 +137,12 @@ def _describe_splits(lines: DataFrame, owners: DataFrame) -> DataFrame:
         by_width.join(owners, "uri")
         .withColumn("header", header)
         .groupBy("source_file", "piece_no", *_SPLIT, "header")
-        .agg(F.sum(kept).alias("kept_lines"))
+        .agg(F.sum(kept).alias("kept_lines"), F.min("position").alias("first_position"))
         .select(
             "source_file",
             *_SPLIT,
             field_names(F.col("header")).alias("field_names"),
+            "first_position",
             "kept_lines",
             (F.sum("kept_lines").over(in_file) - F.col("kept_lines")).alias("lines_before"),
         )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -12,6 +13,11 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def path_of(uri: str) -> str:
+    """The path under which a Spark reader finds the file that ``_metadata.file_path`` names."""
+    return escape_glob(unquote(uri))
+
+
 class FileSystem:
     """The file system (HDFS, an object store or local disk) that holds ``location``."""
 

@@ -14,11 +14,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milepost.concurrency import run_together
+from milepost.functions.tasks import place_in_task, task_number
 from milepost.monitoring.ledger import TRANSFORM, Run, StageReport, recorded_stage
-from milepost.operators.joins import absent_from
-from milepost.operators.ordering import nth_value, number_rows
-from milepost.schema import ACCIDENT_FIELDS, BRONZE, QUEUE, RECEIPTS, REJECTS, SILVER
+from milepost.operators.joins import absent_from, not_yet_stored
+from milepost.operators.ordering import seek
 from milepost.plans.cleaning import IS_DATED, clean_records
+from milepost.schema import ACCIDENT_FIELDS, BRONZE, QUEUE, RECEIPTS, REJECTS, SILVER
 from milepost.sources.scratch import materialize_with_totals, scratch_scope
 from milepost.sources.tables import Tables, Warehouse
 from milepost.streaming.messages import ERROR_TYPES, distinct_messages, judge, open_records
@@ -92,11 +93,19 @@ class _Consumer:
         self._report = report
 
     def up_to_good(self, deliveries: DataFrame, count: int) -> DataFrame:
-        """The deliveries up to and including the ``count``-th good message that is waiting."""
-        good = judge(self._waiting(deliveries)).where("records IS NOT NULL")
-        with scratch_scope(self._warehouse.spark):
-            last_id = nth_value(good, "message_id", count)
-        return deliveries if last_id is None else deliveries.where(F.col("message_id") <= last_id)
+        """The deliveries up to and including the ``count``-th good message that is waiting.
+
+        Only the head of the queue is parsed to find it, and a longer head if that had too few.
+        """
+        message_id, head_length = F.col("message_id"), count + count // 4
+        while True:
+            end = seek(self._waiting(deliveries.select(message_id)), message_id, head_length)
+            head = deliveries.where(message_id <= end.value) if end else deliveries
+            if last := seek(judge(self._waiting(head)).where("records IS NOT NULL"), message_id, count - 1):
+                return deliveries.where(message_id <= last.value)
+            if end is None:
+                return deliveries
+            head_length *= 8
 
     def consume(self, deliveries: DataFrame) -> None:
         with scratch_scope(self._warehouse.spark):
@@ -108,10 +117,10 @@ class _Consumer:
             # Message ids rise over time, so this range spares reading the older files of a table.
             in_batch = F.col("message_id").between(totals["first_message"], totals["last_message"])
 
-            rows = opened.where(IS_DATED).select("id", "message_id", "record_no", *ACCIDENT_FIELDS)
+            rows = opened.where(IS_DATED)
             writes = [partial(self._store_rows, rows, totals, in_batch)]
             if good_messages:
-                writes.append(partial(rows.write.parquet, backup_folder(self._warehouse, self._run), mode="append"))
+                writes.append(partial(self._back_up, rows))
             if rejected:
                 writes.append(partial(self._store_rejects, opened, in_batch))
             stored, *_ = run_together(self._warehouse.spark, writes)
@@ -133,13 +142,14 @@ class _Consumer:
         records = open_records(judged, *REJECTS.columns, "record_ids")
         identified = records.withColumn("id", F.expr("get(record_ids, record_no - 1)")).drop("record_ids")
         return materialize_with_totals(
-            clean_records(identified),
+            clean_records(identified).withColumn("row_id", F.monotonically_increasing_id()),
             messages=F.expr(f"count_if({_FIRST_OF_MESSAGE})"),
             first_message=F.min("message_id"),
             last_message=F.max("message_id"),
             first_id=F.min("id"),
             last_id=F.max("id"),
             without_id=F.expr(f"count_if(id IS NULL AND {IS_DATED})"),
+            rows_per_task=F.max(place_in_task("row_id")) + 1,
             **_error_counts(),
         )
 
@@ -153,14 +163,19 @@ class _Consumer:
         silver = warehouse.read(SILVER, lineage=True)
         if totals["first_id"] is not None:
             nearby = silver.where(F.col("id").between(totals["first_id"], totals["last_id"]))
-            stored += warehouse.append(SILVER, absent_from(rows.where("id IS NOT NULL"), nearby, ["id"]))
+            stored += warehouse.append(SILVER, not_yet_stored(rows.where("id IS NOT NULL"), nearby, ["id"]))
         if totals["without_id"]:
-            place = list(SILVER.lineage)
-            missing = absent_from(rows.where("id IS NULL"), silver.where(in_batch), place)
-            numbered, total = number_rows(missing, place, "id", warehouse.highest_key(BRONZE, SILVER) + 1)
-            stored += warehouse.append(SILVER, numbered) if total else 0
+            missing = not_yet_stored(rows.where("id IS NULL"), silver.where(in_batch), list(SILVER.lineage))
+            # Each task that cleaned rows gets a block of ids, which needs no shuffle.
+            block = task_number("row_id").cast("bigint") * totals["rows_per_task"]
+            new_id = warehouse.highest_key(BRONZE, SILVER) + 1 + block + place_in_task("row_id")
+            stored += warehouse.append(SILVER, missing.withColumn("id", new_id))
         return stored
 
+    def _back_up(self, rows: DataFrame) -> None:
+        copy = rows.select(*SILVER.lineage, *ACCIDENT_FIELDS)
+        copy.write.mode("append").parquet(backup_folder(self._warehouse, self._run))
+
     def _store_rejects(self, opened: DataFrame, in_batch: Column) -> None:
         stored = self._warehouse.read(REJECTS).where(in_batch)
         self._warehouse.append(REJECTS, absent_from(opened.where("error_type IS NOT NULL"), stored, ["message_id"]))

@@ -9,8 +9,8 @@ from milepost.plans.aggregates import update_aggregates
 from milepost.plans.ingest import ingest_files
 from milepost.plans.load import load_rows
 from milepost.schema import FACTS, SILVER
+from milepost.sources.filesystem import path_of
 from milepost.sources.landing import listed_files, watch_files
-from milepost.sources.scratch import materialize, scratch_scope
 from milepost.sources.tables import Tables, Warehouse
 from milepost.streaming.runner import drain
 
@@ -36,12 +36,14 @@ def load_arrivals(warehouse: Warehouse, source: Tables | None = None, run: Run |
     """
     with recorded_stage(warehouse, LOAD, run) as report:
 
-        def load_batch(batch: DataFrame, _: int) -> None:
-            # The load reads a few columns at a time, which a stream's batch can't be pruned to.
-            with scratch_scope(warehouse.spark):
-                report.rows(load_rows(warehouse, materialize(batch)))
+        def load_files(arrivals: DataFrame, _: int) -> None:
+            paths = [path_of(uri) for (uri,) in arrivals.distinct().collect()]
+            if paths:
+                report.rows(load_rows(warehouse, warehouse.spark.read.schema(SILVER.ddl()).parquet(*paths)))
 
-        progress = warehouse.progress_folder(f"{LOAD}-{warehouse.version(SILVER)}")
-        drain((source or warehouse).stream(SILVER), progress, load_batch)
+        # The stream only names the new files. The load reads a few of their columns at a time, which a
+        # stream's own batch can't be pruned to.
+        arrivals = (source or warehouse).stream(SILVER).select("_metadata.file_path")
+        drain(arrivals, warehouse.progress_folder(f"{LOAD}-{warehouse.version(SILVER)}"), load_files)
         if warehouse.exists(FACTS):
             update_aggregates(warehouse)

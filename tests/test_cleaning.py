@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from milepost.functions.json_records import parse_record, record_to_json
+from milepost.functions.json_records import json_keys, parse_record, record_to_json
 from milepost.plans.cleaning import bronze_records, clean_columns, clean_records, replay_bronze
 from milepost.schema import ACCIDENT_FIELDS, BRONZE, SILVER
 from milepost.sources.tables import local_rows
@@ -95,7 +95,7 @@ _JSON_LIKE_TEXT = st.lists(st.sampled_from(['"', "\\", "},{", '"k":', ',"v":', "
 def test_any_fields_survive_being_written_as_json_and_read_again(spark, fields):
     names, values = map(list, zip(*fields))
     row = local_rows(spark, [{"names": names, "texts": values}], "names array<string>, texts array<string>")
-    written = row.select(record_to_json(F.col("names"), F.col("texts")).alias("text"))
+    written = row.select(record_to_json(json_keys(F.col("names")), F.col("texts")).alias("text"))
     text, entries = written.select("text", F.map_entries(parse_record(F.col("text")))).first()
     assert json.loads(text, object_pairs_hook=list) == fields
     assert [tuple(entry) for entry in entries] == fields
