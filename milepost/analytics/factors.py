@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from milepost.analytics.totals import accidents_and_fatal_ones
 from milepost.functions.numeric import or_zero, rounded_mean
 from milepost.functions.text import strip
 from milepost.operators.joins import lookup
@@ -19,10 +20,6 @@ from milepost.sources.tables import Tables
 WEATHER_STRATA = ("uf", "br", "tipo_pista", "fase_dia")
 
 
-def accidents_and_fatal_ones() -> list[F.Column]:
-    return [F.count("*").alias("accidents"), F.expr("count_if(mortos > 0) AS fatal_accidents")]
-
-
 def predominant_causes(star: Tables, percent: int = 80) -> DataFrame:
     """Per year and state, the leading causes that together first reach the given share of accidents."""
     facts = with_attributes(star.read(FACTS), star, DIM_DATE, "ano")

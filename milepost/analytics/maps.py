@@ -5,18 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from milepost.analytics.segments import accidents_and_deaths
+from milepost.analytics.totals import accidents_and_deaths
 from milepost.functions.geo import COORDINATES, grid_cell, has_coordinates
 from milepost.functions.numeric import floor_div, wide
 from milepost.functions.roads import ROAD, on_roads
 from milepost.operators.components import connected_components
 from milepost.operators.joins import lookup
-from milepost.operators.sizing import measured
 from milepost.operators.nearest import nearest_sites
 from milepost.operators.neighbours import bracket
 from milepost.operators.ordering import lower_medians
 from milepost.operators.proximity import FORWARD_STEPS
 from milepost.operators.shaping import sums_of
+from milepost.operators.sizing import measured
 from milepost.schema import DIM_LOCATION
 from milepost.sources.scratch import materialize, materialize_with_totals
 
@@ -73,7 +73,8 @@ def dense_areas(silver: DataFrame) -> DataFrame:
         "cluster_mortos": F.sum("total_mortos"),
     }
     clusters = labelled.groupBy("component").agg(*(total.alias(name) for name, total in cluster_totals.items()))
-    return lookup(labelled, clusters, ["component"], spread="node").select("cell_y", "cell_x", "accidents", *cluster_totals)
+    described = lookup(labelled, clusters, ["component"], spread="node")
+    return described.select("cell_y", "cell_x", "accidents", *cluster_totals)
 
 
 def interpolated_coordinates(silver: DataFrame) -> DataFrame:
@@ -106,4 +107,5 @@ def snapped_locations(silver: DataFrame, locations: DataFrame, radius_m: float =
     known = on_roads(locations).where(has_coordinates())
     nearest = materialize(nearest_sites(adrift, known, key, radius_m))
     snapped = lookup(adrift, nearest, COORDINATES, spread="id")
-    return lookup(snapped, known.select(key, *ROAD, "km"), [key], spread="id").select("id", key, *ROAD, "km", "distance_m")
+    described = lookup(snapped, known.select(key, *ROAD, "km"), [key], spread="id")
+    return described.select("id", key, *ROAD, "km", "distance_m")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from milepost.analytics.segments import accidents_and_deaths
+from milepost.analytics.totals import accidents_and_deaths
 from milepost.functions.numeric import nearest_div, or_zero, wide
 from milepost.functions.roads import ROAD, on_roads, to_km, to_metres
 from milepost.operators.joins import lookup

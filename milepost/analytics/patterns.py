@@ -7,7 +7,7 @@ from itertools import product
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from milepost.analytics.factors import accidents_and_fatal_ones
+from milepost.analytics.totals import accidents_and_fatal_ones
 from milepost.operators.shaping import sums_of
 from milepost.schema import UNKNOWN
 from milepost.sources.scratch import materialize_with_totals
@@ -35,7 +35,8 @@ def frequent_fatal_patterns(silver: DataFrame) -> DataFrame:
         accidents=F.expr("coalesce(sum(accidents), 0)"),
         fatal=F.expr("coalesce(sum(fatal_accidents), 0)"),
     )
-    is_frequent = f"fatal_accidents * 100 >= {totals['fatal'] * MIN_PERCENT} AND fatal_accidents >= {MIN_FATAL_ACCIDENTS}"
+    needed = max(-(-totals["fatal"] * MIN_PERCENT // 100), MIN_FATAL_ACCIDENTS)
+    is_frequent = f"fatal_accidents >= {needed}"
     values = _frequent_values(combinations, is_frequent)
 
     code, items = F.lit(0), []

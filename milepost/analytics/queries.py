@@ -1,4 +1,4 @@
-"""The road-safety analyses, each run on an export of the tables."""
+"""The road-safety analyses, each run on a warehouse or an export of its tables."""
 
 from __future__ import annotations
 
@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from milepost.analytics import factors, incidents, maps, patrols, patterns, segments, sketches, timing
 from milepost.schema import DIM_LOCATION, SILVER
-from milepost.sources.tables import Export, Warehouse
+from milepost.sources.tables import Warehouse, tables_at
 
 
 def critical_road_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each state's ten deadliest 10-km road segments."""
-    return segments.critical_segments(Export(spark, data_dir))
+    return segments.critical_segments(tables_at(spark, data_dir))
 
 
 def densest_stretch_per_road(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +62,7 @@ def interpolate_missing_coordinates(spark: SparkSession, data_dir: str) -> DataF
 
 def snap_to_nearest_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """Road and kilometre mark for accidents that only have coordinates."""
-    return maps.snapped_locations(_silver(spark, data_dir), Export(spark, data_dir).read(DIM_LOCATION))
+    return maps.snapped_locations(_silver(spark, data_dir), tables_at(spark, data_dir).read(DIM_LOCATION))
 
 
 def secondary_accidents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,12 +92,12 @@ def patrol_base_placement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def riskiest_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hours of the week in each state, ranked by fatal accidents."""
-    return timing.riskiest_hours(Export(spark, data_dir))
+    return timing.riskiest_hours(tables_at(spark, data_dir))
 
 
 def monthly_state_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each state's monthly series with year-on-year change and a rolling death toll."""
-    return timing.monthly_trend(Export(spark, data_dir))
+    return timing.monthly_trend(tables_at(spark, data_dir))
 
 
 def daily_spike_detection(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,19 +110,24 @@ def fatality_free_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     return timing.fatality_free_spells(_silver(spark, data_dir))
 
 
+def holiday_accident_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much more dangerous each national holiday is in each state than the ordinary days around it."""
+    return timing.holiday_risk(_silver(spark, data_dir))
+
+
 def predominant_causes_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The few causes that make up 80 percent of each state's accidents in a year."""
-    return factors.predominant_causes(Export(spark, data_dir))
+    return factors.predominant_causes(tables_at(spark, data_dir))
 
 
 def cause_type_association(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which causes go with which accident types more or less often than chance."""
-    return factors.cause_type_association(Export(spark, data_dir))
+    return factors.cause_type_association(tables_at(spark, data_dir))
 
 
 def condition_severity_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accident severity for every way of slicing the six conditions."""
-    return factors.severity_cube(Export(spark, data_dir))
+    return factors.severity_cube(tables_at(spark, data_dir))
 
 
 def road_layout_risk(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,4 +146,4 @@ def frequent_fatal_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Export(spark, data_dir).read(SILVER)
+    return tables_at(spark, data_dir).read(SILVER)

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from milepost.analytics.totals import accidents_and_deaths
 from milepost.functions.numeric import ceil_div, floor_div, wide
 from milepost.functions.roads import ROAD, SEGMENT, on_roads, segment_start, to_km, to_metres
 from milepost.operators.shaping import consecutive_runs, grand_total, sums_of
@@ -16,10 +17,6 @@ from milepost.schema import DIM_LOCATION, FACTS
 from milepost.sources.tables import Tables
 
 
-def accidents_and_deaths() -> list[Column]:
-    return [F.count("*").alias("accidents"), F.sum("mortos").alias("total_mortos")]
-
-
 def critical_segments(star: Tables, per_state: int = 10) -> DataFrame:
     """Each state's deadliest segments; serious injuries and then accidents break ties."""
     totals = ("accidents", "total_mortos", "total_feridos_graves")

@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from milepost.analytics.totals import accidents_and_deaths
 from milepost.functions.calendar import hour_of
+from milepost.functions.holidays import holiday_name
 from milepost.functions.numeric import or_zero, wide
 from milepost.functions.roads import ROAD
+from milepost.operators.joins import lookup
+from milepost.operators.shaping import union_all
 from milepost.plans.star import totals_by_state, with_attributes
 from milepost.schema import DIM_DATE, FACTS
+from milepost.sources.scratch import materialize
 from milepost.sources.tables import Tables
 
 
@@ -111,3 +116,43 @@ def fatality_free_spells(silver: DataFrame) -> DataFrame:
             F.max_by("days", "end").alias("current_days"),
         )
     )
+
+
+def holiday_risk(silver: DataFrame) -> DataFrame:
+    """Per state and national holiday: its accidents and deaths, against those of as many ordinary days.
+
+    A holiday is compared with the same weekday one and two weeks before and after it, unless that is
+    a holiday too. Only days on which silver has an accident anywhere count, on either side.
+    """
+    daily = materialize(silver.groupBy("uf", "data_inversa").agg(*accidents_and_deaths()))
+    calendar = daily.select("data_inversa").distinct().withColumn("holiday", holiday_name(F.col("data_inversa")))
+    calendar = materialize(calendar)
+    holidays = calendar.where("holiday IS NOT NULL")
+    ordinary = (
+        holidays.withColumn("distance", F.explode(F.lit([-14, -7, 7, 14])))
+        .selectExpr("holiday", "date_add(data_inversa, distance) AS data_inversa")
+        .join(calendar.where("holiday IS NULL"), "data_inversa", "left_semi")
+    )
+    of_holiday = Window.partitionBy("holiday")
+    compared_days = union_all([holidays.withColumn("festive", F.lit(True)), ordinary]).withColumns(
+        {"days": F.count("festive").over(of_holiday), "ordinary_days": F.count_if(F.isnull("festive")).over(of_holiday)}
+    )
+
+    def on_holiday(total: str) -> Column:
+        return F.expr(f"sum(IF(festive, {total}, 0))")
+
+    def usually(total: str) -> Column:
+        return F.expr(f"try_divide(sum(IF(festive, 0, {total})) * days, ordinary_days)")
+
+    return (
+        lookup(daily.where("uf IS NOT NULL"), compared_days, ["data_inversa"], spread="uf", how="inner")
+        .groupBy("uf", "holiday", "days", "ordinary_days")
+        .agg(
+            on_holiday("accidents").alias("accidents"),
+            on_holiday("total_mortos").alias("total_mortos"),
+            usually("accidents").alias("usual_accidents"),
+            usually("total_mortos").alias("usual_mortos"),
+        )
+        .withColumn("relative_risk", F.try_divide("accidents", "usual_accidents"))
+        .drop("ordinary_days")
+    )

@@ -1,8 +1,9 @@
-"""The command line: one subcommand per stage, report and repair, for people and for schedulers."""
+"""The command line: one subcommand per stage, repair and report, for people and for schedulers."""
 
 from __future__ import annotations
 
 import argparse
+import inspect
 import json
 import logging
 import sys
@@ -10,37 +11,72 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from milepost.analytics import queries as analytics
+from milepost.models import queries as models
+from milepost.monitoring import queries as monitoring
 from milepost.monitoring.ledger import Run
-from milepost.plans import repair
+from milepost.monitoring.metrics import metrics_text
+from milepost.plans import exchange, repair
 from milepost.plans.aggregates import refresh_aggregates
 from milepost.plans.catalog import CatalogWarehouse
 from milepost.plans.cleaning import replay_bronze
 from milepost.plans.daily import run_daily
 from milepost.plans.ingest import DEFAULT_YEARS, ingest_years
 from milepost.plans.load import load_star
+from milepost.quality import queries as quality
 from milepost.quality.gate import run_quality_gate
+from milepost.schema import BASE_TABLES, RECEIPTS, RUN_LEDGER
 from milepost.serving import pages, reports
 from milepost.session import build_session
+from milepost.sources.jdbc import Database
 from milepost.sources.scratch import scratch_scope
 from milepost.sources.tables import Warehouse
+from milepost.streaming.alerts import raise_alerts
 from milepost.streaming.consumer import consume_queue
 from milepost.streaming.layers import ingest_arrivals, load_arrivals
+from milepost.streaming.live_views import LIVE_TABLES
+
+ANALYSES = {
+    name: function
+    for module in (analytics, models, monitoring, quality)
+    for name, function in inspect.getmembers(module, inspect.isfunction)
+    if function.__module__ == module.__name__ and not name.startswith("_")
+}
+_LIVE_VIEWS = {table.spec.name: table for table in LIVE_TABLES}
+_GROWING_TABLES = {spec.name: spec for spec in (*BASE_TABLES, RECEIPTS, RUN_LEDGER)}
 
 _OPTIONS = {
     "landing": {"help": "folder that holds the delivered files"},
+    "folder": {"help": "folder to write to; it must not exist yet"},
+    "year": {"type": int},
+    "view": {"choices": sorted(_LIVE_VIEWS)},
+    "table": {"choices": sorted(_GROWING_TABLES | _LIVE_VIEWS)},
+    "analysis": {"choices": sorted(ANALYSES), "metavar": "analysis", "help": "one of: %(choices)s"},
     "--years": {"nargs": "+", "default": DEFAULT_YEARS},
-    "--max-records": {"type": int, "default": 0, "help": "records to take from each file; 0 means all"},
-    "--max-messages": {"type": int, "default": 0, "help": "good messages to consume; 0 means all"},
-    "--batch-rows": {"type": int, "default": 0, "help": "facts to store per write; 0 means all at once"},
+    "--max-records": {"type": int, "help": "records to take from each file; 0 means all"},
+    "--max-messages": {"type": int, "help": "good messages to consume; 0 means all"},
+    "--batch-rows": {"type": int, "help": "facts to store per write; 0 means all at once"},
     "--limit": {"type": int},
     "--cursor": {"help": "next_cursor of the previous page"},
     "--offset": {"type": int},
     "--uf": {"help": "two-letter state code"},
     "--year": {"type": int},
-    "year": {"type": int},
 }
 
 
+def _follow(warehouse: Warehouse, view: str) -> None:
+    """Bring a live view up to date."""
+    _LIVE_VIEWS[view].follow(warehouse)
+
+
+def _compact(warehouse: Warehouse, table: str) -> None:
+    """Rewrite a table that appends have left in many small files."""
+    if table in _LIVE_VIEWS:
+        _LIVE_VIEWS[table].compact(warehouse)
+    else:
+        warehouse.compact(_GROWING_TABLES[table])
+
+
 def _remove_rerun_duplicates(warehouse: Warehouse) -> int:
     """Keep one silver row per accident and one fact per silver row, then refresh the aggregates."""
     removed = repair.remove_rerun_duplicates(warehouse).count()
@@ -53,6 +89,21 @@ def _merge_duplicate_locations(warehouse: Warehouse) -> int:
     return repair.merge_duplicate_locations(warehouse).count()
 
 
+def _import_database(warehouse: Warehouse) -> dict[str, int]:
+    """Move the tables in from the database that the session's settings name."""
+    return exchange.import_database(warehouse, Database.from_settings(warehouse.spark))
+
+
+def _export_database(warehouse: Warehouse) -> None:
+    """Add the rows that it lacks to the database that the session's settings name."""
+    exchange.export_database(warehouse, Database.from_settings(warehouse.spark))
+
+
+def _analyze(warehouse: Warehouse, analysis: str, folder: str) -> None:
+    """Run an audit, a road-safety analysis or a model, and write its result as Parquet."""
+    ANALYSES[analysis](warehouse.spark, warehouse.root).write.parquet(folder)
+
+
 # Each command's function, which takes the warehouse first, and the options that it is given by name.
 _STAGES = {
     "daily": (run_daily, "landing", "--years", "--max-records"),
@@ -64,35 +115,47 @@ _STAGES = {
     "load-arrivals": (load_arrivals,),
     "check": (run_quality_gate,),
 }
-_MAINTENANCE = {
+_JOBS = {
+    "follow": (_follow, "view"),
+    "alert": (raise_alerts,),
     "refresh": (refresh_aggregates,),
+    "compact": (_compact, "table"),
     "reload-year": (repair.reload_year, "year"),
     "remove-duplicates": (_remove_rerun_duplicates,),
     "merge-locations": (_merge_duplicate_locations,),
+    "import-database": (_import_database,),
+    "export-database": (_export_database,),
+    "export-pages": (pages.export_pages, "folder", "--limit"),
+    "analyze": (_analyze, "analysis", "folder"),
 }
 _READS = {
     "accidents": (pages.page_by_cursor, "--limit", "--cursor", "--uf"),
     "accidents-at": (pages.page_by_offset, "--limit", "--offset", "--uf"),
     "summary": (reports.state_year_report, "--year"),
     "top-causes": (reports.top_causes, "--year", "--limit"),
+    "metrics": (metrics_text,),
 }
 
+log = logging.getLogger("milepost")
+
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    """Run one command and return its exit status. Reads print their answer as JSON."""
+    """Run one command and return its exit status. Reads print their answer."""
     options = {name: value for name, value in vars(_parser().parse_args(arguments)).items() if value is not None}
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logging.getLogger("milepost").setLevel(logging.INFO)
+    log.setLevel(logging.INFO)
 
     command, function = options.pop("command"), options.pop("function")
-    warehouse = _open(spark or build_session(), options.pop("warehouse"), options.pop("catalog", None))
     if command in _STAGES:
         options["run"] = Run(**{name: options.pop(name) for name in ("run_id", "attempt") if name in options})
     try:
+        warehouse = _open(spark or build_session(), options.pop("warehouse"), options.pop("catalog", None))
         with scratch_scope(warehouse.spark):
             result = function(warehouse, **options)
             if command in _READS:
-                print(json.dumps(_as_answer(result), ensure_ascii=False, default=str))
+                sys.stdout.write(_as_text(result))
+            elif result is not None:
+                log.info("%s: %s", command, result)
     except (ValueError, FileNotFoundError) as error:
         print(f"milepost {command}: {error}", file=sys.stderr)
         return 1
@@ -105,8 +168,8 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument(
         "--catalog", metavar="PREFIX", help="also keep the tables in the catalog, as PREFIXbronze and so on"
     )
-    commands = parser.add_subparsers(dest="command", required=True)
-    for name, (function, *options) in {**_STAGES, **_MAINTENANCE, **_READS}.items():
+    commands = parser.add_subparsers(dest="command", required=True, metavar="command")
+    for name, (function, *options) in (_STAGES | _JOBS | _READS).items():
         command = commands.add_parser(name, help=_summary(function))
         command.set_defaults(function=function)
         for option in options:
@@ -118,6 +181,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _summary(function: Callable) -> str:
+    """The first sentence of a function's docstring."""
     return (function.__doc__ or "").split(".\n")[0].split(". ")[0].rstrip(".").replace("``", "")
 
 
@@ -129,7 +193,9 @@ def _open(spark: SparkSession, root: str, catalog_prefix: str | None) -> Warehou
     return warehouse
 
 
-def _as_answer(result: DataFrame | pages.CursorPage | pages.OffsetPage) -> dict:
-    if isinstance(result, DataFrame):
-        return {"items": [row.asDict() for row in result.collect()]}
-    return result.to_dict()
+def _as_text(result: str | DataFrame | pages.CursorPage | pages.OffsetPage) -> str:
+    """Pages and reports are printed as one line of JSON."""
+    if isinstance(result, str):
+        return result
+    answer = {"items": pages.as_dicts(result)} if isinstance(result, DataFrame) else result.to_dict()
+    return json.dumps(answer, ensure_ascii=False, default=str) + "\n"

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
@@ -16,6 +18,9 @@ PREDICTORS = ("tipo_acidente", "fase_dia", "condicao_metereologica", "tipo_pista
 # Causes beyond this many commonest ones are learned as one class, which is never suggested.
 MAX_CAUSES = 128
 
+# Every step of the fit weighs each combination against every cause, so even a few are worth spreading.
+_COMBINATIONS_PER_TASK = 2500
+
 
 def suggest_causes(training: DataFrame, accidents: DataFrame) -> DataFrame:
     """Each accident's likeliest cause and its probability; both null if no training row has a cause."""
@@ -24,20 +29,23 @@ def suggest_causes(training: DataFrame, accidents: DataFrame) -> DataFrame:
         combinations, totals = materialize_with_totals(
             traits.transform(training.where("causa_acidente IS NOT NULL")).groupBy("traits", "causa_acidente").count(),
             accidents=F.sum("count"),
+            combinations=F.count("*"),
         )
         ranked = combinations.groupBy("causa_acidente").agg(F.sum("count").alias("count"))
         causes = [cause for cause, _ in ranked.orderBy(F.desc("count"), "causa_acidente").take(MAX_CAUSES)]
         if len(causes) < 2:
             only = F.lit(causes[0] if causes else None).cast("string")
-            return accidents.select(*stored, only.alias("predicted_cause"), F.when(only.isNotNull(), 1.0).alias("confidence"))
+            certain = F.when(only.isNotNull(), 1.0)
+            return accidents.select(*stored, only.alias("predicted_cause"), certain.alias("confidence"))
 
         # Class 0 holds the rare causes, and class n the n-th commonest.
         classes = F.lit(causes)
         labelled = combinations.withColumn("label", F.array_position(classes, F.col("causa_acidente")))
+        tasks = math.ceil(totals["combinations"] / _COMBINATIONS_PER_TASK)
         regression = LogisticRegression(
             family="multinomial", weightCol="count", regParam=1 / totals["accidents"], standardization=False, maxIter=25
         )
-        model = Pipeline(stages=[vector_stage(), regression]).fit(labelled)
+        model = Pipeline(stages=[vector_stage(), regression]).fit(labelled.repartition(tasks))
 
     scored = model.transform(traits.transform(accidents))
     scored = scored.withColumn("chances", F.slice(vector_to_array(F.col("probability")), 2, len(causes)))

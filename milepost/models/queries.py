@@ -1,4 +1,4 @@
-"""The models, each fitted on an export of the tables.
+"""The models, each fitted on a warehouse or an export of its tables.
 
 The predictive ones learn from the years before 2023 and are scored on the rest, so their results
 show how they do on accidents that they have not seen.
@@ -18,7 +18,7 @@ from milepost.models.outcomes import FATALITY, INJURIES
 from milepost.models.scan import rising_stretches
 from milepost.schema import DIM_CAUSE, SILVER
 from milepost.sources.scratch import new_folder
-from milepost.sources.tables import Export, Warehouse
+from milepost.sources.tables import Warehouse, tables_at
 
 _TRAINING = "data_inversa < DATE '2023-01-01'"
 _HELD_OUT = f"NOT ({_TRAINING})"
@@ -27,38 +27,38 @@ _FIRST_HELD_OUT_MONDAY = date(2023, 1, 2)
 
 def fatality_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and store a model of how likely an accident is to be fatal, and score with the stored model."""
-    silver, folder = Export(spark, data_dir).read(SILVER), new_folder(spark, "model")
+    silver, folder = tables_at(spark, data_dir).read(SILVER), new_folder(spark, "model")
     FATALITY.train(silver.where(_TRAINING)).save(folder)
     return FATALITY.score(PipelineModel.load(folder), silver.where(_HELD_OUT))
 
 
 def injury_count_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict how many people each accident injures."""
-    silver = Export(spark, data_dir).read(SILVER)
+    silver = tables_at(spark, data_dir).read(SILVER)
     return INJURIES.score(INJURIES.train(silver.where(_TRAINING)), silver.where(_HELD_OUT))
 
 
 def missing_cause_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest a cause for every accident that has none, and for the held-out ones as a check."""
-    silver = Export(spark, data_dir).read(SILVER)
+    silver = tables_at(spark, data_dir).read(SILVER)
     return suggest_causes(silver.where(_TRAINING), silver.where(f"causa_acidente IS NULL OR {_HELD_OUT}"))
 
 
 def weekly_accident_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast each state's weekly accidents a year ahead."""
-    return weekly_forecast(Export(spark, data_dir).read(SILVER), _FIRST_HELD_OUT_MONDAY)
+    return weekly_forecast(tables_at(spark, data_dir).read(SILVER), _FIRST_HELD_OUT_MONDAY)
 
 
 def emerging_hotspot_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each road's stretch and period with the strongest rise in accidents, and whether it is significant."""
-    return rising_stretches(Export(spark, data_dir).read(SILVER))
+    return rising_stretches(tables_at(spark, data_dir).read(SILVER))
 
 
 def segment_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group road segments by their mix of accident types, hours and conditions."""
-    return profiles.segment_clusters(Export(spark, data_dir).read(SILVER))
+    return profiles.segment_clusters(tables_at(spark, data_dir).read(SILVER))
 
 
 def cause_category_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the cause dimension with discovered categories, and return it."""
-    return Warehouse.temporary(spark).store(DIM_CAUSE, profiles.categorized_causes(Export(spark, data_dir)))
+    return Warehouse.temporary(spark).store(DIM_CAUSE, profiles.categorized_causes(tables_at(spark, data_dir)))

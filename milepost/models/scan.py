@@ -49,7 +49,8 @@ def rising_stretches(silver: DataFrame, significance: float = 0.05) -> DataFrame
     segments, totals = materialize_with_totals(
         cells.groupBy(*SEGMENT)
         .agg(F.sum("count").alias("all_time"))
-        .withColumns({"all_time_through": F.sum("all_time").over(along_road), "ending_here": F.rank().over(along_road)}),
+        .withColumn("all_time_through", F.sum("all_time").over(along_road))
+        .withColumn("ending_here", F.rank().over(along_road)),
         stretches=F.expr("coalesce(sum(ending_here), 0)"),
     )
     stretches = materialize(_best_stretches(cells, segments, shares_before, len(days)))

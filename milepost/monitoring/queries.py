@@ -1,44 +1,55 @@
-"""The monitoring reports, each run on an export of the tables."""
+"""The monitoring reports, each run on a warehouse or an export of its tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from milepost.monitoring import reports
+from milepost.monitoring.metrics import metric_samples
 from milepost.schema import RUN_LEDGER, SILVER
-from milepost.sources.tables import Export
+from milepost.sources.tables import tables_at
 
 
 def stage_row_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows ingested per source year, processed into silver and loaded into gold."""
-    return reports.row_totals(Export(spark, data_dir).read(RUN_LEDGER))
+    return reports.row_totals(tables_at(spark, data_dir).read(RUN_LEDGER))
 
 
 def stage_error_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Errors by stage and type."""
-    return reports.error_counts(Export(spark, data_dir).read(RUN_LEDGER))
+    return reports.error_counts(tables_at(spark, data_dir).read(RUN_LEDGER))
 
 
 def stage_duration_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stage's cumulative histogram of successful run times."""
-    return reports.duration_histogram(Export(spark, data_dir).read(RUN_LEDGER))
+    return reports.duration_histogram(tables_at(spark, data_dir).read(RUN_LEDGER))
 
 
 def approx_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stage's estimated median, 90th and 99th percentile of run time."""
-    return reports.duration_quantiles(Export(spark, data_dir).read(RUN_LEDGER))
+    return reports.duration_quantiles(tables_at(spark, data_dir).read(RUN_LEDGER))
 
 
 def stage_last_success(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stage's last success and its failures since."""
-    return reports.last_successes(Export(spark, data_dir).read(RUN_LEDGER))
+    return reports.last_successes(tables_at(spark, data_dir).read(RUN_LEDGER))
 
 
 def run_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How every run ended, and the rows it lost between ingestion and gold."""
-    return reports.run_outcomes(Export(spark, data_dir).read(RUN_LEDGER))
+    return reports.run_outcomes(tables_at(spark, data_dir).read(RUN_LEDGER))
 
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long accidents take to reach silver, and so when a month's figures settle."""
-    return reports.arrival_lags(Export(spark, data_dir).read(SILVER))
+    return reports.arrival_lags(tables_at(spark, data_dir).read(SILVER))
+
+
+def field_completeness_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The months in which a field was missing far more often than before."""
+    return reports.completeness_drift(tables_at(spark, data_dir).read(SILVER))
+
+
+def stage_metric_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The counters, gauges and run-time histogram that a monitoring system scrapes."""
+    return metric_samples(tables_at(spark, data_dir))

@@ -12,6 +12,7 @@ from milepost.functions.numeric import is_finite, or_zero
 from milepost.monitoring.ledger import INGESTION, LAST_ATTEMPT, LOAD, STAGES
 from milepost.operators.joins import lookup
 from milepost.operators.sizing import measured
+from milepost.schema import ACCIDENT_FIELDS
 
 # Upper bounds, in seconds, of the buckets of the run-time histogram.
 DURATION_BUCKETS = (1, 5, 10, 30, 60, 120, 300, 600)
@@ -135,6 +136,35 @@ def arrival_lags(silver: DataFrame) -> DataFrame:
     )
 
 
+def completeness_drift(silver: DataFrame, baseline_months: int = 12, min_score: float = 4) -> DataFrame:
+    """Per month of arrival and field: how often it is missing, against the months before.
+
+    A column that the source renames or drops becomes nulls in silver without any error. ``z_score``
+    compares the two shares of missing values, and ``drifted`` marks a rise beyond ``min_score``.
+    """
+    fields = [field for field, kind in ACCIDENT_FIELDS.items() if kind not in ("date", "int")]
+    month_no = F.year("month_start") * 12 + F.month("month_start")
+    before = Window.partitionBy("field_name").orderBy(month_no).rangeBetween(-baseline_months, -1)
+    records, missing = F.col("records"), F.col("missing")
+    records_before, missing_before = F.sum(records).over(before), F.sum(missing).over(before)
+    pooled = (missing + missing_before) / (records + records_before)
+    spread = F.sqrt(pooled * (1 - pooled) * (1 / records + 1 / records_before))
+    return (
+        silver.groupBy(F.trunc(utc_date(F.col("processed_at")), "month").alias("month_start"))
+        .agg(F.count("*").alias("records"), *(F.expr(f"count(*) - count({field}) AS {field}") for field in fields))
+        .unpivot(["month_start", "records"], fields, "field_name", "missing")
+        .select(
+            "month_start",
+            "field_name",
+            records,
+            missing,
+            (missing_before / records_before).alias("baseline_share"),
+            F.try_divide(missing / records - missing_before / records_before, spread).alias("z_score"),
+        )
+        .withColumn("drifted", F.coalesce(F.col("z_score") > min_score, F.lit(False)))
+    )
+
+
 def _entries(ledger: DataFrame, condition: Column | str, *columns: str) -> DataFrame:
     """The matching entries, each once. A report that was sent twice repeats its whole row."""
     return ledger.where(condition).select("entry_id", *columns).distinct()

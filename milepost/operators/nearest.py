@@ -38,7 +38,8 @@ def nearest_sites(places: DataFrame, sites: DataFrame, key: str, radius_m: float
     while True:
         crowded = F.col("sites") > SITES_PER_CUBE if edge > _SMALLEST_EDGE_M else F.lit(False)
         cubes = sites.groupBy(_cube(outer_edge).alias("outer"), _cube(edge).alias("cube")).agg(
-            F.count("*").alias("sites"), *(F.expr(f"{end}({axis}) AS {end}_{axis}") for axis in _AXES for end in ("min", "max"))
+            F.count("*").alias("sites"),
+            *(F.expr(f"{end}({axis}) AS {end}_{axis}") for axis in _AXES for end in ("min", "max")),
         )
         promising = _promising(lookup(searching, cubes, ["outer"], spread="x", how="inner"), radius_m)
         promising, totals = materialize_with_totals(promising, crowded=F.count_if(crowded))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from milepost.sources.scratch import materialize
 
 # Compressed records that keep one core busy for a noticeable time when they are parsed.
-_BYTES_WORTH_A_TASK = 128 * 1024
+_BYTES_WORTH_A_TASK = 64 * 1024
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -15,6 +15,11 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def estimated_splits(rows: DataFrame) -> int:
+    """About how many input splits of full size the rows would fill; at least one."""
+    return estimated_bytes(rows) // _settings(rows.sparkSession).filesMaxPartitionBytes() + 1
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """``spark.sql.autoBroadcastJoinThreshold`` in bytes."""
     return _settings(spark).autoBroadcastJoinThreshold()

@@ -6,7 +6,7 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
-from milepost.schema import PUBLIC_TABLES, TableSpec
+from milepost.schema import LAYERS, PUBLIC_TABLES, TableSpec
 from milepost.sources.tables import Warehouse
 
 
@@ -27,7 +27,7 @@ class CatalogWarehouse(Warehouse):
 
     def create_tables(self) -> None:
         """Create the three schemas and ten tables where they are absent. Stored rows are never touched."""
-        for layer in dict.fromkeys(spec.layer for spec in PUBLIC_TABLES):
+        for layer in LAYERS:
             folder = _quoted(f"{self.root}/{layer}")
             self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.prefix}{layer} LOCATION {folder}")
         for spec in PUBLIC_TABLES:

@@ -10,11 +10,12 @@ import uuid
 from contextlib import suppress
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost import schema
 from milepost.concurrency import run_together
+from milepost.functions.calendar import utc_date
 from milepost.operators.joins import absent_from
 from milepost.operators.shaping import union_all
 from milepost.plans import dimensions, repair
@@ -27,9 +28,9 @@ from milepost.plans.ingest import ingest_years, unpack_fields
 from milepost.plans.load import load_star
 from milepost.plans.publish import publish_records
 from milepost.plans.star import with_attributes
+from milepost.quality.audits import file_yield
 from milepost.quality.gate import QualityError
-from milepost.functions.calendar import utc_date
-from milepost.sources.jdbc import Database, key_range
+from milepost.sources.jdbc import URL_SETTING, Database
 from milepost.sources.landing import Delivery
 from milepost.sources.scratch import new_folder
 from milepost.sources.tables import Export, Tables, Warehouse
@@ -40,10 +41,12 @@ def daily_warehouse_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A failed quality check is recorded in the ledger and doesn't withdraw the summary.
     """
-    warehouse = Warehouse.temporary(spark)
-    with suppress(QualityError):
-        run_daily(warehouse, _landed_files(spark, data_dir))
-    return warehouse.read(schema.STATE_YEAR_SUMMARY)
+    return _after_daily_run(spark, data_dir).read(schema.STATE_YEAR_SUMMARY)
+
+
+def file_yield_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the daily job on the archived files, and follow each file's records through the three layers."""
+    return file_yield(_after_daily_run(spark, data_dir))
 
 
 def daily_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -202,16 +205,16 @@ def init_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(map(describe, schema.PUBLIC_TABLES))
 
 
-def relational_round_trip(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
+def relational_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the facts to an empty database table, and return control totals of what is read back.
 
-    Without a ``database`` the session's settings name one; see ``Database.from_settings``.
+    The session's settings name the database. A local session that names none gets one inside its own process.
     """
-    database = database or Database.from_settings(spark)
+    database = Database.from_settings(spark) if spark.conf.get(URL_SETTING, None) else Database.in_process(spark)
     facts, key = Export(spark, data_dir).read(schema.FACTS), schema.FACTS.key
     table = f"{schema.FACTS.name}_{uuid.uuid4().hex[:12]}"
     database.append(table, facts, key)
-    stored = database.read(spark, table, key, key_range(facts, key), unique=True)
+    stored = database.read(spark, table, key, unique=True)
     return stored.groupBy(utc_date(F.col("loaded_at")).alias("load_date")).agg(
         F.count("*").alias("facts"),
         F.min(key).alias("first_key"),
@@ -255,6 +258,13 @@ def _landed_files(spark: SparkSession, data_dir: str) -> str:
     return landing
 
 
+def _after_daily_run(spark: SparkSession, data_dir: str) -> Warehouse:
+    warehouse = Warehouse.temporary(spark)
+    with suppress(QualityError):
+        run_daily(warehouse, _landed_files(spark, data_dir))
+    return warehouse
+
+
 def _extended(export: Export, dimension: dimensions.Dimension) -> DataFrame:
     """A stored copy of the dimension, extended from silver. Older rows repeat their key in ``stored_key``."""
     warehouse = Warehouse.copy_of(export, [dimension.table])
@@ -263,5 +273,5 @@ def _extended(export: Export, dimension: dimensions.Dimension) -> DataFrame:
     return warehouse.read(dimension.table).withColumn("stored_key", _key_if_stored(dimension.key, last_key))
 
 
-def _key_if_stored(key: str, last_stored: int) -> F.Column:
+def _key_if_stored(key: str, last_stored: int) -> Column:
     return F.when(F.col(key) <= last_stored, F.col(key))

@@ -20,7 +20,9 @@ class QualityError(ValueError):
 
 def post_load_checks(tables: Tables) -> DataFrame:
     """One row per check: every fact has a date, silver has rows, and no death count is negative."""
-    facts = tables.read(FACTS).selectExpr("count_if(sk_tempo IS NULL) AS undated", "count_if(mortos < 0) AS negative")
+    # With this filter, Parquet statistics spare reading any row group that is sound.
+    suspects = tables.read(FACTS).where("sk_tempo IS NULL OR mortos < 0")
+    facts = suspects.selectExpr("count_if(sk_tempo IS NULL) AS undated", "count_if(mortos < 0) AS negative")
     fact_checks = facts.selectExpr(
         "stack(2, 'fact_without_date', undated, 'negative_deaths', negative) AS (check_name, observed)"
     ).selectExpr("*", "observed = 0 AS passed")

@@ -1,59 +1,65 @@
-"""The checks and audits, each run on an export of the tables."""
+"""The checks and audits, each run on a warehouse or an export of its tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from milepost.quality import audits, keys
+from milepost.quality.coordinates import misplaced_accidents
 from milepost.quality.corrections import correction_log
 from milepost.quality.gate import post_load_checks
 from milepost.quality.spelling import spelling_variants
 from milepost.schema import BRONZE, CSV_LINES, FACTS, SILVER
-from milepost.sources.tables import Export, Warehouse
+from milepost.sources.tables import Warehouse, tables_at
 
 
 def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of the three post-load checks. ``gate.enforce`` turns failed ones into an error."""
-    return post_load_checks(Export(spark, data_dir))
+    return post_load_checks(tables_at(spark, data_dir))
 
 
 def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeats in every primary and natural key."""
-    return keys.unique_key_checks(Export(spark, data_dir))
+    return keys.unique_key_checks(tables_at(spark, data_dir))
 
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Facts that point at a dimension member or silver row that doesn't exist."""
-    return keys.foreign_key_checks(Export(spark, data_dir))
+    return keys.foreign_key_checks(tables_at(spark, data_dir))
 
 
 def audit_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Short lines, long lines and header drift in each landed file."""
-    return audits.landed_file_audit(Export(spark, data_dir).read(CSV_LINES))
+    return audits.landed_file_audit(tables_at(spark, data_dir).read(CSV_LINES))
 
 
 def cleaning_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many bronze values cleaning turns into null or zero, by file and field."""
-    return audits.cleaning_losses(Export(spark, data_dir).read(BRONZE))
+    return audits.cleaning_losses(tables_at(spark, data_dir).read(BRONZE))
 
 
 def check_record_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the silver rows with impossible counts, state or coordinates for review, and return them."""
-    findings = audits.inconsistent_records(Export(spark, data_dir).read(SILVER))
+    findings = audits.inconsistent_records(tables_at(spark, data_dir).read(SILVER))
     return Warehouse.temporary(spark).store(audits.RECORDS_TO_REVIEW, findings)
 
 
 def reconcile_silver_and_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accidents that are not loaded, loaded twice, changed or without a source."""
-    export = Export(spark, data_dir)
-    return audits.reconciliation(export.read(SILVER), export.read(FACTS))
+    tables = tables_at(spark, data_dir)
+    return audits.reconciliation(tables.read(SILVER), tables.read(FACTS))
 
 
 def bronze_correction_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every field that the source changed when it sent an accident again."""
-    return correction_log(Export(spark, data_dir).read(BRONZE))
+    return correction_log(tables_at(spark, data_dir).read(BRONZE))
 
 
 def find_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Towns, causes and types with several spellings, and the one to prefer."""
-    return spelling_variants(Export(spark, data_dir).read(SILVER))
+    return spelling_variants(tables_at(spark, data_dir).read(SILVER))
+
+
+def find_misplaced_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accidents placed far from their state, with the position that a swap or a lost sign would explain."""
+    return misplaced_accidents(tables_at(spark, data_dir).read(SILVER))

@@ -184,6 +184,7 @@ CAUSE_YEAR_SUMMARY = TableSpec(
     lineage=_COVERAGE,
 )
 PUBLIC_TABLES = (*BASE_TABLES, STATE_YEAR_SUMMARY, CAUSE_YEAR_SUMMARY)
+LAYERS = ("bronze", "silver", "gold")
 
 QUEUE = TableSpec(
     "operations",

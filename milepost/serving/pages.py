@@ -37,7 +37,7 @@ class CursorPage:
     items: DataFrame
 
     def to_dict(self) -> dict:
-        return {"count": self.count, "next_cursor": self.next_cursor, "items": _as_dicts(self.items)}
+        return {"count": self.count, "next_cursor": self.next_cursor, "items": as_dicts(self.items)}
 
 
 @dataclass(frozen=True)
@@ -47,7 +47,7 @@ class OffsetPage:
     items: DataFrame
 
     def to_dict(self) -> dict:
-        return {"count": self.count, "offset": self.offset, "items": _as_dicts(self.items)}
+        return {"count": self.count, "offset": self.offset, "items": as_dicts(self.items)}
 
 
 def page_by_cursor(
@@ -91,6 +91,11 @@ def export_pages(star: Tables, folder: str, limit: int = MAX_LIMIT) -> None:
         envelopes.write.json(folder, ignoreNullFields=False)
 
 
+def as_dicts(items: DataFrame) -> list[dict]:
+    """The rows of a page or a report, ready to be sent to a client."""
+    return [item.asDict() for item in items.collect()]
+
+
 def _validate(limit: int, uf: str | None) -> None:
     if not 1 <= limit <= MAX_LIMIT:
         raise ValueError(f"limit must be between 1 and {MAX_LIMIT}, got {limit}")
@@ -112,7 +117,3 @@ def _fetch(star: Tables, first_key: int, skip: int, limit: int, uf: str | None)
         if totals["count"] == limit:
             break
     return describe(page, star).orderBy(FACTS.key).limit(limit), totals["count"], totals["last_key"]
-
-
-def _as_dicts(items: DataFrame) -> list[dict]:
-    return [item.asDict() for item in items.collect()]

@@ -1,4 +1,4 @@
-"""The reports, pages and exports, each served from an export of the tables."""
+"""The reports, pages and exports, each served from a warehouse or an export of its tables."""
 
 from __future__ import annotations
 
@@ -11,13 +11,13 @@ from milepost.schema import API_REQUESTS
 from milepost.serving import pages, reports, requests
 from milepost.serving.accident_list import ACCIDENT_LIST, accident_list, listed_facts
 from milepost.sources.scratch import new_folder
-from milepost.sources.tables import Export, Warehouse
+from milepost.sources.tables import Warehouse, tables_at
 
 
 def state_year_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored summary by year and state in report order: once for all years and once for 2021."""
     warehouse = Warehouse.temporary(spark)
-    STATE_YEAR.refresh(warehouse, Export(spark, data_dir))
+    STATE_YEAR.refresh(warehouse, tables_at(spark, data_dir))
     answers = union_all(
         reports.state_year_report(warehouse, year).withColumn("asked_ano", F.lit(year))
         for year in (reports.ALL_YEARS, 2021)
@@ -28,13 +28,13 @@ def state_year_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_causes_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten leading causes of each year and of all years, from the stored summary."""
     warehouse = Warehouse.temporary(spark)
-    CAUSE_YEAR.refresh(warehouse, Export(spark, data_dir))
+    CAUSE_YEAR.refresh(warehouse, tables_at(spark, data_dir))
     return reports.top_causes_of_every_year(warehouse)
 
 
 def accidents_keyset_page(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first two pages of one state's accidents, the second fetched with the first one's cursor."""
-    star = Export(spark, data_dir)
+    star = tables_at(spark, data_dir)
     fetched = [pages.page_by_cursor(star, uf="sp")]
     if fetched[0].next_cursor:
         fetched.append(pages.page_by_cursor(star, cursor=fetched[0].next_cursor, uf="sp"))
@@ -46,31 +46,31 @@ def accidents_keyset_page(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def accidents_offset_page(spark: SparkSession, data_dir: str) -> DataFrame:
     """The page in the middle of the whole accident list."""
-    star = Export(spark, data_dir)
+    star = tables_at(spark, data_dir)
     page = pages.page_by_offset(star, offset=listed_facts(star).count() // 2)
     return page.items.withColumn("page_offset", F.lit(page.offset).cast("bigint"))
 
 
 def accident_detail_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the whole accident list to a folder, and return what was written."""
-    return Warehouse.temporary(spark).store(ACCIDENT_LIST, accident_list(Export(spark, data_dir)))
+    return Warehouse.temporary(spark).store(ACCIDENT_LIST, accident_list(tables_at(spark, data_dir)))
 
 
 def cursor_walk_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the whole accident list as JSON pages, and return each written page's keys and cursor."""
     folder = new_folder(spark, "pages")
-    pages.export_pages(Export(spark, data_dir), folder)
+    pages.export_pages(tables_at(spark, data_dir), folder)
     written = spark.read.json(folder, pages.PAGE_SCHEMA)
     return written.selectExpr("page_no", "count AS item_count", "items.sk_acidente AS item_keys", "next_cursor")
 
 
 def answer_keyset_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate and answer every logged request by cursor."""
-    export = Export(spark, data_dir)
-    return requests.answer_cursor_requests(export.read(API_REQUESTS), export)
+    tables = tables_at(spark, data_dir)
+    return requests.answer_cursor_requests(tables.read(API_REQUESTS), tables)
 
 
 def answer_offset_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate and answer every logged request by offset."""
-    export = Export(spark, data_dir)
-    return requests.answer_offset_requests(export.read(API_REQUESTS), export)
+    tables = tables_at(spark, data_dir)
+    return requests.answer_offset_requests(tables.read(API_REQUESTS), tables)

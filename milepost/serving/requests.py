@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from milepost.functions.cursors import cursor_of, key_of
 from milepost.operators.joins import lookup
-from milepost.operators.sizing import measured
 from milepost.operators.ordering import running_totals
 from milepost.operators.shaping import union_all
+from milepost.operators.sizing import measured
 from milepost.serving.accident_list import listed_facts
 from milepost.serving.pages import DEFAULT_LIMIT, MAX_LIMIT, STATE_CODE_LENGTH
 from milepost.sources.scratch import materialize
@@ -90,7 +90,8 @@ def _summarize(accepted: DataFrame, entries: DataFrame) -> DataFrame:
     sized = lookup(accepted, lengths, ["list_name"], spread="request_id").selectExpr(
         "*", "int(least(page_limit, greatest(list_length - skipped, 0))) AS item_count"
     )
-    ends = sized.selectExpr("*", "explode_outer(IF(item_count > 0, array(skipped + 1, skipped + item_count), NULL)) position")
+    first_and_last = F.expr("IF(item_count > 0, array(skipped + 1, skipped + item_count), NULL)")
+    ends = sized.withColumn("position", F.explode_outer(first_and_last))
     entries = entries.select("list_name", "position", "key", "mortos", "mortos_so_far")
     deaths = "max_by(mortos_so_far, position) - min_by(mortos_so_far - mortos, position)"
     return (

@@ -7,7 +7,8 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+
+URL_SETTING = "spark.milepost.jdbc.url"
 
 
 @dataclass(frozen=True)
@@ -26,14 +27,13 @@ class Database:
 
     @classmethod
     def from_settings(cls, spark: SparkSession) -> Database:
-        """The database in ``spark.milepost.jdbc.url`` and ``spark.milepost.jdbc.readUrl``.
-
-        A local session that names none gets a database inside its own process.
-        """
-        write_url = spark.conf.get("spark.milepost.jdbc.url", None)
-        if write_url is None:
-            return cls.in_process(spark)
-        return cls(write_url, spark.conf.get("spark.milepost.jdbc.readUrl", None))
+        """The database in ``spark.milepost.jdbc.url``, with the optional ``readUrl``, ``user`` and ``password``."""
+        url, read_url, user, password = (
+            spark.conf.get(f"spark.milepost.jdbc.{name}", None) for name in ("url", "readUrl", "user", "password")
+        )
+        if url is None:
+            raise ValueError(f"set {URL_SETTING} to the JDBC address of a database")
+        return cls(url, read_url, {"user": user, "password": password or ""} if user else {})
 
     @classmethod
     def in_process(cls, spark: SparkSession) -> Database:
@@ -53,21 +53,13 @@ class Database:
         options = {**self.properties, "batchsize": str(self.batch_size)}
         rows.repartition(self.connections, key).write.jdbc(self.write_url, table, "append", options)
 
-    def read(
-        self, spark: SparkSession, table: str, key: str, key_range: tuple[int, int], unique: bool = False
-    ) -> DataFrame:
+    def read(self, spark: SparkSession, table: str, key: str, unique: bool = False) -> DataFrame:
         """Read the whole table in parallel slices of an integer key.
 
-        ``key_range`` only places the slices; rows outside it are read too. With ``unique``, a key
-        that was inserted more than once is returned once.
+        With ``unique``, a key that was inserted more than once is returned once.
         """
-        options = {**self.properties, "fetchsize": str(self.batch_size)}
-        url = self.read_url or self.write_url
-        rows = spark.read.jdbc(url, table, key, *key_range, self.connections, properties=options)
+        url, options = self.read_url or self.write_url, {**self.properties, "fetchsize": str(self.batch_size)}
+        extent = f'(SELECT min("{key}") AS lowest, max("{key}") AS highest FROM {table}) extent'
+        lowest, highest = spark.read.jdbc(url, extent, properties=options).first()
+        rows = spark.read.jdbc(url, table, key, lowest or 0, highest or 0, self.connections, properties=options)
         return rows.dropDuplicates([key]) if unique else rows
-
-
-def key_range(rows: DataFrame, key: str) -> tuple[int, int]:
-    """The lowest and highest value of an integer column; zeros if it has none."""
-    lowest, highest = rows.agg(F.min(key), F.max(key)).first()
-    return lowest or 0, highest or 0

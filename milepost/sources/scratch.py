@@ -29,12 +29,13 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing else uses."""
-    return f"{shared_folder(spark)}/milepost/{purpose}-{uuid.uuid4().hex}"
+    parent = _scoped_folder.get() or f"{shared_folder(spark)}/milepost"
+    return f"{parent}/{purpose}-{uuid.uuid4().hex}"
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Discard what is materialized inside the block once it ends.
+    """Discard the new folders of the block, and so what it materialized, once it ends.
 
     For jobs that end in a write. DataFrames that were built inside must not be used afterwards.
     """
@@ -54,8 +55,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     their real size.
     """
     spark = rows.sparkSession
-    scope = _scoped_folder.get()
-    folder = f"{scope}/{uuid.uuid4().hex}" if scope else new_folder(spark, "rows")
+    folder = new_folder(spark, "rows")
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 

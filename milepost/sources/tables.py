@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from milepost.concurrency import run_together
-from milepost.schema import TableSpec
+from milepost.schema import LAYERS, TableSpec
 from milepost.sources.filesystem import FileSystem, escape_glob
 from milepost.sources.scratch import new_folder
 
@@ -23,6 +23,9 @@ _VERSION = re.compile(r"v\d{9}")
 _FIRST_VERSION = "v000000000"
 _PUBLISHED = "_PUBLISHED"
 
+# A stream works through a backlog in batches of at most this many files, and notes its progress after each.
+FILES_PER_BATCH = 10_000
+
 
 def local_rows(spark: SparkSession, rows: Sequence[Mapping], ddl: str) -> DataFrame:
     """A DataFrame of a few bookkeeping rows, handed over as Arrow so that no Python worker starts."""
@@ -35,16 +38,25 @@ class Tables(Protocol):
 
     spark: SparkSession
 
+    def exists(self, spec: TableSpec) -> bool: ...
+
+    def version(self, spec: TableSpec) -> str: ...
+
     def read(self, spec: TableSpec, lineage: bool = False) -> DataFrame: ...
 
-    def stream(self, spec: TableSpec, lineage: bool = False, files_per_batch: int | None = None) -> DataFrame: ...
+    def stream(self, spec: TableSpec, files_per_batch: int = FILES_PER_BATCH) -> DataFrame: ...
+
+
+def tables_at(spark: SparkSession, folder: str) -> Tables:
+    """The tables in a folder that holds either a warehouse or an export."""
+    files = FileSystem(spark, folder)
+    is_warehouse = any(files.exists(f"{folder}/{layer}") for layer in LAYERS)
+    return Warehouse(spark, folder) if is_warehouse else Export(spark, folder)
 
 
-def _file_stream(spark: SparkSession, pattern: str, ddl: str, files_per_batch: int | None) -> DataFrame:
-    reader = spark.readStream.schema(ddl)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(pattern)
+def _file_stream(spark: SparkSession, pattern: str, spec: TableSpec, files_per_batch: int) -> DataFrame:
+    reader = spark.readStream.schema(spec.ddl(lineage=True))
+    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
 
 
 @dataclass(frozen=True)
@@ -54,13 +66,19 @@ class Export:
     spark: SparkSession
     folder: str
 
+    def exists(self, spec: TableSpec) -> bool:
+        return FileSystem(self.spark, self.folder).exists(f"{self.folder}/{spec.name}.parquet")
+
+    def version(self, spec: TableSpec) -> str:
+        return _FIRST_VERSION
+
     def read(self, spec: TableSpec, lineage: bool = False) -> DataFrame:
         return self.spark.read.schema(spec.ddl(lineage)).parquet(f"{escape_glob(self.folder)}/{spec.name}.parquet")
 
-    def stream(self, spec: TableSpec, lineage: bool = False, files_per_batch: int | None = None) -> DataFrame:
+    def stream(self, spec: TableSpec, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
         # A file stream refuses the path of a single file, but accepts a pattern that matches one.
         pattern = f"{escape_glob(self.folder)}/{{{spec.name}.parquet}}"
-        return _file_stream(self.spark, pattern, spec.ddl(lineage), files_per_batch)
+        return _file_stream(self.spark, pattern, spec, files_per_batch)
 
 
 class Warehouse:
@@ -108,9 +126,9 @@ class Warehouse:
         self._files.make_folder(location)
         return location
 
-    def progress_folder(self, job: str) -> str:
-        """Where a streaming job keeps its checkpoint."""
-        return f"{self.root}/progress/{job}"
+    def progress_folder(self, job: str, source_version: str = _FIRST_VERSION) -> str:
+        """Where a streaming job keeps its checkpoint. With a new version of its source it starts anew."""
+        return f"{self.root}/progress/{job}/{source_version}"
 
     def read(self, spec: TableSpec, lineage: bool = False) -> DataFrame:
         """The rows stored right now. Later writes don't change the returned DataFrame."""
@@ -120,9 +138,9 @@ class Warehouse:
         columns = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in spec.types(lineage).items())
         return self.spark.sql(f"SELECT {columns} WHERE false")
 
-    def stream(self, spec: TableSpec, lineage: bool = False, files_per_batch: int | None = None) -> DataFrame:
-        """The table's rows, and those appended later, as a stream."""
-        return _file_stream(self.spark, escape_glob(self.create(spec)), spec.ddl(lineage), files_per_batch)
+    def stream(self, spec: TableSpec, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+        """The table's rows, and those appended later, as a stream. Lineage columns are included."""
+        return _file_stream(self.spark, escape_glob(self.create(spec)), spec, files_per_batch)
 
     def append(self, spec: TableSpec, rows: DataFrame) -> int:
         """Add rows to the table and return their number."""
@@ -142,8 +160,13 @@ class Warehouse:
         return self.read(spec)
 
     def append_all(self, tables: Mapping[TableSpec, DataFrame]) -> list[int]:
+        """Append to several tables side by side."""
         return run_together(self.spark, [partial(self.append, spec, rows) for spec, rows in tables.items()])
 
+    def compact(self, spec: TableSpec) -> int:
+        """Publish the table's rows anew in key order, in place of the many small files that appends leave."""
+        return self.replace(spec, self.read(spec, lineage=True).orderBy(spec.key))
+
     def highest_key(self, *specs: TableSpec) -> int:
         """The largest key in any of the tables, or 0 if they are empty."""
         keys = [self.read(spec).selectExpr(f"{spec.key} AS key") for spec in specs if self.exists(spec)]

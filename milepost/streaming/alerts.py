@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from milepost.functions.roads import ROAD, SEGMENT, segment_start
 from milepost.operators.joins import absent_from, lookup
-from milepost.schema import DIM_LOCATION, FACTS, TableSpec, accident_fields
+from milepost.schema import DIM_LOCATION, FACTS, QUEUE, TableSpec, accident_fields
 from milepost.sources.scratch import materialize, scratch_scope
 from milepost.sources.tables import Tables, Warehouse
 from milepost.streaming.messages import dated_records, distinct_messages
@@ -38,11 +38,15 @@ def fatal_segments(star: Tables, min_fatal: int) -> DataFrame:
     )
 
 
-def raise_alerts(warehouse: Warehouse, deliveries: DataFrame, star: Tables | None = None, min_fatal: int = 2) -> None:
-    """Append to ``HOTSPOT_ALERTS`` from a stream of queue messages, once per record.
+def raise_alerts(
+    warehouse: Warehouse, queue: Tables | None = None, star: Tables | None = None, min_fatal: int = 2
+) -> None:
+    """Add an alert for each newly queued serious accident on a segment with a record of fatal ones.
 
-    Segments are judged by ``star``, or the warehouse's own, as it is when the run starts.
+    ``queue`` and ``star`` hold those tables, if the warehouse itself doesn't. Segments are judged by
+    the star as it is when the run starts.
     """
+    queue = queue or warehouse
     with scratch_scope(warehouse.spark):
         hotspots = materialize(fatal_segments(star or warehouse, min_fatal))
 
@@ -53,4 +57,4 @@ def raise_alerts(warehouse: Warehouse, deliveries: DataFrame, star: Tables | Non
             raised = warehouse.read(HOTSPOT_ALERTS)
             warehouse.append(HOTSPOT_ALERTS, absent_from(alerts, raised, ["message_id", "record_no"]))
 
-        drain(deliveries, warehouse.progress_folder(HOTSPOT_ALERTS.name), alert)
+        drain(queue.stream(QUEUE), warehouse.progress_folder(HOTSPOT_ALERTS.name, queue.version(QUEUE)), alert)

@@ -14,14 +14,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milepost.concurrency import run_together
-from milepost.functions.tasks import place_in_task, task_number
 from milepost.monitoring.ledger import TRANSFORM, Run, StageReport, recorded_stage
 from milepost.operators.joins import absent_from, not_yet_stored
-from milepost.operators.ordering import seek
+from milepost.operators.ordering import number_rows, seek
 from milepost.plans.cleaning import IS_DATED, clean_records
 from milepost.schema import ACCIDENT_FIELDS, BRONZE, QUEUE, RECEIPTS, REJECTS, SILVER
 from milepost.sources.scratch import materialize_with_totals, scratch_scope
-from milepost.sources.tables import Tables, Warehouse
+from milepost.sources.tables import FILES_PER_BATCH, Tables, Warehouse
 from milepost.streaming.messages import ERROR_TYPES, distinct_messages, judge, open_records
 from milepost.streaming.runner import drain
 
@@ -41,7 +40,11 @@ class Consumed:
 
 
 def consume_queue(
-    warehouse: Warehouse, queue: Tables | None = None, max_messages: int = 0, run: Run | None = None
+    warehouse: Warehouse,
+    queue: Tables | None = None,
+    max_messages: int = 0,
+    files_per_batch: int = FILES_PER_BATCH,
+    run: Run | None = None,
 ) -> Consumed:
     """Clean the waiting messages into silver. ``queue`` holds them, if the warehouse itself doesn't.
 
@@ -56,8 +59,8 @@ def consume_queue(
         if max_messages:
             consumer.consume(consumer.up_to_good(queue.read(QUEUE, lineage=True), max_messages))
         else:
-            stream = queue.stream(QUEUE, lineage=True)
-            drain(stream, warehouse.progress_folder(TRANSFORM), lambda batch, _: consumer.consume(batch))
+            progress = warehouse.progress_folder(TRANSFORM, queue.version(QUEUE))
+            drain(queue.stream(QUEUE, files_per_batch), progress, lambda batch, _: consumer.consume(batch))
     return consumer.result
 
 
@@ -117,7 +120,7 @@ class _Consumer:
             # Message ids rise over time, so this range spares reading the older files of a table.
             in_batch = F.col("message_id").between(totals["first_message"], totals["last_message"])
 
-            rows = opened.where(IS_DATED)
+            rows = opened.where(IS_DATED).select("id", *SILVER.lineage, *ACCIDENT_FIELDS)
             writes = [partial(self._store_rows, rows, totals, in_batch)]
             if good_messages:
                 writes.append(partial(self._back_up, rows))
@@ -142,14 +145,13 @@ class _Consumer:
         records = open_records(judged, *REJECTS.columns, "record_ids")
         identified = records.withColumn("id", F.expr("get(record_ids, record_no - 1)")).drop("record_ids")
         return materialize_with_totals(
-            clean_records(identified).withColumn("row_id", F.monotonically_increasing_id()),
+            clean_records(identified),
             messages=F.expr(f"count_if({_FIRST_OF_MESSAGE})"),
             first_message=F.min("message_id"),
             last_message=F.max("message_id"),
             first_id=F.min("id"),
             last_id=F.max("id"),
             without_id=F.expr(f"count_if(id IS NULL AND {IS_DATED})"),
-            rows_per_task=F.max(place_in_task("row_id")) + 1,
             **_error_counts(),
         )
 
@@ -165,16 +167,14 @@ class _Consumer:
             nearby = silver.where(F.col("id").between(totals["first_id"], totals["last_id"]))
             stored += warehouse.append(SILVER, not_yet_stored(rows.where("id IS NOT NULL"), nearby, ["id"]))
         if totals["without_id"]:
-            missing = not_yet_stored(rows.where("id IS NULL"), silver.where(in_batch), list(SILVER.lineage))
-            # Each task that cleaned rows gets a block of ids, which needs no shuffle.
-            block = task_number("row_id").cast("bigint") * totals["rows_per_task"]
-            new_id = warehouse.highest_key(BRONZE, SILVER) + 1 + block + place_in_task("row_id")
-            stored += warehouse.append(SILVER, missing.withColumn("id", new_id))
+            place = list(SILVER.lineage)
+            missing = not_yet_stored(rows.where("id IS NULL"), silver.where(in_batch), place)
+            numbered, total = number_rows(missing, place, "id", warehouse.highest_key(BRONZE, SILVER) + 1)
+            stored += warehouse.append(SILVER, numbered) if total else 0
         return stored
 
     def _back_up(self, rows: DataFrame) -> None:
-        copy = rows.select(*SILVER.lineage, *ACCIDENT_FIELDS)
-        copy.write.mode("append").parquet(backup_folder(self._warehouse, self._run))
+        rows.write.mode("append").parquet(backup_folder(self._warehouse, self._run))
 
     def _store_rejects(self, opened: DataFrame, in_batch: Column) -> None:
         stored = self._warehouse.read(REJECTS).where(in_batch)

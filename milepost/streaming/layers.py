@@ -34,6 +34,7 @@ def load_arrivals(warehouse: Warehouse, source: Tables | None = None, run: Run |
     ``source`` holds silver, if the warehouse itself doesn't. Once a repair has replaced the
     warehouse's silver, it is gone through again from its start, which adds only what is missing.
     """
+    source = source or warehouse
     with recorded_stage(warehouse, LOAD, run) as report:
 
         def load_files(arrivals: DataFrame, _: int) -> None:
@@ -43,7 +44,7 @@ def load_arrivals(warehouse: Warehouse, source: Tables | None = None, run: Run |
 
         # The stream only names the new files. The load reads a few of their columns at a time, which a
         # stream's own batch can't be pruned to.
-        arrivals = (source or warehouse).stream(SILVER).select("_metadata.file_path")
-        drain(arrivals, warehouse.progress_folder(f"{LOAD}-{warehouse.version(SILVER)}"), load_files)
+        arrivals = source.stream(SILVER).select("_metadata.file_path")
+        drain(arrivals, warehouse.progress_folder(LOAD, source.version(SILVER)), load_files)
         if warehouse.exists(FACTS):
             update_aggregates(warehouse)

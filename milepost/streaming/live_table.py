@@ -2,37 +2,55 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from milepost.schema import TableSpec
-from milepost.sources.tables import Warehouse
+from milepost.sources.filesystem import FileSystem
+from milepost.sources.tables import Tables, Warehouse
 from milepost.streaming.runner import drain
 
 
 class LiveTable:
-    """A table with one current row per key, upserted by a stream.
+    """The result of ``aggregate`` over a ``source`` table, with one row per key, upserted by a stream.
 
     A batch appends only the rows that it changed, marked with its number, and readers take each
     key's latest one. An upsert thus costs as much as its batch, not as the table, and a batch that
     is replayed after a restart changes nothing. :meth:`compact` leaves the superseded rows behind.
     """
 
-    def __init__(self, name: str, key: Sequence[str], columns: Mapping[str, str]) -> None:
+    def __init__(
+        self,
+        name: str,
+        source: TableSpec,
+        aggregate: Callable[[DataFrame], DataFrame],
+        key: Sequence[str],
+        columns: Mapping[str, str],
+    ) -> None:
         self.spec = TableSpec("live", name, columns, lineage={"batch_id": "bigint"})
+        self.source = source
+        self._aggregate = aggregate
         self._key = key
 
-    def follow(self, warehouse: Warehouse, aggregation: DataFrame) -> None:
-        """Run a streaming aggregation by the table's key over everything that is waiting."""
+    def follow(self, warehouse: Warehouse, tables: Tables | None = None) -> None:
+        """Take in the source rows that are waiting. ``tables`` holds them, if the warehouse itself doesn't.
+
+        Once a repair or a compaction has replaced the source, the result is built again from its start.
+        """
+        tables = tables or warehouse
+        progress = warehouse.progress_folder(self.spec.name, tables.version(self.source))
+        if warehouse.exists(self.spec) and not FileSystem(warehouse.spark, progress).exists(progress):
+            warehouse.replace(self.spec, warehouse.read(self.spec).limit(0))
 
         def upsert(changed: DataFrame, batch_id: int) -> None:
             warehouse.append(self.spec, changed.withColumn("batch_id", F.lit(batch_id)))
 
-        drain(aggregation, warehouse.progress_folder(self.spec.name), upsert, mode="update")
+        drain(self._aggregate(tables.stream(self.source)), progress, upsert, mode="update")
 
     def read(self, warehouse: Warehouse) -> DataFrame:
+        """The current row of every key."""
         return self._latest(warehouse).select(*self.spec.columns)
 
     def compact(self, warehouse: Warehouse) -> None:

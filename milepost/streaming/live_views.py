@@ -15,60 +15,19 @@ from milepost.functions.roads import ROAD
 from milepost.operators.shaping import sums_of
 from milepost.plans.aggregates import SUMMED_MEASURES
 from milepost.plans.cleaning import ACCIDENT_NO, IS_DATED, bronze_records, clean_records
-from milepost.schema import accident_fields
-from milepost.sources.tables import Warehouse
+from milepost.schema import BRONZE, QUEUE, RUN_LEDGER, SILVER, accident_fields
 from milepost.streaming.live_table import LiveTable
 from milepost.streaming.messages import dated_records
 
 BURST_GAP_SECONDS = SECONDS_PER_HOUR
 _VERSION_FIELDS = ("data_inversa", "uf", "causa_acidente", "mortos", "feridos_graves")
 
-DAILY_STATE_TOTALS = LiveTable(
-    "daily_state_totals",
-    ("data_inversa", "uf"),
-    {
-        **accident_fields("data_inversa", "uf"),
-        "total_acidentes": "bigint",
-        **{f"total_{measure}": "bigint" for measure in SUMMED_MEASURES},
-        "last_published_at": "timestamp",
-    },
-)
-LATEST_VERSIONS = LiveTable(
-    "latest_versions",
-    (ACCIDENT_NO,),
-    {
-        ACCIDENT_NO: "string",
-        "bronze_id": "bigint",
-        **accident_fields(*_VERSION_FIELDS),
-        "versions": "bigint",
-        "mortos_change": "bigint",
-    },
-)
-ROAD_ACTIVITY = LiveTable(
-    "road_activity",
-    (*ROAD, "slot"),
-    {
-        **accident_fields(*ROAD),
-        **dict.fromkeys(("slot", "first_moment", "last_moment", "accidents", "total_mortos"), "bigint"),
-    },
-)
-STAGE_WINDOWS = LiveTable(
-    "stage_windows",
-    ("window_start", "stage"),
-    {
-        "window_start": "timestamp",
-        "stage": "string",
-        **dict.fromkeys(("entries", "errors", "total_rows"), "bigint"),
-        "duration_sum": "double",
-    },
-)
-
 
-def follow_daily_state_totals(warehouse: Warehouse, deliveries: DataFrame) -> None:
-    """Update ``DAILY_STATE_TOTALS`` from a stream of queue messages. A late record corrects its own day."""
-    records = dated_records(deliveries.dropDuplicates(["message_id"]), ("uf", *SUMMED_MEASURES))
-    totals = (
-        records.where("uf IS NOT NULL")
+def daily_state_totals(deliveries: DataFrame) -> DataFrame:
+    """Totals per accident day and state, straight from queue messages. A late record corrects its own day."""
+    return (
+        dated_records(deliveries.dropDuplicates(["message_id"]), ("uf", *SUMMED_MEASURES))
+        .where("uf IS NOT NULL")
         .groupBy("data_inversa", "uf")
         .agg(
             F.count("*").alias("total_acidentes"),
@@ -76,14 +35,27 @@ def follow_daily_state_totals(warehouse: Warehouse, deliveries: DataFrame) -> No
             F.max("published_at").alias("last_published_at"),
         )
     )
-    DAILY_STATE_TOTALS.follow(warehouse, totals)
 
 
-def follow_latest_versions(warehouse: Warehouse, bronze: DataFrame) -> None:
-    """Update ``LATEST_VERSIONS`` from a stream of bronze rows. The highest id wins, whenever it arrives."""
-    records = clean_records(bronze_records(bronze, "id"), (ACCIDENT_NO, *_VERSION_FIELDS))
-    versions = (
-        records.where(f"{IS_DATED} AND {ACCIDENT_NO} IS NOT NULL")
+DAILY_STATE_TOTALS = LiveTable(
+    "daily_state_totals",
+    source=QUEUE,
+    aggregate=daily_state_totals,
+    key=("data_inversa", "uf"),
+    columns={
+        **accident_fields("data_inversa", "uf"),
+        "total_acidentes": "bigint",
+        **{f"total_{measure}": "bigint" for measure in SUMMED_MEASURES},
+        "last_published_at": "timestamp",
+    },
+)
+
+
+def latest_versions(bronze: DataFrame) -> DataFrame:
+    """The latest version of each accident in bronze. The highest id wins, whenever it arrives."""
+    return (
+        clean_records(bronze_records(bronze, "id"), (ACCIDENT_NO, *_VERSION_FIELDS))
+        .where(f"{IS_DATED} AND {ACCIDENT_NO} IS NOT NULL")
         .groupBy(ACCIDENT_NO)
         .agg(
             F.max_by(F.struct(F.col("id").alias("bronze_id"), *_VERSION_FIELDS), "id").alias("latest"),
@@ -92,18 +64,32 @@ def follow_latest_versions(warehouse: Warehouse, bronze: DataFrame) -> None:
         )
         .selectExpr(ACCIDENT_NO, "latest.*", "versions", "bigint(latest.mortos) - first_mortos AS mortos_change")
     )
-    LATEST_VERSIONS.follow(warehouse, versions)
 
 
-def follow_road_activity(warehouse: Warehouse, silver: DataFrame) -> None:
-    """Update ``ROAD_ACTIVITY``, which :func:`accident_bursts` reads, from a stream of silver rows.
+LATEST_VERSIONS = LiveTable(
+    "latest_versions",
+    source=BRONZE,
+    aggregate=latest_versions,
+    key=(ACCIDENT_NO,),
+    columns={
+        ACCIDENT_NO: "string",
+        "bronze_id": "bigint",
+        **accident_fields(*_VERSION_FIELDS),
+        "versions": "bigint",
+        "mortos_change": "bigint",
+    },
+)
 
-    Time is cut into slots as long as the gap that ends a burst, so a slot's accidents always share
-    a burst. Unlike a session window per road, this spreads a busy road's state over all tasks.
+
+def road_activity(silver: DataFrame) -> DataFrame:
+    """Each road's accidents per slot of time, from which :func:`accident_bursts` follow.
+
+    A slot is as long as the gap that ends a burst, so its accidents always share a burst. Unlike a
+    session window per road, this spreads a busy road's state over all tasks.
     """
-    timed = silver.withColumn("moment", moment_of(F.col("data_inversa"), F.col("horario")))
-    activity = (
-        timed.dropna(subset=[*ROAD, "moment"])
+    return (
+        silver.withColumn("moment", moment_of(F.col("data_inversa"), F.col("horario")))
+        .dropna(subset=[*ROAD, "moment"])
         .groupBy(*ROAD, floor_div(F.col("moment"), BURST_GAP_SECONDS).alias("slot"))
         .agg(
             F.min("moment").alias("first_moment"),
@@ -112,10 +98,21 @@ def follow_road_activity(warehouse: Warehouse, silver: DataFrame) -> None:
             F.sum("mortos").alias("total_mortos"),
         )
     )
-    ROAD_ACTIVITY.follow(warehouse, activity)
 
 
-def accident_bursts(warehouse: Warehouse, min_accidents: int = 3) -> DataFrame:
+ROAD_ACTIVITY = LiveTable(
+    "road_activity",
+    source=SILVER,
+    aggregate=road_activity,
+    key=(*ROAD, "slot"),
+    columns={
+        **accident_fields(*ROAD),
+        **dict.fromkeys(("slot", "first_moment", "last_moment", "accidents", "total_mortos"), "bigint"),
+    },
+)
+
+
+def accident_bursts(activity: DataFrame, min_accidents: int = 3) -> DataFrame:
     """Runs of accidents on one road, each less than an hour after the one before.
 
     A road's window holds at most one row per hour of the calendar, however many accidents it has.
@@ -123,8 +120,7 @@ def accident_bursts(warehouse: Warehouse, min_accidents: int = 3) -> DataFrame:
     along_time = Window.partitionBy(*ROAD).orderBy("slot")
     gap = F.col("first_moment") - F.lag("last_moment").over(along_time)
     return (
-        ROAD_ACTIVITY.read(warehouse)
-        .withColumn("after_gap", gap >= BURST_GAP_SECONDS)
+        activity.withColumn("after_gap", gap >= BURST_GAP_SECONDS)
         .withColumn("burst", F.count_if("after_gap").over(along_time))
         .groupBy(*ROAD, "burst")
         .agg(
@@ -137,10 +133,10 @@ def accident_bursts(warehouse: Warehouse, min_accidents: int = 3) -> DataFrame:
     )
 
 
-def follow_stage_windows(warehouse: Warehouse, ledger: DataFrame) -> None:
-    """Update ``STAGE_WINDOWS``, six hours long and starting every hour, from a stream of ledger entries."""
+def stage_windows(ledger: DataFrame) -> DataFrame:
+    """Each stage's entries, errors, rows and run time in windows of six hours that start every hour."""
     successful_duration = F.when(F.col("error_type").isNull() & is_finite(F.col("duration_s")), F.col("duration_s"))
-    windows = (
+    return (
         ledger.dropDuplicates(["entry_id"])
         .groupBy(F.window("finished_at", "6 hours", "1 hour"), "stage")
         .agg(
@@ -151,4 +147,19 @@ def follow_stage_windows(warehouse: Warehouse, ledger: DataFrame) -> None:
         )
         .withColumn("window_start", F.col("window.start"))
     )
-    STAGE_WINDOWS.follow(warehouse, windows)
+
+
+STAGE_WINDOWS = LiveTable(
+    "stage_windows",
+    source=RUN_LEDGER,
+    aggregate=stage_windows,
+    key=("window_start", "stage"),
+    columns={
+        "window_start": "timestamp",
+        "stage": "string",
+        **dict.fromkeys(("entries", "errors", "total_rows"), "bigint"),
+        "duration_sum": "double",
+    },
+)
+
+LIVE_TABLES = (DAILY_STATE_TOTALS, LATEST_VERSIONS, ROAD_ACTIVITY, STAGE_WINDOWS)

@@ -11,9 +11,13 @@ from milepost.functions.json_records import is_json, parse_records
 from milepost.operators.shaping import compute_once
 from milepost.operators.sizing import use_all_cores
 from milepost.plans.cleaning import IS_DATED, clean_records
+from milepost.schema import ACCIDENT_FIELDS
 
 EMPTY_BODY, INVALID_JSON, NOT_RECORDS = ERROR_TYPES = ("empty_body", "invalid_json", "not_records")
 
+_FLAT_OBJECT = r'\{(?>"(?>[^"\\]+|\\.)*+"|[^"{}]+)*+\}'
+_WHOLE_LEADING_RECORDS = rf"\A\s*+\[\s*+{_FLAT_OBJECT}(?:\s*+,\s*+{_FLAT_OBJECT})*+"
+
 
 def distinct_messages(deliveries: DataFrame) -> DataFrame:
     """One row per message, with its number of ``deliveries``. Copies are reduced before the shuffle."""
@@ -44,4 +48,14 @@ def open_records(judged: DataFrame, *columns: str) -> DataFrame:
 def dated_records(messages: DataFrame, fields: Iterable[str]) -> DataFrame:
     """The given cleaned fields of every dated record in a good message. Works on streams too."""
     records = open_records(judge(messages), "message_id", "published_at")
-    return clean_records(records, ("data_inversa", *fields)).where(IS_DATED)
+    return clean_records(records, dict.fromkeys(("data_inversa", *fields))).where(IS_DATED)
+
+
+def salvaged_records(rejects: DataFrame) -> DataFrame:
+    """The cleaned, dated records that stand whole at the start of rejected messages whose JSON breaks off.
+
+    They are for review, and don't go to silver by themselves: the producer may yet send them again.
+    """
+    closed = F.concat(F.regexp_extract("body", _WHOLE_LEADING_RECORDS, 0), F.lit("]"))
+    cut_off = rejects.where(F.col("error_type") == INVALID_JSON)
+    return dated_records(cut_off.select("message_id", "published_at", closed.alias("body")), ACCIDENT_FIELDS)

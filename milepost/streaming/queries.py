@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.monitoring.ledger import Run
+from milepost.operators.sizing import estimated_splits
 from milepost.plans.dimensions import CAUSE, CONDITION, DATE, LOCATION, TYPE
 from milepost.plans.drills import outage
 from milepost.plans.ingest import unpack_fields
 from milepost.plans.star import with_attributes
-from milepost.schema import ACCIDENT_FIELDS, BRONZE, CSV_LINES, FACTS, QUEUE, RECEIPTS, REJECTS, RUN_LEDGER, SILVER
+from milepost.schema import ACCIDENT_FIELDS, BRONZE, CSV_LINES, FACTS, QUEUE, RECEIPTS, REJECTS, SILVER
 from milepost.sources.landing import Delivery
 from milepost.sources.scratch import new_folder
 from milepost.sources.tables import Export, Warehouse
@@ -24,6 +25,8 @@ from milepost.streaming import live_views
 from milepost.streaming.alerts import HOTSPOT_ALERTS, raise_alerts
 from milepost.streaming.consumer import consume_queue, set_aside_bad_messages
 from milepost.streaming.layers import ingest_arrivals, load_arrivals
+from milepost.streaming.live_table import LiveTable
+from milepost.streaming.messages import salvaged_records
 from milepost.streaming.runner import replay
 
 
@@ -37,14 +40,15 @@ def transform_queue_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 def transform_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drill the consumer, and return what became of each message.
 
-    The first wave is consumed. The run for the second is cut off after storing its rows and before
-    its receipts, with the third wave waiting. The restart must finish both.
+    The queue is read in three batches. The run is cut off after storing the second one's rows and
+    before its receipts, with the third still waiting. The restart must finish both.
     """
-    warehouse, waves = Warehouse.temporary(spark), replay(Export(spark, data_dir), QUEUE, waves=3)
-    consume_queue(warehouse, next(waves))
-    with outage(warehouse, [RECEIPTS]) as failing:
-        consume_queue(failing, next(waves))
-    consume_queue(Warehouse(spark, warehouse.root), next(waves))
+    warehouse, deliveries = Warehouse.temporary(spark), Export(spark, data_dir).read(QUEUE)
+    files_per_batch = estimated_splits(deliveries)
+    warehouse.append(QUEUE, deliveries.repartition(3 * files_per_batch))
+    with outage(warehouse, [RECEIPTS], after_appends=1) as failing:
+        consume_queue(failing, files_per_batch=files_per_batch)
+    consume_queue(Warehouse(spark, warehouse.root), files_per_batch=files_per_batch)
     return _with_silver_totals(warehouse.read(RECEIPTS).select("message_id", "status"), warehouse)
 
 
@@ -55,6 +59,11 @@ def reject_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(REJECTS)
 
 
+def salvage_cut_off_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recover the records that arrived whole in messages that were rejected for being cut off."""
+    return salvaged_records(reject_bad_messages(spark, data_dir))
+
+
 def consume_bounded_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the consumer twice, capped at a quarter of the queue, and return each message's status."""
     queue, warehouse = Export(spark, data_dir), Warehouse.temporary(spark)
@@ -107,41 +116,36 @@ def stream_silver_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_daily_state_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the queue, and return the stored totals per accident day and state."""
-    warehouse = Warehouse.temporary(spark)
-    for inbox in replay(Export(spark, data_dir), QUEUE):
-        live_views.follow_daily_state_totals(warehouse, inbox.stream(QUEUE))
-    return live_views.DAILY_STATE_TOTALS.read(warehouse)
+    return _followed(live_views.DAILY_STATE_TOTALS, Export(spark, data_dir))
 
 
 def stream_latest_record_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow bronze, and return the stored latest version of each accident."""
-    warehouse = Warehouse.temporary(spark)
-    for inbox in replay(Export(spark, data_dir), BRONZE):
-        live_views.follow_latest_versions(warehouse, inbox.stream(BRONZE))
-    return live_views.LATEST_VERSIONS.read(warehouse)
+    return _followed(live_views.LATEST_VERSIONS, Export(spark, data_dir))
 
 
 def stream_hotspot_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the queue, and return the stored alerts for serious accidents on deadly segments."""
     export, warehouse = Export(spark, data_dir), Warehouse.temporary(spark)
-    raise_alerts(warehouse, export.stream(QUEUE), star=export)
+    raise_alerts(warehouse, queue=export, star=export)
     return warehouse.read(HOTSPOT_ALERTS)
 
 
 def stream_accident_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow silver, and return the bursts of three or more accidents on one road."""
-    warehouse = Warehouse.temporary(spark)
-    for inbox in replay(Export(spark, data_dir), SILVER):
-        live_views.follow_road_activity(warehouse, inbox.stream(SILVER))
-    return live_views.accident_bursts(warehouse)
+    return live_views.accident_bursts(_followed(live_views.ROAD_ACTIVITY, Export(spark, data_dir)))
 
 
 def stream_error_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the run ledger, and return rows, errors and run time per stage and six-hour window."""
-    warehouse = Warehouse.temporary(spark)
-    for inbox in replay(Export(spark, data_dir), RUN_LEDGER):
-        live_views.follow_stage_windows(warehouse, inbox.stream(RUN_LEDGER))
-    return live_views.STAGE_WINDOWS.read(warehouse)
+    return _followed(live_views.STAGE_WINDOWS, Export(spark, data_dir))
+
+
+def _followed(table: LiveTable, export: Export) -> DataFrame:
+    warehouse = Warehouse.temporary(export.spark)
+    for inbox in replay(export, table.source):
+        table.follow(warehouse, inbox)
+    return table.read(warehouse)
 
 
 def _with_silver_totals(messages: DataFrame, warehouse: Warehouse) -> DataFrame:

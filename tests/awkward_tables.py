@@ -19,7 +19,9 @@ DAYS = [date(year, month, day) for year in range(2019, 2024) for month, day in (
 PLACES = [("-23.5", "-46.6"), ("0", "0"), ("89.999", "10"), ("10", "179.999"), ("10", "-179.999"), ("95", "10")]
 SILVER_VALUES = {
     "data_inversa": DAYS,
-    "horario": ["00:00:00", "00:05:00", "00:10:00", "00:55:00", "01:00:00", "23:55:00", "24:00:00", "7:05:00", "", None],
+    "horario": [
+        "00:00:00", "00:05:00", "00:10:00", "00:55:00", "01:00:00", "23:55:00", "24:00:00", "7:05:00", "", None,
+    ],
     "uf": ["SP", "SP", "MG", "sp", "S", "", None],
     "br": ["101", "101", "101.0", None],
     "km": ["-10.001", "-0.5", "0", "1", "1.999", "2", "3.001", "5", "9.999", "10", "25.5", "700", None],

@@ -42,7 +42,11 @@ def _sorted_rows(table: pa.Table) -> list[tuple]:
     columns = [column.cast(pa.int64()) if pa.types.is_timestamp(column.type) else column for column in table.columns]
     rows = zip(*(column.to_pylist() for column in columns))
     exact = [not pa.types.is_floating(column.type) for column in columns]
-    return sorted(rows, key=lambda row: repr([value for value, is_exact in zip(row, exact) if is_exact]))
+
+    def exact_values_first(row: tuple) -> tuple[str, str]:
+        return repr([value for value, is_exact in zip(row, exact) if is_exact]), repr(row)
+
+    return sorted(rows, key=exact_values_first)
 
 
 def _same(found, wanted) -> bool:

@@ -77,7 +77,8 @@ def test_numbers_count_as_their_written_text(spark):
 
 
 def test_only_a_whole_standard_json_object_is_a_record(spark):
-    broken = ['{"a": 1} x', '{"a": 1},{"a": 2}', '{"a": 1}]', "{'a': 1}", '{"a": NaN}', '{"a": 01.5}', "[{}]", "null", ""]
+    broken = ['{"a": 1} x', '{"a": 1},{"a": 2}', '{"a": 1}]', "{'a': 1}", '{"a": NaN}', '{"a": 01.5}']
+    broken += ["[{}]", "null", ""]
     assert [row.id for row in cleaned(spark, [*broken, " {} "])] == [len(broken)]
 
 

@@ -7,6 +7,7 @@ import pytest
 from milepost.cli import main
 from milepost.monitoring.reports import run_outcomes
 from milepost.schema import RUN_LEDGER
+from milepost.streaming.live_views import ROAD_ACTIVITY
 from tests.rows import land, tuples
 
 
@@ -32,3 +33,22 @@ def test_stages_run_one_by_one_form_one_run_and_feed_the_reports(milepost, wareh
 def test_a_failure_is_explained_and_sets_the_exit_status(milepost, capsys):
     assert milepost("check") == 1
     assert "silver_not_empty" in capsys.readouterr().err
+
+
+def test_jobs_work_on_a_loaded_warehouse(spark, milepost, warehouse, tmp_path, capsys):
+    lines = ["data_inversa;horario;uf;br;km;mortos", *["2021-02-01;10:00:00;SP;101;15;1"] * 3]
+    assert milepost("daily", land(tmp_path / "in", "acidentes_2021.csv", *lines)) == 0
+    for job in (["follow", "road_activity"], ["compact", "acidentes"], ["load-arrivals"], ["follow", "road_activity"]):
+        assert milepost(*job) == 0
+    assert tuples(ROAD_ACTIVITY.read(warehouse), "accidents") == [(3,)]
+
+    assert milepost("analyze", "critical_road_segments", str(tmp_path / "out")) == 0
+    assert tuples(spark.read.parquet(str(tmp_path / "out")), "km_start", "total_mortos") == [(10, 3)]
+    milepost("metrics")
+    metrics = capsys.readouterr().out.splitlines()
+    assert 'milepost_rows_total{stage="load"} 3.0' in metrics and "milepost_queue_depth 0.0" in metrics
+
+
+def test_moving_tables_needs_a_named_database(milepost, capsys):
+    assert milepost("export-database") == 1
+    assert "spark.milepost.jdbc.url" in capsys.readouterr().err

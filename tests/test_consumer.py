@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from pathlib import Path
 
 from milepost.monitoring.ledger import Run
@@ -9,7 +10,7 @@ from milepost.monitoring.reports import error_counts, row_totals
 from milepost.plans.drills import outage
 from milepost.schema import QUEUE, RECEIPTS, REJECTS, RUN_LEDGER, SILVER
 from milepost.streaming.consumer import backup_folder, consume_queue, set_aside_bad_messages
-from milepost.streaming.messages import judge
+from milepost.streaming.messages import judge, salvaged_records
 from tests.rows import message, record, tuples
 
 CUT_OFF = '[{"uf": "SP"}, {"uf'
@@ -32,7 +33,8 @@ def test_a_bad_message_is_set_aside_and_the_rest_are_loaded_backed_up_and_record
     result = consume_queue(warehouse, queue, run=run)
 
     assert (result.silver_rows, result.good_messages, result.rejected) == (3, 2, {"invalid_json": 1})
-    assert tuples(warehouse.read(SILVER, lineage=True), "id", "message_id", "record_no") == [(1, 1, 1), (2, 1, 3), (3, 3, 1)]
+    silver = warehouse.read(SILVER, lineage=True)
+    assert tuples(silver, "id", "message_id", "record_no") == [(1, 1, 1), (2, 1, 3), (3, 3, 1)]
     assert tuples(warehouse.read(REJECTS), "message_id", "body") == [(2, CUT_OFF)]
     assert spark.read.parquet(backup_folder(warehouse, run)).count() == 3
     assert tuples(row_totals(warehouse.read(RUN_LEDGER)), "stage", "total_rows") == [("transform", 3)]
@@ -75,3 +77,17 @@ def test_inspecting_a_backlog_counts_each_reject_once(warehouse, export):
     assert set_aside_bad_messages(warehouse, deliveries) == {"empty_body": 1, "not_records": 1}
     assert set_aside_bad_messages(warehouse, deliveries) == {}
     assert tuples(warehouse.read(REJECTS), "message_id", "deliveries") == [(1, 2), (2, 1)]
+
+
+def test_a_capped_run_looks_past_a_long_row_of_bad_messages(warehouse, export):
+    bodies = [CUT_OFF] * 30 + [[record()]] * 3
+    consumed = consume_queue(warehouse, export(queue_messages=[message(*entry) for entry in enumerate(bodies)]), 2)
+    assert (consumed.good_messages, consumed.rejected.total()) == (2, 30)
+
+
+def test_whole_records_are_salvaged_from_a_message_that_breaks_off(warehouse, export):
+    whole = json.dumps([record(municipio='"}, {'), record(data_inversa=None), record(municipio="B"), record()])
+    bodies = [whole[:-3], whole, whole[:9], "plain text"]
+    set_aside_bad_messages(warehouse, export(queue_messages=[message(*each) for each in enumerate(bodies)]).read(QUEUE))
+    salvaged = salvaged_records(warehouse.read(REJECTS))
+    assert tuples(salvaged, "message_id", "record_no", "municipio") == [(0, 1, '"}, {'), (0, 3, "B")]

@@ -22,7 +22,8 @@ def folder(request, data_dir, export) -> str:
 
 def test_distinct_locations(spark, folder):
     exact = duckdb_over(folder).sql("""
-        SELECT uf, year(data_inversa) AS ano, month(data_inversa) AS mes, count(*), count(DISTINCT (uf, municipio, br, km))
+        SELECT uf, year(data_inversa) AS ano, month(data_inversa) AS mes,
+               count(*), count(DISTINCT (uf, municipio, br, km))
         FROM acidentes WHERE uf IS NOT NULL GROUP BY ROLLUP (uf, ano, mes)
     """)
     expected = {row[:3]: row[3:] for row in exact.fetchall()}

@@ -40,6 +40,28 @@ def test_bronze_json_keeps_nulls_and_accents_and_adds_lineage(warehouse, landing
     assert (row.id, row.source_file) == (1, "lote/acidentes_2022.csv") and row.ingested_at
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_records_keep_their_place_when_tasks_read_splits_of_several_files(spark, warehouse, landing, broadcast_limit):
+    sizes = {f"lote{number}/acidentes_2021.csv": 37 * number for number in range(1, 8)}
+    for name, size in sizes.items():
+        land(landing, name, "n", *(line for place in range(size) for line in (str(place + 1), "too;long")))
+    small_splits = {"spark.sql.files.maxPartitionBytes": "1500", "spark.sql.files.openCostInBytes": "1"}
+    with settings(spark, {**small_splits, "spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        assert [ingest_years(warehouse, str(landing), max_records=cap) for cap in (120, 0)] == [702, 334]
+    stored = tuples(unpack_fields(warehouse.read(BRONZE, lineage=True)), "source_file", "row_ordinal", "field_values")
+    assert stored == [(name, place, [str(place)]) for name, size in sizes.items() for place in range(1, size + 1)]
+
+
+def test_a_restart_skips_the_portions_that_are_done(warehouse, landing, monkeypatch):
+    monkeypatch.setattr("milepost.plans.ingest.PORTION_FILES", 2)
+    for year in (2021, 2022, 2023):
+        land(landing, f"acidentes_{year}.csv", "n", str(year))
+    with outage(warehouse, [BRONZE], after_appends=1) as failing:
+        ingest_years(failing, str(landing))
+    assert ingest_years(warehouse, str(landing)) == 1
+    assert tuples(warehouse.read(BRONZE), "id") == [(1,), (2,), (3,)] and len(messages(warehouse)) == 3
+
+
 def test_order_holds_across_input_splits_and_messages(spark, warehouse, landing):
     lines = [line for number in range(1001) for line in (str(number), "too;long")[: 1 + (number % 7 == 0)]]
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
@@ -94,7 +116,8 @@ def test_the_stream_reads_each_arrived_file_once(warehouse, landing):
 
 
 def test_archived_lines_are_landed_byte_for_byte_and_never_outside_the_folder(spark, export, landing):
-    archive = [("lote/a.csv", b"\xe3;b"), ("lote/a.csv", b""), ("lote/a.csv", b"c"), ("empty.csv", None), ("../x", b"d")]
+    archive = [("lote/a.csv", b"\xe3;b"), ("lote/a.csv", b""), ("lote/a.csv", b"c")]
+    archive += [("empty.csv", None), ("../x", b"d")]
     lines = [{"line_id": key, "source_file": name, "line": line} for key, (name, line) in enumerate(archive)]
     Delivery(export(csv_lines=lines[::-1]).read(CSV_LINES), str(landing)).land()
     assert (landing / "lote/a.csv").read_bytes() == b"\xe3;b\n\nc\n"

@@ -5,9 +5,8 @@ import pytest
 from milepost.plans.drills import Outage, outage
 from milepost.schema import BRONZE, QUEUE, SILVER
 from milepost.sources.tables import Warehouse
-from milepost.streaming import live_views
 from milepost.streaming.alerts import HOTSPOT_ALERTS, raise_alerts
-from milepost.streaming.live_views import DAILY_STATE_TOTALS, LATEST_VERSIONS
+from milepost.streaming.live_views import DAILY_STATE_TOTALS, LATEST_VERSIONS, ROAD_ACTIVITY, accident_bursts
 from tests.rows import accident, bronze_row, fact, location, message, record, tuples
 
 
@@ -21,14 +20,14 @@ class StopsAfterWriting(Warehouse):
 
 def arrive(warehouse, export, spec, *rows):
     warehouse.append(spec, export(**{spec.name: rows}).read(spec))
-    return warehouse.stream(spec)
+    return warehouse
 
 
 def test_a_late_accident_joins_two_bursts(warehouse, export):
     def bursts_after(*times):
         accidents = [accident(int(time.replace(":", "")), horario=time) for time in times]
-        live_views.follow_road_activity(warehouse, arrive(warehouse, export, SILVER, *accidents))
-        return tuples(live_views.accident_bursts(warehouse), "accidents")
+        ROAD_ACTIVITY.follow(warehouse, arrive(warehouse, export, SILVER, *accidents))
+        return tuples(accident_bursts(ROAD_ACTIVITY.read(warehouse)), "accidents")
 
     assert bursts_after("01:00:00", "01:30:00", "02:29:59", "03:29:59", "03:40:00", "04:00:00") == [(3,), (3,)]
     assert bursts_after("03:00:00") == [(7,)]
@@ -36,11 +35,11 @@ def test_a_late_accident_joins_two_bursts(warehouse, export):
 
 def test_totals_count_a_message_once_across_restarts_and_redeliveries(warehouse, export):
     first, second = message(1, [record(mortos=1)]), message(2, [record(mortos=2)])
-    live_views.follow_daily_state_totals(warehouse, arrive(warehouse, export, QUEUE, first))
+    DAILY_STATE_TOTALS.follow(warehouse, arrive(warehouse, export, QUEUE, first))
     with outage(warehouse, [DAILY_STATE_TOTALS.spec]) as failing:
-        live_views.follow_daily_state_totals(failing, arrive(warehouse, export, QUEUE, first, second))
+        DAILY_STATE_TOTALS.follow(failing, arrive(warehouse, export, QUEUE, first, second))
     assert tuples(DAILY_STATE_TOTALS.read(warehouse), "total_mortos") == [(1,)]
-    live_views.follow_daily_state_totals(warehouse, arrive(warehouse, export, QUEUE, second))
+    DAILY_STATE_TOTALS.follow(warehouse, arrive(warehouse, export, QUEUE, second))
     assert tuples(DAILY_STATE_TOTALS.read(warehouse), "total_acidentes", "total_mortos") == [(2, 3)]
 
 
@@ -48,19 +47,27 @@ def test_neither_a_replayed_batch_nor_compaction_changes_the_latest_versions(spa
     def current():
         return tuples(LATEST_VERSIONS.read(warehouse), "accident_no", "bronze_id", "versions", "mortos_change")
 
-    live_views.follow_latest_versions(warehouse, arrive(warehouse, export, BRONZE, bronze_row(9, record(id=7, mortos=3))))
+    LATEST_VERSIONS.follow(warehouse, arrive(warehouse, export, BRONZE, bronze_row(9, record(id=7, mortos=3))))
     bronze = arrive(warehouse, export, BRONZE, bronze_row(2, record(id="7", mortos=1)))
     with pytest.raises(Outage):
-        live_views.follow_latest_versions(StopsAfterWriting(spark, warehouse.root), bronze)
+        LATEST_VERSIONS.follow(StopsAfterWriting(spark, warehouse.root), bronze)
     LATEST_VERSIONS.compact(warehouse)
     assert current() == [("7", 9, 2, 2)] and warehouse.read(LATEST_VERSIONS.spec).count() == 1
-    live_views.follow_latest_versions(warehouse, bronze)
+    LATEST_VERSIONS.follow(warehouse, bronze)
     assert current() == [("7", 9, 2, 2)]
 
 
+def test_a_view_starts_anew_when_its_source_is_replaced(warehouse, export):
+    ROAD_ACTIVITY.follow(arrive(warehouse, export, SILVER, accident(1), accident(2), accident(3, br="116")))
+    warehouse.replace(SILVER, warehouse.read(SILVER).where("id = 1"))
+    ROAD_ACTIVITY.follow(arrive(warehouse, export, SILVER, accident(4)))
+    assert tuples(ROAD_ACTIVITY.read(warehouse), "br", "accidents") == [("101", 2)]
+
+
 def test_a_redelivered_message_raises_no_second_alert(warehouse, export):
     star = export(fato_acidente=[fact(1, mortos=1), fact(2, mortos=5)], dim_localizacao=[location(1, km=10)])
     records = [record(br=101, km=km, mortos=deaths) for km, deaths in (("19,9", 1), ("20", 1), ("15", 0))]
     for _ in range(2):
         raise_alerts(warehouse, arrive(warehouse, export, QUEUE, message(1, records)), star)
-    assert tuples(warehouse.read(HOTSPOT_ALERTS), "message_id", "record_no", "km_start", "known_fatal") == [(1, 1, 10, 2)]
+    alerts = warehouse.read(HOTSPOT_ALERTS)
+    assert tuples(alerts, "message_id", "record_no", "km_start", "known_fatal") == [(1, 1, 10, 2)]

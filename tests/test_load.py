@@ -38,7 +38,8 @@ def test_stored_members_keep_their_keys(warehouse, extend):
 
 def test_the_iso_week_goes_with_the_calendar_year(warehouse, extend):
     extend(DATE, accident(1, data_inversa="2022-01-01"))
-    assert warehouse.read(DATE.table).first() == (1, date(2022, 1, 1), 2022, 1, 1, "January", 52, 1, 5, "Saturday", True)
+    (day,) = warehouse.read(DATE.table).collect()
+    assert day == (1, date(2022, 1, 1), 2022, 1, 1, "January", 52, 1, 5, "Saturday", True)
 
 
 def test_a_location_is_described_by_its_first_accident_and_null_equals_null(warehouse, extend):
@@ -100,9 +101,11 @@ def test_daily_runs_keep_earlier_keys_and_account_for_every_row(warehouse, tmp_p
     run_daily(warehouse, landing)
 
     assert all(rows <= set(warehouse.read(spec).collect()) for spec, rows in earlier.items())
-    assert all(check.passed for checks in (unique_key_checks, foreign_key_checks) for check in checks(warehouse).collect())
+    for checks in (unique_key_checks, foreign_key_checks):
+        assert all(check.passed for check in checks(warehouse).collect())
     ledger = warehouse.read(RUN_LEDGER)
-    assert [status for _, status in tuples(run_outcomes(ledger), "run_id", "status")] == ["succeeded", "stopped", "succeeded"]
+    statuses = [status for _, status in tuples(run_outcomes(ledger), "run_id", "status")]
+    assert statuses == ["succeeded", "stopped", "succeeded"]
     assert dict(tuples(row_totals(ledger), "stage", "stage_rows")) == {"ingestion": 5, "transform": 4, "load": 3}
     assert replay_bronze(warehouse).appended == 0
 
@@ -133,7 +136,11 @@ def test_merging_locations_moves_their_facts(warehouse, export):
 
 def test_reloading_a_year_leaves_the_other_facts_as_they_are(export):
     stored = export(
-        acidentes=[accident(1, data_inversa="2020-01-01"), accident(2, mortos=4), accident(3, data_inversa="2022-01-01")],
+        acidentes=[
+            accident(1, data_inversa="2020-01-01"),
+            accident(2, mortos=4),
+            accident(3, data_inversa="2022-01-01"),
+        ],
         dim_tempo=[calendar_day(1, "2020-01-01"), calendar_day(2, "2021-03-01")],
         dim_localizacao=[location(1)],
         fato_acidente=[fact(1), fact(7, source_id=2, sk_tempo=2), fact(8, source_id=2, sk_tempo=None)],

@@ -88,7 +88,8 @@ def test_odd_rows_get_a_prediction_that_their_own_outcome_does_not_influence(spa
     rows = [*awkward_tables()["acidentes"], unseen]
     other_outcome = {"mortos": 9, "feridos_leves": 9, "causa_acidente": "Outra"}
     changed = [{**row, **other_outcome} if str(row["data_inversa"]) >= "2023" else row for row in rows]
-    first, second = (dict(tuples(query(spark, export(acidentes=each).folder), "id", PREDICTIONS[query])) for each in (rows, changed))
+    results = (query(spark, export(acidentes=each).folder) for each in (rows, changed))
+    first, second = (dict(tuples(result, "id", PREDICTIONS[query])) for result in results)
     assert first == pytest.approx(second, abs=1e-6)
     assert 5000 in first and all(0 <= value <= 1 for value in first.values())
 
@@ -123,7 +124,8 @@ def test_the_scan_finds_a_planted_rise_and_nothing_else(spark, export):
     ]
     (rise,) = rising_stretches(export(acidentes=rows).read(SILVER)).where("significant").collect()
     assert (rise.br, rise.km_from, rise.km_to) == ("3", 120, 150)
-    assert [(day - date(2020, 1, 1)).days for day in (rise.first_day, rise.last_day)] == pytest.approx([200, 239], abs=5)
+    period = [(day - date(2020, 1, 1)).days for day in (rise.first_day, rise.last_day)]
+    assert period == pytest.approx([200, 239], abs=5)
 
     on_stretch = [row for row in rows if row["br"] == "3" and 120 <= row["km"] < 150]
     in_period = [row for row in rows if rise.first_day <= row["data_inversa"] <= rise.last_day]

@@ -16,7 +16,7 @@ from milepost.operators.components import connected_components
 from milepost.operators.duplicates import surplus_rows
 from milepost.operators.joins import lookup
 from milepost.operators.nearest import nearest_sites
-from milepost.operators.ordering import lower_medians, number_rows, number_within, running_totals
+from milepost.operators.ordering import lower_medians, number_rows, number_within, running_totals, seek
 from milepost.operators.proximity import chained_groups
 from milepost.operators.range_search import preceding_neighbours
 from milepost.sources.tables import local_rows
@@ -52,6 +52,14 @@ def test_rows_are_numbered_consecutively_in_order(spark, skewed):
     assert total == 300 and tuples(numbered, "n", "key") == [(n, row[0]) for n, row in enumerate(skewed, start=11)]
 
 
+def test_seeking_finds_a_position_among_sparse_and_repeated_values(spark, skewed):
+    values = sorted([-(2**63), 2**63 - 1, *(key for key, _, _ in skewed), *[5] * 100])
+    rows = frame(spark, [(value,) for value in values], "value bigint")
+    for skip in (0, values.index(5) + 42, len(values) - 1):
+        assert seek(rows, F.col("value"), skip) == (values[skip], skip - values.index(values[skip]))
+    assert seek(rows, F.col("value"), len(values)) is None
+
+
 def test_numbers_totals_and_medians_carry_across_the_slices_of_a_group(spark, skewed):
     rows = frame(spark, skewed[::-1], "key bigint, name string, value int")
     numbered = tuples(number_within(rows, ["name"], ["key"], "n"), "key", "name", "n")
@@ -105,7 +113,8 @@ def test_preceding_neighbours_in_a_crowd(spark):
         if near:
             latest = min(near, key=lambda other: (-other[2], other[4]))
             expected.append((road, x, t, sum(other[3] for other in near), latest[2], latest[4]))
-    found = preceding_neighbours(frame(spark, points, "road string, x bigint, t bigint, weight int, id bigint"), ["road"], 20, 5)
+    crowd = frame(spark, points, "road string, x bigint, t bigint, weight int, id bigint")
+    found = preceding_neighbours(crowd, ["road"], 20, 5)
     assert tuples(found, *found.columns) == sorted(expected)
 
 
@@ -128,7 +137,8 @@ def test_the_nearest_site_is_found_in_dense_clusters_at_a_pole_and_across_the_da
 
     def around(latitude: float, longitude: float, north: float, east: float, count: int):
         for _ in range(count):
-            position = latitude + chance.uniform(-north, north), (longitude + chance.uniform(-east, east) + 180) % 360 - 180
+            y, x = latitude + chance.uniform(-north, north), longitude + chance.uniform(-east, east)
+            position = y, (x + 180) % 360 - 180
             yield tuple(Decimal(f"{degrees:.8f}") for degrees in position)
 
     def scatter(count: int) -> list[tuple]:

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import pytest
 
+from milepost.quality.coordinates import misplaced_accidents
 from milepost.quality.gate import QualityError, enforce, post_load_checks
 from milepost.quality.spelling import spelling_variants
 from milepost.schema import SILVER
@@ -9,8 +10,8 @@ from tests.rows import accident, fact, tuples
 
 
 def test_the_gate_passes_sound_tables(export):
-    results = enforce(post_load_checks(export(acidentes=[accident(1)], fato_acidente=[fact(1, ilesos=-1, sk_tempo=99)])))
-    assert len(results) == 3
+    tables = export(acidentes=[accident(1)], fato_acidente=[fact(1, ilesos=-1, sk_tempo=99)])
+    assert len(enforce(post_load_checks(tables))) == 3
 
 
 def test_the_gate_names_every_failure_and_keeps_all_results(export):
@@ -27,3 +28,15 @@ def test_spellings_are_folded_by_full_unicode_decomposition(export):
     silver = export(acidentes=[accident(key, municipio=town) for key, town in enumerate(towns)]).read(SILVER)
     preferred = dict(tuples(spelling_variants(silver), "spelling", "preferred"))
     assert preferred == {syllable: syllable, letters: syllable, "São\xa0 A": "São\xa0 A", "sao a": "São\xa0 A"}
+
+
+def test_misplaced_coordinates_are_explained_where_a_slip_fits(export):
+    positions = [(-23, -46), (-23, -46), (-20, -44), (-46, -23), (23, -46), (23, 46), (70, 10), (0, 0), (None, 5)]
+    rows = [accident(key, latitude=y, longitude=x) for key, (y, x) in enumerate(positions)]
+    found = misplaced_accidents(export(acidentes=rows).read(SILVER))
+    assert tuples(found, "id", "slip", "proposed_latitude", "proposed_longitude") == [
+        (3, "swapped", -23, -46),
+        (4, "latitude_sign", -23, -46),
+        (5, "both_signs", -23, -46),
+        (6, None, None, None),
+    ]

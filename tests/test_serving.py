@@ -39,9 +39,17 @@ def test_following_cursors_lists_every_accident_once_and_ends_on_an_empty_page(h
     assert [key for page in walk for key in keys(page)] == list(range(1, 101))
 
 
+def test_pages_bridge_wide_gaps_between_keys(export):
+    sparse = [-7, 1, 2**20, 2**40, 2**63 - 1]
+    star = export(fato_acidente=[fact(key) for key in sparse], **DIMENSIONS)
+    assert keys(page_by_cursor(star, limit=3)) == sparse[1:4]
+    assert [keys(page_by_offset(star, limit=2, offset=offset)) for offset in (0, 3)] == [sparse[:2], sparse[3:]]
+
+
 def test_exported_pages_are_those_of_the_walk(hundred_facts, tmp_path):
     export_pages(hundred_facts, str(tmp_path / "pages"), limit=50)
-    written = [json.loads(line) for part in (tmp_path / "pages").glob("*.json") for line in part.read_text().splitlines()]
+    parts = (tmp_path / "pages").glob("*.json")
+    written = [json.loads(line) for part in parts for line in part.read_text().splitlines()]
     first, second, last = sorted(written, key=lambda page: page["page_no"])
     assert (first["next_cursor"], second["next_cursor"]) == ("NTA=", "MTAw")
     assert last == {"page_no": 3, "count": 0, "next_cursor": None, "items": []}
@@ -85,7 +93,9 @@ def test_cursors_mean_the_same_for_one_request_and_for_a_table_of_them(spark):
 
 def test_reports_come_in_order_and_a_cause_may_lead_in_several_years(warehouse, export):
     groups = [(1, 1, 1)] * 3 + [(2, 1, 1)] * 2 + [(2, 2, 2)] * 1 + [(2, 2, None)] * 2
-    facts = [fact(key, sk_tempo=day, sk_localizacao=place, sk_causa=cause) for key, (day, place, cause) in enumerate(groups)]
+    facts = [
+        fact(key, sk_tempo=day, sk_localizacao=place, sk_causa=cause) for key, (day, place, cause) in enumerate(groups)
+    ]
     for aggregate in AGGREGATES:
         aggregate.refresh(warehouse, export(fato_acidente=facts, **DIMENSIONS))
 

@@ -49,14 +49,14 @@ def test_rows_come_back_from_a_database_unchanged(spark, export):
     ]
     facts, database = export(fato_acidente=rows).read(FACTS), Database.in_process(spark)
     database.append("facts", facts, FACTS.key)
-    assert sorted(database.read(spark, "facts", FACTS.key, (0, 100)).collect()) == sorted(facts.collect())
+    assert sorted(database.read(spark, "facts", FACTS.key).collect()) == sorted(facts.collect())
 
 
 def test_reads_use_the_read_address_if_there_is_one(spark):
     primary, replica = Database.in_process(spark), Database.in_process(spark)
     primary.append("numbers", spark.range(3), "id")
     replica.append("numbers", spark.range(2), "id")
-    assert Database(primary.write_url, replica.write_url).read(spark, "numbers", "id", (0, 3)).count() == 2
+    assert Database(primary.write_url, replica.write_url).read(spark, "numbers", "id").count() == 2
 
 
 def test_a_scratch_scope_removes_only_what_was_materialized_inside_it(spark):
