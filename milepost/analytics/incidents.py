@@ -10,6 +10,7 @@ from milepost.functions.roads import ROAD, on_roads, to_metres
 from milepost.operators.joins import lookup
 from milepost.operators.proximity import chained_groups
 from milepost.operators.range_search import preceding_neighbours
+from milepost.operators.shaping import compute_once
 from milepost.operators.sizing import measured
 
 
@@ -33,5 +34,5 @@ def duplicate_reports(silver: DataFrame, within_m: int = 1000, within_seconds: i
 def _in_space_and_time(silver: DataFrame, *columns: str) -> DataFrame:
     """Accidents with a metre ``x`` on their road and a second ``t``."""
     moment = moment_of(F.col("data_inversa"), F.col("horario"))
-    placed = on_roads(silver).select("id", *ROAD, *columns, to_metres(F.col("km")).alias("x"), moment.alias("t"))
-    return placed.where("t IS NOT NULL")
+    placed = compute_once(on_roads(silver), x=to_metres(F.col("km")), t=moment)
+    return placed.where("t IS NOT NULL").select("id", *ROAD, *columns, "x", "t")

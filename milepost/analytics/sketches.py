@@ -23,7 +23,8 @@ def monthly_sketches(silver: DataFrame) -> DataFrame:
 
     Sketches of later accidents can simply be appended to the stored ones, also for the same month.
     """
-    location = F.to_json(F.struct(*LOCATION_KEY))
+    # The hash skips nulls, so it must be told which parts they are.
+    location = F.xxhash64(*LOCATION_KEY, *map(F.isnull, LOCATION_KEY))
     return (
         silver.where("uf IS NOT NULL")
         .groupBy("uf", F.year("data_inversa").alias("ano"), F.month("data_inversa").alias("mes"))

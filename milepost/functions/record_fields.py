@@ -20,10 +20,10 @@ def name_index(record: Column) -> Column:
     return F.when(are_plain, F.lower(F.concat_ws(",", names))).otherwise(F.concat_ws(",", one_by_one))
 
 
-def has_field(index: Column, name: Column | str) -> Column:
+def has_field(index: Column, name: str) -> Column:
     return F.find_in_set(F.lit(name), index) > 0
 
 
-def written_text(record: Column, index: Column, name: Column | str) -> Column:
+def written_text(record: Column, index: Column, name: str) -> Column:
     """A field's text as it was written; null if the field is null or absent."""
     return F.get(F.map_values(record), F.size(record) - F.find_in_set(F.lit(name), index))

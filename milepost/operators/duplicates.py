@@ -37,3 +37,13 @@ def redirect(rows: DataFrame, column: str, surplus: DataFrame, spread: str) -> D
     """Replace every removed key in a column by the key that is kept in its place."""
     targets = surplus.withColumnRenamed("removed_key", column)
     return lookup(rows, targets, [column], spread).withColumn(column, F.coalesce("kept_key", column)).drop("kept_key")
+
+
+def drop_copies(stream: DataFrame, key: str) -> DataFrame:
+    """A stream with each key's first row only.
+
+    Unlike a batch, a stream doesn't reduce copies before it shuffles them. They are therefore dropped
+    per reading task first, so that a row that is sent very often doesn't flood one state store.
+    """
+    per_task = stream.withColumn("_task", F.spark_partition_id()).dropDuplicates([key, "_task"])
+    return per_task.drop("_task").dropDuplicates([key])

@@ -28,7 +28,7 @@ def chained_groups(points: DataFrame, groups: Sequence[str], x_reach: int, t_rea
     """
     cell = [*groups, "cell_x", "cell_t"]
     placed = points.withColumns({"cell_x": floor_div(F.col("x"), x_reach), "cell_t": floor_div(F.col("t"), t_reach)})
-    t_in_cell = F.pmod("t", F.lit(t_reach))
+    t_in_cell, whole_cell = F.pmod("t", F.lit(t_reach)), Window.partitionBy(*cell)
     columns = materialize(
         placed.groupBy(*cell, F.pmod("x", F.lit(x_reach)).alias("x"))
         .agg(
@@ -37,11 +37,10 @@ def chained_groups(points: DataFrame, groups: Sequence[str], x_reach: int, t_rea
             F.count("*").alias("size"),
             F.min("id").alias("id"),
         )
-        .withColumn("node", F.min("id").over(Window.partitionBy(*cell)))
+        .withColumns({"node": F.min("id").over(whole_cell), "size": F.sum("size").over(whole_cell)})
     )
     cells = materialize(
-        columns.groupBy(*cell, "node")
-        .agg(F.sum("size").alias("size"))
+        columns.where("id = node")
         .join(connected_components(_cell_links(_beside_others(columns, groups), groups)), "node", "left")
         .where("size > 1 OR component IS NOT NULL")
         .select(*cell, "node", "size", F.coalesce("component", "node").alias("group_id"))

@@ -34,11 +34,7 @@ _SOURCE_NAMES = {ACCIDENT_NO: "id"}
 
 def with_stripped_texts(rows: DataFrame, fields: Collection[str]) -> DataFrame:
     """Add one column of stripped text per field of the ``record`` map, and the record's ``name_index``."""
-    record, index = F.col("record"), F.col("name_index")
-    names = F.lit([_SOURCE_NAMES.get(field, field) for field in fields])
-    indexed = compute_once(rows, name_index=name_index(record))
-    found = compute_once(indexed, texts=F.transform(names, lambda name: strip(written_text(record, index, name))))
-    return found.selectExpr("*", *(f"texts[{place}] AS {field}" for place, field in enumerate(fields)))
+    return compute_once(rows, name_index=name_index(F.col("record"))).select("*", *map(_stripped, fields))
 
 
 def typed_value(field: str, text: Column) -> Column:
@@ -99,8 +95,13 @@ def replay_bronze(warehouse: Warehouse, bronze: DataFrame | None = None, run: Ru
     return ReplayResult(appended, dropped.get.get("undated", 0))
 
 
+# These are cached, as building an expression takes many calls into the JVM and a stream asks once per batch.
+@cache
+def _stripped(field: str) -> Column:
+    return strip(written_text(F.col("record"), F.col("name_index"), _SOURCE_NAMES.get(field, field))).alias(field)
+
+
 @cache
 def _cleaned(field: str) -> Column:
-    """Cached, as building an expression takes many calls into the JVM and a stream asks once per batch."""
     value = typed_value(field, F.col(field))
     return (or_zero(value) if field in COUNT_COLUMNS else value).alias(field)

@@ -24,13 +24,14 @@ NO_MEMBER_TEXTS = ("", "nan")
 class Dimension:
     """How a dimension's members follow from accidents.
 
-    A member needs the first column of its ``natural_key``; in the others null equals null.
-    ``first_seen`` columns come from its accident with the lowest id, and ``derived`` ones from the
-    first key column.
+    A member needs the first column of its ``natural_key``. With ``nulls_match`` the others may be
+    null, and null then equals null. ``first_seen`` columns come from its accident with the lowest id,
+    and ``derived`` ones from the first key column.
     """
 
     table: schema.TableSpec
     natural_key: tuple[str, ...]
+    nulls_match: bool = False
     first_seen: tuple[str, ...] = ()
     derived: Callable[[Column], dict[str, Column]] | None = None
 
@@ -53,7 +54,7 @@ class Dimension:
 
         New keys are consecutive in natural-key order, and exceed both the stored keys and ``above``.
         """
-        missing = absent_from(self.members(accidents), warehouse.read(self.table), self.natural_key, nulls_match=True)
+        missing = absent_from(self.members(accidents), warehouse.read(self.table), self.natural_key, self.nulls_match)
         first_key = max(warehouse.highest_key(self.table), above) + 1
         with scratch_scope(warehouse.spark):
             keyed, total = number_rows(missing, self.natural_key, self.key, first_key)
@@ -62,15 +63,17 @@ class Dimension:
     def resolve(self, tables: Tables, accidents: DataFrame) -> DataFrame:
         """Add each accident's key in this dimension: the lowest, if its member is stored repeatedly."""
         keys = tables.read(self.table).groupBy(*self.natural_key).agg(F.min(self.key).alias(self.key))
-        return lookup(accidents, keys, self.natural_key, spread="id", nulls_match=len(self.natural_key) > 1)
+        return lookup(accidents, keys, self.natural_key, spread="id", nulls_match=self.nulls_match)
 
 
 DATE = Dimension(schema.DIM_DATE, ("data_completa",), derived=calendar_attributes)
-LOCATION = Dimension(schema.DIM_LOCATION, schema.LOCATION_KEY, first_seen=schema.LOCATION_ATTRIBUTES)
+LOCATION = Dimension(schema.DIM_LOCATION, schema.LOCATION_KEY, nulls_match=True, first_seen=schema.LOCATION_ATTRIBUTES)
 CAUSE = Dimension(schema.DIM_CAUSE, ("causa_acidente",))
 TYPE = Dimension(schema.DIM_TYPE, ("tipo_acidente",))
 CONDITION = Dimension(schema.DIM_CONDITION, schema.CONDITIONS)
-DIMENSIONS = (DATE, LOCATION, CAUSE, TYPE, CONDITION)
+
+# Locations come last. Only their lookup needs a shuffle, and by then keys have replaced the other texts.
+DIMENSIONS = (DATE, CAUSE, TYPE, CONDITION, LOCATION)
 
 
 def natural_keys(silver: DataFrame) -> DataFrame:

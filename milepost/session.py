@@ -14,8 +14,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # The JVM doesn't compile longer methods, so Spark must not generate any.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Lets streams share generated code with each other and with batch jobs.
     "spark.sql.artifact.isolation.enabled": "false",
     # The state of the live views grows with the data, and must not have to fit the heap.
@@ -28,6 +26,12 @@ RECOMMENDED_SETTINGS = {
 }
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session's tasks run inside its own process."""
+    master = spark.sparkContext.master
+    return master == "local" or master.startswith("local[")
+
+
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session on the cluster that ``spark-submit`` names."""
     options = {**RECOMMENDED_SETTINGS, **(settings or {})}

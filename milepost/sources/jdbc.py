@@ -8,6 +8,8 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
+from milepost.session import is_local
+
 URL_SETTING = "spark.milepost.jdbc.url"
 
 
@@ -38,7 +40,7 @@ class Database:
     @classmethod
     def in_process(cls, spark: SparkSession) -> Database:
         """A new in-memory Derby database. It opens no port, so only a local session can use it."""
-        if not spark.sparkContext.master.startswith("local"):
+        if not is_local(spark):
             raise RuntimeError("an in-process database is invisible to executors; name a database by its URL")
         # Derby would otherwise leave a log file in the working directory.
         spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")

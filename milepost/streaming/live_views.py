@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from milepost.functions.calendar import SECONDS_PER_HOUR, moment_of
 from milepost.functions.numeric import floor_div, is_finite, or_zero
 from milepost.functions.roads import ROAD
+from milepost.operators.duplicates import drop_copies
 from milepost.operators.shaping import sums_of
 from milepost.plans.aggregates import SUMMED_MEASURES
 from milepost.plans.cleaning import ACCIDENT_NO, IS_DATED, bronze_records, clean_records
@@ -26,7 +27,7 @@ _VERSION_FIELDS = ("data_inversa", "uf", "causa_acidente", "mortos", "feridos_gr
 def daily_state_totals(deliveries: DataFrame) -> DataFrame:
     """Totals per accident day and state, straight from queue messages. A late record corrects its own day."""
     return (
-        dated_records(deliveries.dropDuplicates(["message_id"]), ("uf", *SUMMED_MEASURES))
+        dated_records(drop_copies(deliveries, "message_id"), ("uf", *SUMMED_MEASURES))
         .where("uf IS NOT NULL")
         .groupBy("data_inversa", "uf")
         .agg(
@@ -137,7 +138,7 @@ def stage_windows(ledger: DataFrame) -> DataFrame:
     """Each stage's entries, errors, rows and run time in windows of six hours that start every hour."""
     successful_duration = F.when(F.col("error_type").isNull() & is_finite(F.col("duration_s")), F.col("duration_s"))
     return (
-        ledger.dropDuplicates(["entry_id"])
+        drop_copies(ledger, "entry_id")
         .groupBy(F.window("finished_at", "6 hours", "1 hour"), "stage")
         .agg(
             F.count("*").alias("entries"),

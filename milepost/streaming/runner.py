@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from milepost.operators.sizing import use_all_cores
-from milepost.schema import TableSpec
+from milepost.schema import BRONZE, QUEUE, TableSpec
 from milepost.sources.tables import Tables, Warehouse
 
 
@@ -49,5 +49,7 @@ def replay(source: Tables, spec: TableSpec, waves: int = 2) -> Iterator[Tables]:
     inbox, rows = Warehouse.temporary(source.spark), source.read(spec)
     wave_of_row = F.pmod(F.xxhash64(spec.key), F.lit(waves))
     for wave in range(waves):
-        inbox.append(spec, use_all_cores(rows.where(wave_of_row == wave), spec.key))
+        arriving = rows.where(wave_of_row == wave)
+        # Raw records are costly to parse, so even a small wave of them should come in several files.
+        inbox.append(spec, use_all_cores(arriving, spec.key) if spec in (BRONZE, QUEUE) else arriving)
         yield inbox
