@@ -83,8 +83,8 @@ def interpolated_coordinates(silver: DataFrame) -> DataFrame:
     A mark's position is the median of its accidents', which withstands swapped and mistyped ones.
     """
     mark = [*ROAD, "km"]
-    located = on_roads(silver).where(has_coordinates()).unpivot(mark, list(COORDINATES), "axis", "degrees")
-    medians = lower_medians(located, [*mark, "axis"], "degrees")
+    located = on_roads(silver).where(has_coordinates()).unpivot(["id", *mark], list(COORDINATES), "axis", "degrees")
+    medians = lower_medians(located, [*mark, "axis"], "degrees", spread="id")
     anchors = medians.groupBy(*mark).agg(
         *(F.expr(f"max(degrees) FILTER (WHERE axis = '{axis}') AS {axis}") for axis in COORDINATES)
     )

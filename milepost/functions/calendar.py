@@ -29,6 +29,7 @@ def calendar_attributes(day: Column) -> dict[str, Column]:
 
 
 def utc_date(instant: Column) -> Column:
+    """The date of an instant in UTC."""
     return F.date_from_unix_date(floor_div(F.unix_seconds(instant), SECONDS_PER_DAY).cast("int"))
 
 

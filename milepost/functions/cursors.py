@@ -17,6 +17,7 @@ _KEY_DIGITS = r"[0-9]{1,18}"
 
 
 def encode_cursor(key: int) -> str:
+    """The cursor of the page that follows a key."""
     return base64.b64encode(b"%d" % key).decode("ascii")
 
 
@@ -29,6 +30,7 @@ def decode_cursor(cursor: str) -> int:
 
 
 def cursor_of(key: Column) -> Column:
+    """:func:`encode_cursor` as an expression."""
     return F.base64(key.cast("string").cast("binary"))
 
 

@@ -15,6 +15,7 @@ def has_coordinates() -> Column:
 
 
 def grid_cell(cells_per_degree: int) -> list[Column]:
+    """``cell_y`` and ``cell_x`` of the map cell that holds a position."""
     return [
         F.expr(f"int(floor(latitude * {cells_per_degree})) AS cell_y"),
         F.expr(f"int(floor(longitude * {cells_per_degree})) AS cell_x"),

@@ -15,6 +15,7 @@ def floor_div(number: Column, divisor: Column | int) -> Column:
 
 
 def ceil_div(number: Column, divisor: Column | int) -> Column:
+    """Like :func:`floor_div`, but rounded toward plus infinity."""
     return -floor_div(-number, divisor)
 
 

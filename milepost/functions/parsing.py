@@ -30,8 +30,10 @@ def parse_time(text: Column) -> Column:
 
 def parse_count(text: Column) -> Column:
     """A number truncated toward zero, if it fits an int. A comma is not a decimal mark here."""
-    # Casting a fraction straight to int would go through a double, and make 0.99999999999999999 a 1.
-    number = F.call_function("div", _parse_number(text, "decimal(38,28)"), F.lit(1)).try_cast("int")
+    # Casts round, which would carry a long run of nines up to the next whole number. An int has only ten
+    # digits, so a twelfth nine is always part of the fraction and can be lowered.
+    without_carry = F.replace(text, F.lit("9" * 12), F.lit("9" * 11 + "0"))
+    number = F.call_function("div", _parse_number(without_carry, "decimal(38,28)"), F.lit(1)).try_cast("int")
     return F.when(text.rlike(r"\A\d{1,9}\z"), text.try_cast("int")).otherwise(number)
 
 

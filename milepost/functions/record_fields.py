@@ -21,6 +21,7 @@ def name_index(record: Column) -> Column:
 
 
 def has_field(index: Column, name: str) -> Column:
+    """Whether the record with this :func:`name_index` has the field, be it null."""
     return F.find_in_set(F.lit(name), index) > 0
 
 

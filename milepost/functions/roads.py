@@ -26,4 +26,5 @@ def to_metres(km: Column) -> Column:
 
 
 def to_km(metres: Column, decimal_type: str = "decimal(10,3)") -> Column:
+    """The reverse of :func:`to_metres`."""
     return (metres.cast("decimal(28,0)") / 1000).cast(decimal_type)

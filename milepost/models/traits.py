@@ -20,6 +20,7 @@ def traits_sql(names: Iterable[str]) -> str:
 
 
 def trait_stage(names: Iterable[str]) -> SQLTransformer:
+    """Adds the ``traits`` column. As a pipeline stage it is stored together with the model."""
     return SQLTransformer(statement=f"SELECT *, {traits_sql(names)} AS traits FROM __THIS__")
 
 

@@ -39,6 +39,7 @@ class StageReport:
     entries: list[dict] = field(default_factory=list)
 
     def rows(self, count: int, source_year: str | None = None) -> None:
+        """Note rows that the stage has stored."""
         self.add(row_count=count, source_year=source_year)
 
     def errors(self, error_type: str, count: int = 1, source_year: str | None = None) -> None:

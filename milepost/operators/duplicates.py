@@ -30,6 +30,7 @@ def surplus_rows(rows: DataFrame, identity: Sequence[str], key: str) -> DataFram
 
 
 def without_surplus(rows: DataFrame, key: str, surplus: DataFrame) -> DataFrame:
+    """The rows but those that :func:`surplus_rows` has listed."""
     return rows.join(surplus.select(F.col("removed_key").alias(key)), key, "left_anti")
 
 

@@ -25,6 +25,8 @@ _RANGES_PER_STEP = 4096
 
 
 class Numbered(NamedTuple):
+    """Rows with their numbers, and how many they are."""
+
     rows: DataFrame
     total: int
 
@@ -83,9 +85,13 @@ def seek(rows: DataFrame, value: Column, skip: int) -> Place | None:
     return Place(low, skip)
 
 
-def lower_medians(rows: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
-    """Each group's exact median of a non-null column: the lower middle value for an even count."""
-    numbered = number_rows(rows.select(*groups, value), [*groups, value], "_position").rows
+def lower_medians(rows: DataFrame, groups: Sequence[str], value: str, spread: str) -> DataFrame:
+    """Each group's exact median of a non-null column: the lower middle value for an even count.
+
+    Equal values are told apart by the ``spread`` column, so that even they can span several slices.
+    """
+    order = [*groups, value, spread]
+    numbered = number_rows(rows.select(*order), order, "_position").rows.drop(spread)
     middles = numbered.groupBy(*groups).agg(floor_div(F.min("_position") + F.max("_position"), 2).alias("_position"))
     return numbered.join(middles.select("_position"), "_position", "left_semi").drop("_position")
 

@@ -76,6 +76,8 @@ def bronze_records(bronze: DataFrame, *columns: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class ReplayResult:
+    """The rows that a replay added to silver, and the records that it dropped for lack of a date."""
+
     appended: int
     undated: int
 

@@ -52,4 +52,5 @@ def describe(listed: DataFrame, star: Tables) -> DataFrame:
 
 
 def accident_list(star: Tables) -> DataFrame:
+    """The whole list, in no particular order."""
     return describe(listed_facts(star), star)

@@ -22,8 +22,8 @@ STATE_CODE_LENGTH = 2
 # A page is looked for among this many keys first, then among the next number, and at last among all.
 _KEY_SPANS = (2**15, 2**23, 2**64)
 _HIGHEST_KEY = 2**63 - 1
-# To find an offset, facts are counted in blocks of 2^12 consecutive keys.
-_BLOCK_BITS = 12
+# To find an offset, facts are counted in blocks of 2^9 consecutive keys.
+_BLOCK_BITS = 9
 
 PAGE_SCHEMA = f"page_no bigint, count int, next_cursor string, items array<struct<{ACCIDENT_LIST.ddl()}>>"
 
@@ -42,6 +42,8 @@ class CursorPage:
 
 @dataclass(frozen=True)
 class OffsetPage:
+    """``count`` items that follow ``offset`` others. Past the end of the list it has none."""
+
     count: int
     offset: int
     items: DataFrame

@@ -38,13 +38,17 @@ class Tables(Protocol):
 
     spark: SparkSession
 
-    def exists(self, spec: TableSpec) -> bool: ...
+    def exists(self, spec: TableSpec) -> bool:
+        """Whether the table has been created."""
 
-    def version(self, spec: TableSpec) -> str: ...
+    def version(self, spec: TableSpec) -> str:
+        """A name that stays the same as long as the table is only appended to."""
 
-    def read(self, spec: TableSpec, lineage: bool = False) -> DataFrame: ...
+    def read(self, spec: TableSpec, lineage: bool = False) -> DataFrame:
+        """The table's public columns, and with ``lineage`` also those that reruns rely on."""
 
-    def stream(self, spec: TableSpec, files_per_batch: int = FILES_PER_BATCH) -> DataFrame: ...
+    def stream(self, spec: TableSpec, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+        """The table as a stream, lineage columns included."""
 
 
 def tables_at(spark: SparkSession, folder: str) -> Tables:

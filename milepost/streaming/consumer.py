@@ -18,7 +18,7 @@ from milepost.monitoring.ledger import TRANSFORM, Run, StageReport, recorded_sta
 from milepost.operators.joins import absent_from, not_yet_stored
 from milepost.operators.ordering import number_rows, seek
 from milepost.plans.cleaning import IS_DATED, clean_records
-from milepost.schema import ACCIDENT_FIELDS, BRONZE, QUEUE, RECEIPTS, REJECTS, SILVER
+from milepost.schema import ACCIDENT_FIELDS, BRONZE, QUEUE, RECEIPTS, REJECTS, SILVER, TableSpec
 from milepost.sources.scratch import materialize_with_totals, scratch_scope
 from milepost.sources.tables import FILES_PER_BATCH, Tables, Warehouse
 from milepost.streaming.messages import ERROR_TYPES, distinct_messages, judge, open_records
@@ -88,7 +88,53 @@ def _error_counts() -> dict[str, Column]:
     return {error_type: F.expr(f"count_if(error_type = '{error_type}')") for error_type in ERROR_TYPES}
 
 
+@dataclass(frozen=True)
+class _Batch:
+    """Messages that are parsed and cleaned once, for all the writes that follow.
+
+    ``opened`` has one row per record, and one for each message without any. The ranges of ids spare
+    reading a table's older files when looking for what is stored already.
+    """
+
+    opened: DataFrame
+    good_messages: int
+    rejected: Counter
+    message_ids: tuple[int, int]
+    record_ids: tuple[int, int] | None
+    has_rows_without_id: bool
+
+    @classmethod
+    def of(cls, messages: DataFrame) -> _Batch:
+        judged = judge(messages).withColumn("body", F.expr("IF(records IS NULL, body, NULL)"))
+        records = open_records(judged, *REJECTS.columns, "record_ids")
+        identified = records.withColumn("id", F.expr("get(record_ids, record_no - 1)")).drop("record_ids")
+        opened, totals = materialize_with_totals(
+            clean_records(identified),
+            good_messages=F.expr(f"count_if({_FIRST_OF_MESSAGE} AND error_type IS NULL)"),
+            first_message=F.min("message_id"),
+            last_message=F.max("message_id"),
+            first_id=F.min("id"),
+            last_id=F.max("id"),
+            without_id=F.expr(f"count_if(id IS NULL AND {IS_DATED})"),
+            **_error_counts(),
+        )
+        return cls(
+            opened,
+            totals["good_messages"],
+            rejected=+Counter({error_type: totals[error_type] for error_type in ERROR_TYPES}),
+            message_ids=(totals["first_message"], totals["last_message"]),
+            record_ids=None if totals["first_id"] is None else (totals["first_id"], totals["last_id"]),
+            has_rows_without_id=totals["without_id"] > 0,
+        )
+
+    @property
+    def silver_rows(self) -> DataFrame:
+        return self.opened.where(IS_DATED).select("id", *SILVER.lineage, *ACCIDENT_FIELDS)
+
+
 class _Consumer:
+    """One run of the consumer, which may take several batches."""
+
     def __init__(self, warehouse: Warehouse, run: Run, report: StageReport) -> None:
         self.result = Consumed()
         self._warehouse = warehouse
@@ -111,77 +157,57 @@ class _Consumer:
             head_length *= 8
 
     def consume(self, deliveries: DataFrame) -> None:
+        """Store the rows and rejects of the messages that are still waiting, and then their receipts."""
         with scratch_scope(self._warehouse.spark):
-            opened, totals = self._open(deliveries)
-            if not totals["messages"]:
+            batch = _Batch.of(self._waiting(deliveries))
+            if not batch.good_messages and not batch.rejected:
                 return
-            rejected = +Counter({error_type: totals[error_type] for error_type in ERROR_TYPES})
-            good_messages = totals["messages"] - rejected.total()
-            # Message ids rise over time, so this range spares reading the older files of a table.
-            in_batch = F.col("message_id").between(totals["first_message"], totals["last_message"])
-
-            rows = opened.where(IS_DATED).select("id", *SILVER.lineage, *ACCIDENT_FIELDS)
-            writes = [partial(self._store_rows, rows, totals, in_batch)]
-            if good_messages:
-                writes.append(partial(self._back_up, rows))
-            if rejected:
-                writes.append(partial(self._store_rejects, opened, in_batch))
-            stored, *_ = run_together(self._warehouse.spark, writes)
+            writes = (self._store_rows, self._back_up, self._store_rejects)
+            stored, *_ = run_together(self._warehouse.spark, [partial(write, batch) for write in writes])
             self._report.rows(stored)
-            self._acknowledge(opened)
+            self._acknowledge(batch)
 
-        for error_type, count in rejected.items():
+        for error_type, count in batch.rejected.items():
             self._report.errors(error_type, count)
         self.result.silver_rows += stored
-        self.result.good_messages += good_messages
-        self.result.rejected += rejected
+        self.result.good_messages += batch.good_messages
+        self.result.rejected += batch.rejected
 
     def _waiting(self, deliveries: DataFrame) -> DataFrame:
         return absent_from(distinct_messages(deliveries), self._warehouse.read(RECEIPTS), ["message_id"])
 
-    def _open(self, deliveries: DataFrame) -> tuple[DataFrame, dict]:
-        """Parse and clean the waiting messages once, for all the writes that follow."""
-        judged = judge(self._waiting(deliveries)).withColumn("body", F.expr("IF(records IS NULL, body, NULL)"))
-        records = open_records(judged, *REJECTS.columns, "record_ids")
-        identified = records.withColumn("id", F.expr("get(record_ids, record_no - 1)")).drop("record_ids")
-        return materialize_with_totals(
-            clean_records(identified),
-            messages=F.expr(f"count_if({_FIRST_OF_MESSAGE})"),
-            first_message=F.min("message_id"),
-            last_message=F.max("message_id"),
-            first_id=F.min("id"),
-            last_id=F.max("id"),
-            without_id=F.expr(f"count_if(id IS NULL AND {IS_DATED})"),
-            **_error_counts(),
-        )
+    def _stored_around(self, spec: TableSpec, column: str, ids: tuple[int, int]) -> DataFrame:
+        return self._warehouse.read(spec, lineage=True).where(F.col(column).between(*ids))
 
-    def _store_rows(self, rows: DataFrame, totals: dict, in_batch: Column) -> int:
+    def _store_rows(self, batch: _Batch) -> int:
         """Append the rows that silver lacks.
 
         Records from this warehouse's bronze bring their id. Those of other producers are known by
         their place in a message, and draw new ids from the sequence that bronze and silver share.
         """
         warehouse, stored = self._warehouse, 0
-        silver = warehouse.read(SILVER, lineage=True)
-        if totals["first_id"] is not None:
-            nearby = silver.where(F.col("id").between(totals["first_id"], totals["last_id"]))
-            stored += warehouse.append(SILVER, not_yet_stored(rows.where("id IS NOT NULL"), nearby, ["id"]))
-        if totals["without_id"]:
-            place = list(SILVER.lineage)
-            missing = not_yet_stored(rows.where("id IS NULL"), silver.where(in_batch), place)
+        if batch.record_ids:
+            known = self._stored_around(SILVER, "id", batch.record_ids)
+            stored += warehouse.append(SILVER, not_yet_stored(batch.silver_rows.where("id IS NOT NULL"), known, ["id"]))
+        if batch.has_rows_without_id:
+            known, place = self._stored_around(SILVER, "message_id", batch.message_ids), list(SILVER.lineage)
+            missing = not_yet_stored(batch.silver_rows.where("id IS NULL"), known, place)
             numbered, total = number_rows(missing, place, "id", warehouse.highest_key(BRONZE, SILVER) + 1)
             stored += warehouse.append(SILVER, numbered) if total else 0
         return stored
 
-    def _back_up(self, rows: DataFrame) -> None:
-        rows.write.mode("append").parquet(backup_folder(self._warehouse, self._run))
+    def _back_up(self, batch: _Batch) -> None:
+        if batch.good_messages:
+            batch.silver_rows.write.mode("append").parquet(backup_folder(self._warehouse, self._run))
 
-    def _store_rejects(self, opened: DataFrame, in_batch: Column) -> None:
-        stored = self._warehouse.read(REJECTS).where(in_batch)
-        self._warehouse.append(REJECTS, absent_from(opened.where("error_type IS NOT NULL"), stored, ["message_id"]))
+    def _store_rejects(self, batch: _Batch) -> None:
+        if batch.rejected:
+            rejects = batch.opened.where("error_type IS NOT NULL")
+            known = self._stored_around(REJECTS, "message_id", batch.message_ids)
+            self._warehouse.append(REJECTS, absent_from(rejects, known, ["message_id"]))
 
-    def _acknowledge(self, opened: DataFrame) -> None:
-        receipts = opened.where(_FIRST_OF_MESSAGE).select(
+    def _acknowledge(self, batch: _Batch) -> None:
+        receipts = batch.opened.where(_FIRST_OF_MESSAGE).select(
             "message_id",
             F.when(F.col("error_type").isNull(), LOADED).otherwise(REJECTED).alias("status"),
             F.lit(self._run.run_id).alias("run_id"),

@@ -43,13 +43,13 @@ def drain(stream: DataFrame, progress: str, handle: Callable[[DataFrame, int], o
 def replay(source: Tables, spec: TableSpec, waves: int = 2) -> Iterator[Tables]:
     """Copy a table into a new inbox wave by wave, and yield the inbox each time a wave has arrived.
 
-    Every row is sent exactly once. Rows are dealt to waves by a hash of their key, so they arrive
-    out of order.
+    Every row is sent exactly once. Rows are dealt to waves by a hash of their place in storage, so
+    they arrive out of order, and the copies of a row in different waves.
     """
-    inbox, rows = Warehouse.temporary(source.spark), source.read(spec)
-    wave_of_row = F.pmod(F.xxhash64(spec.key), F.lit(waves))
+    inbox = Warehouse.temporary(source.spark)
+    rows = source.read(spec).withColumn("lot", F.xxhash64(spec.key, "_metadata.row_index"))
     for wave in range(waves):
-        arriving = rows.where(wave_of_row == wave)
+        arriving = rows.where(F.pmod("lot", F.lit(waves)) == wave)
         # Raw records are costly to parse, so even a small wave of them should come in several files.
-        inbox.append(spec, use_all_cores(arriving, spec.key) if spec in (BRONZE, QUEUE) else arriving)
+        inbox.append(spec, use_all_cores(arriving, "lot") if spec in (BRONZE, QUEUE) else arriving)
         yield inbox

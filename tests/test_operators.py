@@ -64,7 +64,7 @@ def test_numbers_totals_and_medians_carry_across_the_slices_of_a_group(spark, sk
     rows = frame(spark, skewed[::-1], "key bigint, name string, value int")
     numbered = tuples(number_within(rows, ["name"], ["key"], "n"), "key", "name", "n")
     summed = tuples(running_totals(rows, ["name"], ["key"], {"so_far": F.col("value")}), "key", "name", "so_far")
-    medians = dict(tuples(lower_medians(rows, ["name"], "value"), "name", "value"))
+    medians = dict(tuples(lower_medians(rows, ["name"], "value", spread="key"), "name", "value"))
     for group in ("hot", "a", "z", None):
         values = [value for _, name, value in skewed if name == group]
         assert [n for _, name, n in numbered if name == group] == list(range(1, len(values) + 1))
