@@ -8,6 +8,8 @@ import json
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from datetime import date
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -198,4 +200,8 @@ def _as_text(result: str | DataFrame | pages.CursorPage | pages.OffsetPage) -> s
     if isinstance(result, str):
         return result
     answer = {"items": pages.as_dicts(result)} if isinstance(result, DataFrame) else result.to_dict()
-    return json.dumps(answer, ensure_ascii=False, default=str) + "\n"
+    return json.dumps(answer, ensure_ascii=False, default=_as_json_value) + "\n"
+
+
+def _as_json_value(value: Decimal | date) -> float | str:
+    return float(value) if isinstance(value, Decimal) else value.isoformat()

@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
+import math
 import operator
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from milepost.functions.numeric import number_array
 from milepost.operators.sizing import estimated_bytes, fits_broadcast
 
 # A key is salted when it is among this many heaviest ones. Any other key holds at most this
 # fraction of the rows, and is left to adaptive skew handling.
 SALTED_KEYS = 256
 
+# The heavy keys share this many salts per shuffle partition. More than one evens out hash collisions.
+_SALTS_PER_PARTITION = 8
+
 # Heavy keys are looked for in about this much of the rows. One that is missed costs time, never rows.
 _SAMPLE_BYTES = 2**20
 _SMALLEST_SAMPLE = 0.001
@@ -43,11 +48,9 @@ def lookup(
 
     # Equal keys only hash alike if they have the same type.
     table = table.withColumns({key: F.col(key).cast(kind) for key, kind in rows.dtypes if key in keys})
-    is_heavy = F.xxhash64(*keys).isin(_heavy_key_hashes(rows, keys))
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-    salted = rows.withColumn("_salt", F.when(is_heavy, F.pmod(F.hash(spread), F.lit(salts))).otherwise(0))
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_heavy, salts - 1).otherwise(0))))
+    salts = _salts_per_key(rows, keys)
+    salted = rows.withColumn("_salt", F.pmod(F.hash(spread), salts))
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return join_on(salted, copies, [*keys, "_salt"], how, nulls_match).drop("_salt")
 
 
@@ -73,7 +76,15 @@ def not_yet_stored(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> D
     return rows if stored.isEmpty() else absent_from(rows, stored, keys)
 
 
-def _heavy_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+def _salts_per_key(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """Over how many salts a key is spread: a heavy one in proportion to its weight, any other over one."""
     fraction = min(max(_SAMPLE_BYTES / (estimated_bytes(rows) + 1), _SMALLEST_SAMPLE), 1.0)
     weights = rows.select(*keys).sample(fraction, seed=0).groupBy(F.xxhash64(*keys).alias("key_hash")).count()
-    return [row.key_hash for row in weights.where("count > 1").orderBy(F.desc("count")).take(SALTED_KEYS)]
+    heaviest = dict(weights.where("count > 1").orderBy(F.desc("count")).take(SALTED_KEYS))
+    budget = _SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows_per_salt = sum(heaviest.values()) / budget
+    salts = {key: math.ceil(weight / rows_per_salt) for key, weight in heaviest.items() if weight > rows_per_salt}
+    if not salts:
+        return F.lit(1)
+    by_hash = F.map_from_arrays(number_array(salts, "bigint"), number_array(salts.values(), "int"))
+    return F.coalesce(F.try_element_at(by_hash, F.xxhash64(*keys)), F.lit(1))

@@ -134,7 +134,9 @@ def _ingest_portion(
         warehouse.append(BRONZE, not_yet_stored(records, of_these_files(BRONZE), ["source_file", "row_ordinal"]))
 
     published = of_these_files(QUEUE).select(F.explode("record_ids").alias("id"))
-    warehouse.append(QUEUE, pack_messages(not_yet_stored(of_these_files(BRONZE), published, ["id"])))
+    # Rows without an ordinal were imported from another warehouse, and have been through its queue.
+    ingested = of_these_files(BRONZE).where("row_ordinal IS NOT NULL")
+    warehouse.append(QUEUE, pack_messages(not_yet_stored(ingested, published, ["id"])))
     warehouse.append(INGESTED_FILES, ranges.coalesce(1))
 
     by_year = Counter()

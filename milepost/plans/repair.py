@@ -63,7 +63,7 @@ def merge_duplicate_locations(warehouse: Warehouse, source: Tables | None = None
 
 
 def reload_year(warehouse: Warehouse, year: int, silver: DataFrame | None = None) -> int:
-    """Replace a year's facts by a fresh load from silver, and return the number of new facts.
+    """Replace a year's facts by a fresh load from silver. Returns the number of new facts.
 
     A fact belongs to the year if its date key or its silver row says so. All other facts keep their
     keys and values, and silver rows of other years are not loaded.

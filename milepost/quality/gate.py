@@ -38,6 +38,6 @@ def enforce(checks: DataFrame) -> list[Row]:
 
 
 def run_quality_gate(warehouse: Warehouse, run: Run | None = None) -> list[Row]:
-    """The quality stage. It changes no table but the ledger."""
+    """Run the post-load checks as the quality stage. It changes no table but the ledger."""
     with recorded_stage(warehouse, QUALITY, run):
         return enforce(post_load_checks(warehouse))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,13 +31,8 @@ def judge(messages: DataFrame) -> DataFrame:
 
     A message is good if its whole body is one JSON array that holds only objects, possibly none.
     """
-    error_type = (
-        F.when(F.col("records").isNotNull(), None)
-        .when(F.expr("body IS NULL OR body = ''"), EMPTY_BODY)
-        .when(is_json(F.col("body")), NOT_RECORDS)
-        .otherwise(INVALID_JSON)
-    )
-    return compute_once(messages, records=parse_records(F.col("body"))).withColumn("error_type", error_type)
+    records, error_type = _judgement()
+    return compute_once(messages, records=records).withColumn("error_type", error_type)
 
 
 def open_records(judged: DataFrame, *columns: str) -> DataFrame:
@@ -59,3 +55,15 @@ def salvaged_records(rejects: DataFrame) -> DataFrame:
     closed = F.concat(F.regexp_extract("body", _WHOLE_LEADING_RECORDS, 0), F.lit("]"))
     cut_off = rejects.where(F.col("error_type") == INVALID_JSON)
     return dated_records(cut_off.select("message_id", "published_at", closed.alias("body")), ACCIDENT_FIELDS)
+
+
+@cache
+def _judgement() -> tuple[Column, Column]:
+    """Cached, as building these takes many calls into the JVM and a stream asks once per batch."""
+    error_type = (
+        F.when(F.col("records").isNotNull(), None)
+        .when(F.expr("body IS NULL OR body = ''"), EMPTY_BODY)
+        .when(is_json(F.col("body")), NOT_RECORDS)
+        .otherwise(INVALID_JSON)
+    )
+    return parse_records(F.col("body")), error_type

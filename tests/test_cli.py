@@ -26,7 +26,7 @@ def test_stages_run_one_by_one_form_one_run_and_feed_the_reports(milepost, wareh
     milepost("accidents", "--uf", "sp", "--limit", "1")
     milepost("top-causes", "--year", "2019")
     page, causes = map(json.loads, capsys.readouterr().out.splitlines())
-    assert (page["count"], page["next_cursor"], page["items"][0]["km"]) == (1, "MQ==", "1.500")
+    assert (page["count"], page["next_cursor"], page["items"][0]["km"]) == (1, "MQ==", 1.5)
     assert [item["causa_acidente"] for item in causes["items"]] == ["Distração", "Sono"]
 
 
