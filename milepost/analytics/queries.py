@@ -39,6 +39,11 @@ def segment_expected_accidents(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.expected_serious_accidents(_silver(spark, data_dir))
 
 
+def segment_risk_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accident types, light, weather and directions that stand out on each segment."""
+    return segments.overrepresented_traits(_silver(spark, data_dir))
+
+
 def approx_distinct_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store monthly sketches of the places with accidents, and estimate their number at every level."""
     monthly = sketches.monthly_sketches(_silver(spark, data_dir))

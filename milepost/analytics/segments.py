@@ -6,16 +6,23 @@ whose number depends on the road network and not on how many accidents there are
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from milepost.analytics.totals import accidents_and_deaths
 from milepost.functions.numeric import ceil_div, floor_div, wide
 from milepost.functions.roads import ROAD, SEGMENT, on_roads, segment_start, to_km, to_metres
+from milepost.operators.joins import lookup
 from milepost.operators.shaping import consecutive_runs, grand_total, sums_of
-from milepost.schema import DIM_LOCATION, FACTS
+from milepost.schema import DIM_LOCATION, FACTS, UNKNOWN
+from milepost.sources.scratch import materialize
 from milepost.sources.tables import Tables
 
+# The attributes of an accident that tell what is wrong with a segment.
+DIAGNOSED = ("tipo_acidente", "fase_dia", "condicao_metereologica", "sentido_via")
+
 
 def critical_segments(star: Tables, per_state: int = 10) -> DataFrame:
     """Each state's deadliest segments; serious injuries and then accidents break ties."""
@@ -141,3 +148,35 @@ def expected_serious_accidents(silver: DataFrame) -> DataFrame:
         )
         .selectExpr("*", "weight * road_mean + (1 - weight) * observed AS expected")
     )
+
+
+def overrepresented_traits(
+    silver: DataFrame, attributes: Sequence[str] = DIAGNOSED, min_accidents: int = 5, min_score: float = 3
+) -> DataFrame:
+    """The traits, such as night or rain, that a segment's accidents have far more often than its state's.
+
+    They point at the countermeasure, such as lighting or a surface with more grip. ``z_score`` is the
+    excess in standard deviations of a binomial count. Accidents whose attribute is unknown don't count.
+    """
+    counts = materialize(
+        on_roads(silver)
+        .select("*", segment_start())
+        .unpivot(list(SEGMENT), list(attributes), "attribute", "trait")
+        .where(F.col("trait") != UNKNOWN)
+        .groupBy(*SEGMENT, "attribute", "trait")
+        .agg(F.count("*").alias("accidents"))
+    )
+    in_state = ["uf", "attribute", "trait"]
+    share = F.col("accidents") / F.sum("accidents").over(Window.partitionBy("uf", "attribute"))
+    shares = counts.groupBy(*in_state).agg(*sums_of("accidents")).select(*in_state, share.alias("state_share"))
+    return (
+        lookup(counts, shares, in_state, spread="km_start")
+        .withColumn("segment_accidents", F.sum("accidents").over(Window.partitionBy(*SEGMENT, "attribute")))
+        .selectExpr(
+            *counts.columns,
+            "segment_accidents",
+            "segment_accidents * state_share AS expected",
+            "try_divide(accidents - expected, sqrt(expected * (1 - state_share))) AS z_score",
+        )
+        .where((F.col("accidents") >= min_accidents) & (F.col("z_score") >= min_score))
+    )

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from milepost.analytics.totals import accidents_and_deaths
-from milepost.functions.calendar import hour_of
+from milepost.functions.calendar import hour_of, month_number, start_of_month
 from milepost.functions.holidays import holiday_name
 from milepost.functions.numeric import or_zero, wide
 from milepost.functions.roads import ROAD
@@ -38,17 +38,18 @@ def riskiest_hours(star: Tables) -> DataFrame:
 def monthly_trend(star: Tables) -> DataFrame:
     """Each state's monthly series without gaps, with year-on-year change and twelve months' deaths."""
     facts = with_attributes(star.read(FACTS), star, DIM_DATE, "data_completa")
-    numbered = facts.withColumn("observed", F.expr("year(data_completa) * 12 + month(data_completa) - 1"))
+    numbered = facts.withColumn("observed", month_number(F.col("data_completa")))
     observed = totals_by_state(numbered, star, ["observed"], {"facts": F.count("*"), "deaths": F.sum("mortos")})
 
     next_observed = F.lead("observed").over(Window.partitionBy("uf").orderBy("observed"))
     months = (
         observed.withColumn("until", F.coalesce(next_observed - 1, "observed"))
         .withColumn("month", F.explode(F.sequence("observed", "until")))
+        .withColumn("month_start", start_of_month(F.col("month")))
         .selectExpr(
             "uf",
             "month",
-            "make_date(month div 12, month % 12 + 1, 1) AS month_start",
+            "month_start",
             "IF(month = observed, facts, 0) AS accidents",
             "IF(month = observed, deaths, 0) AS total_mortos",
         )

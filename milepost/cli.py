@@ -91,6 +91,11 @@ def _merge_duplicate_locations(warehouse: Warehouse) -> int:
     return repair.merge_duplicate_locations(warehouse).count()
 
 
+def _merge_road_number_variants(warehouse: Warehouse) -> int:
+    """Merge roads like 716.0 into 716, in silver and in the star."""
+    return repair.merge_road_number_variants(warehouse).count()
+
+
 def _import_database(warehouse: Warehouse) -> dict[str, int]:
     """Move the tables in from the database that the session's settings name."""
     return exchange.import_database(warehouse, Database.from_settings(warehouse.spark))
@@ -125,6 +130,7 @@ _JOBS = {
     "reload-year": (repair.reload_year, "year"),
     "remove-duplicates": (_remove_rerun_duplicates,),
     "merge-locations": (_merge_duplicate_locations,),
+    "merge-roads": (_merge_road_number_variants,),
     "import-database": (_import_database,),
     "export-database": (_export_database,),
     "export-pages": (pages.export_pages, "folder", "--limit"),

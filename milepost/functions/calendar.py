@@ -33,6 +33,16 @@ def utc_date(instant: Column) -> Column:
     return F.date_from_unix_date(floor_div(F.unix_seconds(instant), SECONDS_PER_DAY).cast("int"))
 
 
+def month_number(day: Column) -> Column:
+    """Months since the start of year 0, so that months can be compared and subtracted as integers."""
+    return F.year(day) * 12 + F.month(day) - 1
+
+
+def start_of_month(number: Column) -> Column:
+    """The first day of the month with a :func:`month_number`."""
+    return F.make_date(floor_div(number, 12), F.pmod(number, F.lit(12)) + 1, F.lit(1))
+
+
 def hour_of(time: Column) -> Column:
     """The hour of a valid ``HH:mm:ss`` text, else null."""
     return F.when(time.rlike(_CLOCK_TIME), F.substring(time, 1, 2)).cast("int")

@@ -10,13 +10,14 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from milepost.functions.numeric import number_array
 from milepost.models.traits import trait_stage, vector_stage
 from milepost.sources.scratch import materialize_with_totals, scratch_scope
 
 PREDICTORS = ("tipo_acidente", "fase_dia", "condicao_metereologica", "tipo_pista", "uso_solo", "veiculos")
 
-# Causes beyond this many commonest ones are learned as one class, which is never suggested.
-MAX_CAUSES = 128
+# This many commonest causes get a class of their own. The others share one, in proportion to their accidents.
+OWN_CLASSES = 128
 
 # Every step of the fit weighs each combination against every cause, so even a few are worth spreading.
 _COMBINATIONS_PER_TASK = 2500
@@ -32,24 +33,35 @@ def suggest_causes(training: DataFrame, accidents: DataFrame) -> DataFrame:
             combinations=F.count("*"),
         )
         ranked = combinations.groupBy("causa_acidente").agg(F.sum("count").alias("count"))
-        causes = [cause for cause, _ in ranked.orderBy(F.desc("count"), "causa_acidente").take(MAX_CAUSES)]
+        commonest = dict(ranked.orderBy(F.desc("count"), "causa_acidente").take(OWN_CLASSES + 1))
+        causes, counts = list(commonest), list(commonest.values())
         if len(causes) < 2:
             only = F.lit(causes[0] if causes else None).cast("string")
             certain = F.when(only.isNotNull(), 1.0)
             return accidents.select(*stored, only.alias("predicted_cause"), certain.alias("confidence"))
 
-        # Class 0 holds the rare causes, and class n the n-th commonest.
-        classes = F.lit(causes)
-        labelled = combinations.withColumn("label", F.array_position(classes, F.col("causa_acidente")))
+        # Class n holds the n-th commonest cause, and the last one also all rarer ones. Class 0 stays empty:
+        # a model of only two classes keeps a reference to the session, and can't be sent to executors.
+        place = F.array_position(F.lit(causes), F.col("causa_acidente"))
+        labelled = combinations.withColumn("label", F.when(place > 0, place).otherwise(len(causes)))
         tasks = math.ceil(totals["combinations"] / _COMBINATIONS_PER_TASK)
         regression = LogisticRegression(
             family="multinomial", weightCol="count", regParam=1 / totals["accidents"], standardization=False, maxIter=25
         )
         model = Pipeline(stages=[vector_stage(), regression]).fit(labelled.repartition(tasks))
 
-    scored = model.transform(traits.transform(accidents))
-    scored = scored.withColumn("chances", F.slice(vector_to_array(F.col("probability")), 2, len(causes)))
+    # Of the causes in the last class, its commonest is the only one that can be the likeliest.
+    last_share = counts[-1] / (totals["accidents"] - sum(counts[:-1]))
+    shares = number_array([1] * (len(causes) - 1) + [last_share], "double")
+    of_classes = F.slice(vector_to_array(F.col("probability")), 2, len(causes))
+    chances = F.zip_with(of_classes, shares, lambda chance, share: chance * share)
     likeliest = F.array_position("chances", F.array_max("chances")).cast("int")
-    return scored.select(
-        *stored, F.element_at(classes, likeliest).alias("predicted_cause"), F.array_max("chances").alias("confidence")
+    return (
+        model.transform(traits.transform(accidents))
+        .withColumn("chances", chances)
+        .select(
+            *stored,
+            F.element_at(F.lit(causes), likeliest).alias("predicted_cause"),
+            F.array_max("chances").alias("confidence"),
+        )
     )

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from milepost.models import profiles
 from milepost.models.causes import suggest_causes
 from milepost.models.forecast import weekly_forecast
+from milepost.models.nowcast import nowcast
 from milepost.models.outcomes import FATALITY, INJURIES
 from milepost.models.scan import rising_stretches
 from milepost.schema import DIM_CAUSE, SILVER
@@ -49,6 +50,11 @@ def weekly_accident_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return weekly_forecast(tables_at(spark, data_dir).read(SILVER), _FIRST_HELD_OUT_MONDAY)
 
 
+def late_report_nowcast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate each state's final number of accidents in the months whose late reports are still coming."""
+    return nowcast(tables_at(spark, data_dir).read(SILVER))
+
+
 def emerging_hotspot_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each road's stretch and period with the strongest rise in accidents, and whether it is significant."""
     return rising_stretches(tables_at(spark, data_dir).read(SILVER))

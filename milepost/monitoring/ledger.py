@@ -59,6 +59,7 @@ def recorded_stage(warehouse: Warehouse, stage: str, run: Run | None = None) ->
         yield report
     except BaseException as error:
         failure = type(error).__name__
+        log.error("stage %s failed: %s", stage, error)
         raise
     finally:
         duration = time.monotonic() - started

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from milepost.functions.calendar import utc_date
+from milepost.functions.calendar import month_number, utc_date
 from milepost.functions.numeric import is_finite, or_zero
 from milepost.monitoring.ledger import INGESTION, LAST_ATTEMPT, LOAD, STAGES
 from milepost.operators.joins import lookup
@@ -143,7 +143,7 @@ def completeness_drift(silver: DataFrame, baseline_months: int = 12, min_score:
     compares the two shares of missing values, and ``drifted`` marks a rise beyond ``min_score``.
     """
     fields = [field for field, kind in ACCIDENT_FIELDS.items() if kind not in ("date", "int")]
-    month_no = F.year("month_start") * 12 + F.month("month_start")
+    month_no = month_number(F.col("month_start"))
     before = Window.partitionBy("field_name").orderBy(month_no).rangeBetween(-baseline_months, -1)
     records, missing = F.col("records"), F.col("missing")
     records_before, missing_before = F.sum(records).over(before), F.sum(missing).over(before)

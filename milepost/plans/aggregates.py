@@ -47,6 +47,8 @@ class Aggregate:
         if warehouse.exists(self.table):
             still_valid = warehouse.read(self.table, lineage=True).where(F.col("star_version") == star_version)
             if covered := still_valid.first():
+                if covered.last_fact == last_fact:
+                    return
                 facts, parts = facts.where(F.col(FACTS.key) > covered.last_fact), [still_valid]
         summary = self._added_up(union_all([self.totals(facts, warehouse), *parts]))
         coverage = {"star_version": F.lit(star_version), "last_fact": F.lit(last_fact)}

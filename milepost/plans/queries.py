@@ -236,6 +236,11 @@ def merge_duplicate_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     return repair.merge_duplicate_locations(Warehouse.temporary(spark), Export(spark, data_dir))
 
 
+def merge_road_number_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write silver, the locations and the facts with roads like ``716.0`` merged into ``716``, and list the merges."""
+    return repair.merge_road_number_variants(Warehouse.temporary(spark), Export(spark, data_dir))
+
+
 def reload_one_year(spark: SparkSession, data_dir: str, year: int = 2021) -> DataFrame:
     """Rebuild a year in a copy of the star, and compare facts and deaths per day before and after."""
     export = Export(spark, data_dir)

@@ -49,17 +49,20 @@ def merge_duplicate_locations(warehouse: Warehouse, source: Tables | None = None
     Such repeats come from databases whose unique constraints treat nulls as different from each other.
     """
     source = source or warehouse
-    locations, facts = source.read(DIM_LOCATION), source.read(FACTS)
-    merged = materialize(surplus_rows(locations, LOCATION_KEY, DIM_LOCATION.key))
+    return _merge_locations(warehouse, source.read(DIM_LOCATION), source.read(FACTS))
 
-    warehouse.replace(FACTS, redirect(facts, DIM_LOCATION.key, merged, spread=FACTS.key).orderBy(FACTS.key))
-    warehouse.replace(DIM_LOCATION, without_surplus(locations, DIM_LOCATION.key, merged))
-    moved = facts.groupBy(F.col(DIM_LOCATION.key).alias("removed_key")).agg(
-        F.count("*").alias("facts"), F.sum("mortos").alias("mortos")
-    )
-    return merged.join(moved, "removed_key", "left").select(
-        "removed_key", "kept_key", or_zero("facts").alias("facts_moved"), or_zero("mortos").alias("mortos_moved")
-    )
+
+def merge_road_number_variants(warehouse: Warehouse, source: Tables | None = None) -> DataFrame:
+    """Write road numbers like ``716.0`` as ``716``, merge the locations that then repeat, and list the moves.
+
+    Tools that read a column with gaps as floating point leave such numbers, and they split a road in
+    two in every analysis. Silver is corrected too, or the next load would bring them back.
+    """
+    source = source or warehouse
+    whole_number = F.regexp_replace("br", r"\A(\d+)\.0+\z", "$1")
+    locations = source.read(DIM_LOCATION).withColumn("br", whole_number)
+    warehouse.replace(SILVER, source.read(SILVER, lineage=True).withColumn("br", whole_number))
+    return _merge_locations(warehouse, locations, source.read(FACTS))
 
 
 def reload_year(warehouse: Warehouse, year: int, silver: DataFrame | None = None) -> int:
@@ -81,3 +84,16 @@ def reload_year(warehouse: Warehouse, year: int, silver: DataFrame | None = None
         warehouse.replace(FACTS, facts.orderBy(FACTS.key))
     update_aggregates(warehouse)
     return total
+
+
+def _merge_locations(warehouse: Warehouse, locations: DataFrame, facts: DataFrame) -> DataFrame:
+    merged = materialize(surplus_rows(locations, LOCATION_KEY, DIM_LOCATION.key))
+
+    warehouse.replace(FACTS, redirect(facts, DIM_LOCATION.key, merged, spread=FACTS.key).orderBy(FACTS.key))
+    warehouse.replace(DIM_LOCATION, without_surplus(locations, DIM_LOCATION.key, merged))
+    moved = facts.groupBy(F.col(DIM_LOCATION.key).alias("removed_key")).agg(
+        F.count("*").alias("facts"), F.sum("mortos").alias("mortos")
+    )
+    return merged.join(moved, "removed_key", "left").select(
+        "removed_key", "kept_key", or_zero("facts").alias("facts_moved"), or_zero("mortos").alias("mortos_moved")
+    )

@@ -9,9 +9,9 @@ from milepost.functions.record_fields import name_index, written_text
 from milepost.functions.text import normalize_name
 from milepost.operators.joins import lookup
 from milepost.operators.ordering import number_rows
-from milepost.operators.shaping import compute_once
+from milepost.operators.shaping import compute_once, union_all
 from milepost.operators.sizing import measured
-from milepost.plans.cleaning import ACCIDENT_NO, bronze_records
+from milepost.plans.cleaning import ACCIDENT_NO, IS_DATED, bronze_records, clean_records
 from milepost.sources.scratch import materialize
 
 
@@ -47,6 +47,31 @@ def correction_log(bronze: DataFrame) -> DataFrame:
     )
 
 
+def resend_inflation(bronze: DataFrame) -> DataFrame:
+    """Per year and state: accidents and deaths with every record counted, and with only the latest versions.
+
+    The star counts every record, so the difference is what resending adds to its totals. A record
+    without an accident number is an accident of its own.
+    """
+    records = clean_records(bronze_records(bronze, "id"), (ACCIDENT_NO, "data_inversa", "uf", "mortos"))
+    records = materialize(records.where(IS_DATED).withColumn("ano", F.year("data_inversa")))
+    latest = (
+        records.groupBy(ACCIDENT_NO, F.when(F.isnull(ACCIDENT_NO), F.col("id")))
+        .agg(F.max_by(F.struct("ano", "uf", "mortos"), "id").alias("latest"))
+        .selectExpr("latest.*", "true AS is_latest")
+    )
+    return (
+        union_all([records.selectExpr("ano", "uf", "mortos", "false AS is_latest"), latest])
+        .groupBy("ano", "uf")
+        .agg(
+            F.expr("count_if(NOT is_latest) AS records"),
+            F.expr("count_if(is_latest) AS accidents"),
+            F.expr("sum(IF(is_latest, 0, mortos)) AS mortos_as_sent"),
+            F.expr("sum(IF(is_latest, mortos, 0)) AS mortos_latest"),
+        )
+    )
+
+
 def _resent_in_order(bronze: DataFrame) -> DataFrame:
     """The ``id``, accident number and ``position`` of the records of accidents that were sent more than once."""
     record = F.col("record")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from milepost.quality import audits, keys
 from milepost.quality.coordinates import misplaced_accidents
-from milepost.quality.corrections import correction_log
+from milepost.quality.corrections import correction_log, resend_inflation
 from milepost.quality.gate import post_load_checks
 from milepost.quality.spelling import spelling_variants
 from milepost.schema import BRONZE, CSV_LINES, FACTS, SILVER
@@ -55,6 +55,11 @@ def bronze_correction_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return correction_log(tables_at(spark, data_dir).read(BRONZE))
 
 
+def resend_inflation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much the yearly totals overstate accidents and deaths, because the source sent some again."""
+    return resend_inflation(tables_at(spark, data_dir).read(BRONZE))
+
+
 def find_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Towns, causes and types with several spellings, and the one to prefer."""
     return spelling_variants(tables_at(spark, data_dir).read(SILVER))

@@ -134,6 +134,15 @@ def test_merging_locations_moves_their_facts(warehouse, export):
     assert tuples(warehouse.read(FACTS), "sk_acidente", "sk_localizacao") == [(0, 1), (1, 1), (2, 9), (3, None)]
 
 
+def test_merged_road_numbers_stay_merged_through_the_next_load(warehouse, export):
+    rows = [accident(key, br=road) for key, road in enumerate(["716", "716.0", "716.05", "20.00"])]
+    warehouse.append(SILVER, export(acidentes=rows).read(SILVER))
+    load_star(warehouse)
+    assert tuples(repair.merge_road_number_variants(warehouse), "facts_moved") == [(1,)]
+    assert load_star(warehouse) == 0
+    assert tuples(warehouse.read(LOCATION.table), "br") == [("20",), ("716",), ("716.05",)]
+
+
 def test_reloading_a_year_leaves_the_other_facts_as_they_are(export):
     stored = export(
         acidentes=[

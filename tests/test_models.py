@@ -9,6 +9,7 @@ import pandas as pd
 import pytest
 
 from milepost.models import queries
+from milepost.models.causes import suggest_causes
 from milepost.models.profiles import categorized_causes, segment_clusters
 from milepost.models.scan import rising_stretches
 from milepost.schema import SILVER
@@ -66,6 +67,22 @@ def test_suggested_causes_are_about_as_often_right_as_they_claim(held_out):
     assert scored.confidence.mean() == pytest.approx(accuracy, abs=0.05)
 
 
+def test_causes_that_share_a_class_can_still_be_suggested(export, monkeypatch):
+    monkeypatch.setattr("milepost.models.causes.OWN_CLASSES", 1)
+    kinds = [("Batida", "Sono")] * 120 + [("Atropelamento", "Animal")] * 75 + [("Atropelamento", "Pedestre")] * 25
+    rows = [accident(key, tipo_acidente=kind, causa_acidente=cause) for key, (kind, cause) in enumerate(kinds)]
+    silver = export(acidentes=rows).read(SILVER)
+    suggestion = suggest_causes(silver, silver.where("id = 219")).first()
+    assert (suggestion.predicted_cause, suggestion.confidence) == ("Animal", pytest.approx(0.75, abs=0.03))
+
+
+def test_the_nowcast_is_nearer_to_the_final_count_than_what_was_reported(spark, data_dir):
+    months = queries.late_report_nowcast(spark, str(data_dir / "sf0.1")).toArrow().to_pandas()
+    country = months.groupby("month_start")[["reported", "estimated", "known_now"]].sum()
+    errors = country[["reported", "estimated"]].sub(country.known_now, axis=0).abs().sum()
+    assert errors.estimated < errors.reported / 3
+
+
 def test_the_forecast_beats_last_year(spark, data_dir):
     weeks = queries.weekly_accident_forecast(spark, str(data_dir / "sf0.01")).toArrow().to_pandas()
     assert set(weeks.groupby("uf").size()) == {52}
