@@ -24,6 +24,8 @@ from milepost.sources.scratch import materialize, materialize_with_totals
 RESOLUTIONS = (1, 10, 100)
 _FINEST = max(RESOLUTIONS)
 
+_MARK = (*ROAD, "km")
+
 
 def heat_grid(silver: DataFrame) -> DataFrame:
     """Accidents and victims per map cell at every resolution. Coarser cells are summed from the finest."""
@@ -82,22 +84,27 @@ def interpolated_coordinates(silver: DataFrame) -> DataFrame:
 
     A mark's position is the median of its accidents', which withstands swapped and mistyped ones.
     """
-    mark = [*ROAD, "km"]
-    located = on_roads(silver).where(has_coordinates()).unpivot(["id", *mark], list(COORDINATES), "axis", "degrees")
-    medians = lower_medians(located, [*mark, "axis"], "degrees", spread="id")
-    anchors = medians.groupBy(*mark).agg(
-        *(F.expr(f"max(degrees) FILTER (WHERE axis = '{axis}') AS {axis}") for axis in COORDINATES)
+    accidents = on_roads(silver).withColumn("placed", has_coordinates())
+    marks = materialize(
+        accidents.groupBy(*_MARK).agg(F.bool_or("placed").alias("any_placed"), F.bool_and("placed").alias("all_placed"))
+    )
+    gaps = materialize(
+        bracket(marks, ROAD, "km", F.col("any_placed"), block_size=10)
+        .where("NOT all_placed")
+        .selectExpr(*_MARK, "below AS km_below", "above AS km_above")
     )
-    unplaced = on_roads(silver).where(~has_coordinates()).select("id", *mark)
+    needed = gaps.select(*ROAD, F.explode(F.array("km_below", "km_above")).alias("km")).distinct()
+    anchors = materialize(_median_positions(lookup(accidents.where("placed"), needed, _MARK, "id", how="left_semi")))
+    for side in ("below", "above"):
+        on_side = anchors.select(*ROAD, F.col("km").alias(f"km_{side}"), F.struct(*COORDINATES).alias(side))
+        gaps = lookup(gaps, on_side, [*ROAD, f"km_{side}"], spread="km")
 
     def between(axis: str) -> Column:
-        fraction = "coalesce(try_divide(double(km - below.km), double(above.km - below.km)), 0)"
+        fraction = "coalesce(try_divide(double(km - km_below), double(km_above - km_below)), 0)"
         return F.expr(f"double(below.{axis}) + double(above.{axis} - below.{axis}) * {fraction} AS {axis}")
 
-    positions = bracket(unplaced, anchors, ROAD, "km", block_size=10).select(
-        *mark, F.col("below.km").alias("km_below"), F.col("above.km").alias("km_above"), *map(between, COORDINATES)
-    )
-    return lookup(unplaced, measured(positions), mark, spread="id").drop(*mark)
+    positions = measured(gaps.select(*_MARK, "km_below", "km_above", *map(between, COORDINATES)))
+    return lookup(accidents.where("NOT placed").select("id", *_MARK), positions, _MARK, spread="id").drop(*_MARK)
 
 
 def snapped_locations(silver: DataFrame, locations: DataFrame, radius_m: float = 500) -> DataFrame:
@@ -109,3 +116,13 @@ def snapped_locations(silver: DataFrame, locations: DataFrame, radius_m: float =
     snapped = lookup(adrift, nearest, COORDINATES, spread="id")
     described = lookup(snapped, known.select(key, *ROAD, "km"), [key], spread="id")
     return described.select("id", key, *ROAD, "km", "distance_m")
+
+
+def _median_positions(accidents: DataFrame) -> DataFrame:
+    """Each kilometre mark's median latitude and median longitude."""
+    readings = accidents.unpivot(["id", *_MARK], list(COORDINATES), "axis", "degrees")
+    return (
+        lower_medians(readings, [*_MARK, "axis"], "degrees", spread="id")
+        .groupBy(*_MARK)
+        .agg(*(F.expr(f"max(degrees) FILTER (WHERE axis = '{axis}') AS {axis}") for axis in COORDINATES))
+    )

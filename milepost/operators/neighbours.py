@@ -1,42 +1,38 @@
-"""The nearest known value on either side of a position: an as-of join in both directions."""
+"""The nearest known position on either side of a position: an as-of join in both directions."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from milepost.operators.shaping import union_all
-from milepost.sources.scratch import materialize
+from milepost.operators.joins import lookup
 
 
-def bracket(wanted: DataFrame, known: DataFrame, groups: Sequence[str], position: str, block_size: int) -> DataFrame:
-    """For each distinct group and position in ``wanted``, the known rows ``below`` and ``above`` it.
+def bracket(rows: DataFrame, groups: Sequence[str], position: str, is_known: Column, block_size: int) -> DataFrame:
+    """Add the nearest positions of the group, ``below`` and ``above``, at which ``is_known`` holds.
 
-    Both are structs of the known row, may be at the position itself, and are null where the group
-    has none on that side. Windows only span a block of positions, or a group's list of blocks.
+    ``rows`` has one row per group and position, and is read more than once. Both results may be the
+    row's own position, and are null where the group has none on that side. Windows only span a block
+    of positions, or a group's list of blocks.
     """
-    values = [column for column in known.columns if column not in (*groups, position)]
-    known = known.select(*groups, position, F.struct(position, *values).alias("known"))
-    both = union_all([known, wanted.select(*groups, position).distinct()])
-    both = materialize(both.withColumn("block", F.floor(F.col(position) / block_size)))
-
-    group, block = Window.partitionBy(*groups), Window.partitionBy(*groups, "block")
+    known = F.when(is_known, F.col(position))
+    blocked = rows.withColumn("_block", F.floor(F.col(position) / block_size))
+    group, block = Window.partitionBy(*groups), Window.partitionBy(*groups, "_block")
     before = (Window.unboundedPreceding, -1)
     other_blocks = (
-        both.groupBy(*groups, "block")
-        .agg(F.min("known").alias("first"), F.max("known").alias("last"))
+        blocked.groupBy(*groups, "_block")
+        .agg(F.min(known).alias("first"), F.max(known).alias("last"))
         .select(
             *groups,
-            "block",
-            F.max("last").over(group.orderBy("block").rowsBetween(*before)).alias("earlier"),
-            F.min("first").over(group.orderBy(F.desc("block")).rowsBetween(*before)).alias("later"),
+            "_block",
+            F.max("last").over(group.orderBy("_block").rowsBetween(*before)).alias("_earlier"),
+            F.min("first").over(group.orderBy(F.desc("_block")).rowsBetween(*before)).alias("_later"),
         )
     )
-    sides = {
-        "below": F.coalesce(F.max("known").over(block.orderBy(position)), "earlier"),
-        "above": F.coalesce(F.min("known").over(block.orderBy(F.desc(position))), "later"),
-    }
-    bracketed = both.join(other_blocks, [*groups, "block"]).withColumns(sides)
-    return bracketed.where("known IS NULL").select(*groups, position, *sides)
+    return lookup(blocked, other_blocks, [*groups, "_block"], spread=position).select(
+        *rows.columns,
+        F.coalesce(F.max(known).over(block.orderBy(position)), "_earlier").alias("below"),
+        F.coalesce(F.min(known).over(block.orderBy(F.desc(position))), "_later").alias("above"),
+    )

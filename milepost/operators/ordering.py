@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from milepost.functions.numeric import floor_div, number_array, or_zero
 from milepost.functions.tasks import place_in_task, task_number
-from milepost.operators.joins import join_on, lookup
+from milepost.operators.joins import lookup
+from milepost.operators.shaping import sums_of, union_all
 from milepost.operators.sizing import measured
 from milepost.sources.scratch import materialize, materialize_with_totals, scratch_scope
 
@@ -101,14 +102,19 @@ def running_totals(
 ) -> DataFrame:
     """Add each named expression's sum over the group's rows up to and including the current one."""
     sliced = materialize(rows.repartitionByRange(*groups, *order).withColumn("_slice", F.spark_partition_id()))
-    piece = [*groups, "_slice"]
-    earlier_slices = Window.partitionBy(*groups).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    so_far = Window.partitionBy(*piece).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    sliced, piece = sliced.withColumns(dict(totals)), [*groups, "_slice"]
 
+    # Each piece of a group opens with an extra row that carries over the totals of the pieces before it.
+    earlier_slices = Window.partitionBy(*groups).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         sliced.groupBy(*piece)
-        .agg(*(F.sum(value).alias(name) for name, value in totals.items()))
-        .select(*piece, F.struct(*(F.sum(name).over(earlier_slices).alias(name) for name in totals)).alias("_carried"))
+        .agg(*sums_of(*totals))
+        .select(*piece, *(F.sum(name).over(earlier_slices).alias(name) for name in totals), F.lit(1).alias("_opening"))
+    )
+    so_far = Window.partitionBy(*piece).orderBy(F.desc("_opening"), *order).rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        union_all([sliced, carried])
+        .withColumns({name: or_zero(F.sum(name).over(so_far)) for name in totals})
+        .where("_opening IS NULL")
+        .drop("_slice", "_opening")
     )
-    running = {name: or_zero(f"_carried.{name}") + or_zero(F.sum(value).over(so_far)) for name, value in totals.items()}
-    return join_on(sliced, carried, piece, "inner", nulls_match=True).withColumns(running).drop("_slice", "_carried")

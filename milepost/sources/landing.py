@@ -21,7 +21,7 @@ from milepost.sources.filesystem import FileSystem, escape_glob
 
 _YEARLY_NAME = re.compile(r"(?:.*/)?acidentes_([0-9]{4})\.csv", re.DOTALL)
 _PIECE = re.compile(r"(.+)/part-(\d+)[^/]*")
-_PORTABLE_NAME = re.compile(r"[A-Za-z0-9][\w .-]*(/(?!part-\d)[A-Za-z0-9][\w .-]*)*", re.ASCII)
+_PORTABLE_NAME = re.compile(r"(?:[A-Za-z0-9][\w -]*/)*(?!part-\d)[A-Za-z0-9][\w .-]*\.csv", re.ASCII)
 _LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _LISTED = ("_metadata.file_path AS uri", "length")
 
@@ -109,7 +109,7 @@ class Delivery:
 
 
 def _stored_name(name: str) -> str:
-    """Percent-encode a name that could leave the landing folder or that Spark would not list."""
+    """Percent-encode a name that could leave the landing folder, or that Spark would skip or try to decompress."""
     if _PORTABLE_NAME.fullmatch(name):
         return name
     return "%" + re.sub(rb"[^A-Za-z0-9]", lambda byte: b"%%%02X" % byte[0][0], name.encode()).decode()

@@ -115,6 +115,14 @@ def test_the_stream_reads_each_arrived_file_once(warehouse, landing):
     assert tuples(warehouse.read(BRONZE), "id", "source_file") == [(1, "b.csv"), (2, "a.csv")]
 
 
+def test_archived_files_of_any_name_are_ingested_under_that_name(warehouse, export, landing):
+    names = ["", "_a.csv", "a", "a.csv", "a.csv.gz", "a.csv/b.csv", "a/part-1.csv", "x=1/{ã}*: 100%.csv"]
+    lines = [{"line_id": key, "source_file": name, "line": b"n"} for key, name in enumerate(names * 2)]
+    Delivery(export(csv_lines=lines).read(CSV_LINES), str(landing)).land()
+    ingest_arrivals(warehouse, str(landing))
+    assert tuples(warehouse.read(BRONZE), "source_file") == [(name,) for name in names]
+
+
 def test_archived_lines_are_landed_byte_for_byte_and_never_outside_the_folder(spark, export, landing):
     archive = [("lote/a.csv", b"\xe3;b"), ("lote/a.csv", b""), ("lote/a.csv", b"c")]
     archive += [("empty.csv", None), ("../x", b"d")]

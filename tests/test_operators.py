@@ -16,6 +16,7 @@ from milepost.operators.components import connected_components
 from milepost.operators.duplicates import surplus_rows
 from milepost.operators.joins import lookup
 from milepost.operators.nearest import nearest_sites
+from milepost.operators.neighbours import bracket
 from milepost.operators.ordering import lower_medians, number_rows, number_within, running_totals, seek
 from milepost.operators.proximity import chained_groups
 from milepost.operators.range_search import preceding_neighbours
@@ -88,6 +89,18 @@ def test_a_lookup_spreads_a_hot_key_over_the_tasks(spark):
     assert sum(sizes) == 30_000 and max(sizes) < 3_000
 
 
+def test_brackets_reach_across_blocks_without_a_known_position(spark):
+    chance = random.Random(6)
+    marks = [(road, place, chance.random() < 0.1) for road in "ab" for place in chance.sample(range(-200, 200), 80)]
+    expected = []
+    for road, place, _ in marks:
+        known = [other for other_road, other, is_known in marks if is_known and other_road == road]
+        below, above = [other for other in known if other <= place], [other for other in known if other >= place]
+        expected.append((road, place, max(below, default=None), min(above, default=None)))
+    found = bracket(frame(spark, marks, "road string, place int, known boolean"), ["road"], "place", F.col("known"), 10)
+    assert tuples(found, "road", "place", "below", "above") == sorted(expected)
+
+
 def test_rows_with_equal_hashes_are_not_mistaken_for_copies(spark):
     # Spark's hashes skip nulls, so the first two rows collide.
     rows = frame(spark, [(1, "x", None), (2, None, "x"), (3, None, "x")], "id bigint, a string, b string")
