@@ -34,7 +34,7 @@ from milepost.sources.jdbc import Database
 from milepost.sources.scratch import scratch_scope
 from milepost.sources.tables import Warehouse
 from milepost.streaming.alerts import raise_alerts
-from milepost.streaming.consumer import consume_queue
+from milepost.streaming.consumer import consume_queue, trim_queue
 from milepost.streaming.layers import ingest_arrivals, load_arrivals
 from milepost.streaming.live_views import LIVE_TABLES
 
@@ -127,6 +127,7 @@ _JOBS = {
     "alert": (raise_alerts,),
     "refresh": (refresh_aggregates,),
     "compact": (_compact, "table"),
+    "trim-queue": (trim_queue,),
     "reload-year": (repair.reload_year, "year"),
     "remove-duplicates": (_remove_rerun_duplicates,),
     "merge-locations": (_merge_duplicate_locations,),

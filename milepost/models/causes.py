@@ -41,7 +41,7 @@ def suggest_causes(training: DataFrame, accidents: DataFrame) -> DataFrame:
             return accidents.select(*stored, only.alias("predicted_cause"), certain.alias("confidence"))
 
         # Class n holds the n-th commonest cause, and the last one also all rarer ones. Class 0 stays empty:
-        # a model of only two classes keeps a reference to the session, and can't be sent to executors.
+        # a model of only two classes holds on to the session, and can't be sent to executors.
         place = F.array_position(F.lit(causes), F.col("causa_acidente"))
         labelled = combinations.withColumn("label", F.when(place > 0, place).otherwise(len(causes)))
         tasks = math.ceil(totals["combinations"] / _COMBINATIONS_PER_TASK)

@@ -6,6 +6,7 @@ a stopped run did not get onto the list is read again, and only its missing reco
 
 from __future__ import annotations
 
+import json
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from milepost.functions.json_records import json_keys, record_to_json
+from milepost.functions.numeric import or_zero
 from milepost.monitoring.ledger import INGESTION, Run, StageReport, recorded_stage
 from milepost.operators.joins import not_yet_stored
 from milepost.plans.publish import pack_messages
@@ -126,17 +128,21 @@ def _ingest_portion(
     def of_these_files(spec: TableSpec) -> DataFrame:
         return warehouse.read(spec, lineage=True).where(F.col("source_file").isin([file.name for file in files]))
 
+    def unlisted_records() -> DataFrame:
+        """The files' bronze rows beyond those that an earlier run has listed as ingested."""
+        listed = {file.name: known[file.name].last_ordinal for file in files if file.name in known}
+        last_listed = F.from_json(F.lit(json.dumps(listed)), "map<string,bigint>")[F.col("source_file")]
+        return of_these_files(BRONZE).where(F.col("row_ordinal") > or_zero(last_listed))
+
     with scratch_scope(spark), open_files(spark, files) as opened:
         # Bronze and silver draw on one sequence of ids, as a record keeps its id in both.
         plan = _plan_ranges(files, opened.record_counts(), known, max_records, warehouse.highest_key(BRONZE, SILVER))
         ranges = local_rows(spark, plan, _RANGES)
         records = _bronze_rows(opened, ranges)
-        warehouse.append(BRONZE, not_yet_stored(records, of_these_files(BRONZE), ["source_file", "row_ordinal"]))
+        warehouse.append(BRONZE, not_yet_stored(records, unlisted_records(), ["source_file", "row_ordinal"]))
 
     published = of_these_files(QUEUE).select(F.explode("record_ids").alias("id"))
-    # Rows without an ordinal were imported from another warehouse, and have been through its queue.
-    ingested = of_these_files(BRONZE).where("row_ordinal IS NOT NULL")
-    warehouse.append(QUEUE, pack_messages(not_yet_stored(ingested, published, ["id"])))
+    warehouse.append(QUEUE, pack_messages(not_yet_stored(unlisted_records(), published, ["id"])))
     warehouse.append(INGESTED_FILES, ranges.coalesce(1))
 
     by_year = Counter()

@@ -17,8 +17,8 @@ MESSAGE_SIZE = 500
 def pack_messages(records: DataFrame, size: int = MESSAGE_SIZE) -> DataFrame:
     """Cut each file's records, by ``row_ordinal``, into JSON arrays of at most ``size``.
 
-    A message's id is its first record's, so publishing it again is just a redelivery. The ids of
-    all its records travel with it, and become their ids in silver.
+    A message's id is its last record's, so publishing it again is just a redelivery, unless its file
+    has grown since. The ids of all its records travel with it, and become their ids in silver.
     """
     if size < 1:
         raise ValueError(f"a message must hold at least one record, not {size}")
@@ -26,7 +26,7 @@ def pack_messages(records: DataFrame, size: int = MESSAGE_SIZE) -> DataFrame:
         records.groupBy("source_file", ceil_div(F.col("row_ordinal"), size).alias("batch_no"))
         .agg(F.sort_array(F.collect_list(F.struct("row_ordinal", "id", "raw_data"))).alias("records"))
         .selectExpr(
-            "records[0].id AS message_id",
+            "element_at(records, -1).id AS message_id",
             "source_file",
             "batch_no",
             "records.id AS record_ids",

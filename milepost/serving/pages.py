@@ -13,7 +13,7 @@ from milepost.operators.ordering import number_rows, seek
 from milepost.schema import FACTS
 from milepost.serving.accident_list import ACCIDENT_LIST, accident_list, describe, listed_facts
 from milepost.sources.scratch import materialize_with_totals, scratch_scope
-from milepost.sources.tables import Tables
+from milepost.sources.tables import Tables, local_rows
 
 DEFAULT_LIMIT = 50
 MAX_LIMIT = 500
@@ -58,7 +58,7 @@ def page_by_cursor(
     """The page after a cursor, or the first page. Its cost doesn't depend on how deep in the list it is."""
     _validate(limit, uf)
     after = decode_cursor(cursor) if cursor else 0
-    items, count, last_key = _fetch(star, after + 1, 0, limit, uf)
+    items, count, last_key = _fetch(star, after + 1, 0, limit, uf and uf.upper())
     return CursorPage(count, encode_cursor(last_key) if count == limit else None, items)
 
 
@@ -71,11 +71,11 @@ def page_by_offset(star: Tables, limit: int = DEFAULT_LIMIT, offset: int = 0, uf
     _validate(limit, uf)
     if offset < 0:
         raise ValueError(f"offset must not be negative, got {offset}")
-    listed = listed_facts(star, uf=uf and uf.upper())
-    start = seek(listed, F.shiftright(FACTS.key, _BLOCK_BITS), offset)
+    state = uf and uf.upper()
+    start = _start_at(star, offset, state)
     if start is None:
-        return OffsetPage(0, offset, describe(listed, star).limit(0))
-    items, count, _ = _fetch(star, start.value << _BLOCK_BITS, start.ties_before, limit, uf)
+        return OffsetPage(0, offset, local_rows(star.spark, [], ACCIDENT_LIST.ddl()))
+    items, count, _ = _fetch(star, *start, limit, state)
     return OffsetPage(count, offset, items)
 
 
@@ -105,6 +105,15 @@ def _validate(limit: int, uf: str | None) -> None:
         raise ValueError(f"a state code has {STATE_CODE_LENGTH} characters, got {uf!r}")
 
 
+def _start_at(star: Tables, offset: int, uf: str | None) -> tuple[int, int] | None:
+    """A key shortly before a position in the list, and the accidents between the two; None if there is none."""
+    if offset < 2**_BLOCK_BITS:
+        (lowest,) = star.read(FACTS).agg(F.min(FACTS.key)).first()
+        return None if lowest is None else (lowest, offset)
+    block = seek(listed_facts(star, uf=uf), F.shiftright(FACTS.key, _BLOCK_BITS), offset)
+    return block and (block.value << _BLOCK_BITS, block.ties_before)
+
+
 def _fetch(star: Tables, first_key: int, skip: int, limit: int, uf: str | None) -> tuple[DataFrame, int, int | None]:
     """A page of the list from a key on, with its number of items and its last key.
 
@@ -112,7 +121,7 @@ def _fetch(star: Tables, first_key: int, skip: int, limit: int, uf: str | None)
     """
     for span in _KEY_SPANS:
         nearby = star.read(FACTS).where(F.col(FACTS.key).between(first_key, min(first_key + span - 1, _HIGHEST_KEY)))
-        listed = listed_facts(star, nearby, uf and uf.upper(), fact_bound=span)
+        listed = listed_facts(star, nearby, uf, fact_bound=span)
         page, totals = materialize_with_totals(
             listed.orderBy(FACTS.key).offset(skip).limit(limit), count=F.count("*"), last_key=F.max(FACTS.key)
         )

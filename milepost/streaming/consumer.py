@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from milepost.concurrency import run_together
 from milepost.monitoring.ledger import TRANSFORM, Run, StageReport, recorded_stage
-from milepost.operators.joins import absent_from, not_yet_stored
+from milepost.operators.joins import absent_from, lookup, not_yet_stored
 from milepost.operators.ordering import number_rows, seek
 from milepost.plans.cleaning import IS_DATED, clean_records
 from milepost.schema import ACCIDENT_FIELDS, BRONZE, QUEUE, RECEIPTS, REJECTS, SILVER, TableSpec
@@ -64,6 +64,15 @@ def consume_queue(
     return consumer.result
 
 
+def trim_queue(warehouse: Warehouse) -> int:
+    """Publish a version of the queue without the consumed messages. Returns the number of deliveries left."""
+    if not warehouse.exists(QUEUE):
+        return 0
+    deliveries, receipts = warehouse.read(QUEUE, lineage=True), warehouse.read(RECEIPTS).select("message_id")
+    placed = deliveries.withColumn("_place", F.col("_metadata.row_index"))
+    return warehouse.replace(QUEUE, lookup(placed, receipts, ["message_id"], spread="_place", how="left_anti"))
+
+
 def backup_folder(warehouse: Warehouse, run: Run) -> str:
     """Where a run keeps a Parquet copy of the rows that it cleaned."""
     return f"{warehouse.root}/backups/{SILVER.name}/run_id={run.run_id}"

@@ -8,10 +8,11 @@ from pathlib import Path
 from milepost.monitoring.ledger import Run
 from milepost.monitoring.reports import error_counts, row_totals
 from milepost.plans.drills import outage
-from milepost.schema import QUEUE, RECEIPTS, REJECTS, RUN_LEDGER, SILVER
-from milepost.streaming.consumer import backup_folder, consume_queue, set_aside_bad_messages
+from milepost.plans.ingest import ingest_years
+from milepost.schema import BRONZE, INGESTED_FILES, QUEUE, RECEIPTS, REJECTS, RUN_LEDGER, SILVER
+from milepost.streaming.consumer import backup_folder, consume_queue, set_aside_bad_messages, trim_queue
 from milepost.streaming.messages import judge, salvaged_records
-from tests.rows import message, record, tuples
+from tests.rows import land, message, record, tuples
 
 CUT_OFF = '[{"uf": "SP"}, {"uf'
 
@@ -91,3 +92,20 @@ def test_whole_records_are_salvaged_from_a_message_that_breaks_off(warehouse, ex
     set_aside_bad_messages(warehouse, export(queue_messages=[message(*each) for each in enumerate(bodies)]).read(QUEUE))
     salvaged = salvaged_records(warehouse.read(REJECTS))
     assert tuples(salvaged, "message_id", "record_no", "municipio") == [(0, 1, '"}, {'), (0, 3, "B")]
+
+
+def test_trimming_keeps_waiting_messages_and_loses_nothing_of_a_file_that_grows(warehouse, tmp_path):
+    def deliver(records: int) -> str:
+        return land(tmp_path / "in", "acidentes_2021.csv", "data_inversa", *["2021-01-01"] * records)
+
+    with outage(warehouse, [INGESTED_FILES]) as failing:
+        ingest_years(failing, deliver(2))
+    consume_queue(warehouse)
+    assert trim_queue(warehouse) == 0
+    for records in (3, 5):
+        ingest_years(warehouse, deliver(records))
+    assert trim_queue(warehouse) == 2
+    consume_queue(warehouse)
+    bronze = warehouse.read(BRONZE, lineage=True)
+    assert tuples(bronze, "row_ordinal") == [(place,) for place in range(1, 6)]
+    assert tuples(warehouse.read(SILVER), "id") == sorted(set(tuples(bronze, "id"))) == tuples(bronze, "id")

@@ -46,6 +46,13 @@ def test_pages_bridge_wide_gaps_between_keys(export):
     assert [keys(page_by_offset(star, limit=2, offset=offset)) for offset in (0, 3)] == [sparse[:2], sparse[3:]]
 
 
+def test_a_deep_offset_is_found_among_blocks_of_keys(export):
+    facts = [fact(key, sk_localizacao=1 + key % 2) for key in range(-3000, 6000, 3)]
+    listed, star = list(range(-2997, 6000, 6)), export(fato_acidente=facts, **DIMENSIONS)
+    for offset in (512, 1234, 1499, 1500):
+        assert keys(page_by_offset(star, limit=3, offset=offset, uf="mg")) == listed[offset:offset + 3]
+
+
 def test_exported_pages_are_those_of_the_walk(hundred_facts, tmp_path):
     export_pages(hundred_facts, str(tmp_path / "pages"), limit=50)
     parts = (tmp_path / "pages").glob("*.json")
