@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
 from milepost.session import is_local
+from milepost.sources.filesystem import FileSystem
+from milepost.sources.scratch import new_folder
 
 URL_SETTING = "spark.milepost.jdbc.url"
 
@@ -39,12 +40,18 @@ class Database:
 
     @classmethod
     def in_process(cls, spark: SparkSession) -> Database:
-        """A new in-memory Derby database. It opens no port, so only a local session can use it."""
+        """A new embedded Derby database. It opens no port, so only a local session can use it.
+
+        It is kept in the shared folder if that is on a local disk, and otherwise in memory.
+        """
         if not is_local(spark):
             raise RuntimeError("an in-process database is invisible to executors; name a database by its URL")
         # Derby would otherwise leave a log file in the working directory.
         spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-        return cls(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
+        folder = new_folder(spark, "database")
+        scheme, _, path = FileSystem(spark, folder).qualified(folder).partition(":")
+        storage = "directory" if scheme == "file" else "memory"
+        return cls(f"jdbc:derby:{storage}:{path};create=true")
 
     def append(self, table: str, rows: DataFrame, key: str) -> None:
         """Insert rows in batches, creating the table if it is absent.
