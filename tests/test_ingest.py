@@ -7,6 +7,7 @@ import pytest
 from milepost.plans.drills import outage
 from milepost.plans.ingest import ingest_years, unpack_fields
 from milepost.schema import BRONZE, CSV_LINES, INGESTED_FILES, QUEUE, RUN_LEDGER
+from milepost.sources.delimited import open_files
 from milepost.sources.landing import Delivery, list_files
 from milepost.streaming.layers import ingest_arrivals
 from tests.conftest import settings
@@ -52,6 +53,21 @@ def test_records_keep_their_place_when_tasks_read_splits_of_several_files(spark,
     assert stored == [(name, place, [str(place)]) for name, size in sizes.items() for place in range(1, size + 1)]
 
 
+@pytest.mark.parametrize("lines", [["", ""], ["a;b"], ["a", "too;long"]], ids=["blank", "header", "all dropped"])
+def test_a_file_without_records_is_ingested_as_nothing(warehouse, landing, lines):
+    assert ingest_years(warehouse, land(landing, "acidentes_2021.csv", *lines)) == 0
+    assert tuples(warehouse.read(INGESTED_FILES), "last_ordinal") == [(0,)] and not messages(warehouse)
+
+
+def test_more_lines_than_were_counted_are_an_error_and_not_misnumbered(spark, landing):
+    land(landing, "a.csv", "n", "1234")
+    wanted = spark.sql("SELECT 'a.csv' AS source_file, 1 AS first_ordinal, 9 AS last_ordinal")
+    with open_files(spark, list_files(spark, str(landing))) as files:
+        land(landing, "a.csv", "n", "1", "2")
+        with pytest.raises(Exception, match="changed while it was being read"):
+            files.records(wanted).collect()
+
+
 def test_a_restart_skips_the_portions_that_are_done(warehouse, landing, monkeypatch):
     monkeypatch.setattr("milepost.plans.ingest.PORTION_FILES", 2)
     for year in (2021, 2022, 2023):

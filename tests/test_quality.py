@@ -3,10 +3,11 @@ from __future__ import annotations
 import pytest
 
 from milepost.quality.coordinates import misplaced_accidents
+from milepost.quality.corrections import resend_inflation
 from milepost.quality.gate import QualityError, enforce, post_load_checks
 from milepost.quality.spelling import spelling_variants
-from milepost.schema import SILVER
-from tests.rows import accident, fact, tuples
+from milepost.schema import BRONZE, SILVER
+from tests.rows import accident, bronze_row, fact, record, tuples
 
 
 def test_the_gate_passes_sound_tables(export):
@@ -40,3 +41,9 @@ def test_misplaced_coordinates_are_explained_where_a_slip_fits(export):
         (5, "both_signs", -23, -46),
         (6, None, None, None),
     ]
+
+
+def test_a_resent_accident_counts_once_and_where_its_latest_version_puts_it(export):
+    records = [record(id=7, mortos=1), record(id="7", mortos=2, uf="MG"), record(mortos=4), record(mortos=4)]
+    inflation = resend_inflation(export(acidentes_raw=[bronze_row(*each) for each in enumerate(records)]).read(BRONZE))
+    assert tuples(inflation, *inflation.columns) == [(2021, "MG", 1, 1, 2, 2), (2021, "SP", 3, 2, 9, 8)]
