@@ -28,7 +28,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     edges, totals = materialize_with_totals(edges.select("source", "target"), edges=F.count("*"))
     both_ways = edges.union(edges.select("target", "source"))
     slices = max(1, math.ceil(2 * totals["edges"] / edges_per_task))
-    sliced = both_ways.repartitionByRange(slices, "source", "target")
+    sliced = both_ways.repartitionByRange(slices, "source", "target") if slices > 1 else edges.repartition(1)
     pieces = materialize(sliced.mapInArrow(_slice_contractor(), "node bigint, piece bigint"))
     if slices == 1:
         return pieces.withColumnRenamed("piece", "component")
