@@ -130,9 +130,9 @@ def secret_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def severity_model(spark: SparkSession, folder: str) -> SeverityModel:
-    """The model of the folder's ``labels``, whose ``toxic`` column is the grade, in as many steps as it has."""
+    """The model of the folder's ``labels``, with three grades: harmless, and the milder and harsher ``toxic`` half."""
     grades = read_table(spark, folder, "labels").select("doc_id", F.col("toxic").alias("grade"))
-    return train_severity_model(read_table(spark, folder, "documents"), grades)
+    return train_severity_model(read_table(spark, folder, "documents"), grades, steps=2)
 
 
 def _span_report(found: DataFrame, base: Column, base_kinds: Sequence[str], kinds: Sequence[str]) -> DataFrame:

@@ -54,21 +54,25 @@ class SeverityModel:
     discount: float
     thresholds: np.ndarray
 
+    def scores(self, x: Features) -> np.ndarray:
+        return np.bincount(x.rows, x.values * self.weights[x.columns], len(x.exposure)) - self.discount * x.exposure
+
     def exceedance(self, texts: pa.Array) -> np.ndarray:
         """``P(grade > k)`` for each text and each grade ``k`` but the highest."""
-        x = _features(texts, self.words)
-        scores = np.bincount(x.rows, x.values * self.weights[x.columns], len(texts)) - self.discount * x.exposure
-        return sigmoid(scores[:, None] - self.thresholds)
+        return sigmoid(self.scores(_features(texts, self.words))[:, None] - self.thresholds)
 
 
 def train_severity_model(
-    documents: DataFrame, grades: DataFrame, max_examples: int = MAX_EXAMPLES, max_words: int = MAX_WORDS
+    documents: DataFrame, grades: DataFrame, steps: int = 1, max_examples: int = MAX_EXAMPLES, max_words: int = MAX_WORDS
 ) -> SeverityModel:
     """Fit the model to documents and their ``grades``: ``doc_id`` and a ``grade`` from 0, harmless, upward.
 
     Spark counts every word of a sample of at most ``max_examples`` documents, and picks those that
     are significantly more frequent above grade 0. Only the hits of these are gathered for the fit.
 
+    Labels that only say toxic or not can be refined: ``steps`` cuts each grade above 0 into that many
+    of equal size, from its mildest examples to its harshest, as a first fit ranks them.
+
     Null ids, null grades and grades without a document are ignored. A document graded several times
     has its highest grade, and is one example however often its row is repeated. A null text is
     empty. Without any example above grade 0, the model finds every text harmless.
@@ -88,7 +92,11 @@ def train_severity_model(
     columns, values = table["columns"].combine_chunks(), table["values"].combine_chunks()
     arrays = (pc.list_parent_indices(columns), columns.flatten(), values.flatten(), table["exposure"])
     features = Features(*(array.to_numpy() for array in arrays))
-    return SeverityModel(words, *fit_cumulative_link(features, table["grade"].to_numpy(), evidence))
+    given = table["grade"].to_numpy()
+    model = SeverityModel(words, *fit_cumulative_link(features, given, evidence))
+    if steps == 1:
+        return model
+    return SeverityModel(words, *fit_cumulative_link(features, _refined(given, model.scores(features), steps), evidence))
 
 
 def score_toxicity(documents: DataFrame, model: SeverityModel) -> DataFrame:
@@ -150,6 +158,14 @@ def fit_cumulative_link(x: Features, grades: np.ndarray, evidence: np.ndarray) -
     return unpack(minimize(loss, np.zeros(len(ridge))))
 
 
+def _refined(grades: np.ndarray, scores: np.ndarray, steps: int) -> np.ndarray:
+    refined = np.zeros_like(grades)
+    for grade in np.unique(grades[grades > 0]):
+        ranks = scores[grades == grade].argsort(kind="stable").argsort()
+        refined[grades == grade] = (grade - 1) * steps + 1 + ranks * steps // len(ranks)
+    return refined
+
+
 def _telling_words(examples: DataFrame, max_words: int) -> tuple[np.ndarray, np.ndarray]:
     """The sorted hashes of the words overrepresented in toxic texts, and their log odds ratios."""
     partial_counts = examples.mapInArrow(_document_frequencies, "word bigint, toxic bigint, texts bigint")
