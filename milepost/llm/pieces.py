@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator, Sequence
 from functools import partial
 from pathlib import Path
@@ -28,8 +29,8 @@ from milepost.operators.sizing import use_all_cores
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
-# A task remembers the pieces of this many words, each of at most this many bytes.
-_REMEMBERED_WORDS, _REMEMBERED_WORD_BYTES = 400_000, 64
+# The memory in which a task keeps the pieces of words, and what an entry takes beside its content.
+_REMEMBERED_BYTES, _BYTES_PER_ENTRY = 2**26, 128
 
 _WORD = re.compile(rb" *[^ ]+| +")
 _MARK = SPACE_MARK.encode()
@@ -63,7 +64,8 @@ class PieceCodec:
             and SPACE_MARK in spellings
             and not any(SPACE_MARK in spelling.lstrip(SPACE_MARK) for spelling in spellings)
         )
-        self._words = _WordPieces(self._segmenter) if splits_at_words else None
+        self._words: dict[bytes, bytes] | None = {} if splits_at_words else None
+        self._remembered_bytes = 0
 
     def encode(self, source: bytes) -> tuple[np.ndarray, np.ndarray]:
         """The ids of UTF-8 text and their bounds: piece ``n`` stands for ``source[bounds[n]:bounds[n + 1]]``.
@@ -74,8 +76,7 @@ class PieceCodec:
         if self._words is None:
             ids = np.array(self._segmenter.encode(text), np.int32)
         else:
-            words = _WORD.findall(text.replace(_MARK, b" "))
-            ids = np.frombuffer(b"".join(map(self._words.__getitem__, words)), np.int32)
+            ids = self._ids_by_word(_WORD.findall(text.replace(_MARK, b" ")))
         characters = self._characters.take(ids)
         unknown = np.flatnonzero(ids == self._segmenter.unk_id())
         if len(unknown):
@@ -90,20 +91,15 @@ class PieceCodec:
     def knows(self, ids: np.ndarray) -> bool:
         return bool(np.all((ids >= 0) & (ids < len(self._characters))))
 
-
-class _WordPieces(dict):
-    """The ids of words, as bytes. Words that were met lately are not segmented again."""
-
-    def __init__(self, segmenter: SentencePieceProcessor) -> None:
-        self._segmenter = segmenter
-
-    def __missing__(self, word: bytes) -> bytes:
-        if len(self) >= _REMEMBERED_WORDS:
-            self.clear()
-        ids = np.array(self._segmenter.encode(word), np.int32).tobytes()
-        if len(word) <= _REMEMBERED_WORD_BYTES:
-            self[word] = ids
-        return ids
+    def _ids_by_word(self, words: list[bytes]) -> np.ndarray:
+        """Words that were met lately are not segmented again."""
+        if self._remembered_bytes > _REMEMBERED_BYTES:
+            self._words, self._remembered_bytes = {}, 0
+        if new := list(set(words).difference(self._words)):
+            ids = [array("i", pieces).tobytes() for pieces in self._segmenter.encode(new, num_threads=1)]
+            self._words.update(zip(new, ids))
+            self._remembered_bytes += sum(map(len, new + ids)) + _BYTES_PER_ENTRY * len(new)
+        return np.frombuffer(b"".join(map(self._words.__getitem__, words)), np.int32)
 
 
 def load_model(path: str | None = None) -> bytes:
