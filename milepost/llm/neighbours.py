@@ -80,7 +80,8 @@ def search_index(
 
     Queries are rows like the indexed ones, and the same of them take no part. A query's candidates
     are all vectors of its length but those with its own id. The score is the inner product of the
-    original vectors in double precision, and ties go to the smaller id.
+    original vectors in double precision, and ties go to the smaller id. Of queries that share an id
+    and a length, the one whose vector sorts first is answered.
     """
     return _search(index, queries, k, block_size, partial(_graph_candidates, beam=beam))
 
@@ -149,8 +150,11 @@ def _best_in_shard(shard: pa.Table, block: pa.Table, k: int, candidates: Callabl
     )
     points = points.reshape(len(first_id) - 1, -1)
     graph = Graph.from_flat(points, neighbours, shard["degree"][0].as_py())
-    for start in range(0, len(block), _SCORED_AT_ONCE):
-        query_ids, queries = _arrays(block.slice(start, _SCORED_AT_ONCE))
+    block_ids, block_vectors = _arrays(block)
+    by_id = np.lexsort([*block_vectors.T[::-1], block_ids])
+    distinct = by_id[np.unique(block_ids[by_id], return_index=True)[1]]
+    for some in np.split(distinct, range(_SCORED_AT_ONCE, len(distinct), _SCORED_AT_ONCE)):
+        query_ids, queries = block_ids[some], block_vectors[some]
         # Spare candidates make up for the query's own node, and for what single precision puts in the wrong order.
         near = candidates(graph, points, queries, 2 * k + 2)
         rows, places = np.nonzero(near != NO_NODE)
