@@ -85,10 +85,11 @@ class Comparison:
         return sum(count * np.log(np.maximum(chance, 1e-300)) for count, chance in terms)
 
     def may_reach(self, threshold: float) -> np.ndarray:
-        """False where the likelihood ratio rules out a similarity of ``threshold`` or more."""
+        """False where the sizes or the likelihood ratio rule out a similarity of ``threshold`` or more."""
+        sizes_allow = np.minimum(self._u, self._v) >= (threshold - 1e-9) * np.maximum(self._u, self._v)
         best = self.similarity()
         against = self.log_likelihood(best) - self.log_likelihood(threshold)
-        return (best >= threshold) | (against <= -math.log(MISS_RATE))
+        return sizes_allow & ((best >= threshold) | (against <= -math.log(MISS_RATE)))
 
 
 def _chance_to_lead(own_share: np.ndarray) -> np.ndarray:
