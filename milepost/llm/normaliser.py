@@ -69,15 +69,16 @@ class Normaliser:
         if self._verbatim:
             rewrites |= {match.start(): (len(match[1]), match[1]) for match in self._verbatim.finditer(source)}
         text, origins = _rewritten(source, starts, rewrites) if rewrites else (source, starts)
-        has_content = bool(source)
+        lead = 0
         if self._spec.remove_extra_whitespaces:
+            while (unit := rewrites.get(lead, (1, source[lead : lead + 1])))[1] == b" ":
+                lead += unit[0]
             text, origins = _without_extra_spaces(text, origins, self._spec.escape_whitespaces)
-            has_content = bool(text)
-        if not (has_content and self._spec.add_dummy_prefix):
-            return Aligned(text, origins)
-        if self._space_is_suffix:
+        if self._spec.add_dummy_prefix and self._space_is_suffix and lead < len(source):
             return Aligned(text + b" ", np.concatenate([origins, origins[-1:]]))
-        return Aligned(b" " + text, np.concatenate([origins[:1], origins]))
+        if self._spec.add_dummy_prefix and text:
+            return Aligned(b" " + text, np.concatenate([[lead], origins], dtype=np.int32))
+        return Aligned(text, origins)
 
 
 def _rewritten(source: bytes, starts: np.ndarray, rewrites: dict[int, tuple[int, bytes]]) -> Aligned:
