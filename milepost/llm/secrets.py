@@ -61,8 +61,11 @@ class RandomnessModel:
 
     def evidence(self, token: Column) -> Column:
         """The log-likelihood ratio of an ASCII token, in nats: positive if it looks random."""
-        table = number_array(self.log_ratios, "double")
-        return F.aggregate(_transitions(token), F.lit(0.0), lambda total, transition: total + table[transition])
+
+        def summed(table: Column) -> Column:
+            return F.aggregate(_transitions(token), F.lit(0.0), lambda total, transition: total + table[transition])
+
+        return let(number_array(self.log_ratios, "double"), summed)
 
 
 @dataclass(frozen=True)
