@@ -6,6 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.sources.filesystem import escape_glob
+from milepost.sources.scratch import materialize_with_totals
+
+# A list of up to this many ids, a few dozen bytes each, is broadcast so that the texts can stay where they are.
+BROADCAST_IDS = 1_000_000
 
 _LOTS = 2**62
 
@@ -25,6 +29,12 @@ def id_and_text(documents: DataFrame) -> DataFrame:
     return documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), text_or_empty().alias("text"))
 
 
+def id_list(ids: DataFrame) -> DataFrame:
+    """Store ids for a semi or anti join with documents. It is a broadcast if they are few, and else a shuffle."""
+    stored, totals = materialize_with_totals(ids, rows=F.count("*"))
+    return F.broadcast(stored) if totals["rows"] <= BROADCAST_IDS else stored
+
+
 def bounded_sample(rows: DataFrame, size: int, *keys: str) -> DataFrame:
     """The ``size`` rows whose keys hash lowest: the same ones however the rows are partitioned.
 

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from milepost.llm import setsketch
 from milepost.llm.batches import portions
-from milepost.llm.corpus import id_and_text
+from milepost.llm.corpus import id_and_text, id_list
 from milepost.llm.shingles import Similarity, shingle_sets, spanning_links
 from milepost.operators.components import connected_components
 from milepost.operators.joins import lookup
@@ -79,9 +79,9 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     touched, totals = materialize_with_totals(per_id, repeated=F.count_if("kept"))
 
     rows = documents.select("doc_id", F.struct("*").alias("row"))
-    kept = rows.join(touched.select("doc_id"), "doc_id", "left_anti")
+    kept = rows.join(id_list(touched.select("doc_id")), "doc_id", "left_anti")
     if totals["repeated"]:
-        repeated = rows.join(touched.where("kept").select("doc_id"), "doc_id", "left_semi")
+        repeated = rows.join(id_list(touched.where("kept").select("doc_id")), "doc_id", "left_semi")
         first = F.min_by("row", F.struct("row.text", F.to_json("row")))
         kept = kept.union(repeated.groupBy("doc_id").agg(first))
     return kept.select("row.*")
@@ -100,7 +100,8 @@ def _near_links(sets: DataFrame, texts: DataFrame, similarity: Similarity, block
     )
     placed = lookup(members.drop("centrality", "n_shingles"), shapes, ["hood"], "doc_id", "inner")
     placed = placed.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")))
-    placed = placed.join(texts, "doc_id").distinct()
+    wanted = texts.join(id_list(members.select("doc_id")), "doc_id", "left_semi")
+    placed = placed.join(wanted.distinct(), "doc_id")
     if totals["split"]:
         placed = materialize(placed)
 
