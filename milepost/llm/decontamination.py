@@ -16,10 +16,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from milepost.llm.corpus import id_and_text, text_or_empty
+from milepost.llm.corpus import id_and_text, id_list, text_or_empty
 from milepost.operators.joins import lookup
 from milepost.operators.sizing import use_all_cores
-from milepost.sources.scratch import materialize, materialize_with_totals
+from milepost.sources.scratch import materialize_with_totals
 
 NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
 
@@ -81,7 +81,7 @@ def find_contamination(
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
     """The rows, with all their columns, whose own text holds no benchmark item."""
     found = _findings(documents, benchmark, overlap, BROADCAST_WINDOWS)
-    flagged = materialize(found.select("doc_id", "text_hash").distinct())
+    flagged = id_list(found.select("doc_id", "text_hash").distinct())
     rows = documents.select("doc_id", F.xxhash64(text_or_empty()).alias("text_hash"), F.struct("*").alias("row"))
     same_row = (rows.doc_id.eqNullSafe(flagged.doc_id)) & (rows.text_hash == flagged.text_hash)
     return rows.join(flagged, same_row, "left_anti").select("row.*")
