@@ -1,67 +1,64 @@
-"""Suggesting the cause of an accident that has none, by multinomial logistic regression."""
+"""Suggesting the cause of an accident that has none, from tables of counts.
 
-from __future__ import annotations
+A cause starts from its share among the accidents of the same type. Each further trait multiplies
+that by a lift: how much more often the two went together than their accidents' types explain. There
+is no limit on the number of causes, types or traits, and nothing to iterate.
+"""
 
-import math
+from __future__ import annotations
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from milepost.functions.numeric import number_array
-from milepost.models.traits import trait_stage, vector_stage
-from milepost.sources.scratch import materialize_with_totals, scratch_scope
+from milepost.functions.numeric import or_zero
+from milepost.models.traits import traits_sql
+from milepost.operators.joins import lookup
+from milepost.operators.shaping import sums_of, union_all
+from milepost.sources.scratch import materialize
 
-PREDICTORS = ("tipo_acidente", "fase_dia", "condicao_metereologica", "tipo_pista", "uso_solo", "veiculos")
+PREDICTORS = ("fase_dia", "condicao_metereologica", "tipo_pista", "uso_solo", "veiculos")
 
-# This many commonest causes get a class of their own. The others share one, in proportion to their accidents.
-OWN_CLASSES = 128
+# A lift starts from this many accidents on both sides, so that a few real ones can't make it extreme.
+_PRIOR_ACCIDENTS = 30
 
-# Every step of the fit weighs each combination against every cause, so even a few are worth spreading.
-_COMBINATIONS_PER_TASK = 2500
+# Stands in for a type that no training row has.
+_ANY_TYPE = "any"
 
 
 def suggest_causes(training: DataFrame, accidents: DataFrame) -> DataFrame:
     """Each accident's likeliest cause and its probability; both null if no training row has a cause."""
-    traits, stored = trait_stage(PREDICTORS), ("id", "causa_acidente")
-    with scratch_scope(training.sparkSession):
-        combinations, totals = materialize_with_totals(
-            traits.transform(training.where("causa_acidente IS NOT NULL")).groupBy("traits", "causa_acidente").count(),
-            accidents=F.sum("count"),
-            combinations=F.count("*"),
-        )
-        ranked = combinations.groupBy("causa_acidente").agg(F.sum("count").alias("count"))
-        commonest = dict(ranked.orderBy(F.desc("count"), "causa_acidente").take(OWN_CLASSES + 1))
-        causes, counts = list(commonest), list(commonest.values())
-        if len(causes) < 2:
-            only = F.lit(causes[0] if causes else None).cast("string")
-            certain = F.when(only.isNotNull(), 1.0)
-            return accidents.select(*stored, only.alias("predicted_cause"), certain.alias("confidence"))
+    profile = (f"{traits_sql(['tipo_acidente'])}[0] AS type", f"{traits_sql(PREDICTORS)} AS traits")
+    known = training.where("causa_acidente IS NOT NULL").selectExpr(*profile, "causa_acidente AS cause")
+    counts = materialize(known.groupBy(*known.columns).count())
+    shares = materialize(_shares_by_type(counts))
+    lifts = materialize(_lifts(counts, shares))
 
-        # Class n holds the n-th commonest cause, and the last one also all rarer ones. Class 0 stays empty:
-        # a model of only two classes holds on to the session, and can't be sent to executors.
-        place = F.array_position(F.lit(causes), F.col("causa_acidente"))
-        labelled = combinations.withColumn("label", F.when(place > 0, place).otherwise(len(causes)))
-        tasks = math.ceil(totals["combinations"] / _COMBINATIONS_PER_TASK)
-        regression = LogisticRegression(
-            family="multinomial", weightCol="count", regParam=1 / totals["accidents"], standardization=False, maxIter=25
-        )
-        model = Pipeline(stages=[vector_stage(), regression]).fit(labelled.repartition(tasks))
-
-    # Of the causes in the last class, its commonest is the only one that can be the likeliest.
-    last_share = counts[-1] / (totals["accidents"] - sum(counts[:-1]))
-    shares = number_array([1] * (len(causes) - 1) + [last_share], "double")
-    of_classes = F.slice(vector_to_array(F.col("probability")), 2, len(causes))
-    chances = F.zip_with(of_classes, shares, lambda chance, share: chance * share)
-    likeliest = F.array_position("chances", F.array_max("chances")).cast("int")
-    return (
-        model.transform(traits.transform(accidents))
-        .withColumn("chances", chances)
-        .select(
-            *stored,
-            F.element_at(F.lit(causes), likeliest).alias("predicted_cause"),
-            F.array_max("chances").alias("confidence"),
-        )
+    asked = accidents.selectExpr("id", "causa_acidente", *profile)
+    seen_types = materialize(shares.selectExpr("type", "type AS seen").distinct())
+    cases = lookup(asked.select("type", "traits").distinct(), seen_types, ["type"], spread="traits")
+    cases = materialize(cases.selectExpr("struct(type, traits) AS case", f"coalesce(seen, '{_ANY_TYPE}') AS type"))
+    evidence = lookup(cases, shares, ["type"], spread="case", how="inner").withColumn("trait", F.explode("case.traits"))
+    suggestions = (
+        lookup(evidence, lifts, ["cause", "trait"], spread="case")
+        .groupBy("case", "cause")
+        .agg((F.first("share") * F.exp(or_zero(F.sum("log_lift")))).alias("odds"))
+        .groupBy("case")
+        .agg(F.expr("min_by(cause, struct(-round(odds, 12), cause)) predicted_cause"), F.expr("max(odds) / sum(odds) confidence"))
     )
+    suggested = lookup(asked, materialize(suggestions.select("case.*", "*").drop("case")), ["type", "traits"], spread="id")
+    return suggested.select("id", "causa_acidente", "predicted_cause", "confidence")
+
+
+def _shares_by_type(counts: DataFrame) -> DataFrame:
+    with_any = counts.withColumn("type", F.explode(F.array("type", F.lit(_ANY_TYPE))))
+    pairs = with_any.groupBy("type", "cause").agg(*sums_of("count"))
+    sizes = pairs.groupBy("type").agg(F.sum("count").alias("size"))
+    return pairs.join(sizes, "type").selectExpr("type", "cause", "count / size AS share")
+
+
+def _lifts(counts: DataFrame, shares: DataFrame) -> DataFrame:
+    by_trait = counts.withColumn("trait", F.explode("traits"))
+    of_types = lookup(by_trait.groupBy("type", "trait").agg(*sums_of("count")), shares, ["type"], "trait", "inner")
+    both = union_all([by_trait.select("cause", "trait", "count"), of_types.selectExpr("cause", "trait", "count * share AS expected")])
+    lift = (or_zero(F.sum("count")) + _PRIOR_ACCIDENTS) / (F.sum("expected") + _PRIOR_ACCIDENTS)
+    return both.groupBy("cause", "trait").agg(F.log(lift).alias("log_lift"))

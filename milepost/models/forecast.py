@@ -17,8 +17,12 @@ from milepost.sources.scratch import materialize
 
 WEEKS_AHEAD = 52
 
-_HISTORY_WEEKS = 5 * 52
 _WEEKS_PER_YEAR = 365.25 / 7
+# All history counts, but a week this old counts half, and one twice as old a fifth.
+_HALF_WEIGHT_WEEKS = 3 * _WEEKS_PER_YEAR
+# When the whole country has had no accident for this long, records are missing and the weeks are not zeros.
+_LONGEST_LULL_WEEKS = 26
+_TREND_YEARS = 20
 _HARMONICS = (1, 2)
 # Keeps trend and season near zero when the history is too short to tell them apart.
 _RIDGE = 5.0
@@ -36,15 +40,14 @@ def weekly_forecast(silver: DataFrame, first_monday: date) -> DataFrame:
     week = floor_div(F.datediff("data_inversa", F.lit(first_monday)), 7).cast("int").alias("week")
     weekly = materialize(silver.where("uf IS NOT NULL").groupBy("uf", week).count())
 
-    is_recent = F.col("week").between(-_HISTORY_WEEKS, -1)
-    country = dict(weekly.where(is_recent).groupBy("week").agg(F.sum("count")).collect())
-    per_past_accident = _project(country) / max(sum(country.values()), 1)
+    past = weekly.where("week < 0")
+    country = dict(past.groupBy("week").agg(F.sum("count")).collect())
+    per_past_accident = _project(country) / (sum(count * _weight(week) for week, count in country.items()) or 1)
 
-    mean = F.col("recent") * F.lit(per_past_accident.tolist())[F.col("week")]
+    mean = F.col("weighted") * F.lit(per_past_accident.tolist())[F.col("week")]
     return (
-        weekly.where("week < 0")
-        .groupBy("uf")
-        .agg(F.sum(F.when(is_recent, F.col("count")).otherwise(0)).alias("recent"))
+        past.groupBy("uf")
+        .agg(F.sum(F.col("count") * _weight(F.col("week"))).alias("weighted"))
         .withColumn("week", F.explode(F.sequence(F.lit(0), F.lit(WEEKS_AHEAD - 1))))
         .join(weekly.selectExpr("uf", "week", "count AS actual"), ["uf", "week"], "left")
         .join(weekly.selectExpr("uf", f"week + {WEEKS_AHEAD} AS week", "count AS baseline"), ["uf", "week"], "left")
@@ -68,22 +71,28 @@ def _project(counts: dict[int, int]) -> np.ndarray:
     """
     if not counts:
         return np.zeros(WEEKS_AHEAD)
-    weeks = np.arange(min(counts), 0)
+    weeks = np.unique(np.add.outer(list(counts), np.arange(_LONGEST_LULL_WEEKS + 1)).clip(max=-1))
     observed = np.array([counts.get(week, 0) for week in weeks], dtype=float)
-    terms = _terms(weeks)
+    terms, recency = _terms(weeks), _weight(weeks) / _weight(weeks).max()
     penalty = np.diag([0.0] + [_RIDGE] * (terms.shape[1] - 1))
 
     weights = np.zeros(terms.shape[1])
-    weights[0] = np.log(observed.mean())
+    weights[0] = np.log(np.average(observed, weights=recency))
     for _ in range(_FITTING_STEPS):
         residuals = observed / np.exp(terms @ weights) - 1
         limit = 3 * np.median(np.abs(residuals))
-        gradient = terms.T @ np.clip(residuals, -limit, limit) - penalty @ weights
-        weights += np.linalg.solve(terms.T @ terms + penalty, gradient)
+        gradient = terms.T @ (recency * np.clip(residuals, -limit, limit)) - penalty @ weights
+        weights += np.linalg.solve((terms.T * recency) @ terms + penalty, gradient)
     return np.exp(_terms(np.arange(WEEKS_AHEAD)) @ weights)
 
 
 def _terms(weeks: np.ndarray) -> np.ndarray:
     years = weeks / _WEEKS_PER_YEAR
     waves = [wave(2 * np.pi * harmonic * years) for harmonic in _HARMONICS for wave in (np.sin, np.cos)]
-    return np.column_stack([np.ones(len(weeks)), years, *waves])
+    # The trend levels off in the distant past, so that a mistyped year has no leverage on it.
+    return np.column_stack([np.ones(len(weeks)), _TREND_YEARS * np.tanh(years / _TREND_YEARS), *waves])
+
+
+def _weight(week):
+    """The weight of a past week, for numbers, arrays and columns alike."""
+    return 1 / (1 + (week / _HALF_WEIGHT_WEEKS) ** 2)

@@ -2,41 +2,46 @@
 
 from __future__ import annotations
 
+from datetime import date
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milepost.functions.calendar import month_number, start_of_month, utc_date
-from milepost.sources.scratch import materialize_with_totals
+from milepost.functions.numeric import number_array
+from milepost.sources.scratch import materialize
+
+# Up to one accident in this many may have a mistyped date or be reported very late, without moving anything.
+_ONE_STRAY_IN = 1000
 
-# After this many months practically all of a month's accidents have arrived.
-SETTLING_MONTHS = 15
 
+def nowcast(silver: DataFrame, as_of: date | None = None) -> DataFrame:
+    """Each state's unsettled months, as seen at the end of the month of ``as_of``.
 
-def nowcast(silver: DataFrame) -> DataFrame:
-    """Each state's unsettled months, as seen at the end of the month of the latest accident.
+    By default that is the month by which all but the strays among the accidents had happened; those
+    dated after their own arrival don't count for it. A month is settled once it is older than the
+    delays of all but the strays.
 
     ``reported`` counts the accidents that had arrived by then. ``usual_share`` is how much of the
     settled months had arrived at the same age, and ``estimated`` is the total that follows from the
     two. Rows that arrived afterwards never enter the estimate; ``known_now`` includes them, as a check.
     """
-    arrival = month_number(utc_date(F.col("processed_at")))
-    counts, totals = materialize_with_totals(
-        silver.groupBy("uf", month_number(F.col("data_inversa")).alias("month"), arrival.alias("arrival")).count(),
-        now=F.max("month"),
-    )
-    age, had_arrived = F.lit(totals["now"]) - F.col("month"), F.col("arrival") <= F.lit(totals["now"])
-
-    def accidents_if(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("count")).otherwise(0))
-
+    arrival = month_number(utc_date(F.col("processed_at"))).alias("arrival")
+    counts = materialize(silver.groupBy("uf", month_number(F.col("data_inversa")).alias("month"), arrival).count())
     delay = F.col("arrival") - F.col("month")
-    shares = F.array(*(accidents_if(delay <= months) / F.sum("count") for months in range(SETTLING_MONTHS)))
-    share_by_age = counts.where(had_arrived & (age >= SETTLING_MONTHS)).select(shares).scalar()
+    plausible = counts.where(delay >= 0)
+    now = as_of.year * 12 + as_of.month - 1 if as_of else _but_for_strays(_histogram(plausible, F.col("month")))
+    age, had_arrived = now - F.col("month"), F.col("arrival") <= now
+    longest_delay = _but_for_strays(_histogram(plausible.where(had_arrived), delay))
+
+    settled = _histogram(counts.where(had_arrived & (age > longest_delay)), F.greatest(delay, F.lit(0)))
+    arrived_by_age = number_array(accumulate(settled.get(months, 0) for months in range(longest_delay + 1)), "bigint")
     return (
-        counts.where(age < SETTLING_MONTHS)
+        counts.where(age.between(0, longest_delay))
         .groupBy("uf", "month")
-        .agg(accidents_if(had_arrived).alias("reported"), F.sum("count").alias("known_now"))
-        .withColumn("usual_share", F.get(share_by_age, age))
+        .agg(F.sum(F.when(had_arrived, F.col("count")).otherwise(0)).alias("reported"), F.sum("count").alias("known_now"))
+        .withColumn("usual_share", F.try_divide(arrived_by_age[age], F.lit(sum(settled.values()))))
         .select(
             "uf",
             start_of_month(F.col("month")).alias("month_start"),
@@ -46,3 +51,15 @@ def nowcast(silver: DataFrame) -> DataFrame:
             "known_now",
         )
     )
+
+
+def _histogram(counts: DataFrame, months: Column) -> dict[int, int]:
+    """Accidents by a number of months, in rising order. The calendar bounds its size."""
+    return dict(sorted(counts.groupBy(months).agg(F.sum("count")).collect()))
+
+
+def _but_for_strays(histogram: dict[int, int]) -> int:
+    """The lowest value that only strays exceed; 0 if there is none."""
+    total = sum(histogram.values())
+    so_far = zip(histogram, accumulate(histogram.values()))
+    return next((value for value, accidents in so_far if (total - accidents) * _ONE_STRAY_IN <= total), 0)

@@ -1,27 +1,33 @@
 """Predicting how bad an accident is from what is known when it is first reported.
 
-Both models are ridge-penalized generalized linear models. They are fitted on one weighted row per
-combination of traits, so only the first pass reads every accident.
+Every value of every predictor gets its own mean outcome, drawn toward the overall mean as far as
+its differences look like chance. A generalized linear model then weighs the predictors against each
+other. The result is a table with a weight per trait, which may be of any size.
+
+Only the first pass reads every accident; the rest works on one row per combination of traits.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import SQLTransformer
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from milepost.models.traits import trait_stage, vector_stage
-from milepost.sources.scratch import materialize_with_totals, scratch_scope
+from milepost.functions.numeric import number_array, or_zero
+from milepost.models.traits import traits_sql
+from milepost.operators.joins import lookup
+from milepost.operators.shaping import sums_of
+from milepost.sources.scratch import materialize, materialize_with_totals
+from milepost.sources.tables import local_rows
 
 # The counts of victims and the outcome class give the answer away, so they are not among these.
 PREDICTORS = ("tipo_acidente", "fase_dia", "condicao_metereologica", "tipo_pista", "uso_solo", "veiculos", "uf")
 
-# How far a trait is expected to move the log odds or log rate before any accident is seen.
-_PRIOR_EFFECT = 0.3
+# The trait that every accident has. Its weight is the intercept.
+_ANY = "any"
 
 
 @dataclass(frozen=True)
@@ -33,33 +39,65 @@ class Outcome:
     family: str
     estimate: str
 
-    def train(self, accidents: DataFrame) -> PipelineModel:
-        """Fit a model. It can be stored with ``save`` and read back with ``PipelineModel.load``."""
-        traits = trait_stage(PREDICTORS)
-        with scratch_scope(accidents.sparkSession):
-            combinations, totals = materialize_with_totals(
-                traits.transform(accidents)
-                .groupBy("traits")
-                .agg(F.count("*").alias("weight"), F.expr(f"avg(double({self.truth})) AS label")),
-                accidents=F.sum("weight"),
-                mean=F.expr("coalesce(sum(label * weight) / sum(weight), 0)"),
-            )
-            mean = totals["mean"]
-            variance = mean * (1 - mean) if self.family == "binomial" else mean
-            if variance == 0:
-                return PipelineModel([SQLTransformer(statement=f"SELECT *, {mean}D AS {self.estimate} FROM __THIS__")])
-            regression = GeneralizedLinearRegression(
-                family=self.family,
-                weightCol="weight",
-                predictionCol=self.estimate,
-                regParam=1 / (_PRIOR_EFFECT**2 * totals["accidents"] * variance),
-                tol=0.01,
-            )
-            return PipelineModel([traits, *Pipeline(stages=[vector_stage(), regression]).fit(combinations).stages])
-
-    def score(self, model: PipelineModel, accidents: DataFrame) -> DataFrame:
-        """Each accident's id, true outcome and estimate."""
-        return model.transform(accidents).selectExpr("id", f"{self.truth} AS {self.name}", self.estimate)
+    def train(self, accidents: DataFrame) -> DataFrame:
+        """Fit a model: a table of ``trait`` and ``weight`` that can be stored like any other."""
+        observed = accidents.selectExpr(f"{traits_sql(PREDICTORS)} AS traits", f"double({self.truth}) AS outcome")
+        combinations, totals = materialize_with_totals(
+            observed.groupBy("traits").agg(*map(F.expr, ("count(*) n", "sum(outcome) total", "sum(outcome * outcome) squares"))),
+            mean=F.expr("coalesce(sum(total) / sum(n), 0)"),
+            variance=F.expr("sum(squares) / sum(n) - pow(sum(total) / sum(n), 2)"),
+        )
+        mean, anywhere = totals["mean"], local_rows(accidents.sparkSession, [{"trait": _ANY}], "trait string")
+        if not totals["variance"]:
+            return anywhere.withColumn("weight", self._link(F.lit(mean)))
+
+        by_trait = combinations.select("*", F.posexplode("traits").alias("predictor", "trait"))
+        means = materialize(by_trait.groupBy("predictor", "trait").agg(*sums_of("n", "total", "squares")))
+        priors = _prior_accidents(means, mean)
+        if not priors:
+            return anywhere.withColumn("weight", self._link(F.lit(mean)))
+
+        place = F.array_position(F.lit(list(priors)), F.col("predictor")).cast("int") - 1
+        prior = number_array(priors.values(), "double")[F.col("place")]
+        effect = self._link((F.col("total") + prior * mean) / (F.col("n") + prior)) - self._link(F.lit(mean))
+        effects = means.withColumn("place", place).where("place >= 0").select("trait", "place", effect.alias("effect"))
+
+        features = F.array(*(F.expr(f"sum(IF(place = {n}, effect, 0))") for n in range(len(priors))))
+        examples = lookup(by_trait, effects, ["trait"], spread="traits", how="inner").groupBy("traits", "n", "total")
+        examples = materialize(examples.agg(array_to_vector(features).alias("features")).selectExpr("*", "total / n AS label"))
+        fit = GeneralizedLinearRegression(family=self.family, weightCol="n", regParam=1e-3, tol=0.01).fit(examples)
+        weight = F.col("effect") * number_array(fit.coefficients.toArray(), "double")[F.col("place")]
+        return effects.select("trait", weight.alias("weight")).union(anywhere.withColumn("weight", F.lit(fit.intercept)))
+
+    def score(self, model: DataFrame, accidents: DataFrame) -> DataFrame:
+        """Each accident's id, true outcome and estimate. A trait that the model hasn't seen weighs nothing."""
+        scored = accidents.selectExpr("id", f"{self.truth} AS {self.name}", f"{traits_sql(PREDICTORS)} AS traits")
+        traits = scored.select("traits").distinct().withColumn("trait", F.explode(F.array_append("traits", _ANY)))
+        total = or_zero(F.sum("weight"))
+        estimate = 1 / (1 + F.exp(-total)) if self.family == "binomial" else F.exp(total)
+        estimates = lookup(traits, model, ["trait"], spread="traits").groupBy("traits").agg(estimate.alias(self.estimate))
+        return lookup(scored, materialize(estimates), ["traits"], spread="id").drop("traits")
+
+    def _link(self, mean: Column) -> Column:
+        def log(value: Column) -> Column:
+            return F.coalesce(F.log(value), F.lit(float("-inf")))
+
+        return log(mean) - log(1 - mean) if self.family == "binomial" else log(mean)
+
+
+def _prior_accidents(means: DataFrame, mean: float) -> dict[int, float]:
+    """Per predictor whose values differ by more than chance: how many average accidents to blend into each.
+
+    That is the variance within values over the variance between them, as in a random-effects model.
+    """
+    variances = means.groupBy("predictor").agg(
+        F.expr("sum(squares - total * total / n) / greatest(sum(n) - count(*), 1) AS within"),
+        F.expr(f"sum(n * pow(total / n - {mean}D, 2)) AS spread"),
+        F.expr("count(*) AS values"),
+        F.expr("sum(n) - sum(double(n) * n) / sum(n) AS size"),
+    )
+    telling = variances.withColumn("excess", F.expr("spread - (values - 1) * within")).where("values > 1 AND excess > 1e-9")
+    return dict(sorted(telling.selectExpr("predictor", "greatest(within * size / excess, 0.01)").collect()))
 
 
 FATALITY = Outcome("fatal", "mortos > 0", "binomial", "probability")

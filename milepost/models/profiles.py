@@ -11,9 +11,10 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from milepost.functions.numeric import or_zero
+from milepost.functions.numeric import number_array, or_zero
 from milepost.functions.roads import SEGMENT, on_roads, segment_start
-from milepost.models.traits import MAX_TRAITS, traits_sql
+from milepost.models.traits import traits_sql
+from milepost.operators.shaping import sums_of
 from milepost.plans.star import with_attributes
 from milepost.schema import DIM_CAUSE, DIM_CONDITION, DIM_TYPE, FACTS
 from milepost.sources.scratch import materialize
@@ -27,6 +28,9 @@ CAUSE_TRAITS = ("tipo_acidente", *_CONDITION_TRAITS)
 _PRIOR_ACCIDENTS = 10
 _TYPICAL_TRAITS = 3
 
+# Every trait is hashed into one of this many slots, and a profile has a share for each slot in use.
+_SLOTS = 2**14
+
 
 def cluster_profiles(accidents: DataFrame, subject: Sequence[str], traits: Sequence[str], clusters: int) -> DataFrame:
     """Cluster subjects by the shares of traits among their accidents.
@@ -36,15 +40,14 @@ def cluster_profiles(accidents: DataFrame, subject: Sequence[str], traits: Seque
     average, so that subjects group by what is special about them and not by their size. Shares are
     compared by their square roots, which keeps common traits from drowning rare ones.
     """
-    counts = materialize(
-        accidents.selectExpr(*subject, f"explode({traits_sql(traits)}) AS trait").groupBy(*subject, "trait").count()
-    )
-    overall = counts.groupBy("trait").agg(F.sum("count").alias("count")).orderBy(F.desc("count"), "trait")
-    commonest = dict(overall.take(MAX_TRAITS))
-    names = list(commonest)
-    average = np.array(list(commonest.values())) * len(traits) / max(sum(commonest.values()), 1)
-
-    profiles = materialize(_profiles(counts, subject, len(traits), names, average))
+    each_trait = accidents.selectExpr(*subject, f"explode({traits_sql(traits)}) AS trait")
+    counts = materialize(each_trait.groupBy(*subject, "trait").count().withColumn("slot", F.pmod(F.hash("trait"), _SLOTS)))
+    overall = counts.groupBy("slot", "trait").agg(*sums_of("count")).groupBy("slot")
+    slots = sorted(overall.agg(F.expr("max_by(trait, struct(count, trait))"), F.sum("count")).collect())
+    names, totals = [name for _, name, _ in slots], np.array([total for *_, total in slots])
+    average = dict(zip((slot for slot, *_ in slots), totals * len(traits) / max(totals.sum(), 1))) or {0: 0.0}
+
+    profiles = materialize(_profiles(counts, subject, len(traits), average))
     clusters = profiles.select("features").distinct().limit(clusters).count()
     if clusters < 2:
         return profiles.selectExpr(*subject, "accidents", "1 AS cluster_no", "array()::array<string> AS typical_traits")
@@ -83,26 +86,25 @@ def categorized_causes(star: Tables, categories: int = 8) -> DataFrame:
     )
 
 
-def _profiles(
-    counts: DataFrame, subject: Sequence[str], traits_per_accident: int, names: list[str], average: np.ndarray
-) -> DataFrame:
-    place = F.array_position(F.lit(names), F.col("trait")).cast("int") - 1
+def _profiles(counts: DataFrame, subject: Sequence[str], traits_per_accident: int, average: dict[int, float]) -> DataFrame:
     blended_size = F.col("accidents") + _PRIOR_ACCIDENTS
+    slots, shares = number_array(average, "int"), number_array(average.values(), "double")
 
-    def departure(share: Column, at: Column) -> Column:
-        return F.sqrt((or_zero(F.col("seen")[at]) + _PRIOR_ACCIDENTS * share) / blended_size) - F.sqrt(share)
+    def departure(slot: Column, share: Column) -> Column:
+        return F.sqrt((or_zero(F.col("seen")[slot]) + _PRIOR_ACCIDENTS * share) / blended_size) - F.sqrt(share)
 
     departures = (
-        counts.withColumn("place", place)
+        counts.groupBy(*subject, "slot")
+        .agg(*sums_of("count"))
         .groupBy(*subject)
         .agg(
             F.expr(f"sum(count) div {traits_per_accident} AS accidents"),
-            F.expr("map_from_entries(collect_list(struct(place, count)) FILTER (WHERE place >= 0)) AS seen"),
+            F.expr("map_from_entries(collect_list(struct(slot, count))) AS seen"),
         )
         .select(
             *subject,
             "accidents",
-            array_to_vector(F.transform(F.lit(average), departure)).alias("departure"),
+            array_to_vector(F.zip_with(slots, shares, departure)).alias("departure"),
             (F.col("accidents") / blended_size).alias("reliability"),
         )
     )

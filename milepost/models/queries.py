@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from milepost.models import profiles
@@ -29,8 +28,8 @@ _FIRST_HELD_OUT_MONDAY = date(2023, 1, 2)
 def fatality_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and store a model of how likely an accident is to be fatal, and score with the stored model."""
     silver, folder = tables_at(spark, data_dir).read(SILVER), new_folder(spark, "model")
-    FATALITY.train(silver.where(_TRAINING)).save(folder)
-    return FATALITY.score(PipelineModel.load(folder), silver.where(_HELD_OUT))
+    FATALITY.train(silver.where(_TRAINING)).write.parquet(folder)
+    return FATALITY.score(spark.read.parquet(folder), silver.where(_HELD_OUT))
 
 
 def injury_count_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +55,7 @@ def late_report_nowcast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def emerging_hotspot_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each road's stretch and period with the strongest rise in accidents, and whether it is significant."""
+    """Each road's strongest rise in accidents, and all its other significant ones, by stretch and period."""
     return rising_stretches(tables_at(spark, data_dir).read(SILVER))
 
 

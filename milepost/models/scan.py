@@ -5,133 +5,61 @@ on the whole network, whatever the season or the general trend. Candidates are s
 likelihood ratio against that expectation, as in the space-time permutation scan of Kulldorff and
 others (2005).
 
-Candidates are not enumerated. For a fixed relative risk the score is a sum over cells, so the best
-run of any length that ends at a cell starts where the running sum was lowest. That finds a road's
-best stretch within a ladder of overlapping periods, and then that stretch's best period to the day.
+Spark reduces the accidents to counts per segment and day. A road's grid is then bounded by its length
+and the calendar, however many accidents it has, and one task searches all its stretches and periods.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from itertools import accumulate
+import math
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from milepost.functions.numeric import number_array
-from milepost.functions.roads import ROAD, SEGMENT, SEGMENT_KM, on_roads, segment_start
-from milepost.operators.joins import lookup
-from milepost.sources.scratch import materialize, materialize_with_totals
-from milepost.sources.tables import local_rows
+from milepost.functions.roads import ROAD, SEGMENT_KM, on_roads, segment_start
+from milepost.models.rises import rises
+from milepost.sources.scratch import materialize
 
-RELATIVE_RISKS = (1.3, 2, 4, 16)
-
-# The ladder's periods double in length from two strides of this many days, and overlap by half.
-_SHORTEST_STRIDE = 4
+_RISES = """uf string, br string, km_from int, km_to int, first_day date, last_day date, accidents bigint,
+    expected double, relative_risk double, log_likelihood_ratio double"""
 
 
 def rising_stretches(silver: DataFrame, significance: float = 0.05) -> DataFrame:
-    """Per road, the stretch and the period with the strongest rise in accidents.
+    """Each road's strongest rise, and every further significant one that overlaps no stronger one found.
 
     ``p_value`` is a Chernoff bound times the number of all stretches and periods on all roads. It is
     thus conservative: the probability that chance alone makes any row ``significant`` stays below
     ``significance``.
     """
-    cells = materialize(on_roads(silver).groupBy(*ROAD, segment_start(), "data_inversa").count())
-    days = sorted(cells.groupBy("data_inversa").agg(F.sum("count")).collect())
-    running = list(accumulate((count for _, count in days), initial=0))
-    shares_before = number_array((count / max(running[-1], 1) for count in running), "double")
-    day_numbers = [{"data_inversa": day, "day_no": day_no} for day_no, (day, _) in enumerate(days)]
-    calendar = local_rows(silver.sparkSession, day_numbers, "data_inversa date, day_no int")
-    cells = lookup(cells, calendar, ["data_inversa"], spread="km_start")
+    day = F.unix_date("data_inversa").alias("day")
+    cells = materialize(on_roads(silver).groupBy(*ROAD, segment_start(), day).count())
+    calendar = cells.groupBy("day").agg(F.sum("count")).toArrow().sort_by("day")
+    all_days, daily = (column.to_numpy() for column in calendar.columns)
+    shares = np.cumsum([0, *daily]) / max(daily.sum(), 1)
+
+    lengths = cells.groupBy(*ROAD).agg(F.count_distinct("km_start").alias("segments"))
+    (stretches,) = lengths.selectExpr("coalesce(sum(segments * (segments + 1) / 2), 1)").first()
+    candidates = stretches * max(len(all_days) * (len(all_days) + 1) / 2, 1)
+    threshold, schema = math.log(candidates / significance), to_arrow_schema(StructType.fromDDL(_RISES))
+
+    def search(road: tuple, rows: pa.Table) -> pa.Table:
+        marks, segment_no = np.unique(rows["km_start"].to_numpy(), return_inverse=True)
+        days, day_no = np.unique(rows["day"].to_numpy(), return_inverse=True)
+        counts, places = np.zeros((len(marks), len(days)), np.int64), np.searchsorted(all_days, days)
+        counts[segment_no, day_no] = rows["count"].to_numpy()
+        marks, days = marks.tolist(), days.tolist()
+        found = (
+            (*road, marks[first], marks[last] + SEGMENT_KM, days[start], days[end], seen, expected, seen / expected, ratio)
+            for first, last, start, end, seen, expected, ratio in rises(counts, shares[places], shares[places + 1], threshold)
+        )
+        return pa.Table.from_pylist([dict(zip(schema.names, rise)) for rise in found], schema)
 
-    along_road = Window.partitionBy(*ROAD).orderBy("km_start")
-    segments, totals = materialize_with_totals(
-        cells.groupBy(*SEGMENT)
-        .agg(F.sum("count").alias("all_time"))
-        .withColumn("all_time_through", F.sum("all_time").over(along_road))
-        .withColumn("ending_here", F.rank().over(along_road)),
-        stretches=F.expr("coalesce(sum(ending_here), 0)"),
-    )
-    stretches = materialize(_best_stretches(cells, segments, shares_before, len(days)))
-    candidates = totals["stretches"] * len(days) * (len(days) + 1) / 2
+    # The work per road is far more than its bytes suggest, so the roads must not be merged into few tasks.
+    tasks = int(silver.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    found = cells.repartition(tasks, *ROAD).groupBy(*ROAD).applyInArrow(search, _RISES)
     p_value = F.least(candidates * F.exp(-F.col("log_likelihood_ratio")), F.lit(1.0))
-    return (
-        _best_periods(cells, stretches, shares_before)
-        .withColumn("p_value", p_value)
-        .withColumn("significant", F.col("p_value") < significance)
-    )
-
-
-def _best_stretches(cells: DataFrame, segments: DataFrame, shares_before: Column, days: int) -> DataFrame:
-    strides = [_SHORTEST_STRIDE << level for level in range(max(days // (2 * _SHORTEST_STRIDE), 1).bit_length())]
-    periods = (
-        cells.withColumn("stride", F.explode(F.lit(strides)))
-        .selectExpr("*", "explode(array(day_no div stride - 1, day_no div stride)) AS step")
-        .groupBy(*SEGMENT, "stride", "step")
-        .agg(F.sum("count").alias("count"))
-    )
-    start, end = F.expr("int(greatest(step, 0) * stride)"), F.expr(f"int(least((step + 2) * stride, {days}))")
-    share = shares_before[end] - shares_before[start]
-    expectations = {
-        "expected_before": (F.col("all_time_through") - F.col("all_time")) * share,
-        "expected_through": F.col("all_time_through") * share,
-    }
-    expected = periods.join(segments, list(SEGMENT)).withColumns(expectations)
-    best = _best_runs(expected, ROAD, ["stride", "step"], "km_start")
-    return best.selectExpr(*ROAD, "first AS km_from", f"last + {SEGMENT_KM} AS km_to")
-
-
-def _best_periods(cells: DataFrame, stretches: DataFrame, shares_before: Column) -> DataFrame:
-    stretch = stretches.columns
-    all_time = F.sum("count").over(Window.partitionBy(*stretch))
-    expectations = {
-        "expected_before": all_time * shares_before[F.col("day_no")],
-        "expected_through": all_time * shares_before[F.col("day_no") + 1],
-    }
-    daily = (
-        lookup(cells, stretches, ROAD, spread="day_no", how="inner")
-        .where("km_start >= km_from AND km_start < km_to")
-        .groupBy(*stretch, "data_inversa", "day_no")
-        .agg(F.sum("count").alias("count"))
-    )
-    return _best_runs(daily.withColumns(expectations), stretch, [], "data_inversa").selectExpr(
-        *stretch,
-        "first AS first_day",
-        "last AS last_day",
-        "accidents",
-        "expected",
-        "accidents / expected AS relative_risk",
-        "log_likelihood_ratio",
-    )
-
-
-def _best_runs(cells: DataFrame, groups: Sequence[str], series: Sequence[str], position: str) -> DataFrame:
-    """Per group, the run from a ``first`` to a ``last`` position, in any one series, that scores highest.
-
-    Cells have a ``count``, and the expected count of their series before and through them. Empty
-    cells can be left out, as no best run starts or ends on one.
-    """
-    so_far = Window.partitionBy(*groups, *series).orderBy(position).rowsBetween(Window.unboundedPreceding, 0)
-
-    def best_start(risk: float) -> Column:
-        score_before = F.expr(f"count_before * ln({risk}D) - expected_before * ({risk}D - 1)")
-        return F.min_by(F.struct(position, "count_before", "expected_before"), score_before).over(so_far)
-
-    return (
-        cells.withColumn("count_before", F.sum("count").over(so_far) - F.col("count"))
-        .withColumn("starts", F.array(*map(best_start, RELATIVE_RISKS)))
-        .withColumn("start", F.explode("starts"))
-        .selectExpr(
-            *groups,
-            f"start.{position} AS first",
-            f"{position} AS last",
-            "count_before + count - start.count_before AS accidents",
-            "expected_through - start.expected_before AS expected",
-            "accidents * ln(accidents / expected) - accidents + expected AS log_likelihood_ratio",
-        )
-        .where("accidents > expected")
-        .groupBy(*groups)
-        .agg(F.max(F.struct("log_likelihood_ratio", "first", "last", "accidents", "expected")).alias("best"))
-        .select(*groups, "best.*")
-    )
+    return found.withColumn("p_value", p_value).withColumn("significant", F.col("p_value") < significance)

@@ -4,26 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.ml.feature import CountVectorizer, SQLTransformer
-
 # Traits that are not simply a silver column.
 _DERIVED = {"periodo": "try_cast(substr(horario, 1, 2) AS int) div 3 * 3"}
 
-# Models have one weight per trait, so only this many of the commonest traits get one.
-MAX_TRAITS = 256
-
 
 def traits_sql(names: Iterable[str]) -> str:
     """An expression for the array of an accident's traits. Null is a value of its own."""
     traits = (f"concat_ws('=', '{name}', string({_DERIVED.get(name, name)}))" for name in names)
     return f"array({', '.join(traits)})"
-
-
-def trait_stage(names: Iterable[str]) -> SQLTransformer:
-    """Adds the ``traits`` column. As a pipeline stage it is stored together with the model."""
-    return SQLTransformer(statement=f"SELECT *, {traits_sql(names)} AS traits FROM __THIS__")
-
-
-def vector_stage() -> CountVectorizer:
-    """Turns traits into indicator vectors. Traits that were not seen in training are ignored."""
-    return CountVectorizer(inputCol="traits", outputCol="features", vocabSize=MAX_TRAITS, binary=True)
