@@ -10,6 +10,7 @@ Executors open packages through ``pyarrow.fs``: local or mounted paths, HDFS, S3
 from __future__ import annotations
 
 import posixpath
+import re
 from collections.abc import Iterator
 from functools import partial
 from itertools import groupby, islice
@@ -96,8 +97,13 @@ def read_records(ranges: DataFrame, strict: bool = True, bytes_per_stretch: int
     return ordered.mapInArrow(partial(_read, strict=strict), from_arrow_schema(_RECORDS))
 
 
+def store_of(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    """The file system and the path of a URI as Spark writes it."""
+    return pyarrow.fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
+
+
 def _open(package: str) -> pa.NativeFile:
-    files, path = pyarrow.fs.FileSystem.from_uri(package)
+    files, path = store_of(package)
     return files.open_input_file(path)
 
 
@@ -125,7 +131,8 @@ def _ranges_of(file: pa.NativeFile) -> Iterator[dict]:
                 raise DamagedArchive(f"{index.name} points outside the archives, to {name} at {offset}")
             if archive.method == STORED:
                 indexed.add(archive)
-                yield {"member": archive.name, "url": url, "start": archive.start + offset, "size": size, "method": STORED}
+                start = archive.start + offset
+                yield {"member": archive.name, "url": url, "start": start, "size": size, "method": STORED}
     for archive in archives:
         if archive not in indexed:
             yield {"member": archive.name, "start": archive.start, "size": archive.size, "method": archive.method}
@@ -174,9 +181,12 @@ def _prefetched(file: pa.NativeFile, parts: list[Member]) -> Iterator[tuple[pa.N
         else:
             runs.append([part])
     for run in runs:
-        start = run[0].start if len(run) > 1 else 0
-        source = pa.BufferReader(read_range(file, start, run[-1].start + run[-1].size - start)) if len(run) > 1 else file
-        yield from ((source, part._replace(start=part.start - start)) for part in run)
+        if len(run) == 1:
+            yield file, run[0]
+            continue
+        start = run[0].start
+        fetched = pa.BufferReader(read_range(file, start, run[-1].start + run[-1].size - start))
+        yield from ((fetched, part._replace(start=part.start - start)) for part in run)
 
 
 def _records_at(file: pa.NativeFile, part: Member) -> Iterator[dict]:

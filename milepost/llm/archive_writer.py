@@ -14,10 +14,10 @@ from typing import BinaryIO
 from urllib.parse import quote
 
 import pyarrow as pa
-import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from milepost.llm.archive_reader import store_of
 from milepost.llm.batches import portions
 from milepost.llm.corpus import text_or_empty
 from milepost.llm.warc_records import format_record, index_line, safe_uri
@@ -48,7 +48,8 @@ def write_packages(
     Other columns are ignored, and an empty table gives no packages.
     """
     spark = pages.sparkSession
-    rows = pages.select("page_id", text_or_empty("url").alias("url"), text_or_empty("html").cast("binary").alias("payload"))
+    payload = text_or_empty("html").cast("binary")
+    rows = pages.select("page_id", text_or_empty("url").alias("url"), payload.alias("payload"))
     rows = rows.withColumns({"digest": F.unhex(F.sha2("payload", 256)), "size": F.length("payload")})
     with scratch_scope(spark):
         originals = (
@@ -59,9 +60,8 @@ def write_packages(
         )
         rows = lookup(rows, materialize(originals.drop("latest")), ["digest"], spread="page_id")
         is_revisit = F.coalesce(F.col("original") != F.col("page_id"), F.lit(False))
-        rows = rows.withColumns(
-            {"payload": F.when(is_revisit, b"").otherwise(F.col("payload")), "original": F.when(is_revisit, F.col("original"))}
-        )
+        rows = rows.withColumn("payload", F.when(is_revisit, b"").otherwise(F.col("payload")))
+        rows = rows.withColumn("original", F.when(is_revisit, F.col("original")))
         target = quote(FileSystem(spark, folder).qualified(folder), safe="/:@")
         written = rows.mapInArrow(
             partial(_write, folder=target, package_bytes=package_bytes, now=datetime.now(timezone.utc)), _MANIFEST
@@ -79,8 +79,10 @@ def written_packages(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(_MANIFEST).parquet(escape_glob(f"{folder}/manifest"))
 
 
-def _write(batches: Iterator[pa.RecordBatch], folder: str, package_bytes: int, now: datetime) -> Iterator[pa.RecordBatch]:
-    files, path = pyarrow.fs.FileSystem.from_uri(folder)
+def _write(
+    batches: Iterator[pa.RecordBatch], folder: str, package_bytes: int, now: datetime
+) -> Iterator[pa.RecordBatch]:
+    files, path = store_of(folder)
     pages = (page for batch in batches for rows in portions(batch["payload"]) for page in batch[rows].to_pylist())
     for first in pages:
         name = f"{uuid.uuid4().hex}.wacz"
@@ -99,7 +101,8 @@ def _write_package(sink: BinaryIO, pages: Iterator[dict], package_bytes: int, no
             for page in pages:
                 uri = safe_uri(page["url"]) or f"urn:milepost:page:{page['page_id']}"
                 record = _record(page, uri, date)
-                index.append(index_line(uri, timestamp, {"filename": "data.warc.gz", "offset": size, "length": len(record)}))
+                place = {"filename": "data.warc.gz", "offset": size, "length": len(record)}
+                index.append(index_line(uri, timestamp, place))
                 listed.append({"url": uri, "ts": date})
                 size += archive.write(record)
                 digest.update(record)

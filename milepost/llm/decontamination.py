@@ -27,7 +27,7 @@ NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
 BROADCAST_WINDOWS = 500_000
 
 _WORD = r"[\p{L}\p{M}]++|[0-9]++(?:[.,][0-9]++)*+"
-_LITERAL, _TEMPLATE = 0, 1
+_VIEWS = ("literal", "template")
 
 # English numerals.
 _NUMERALS = """
@@ -128,9 +128,11 @@ def _findings(documents: DataFrame, benchmark: DataFrame, overlap: Overlap, broa
         "item_place",
         F.posexplode(F.arrays_zip("slots", "item_fill", "fill")),
     ).select(*occurrence, (F.col("item_place") + F.col("pos")).alias("word_no"), "col.*")
-    occurrences = aligned.groupBy(*occurrence).agg(F.collect_set(F.struct("word_no", "slots", "item_fill", "fill")).alias("words"))
+    word = F.struct("word_no", "slots", "item_fill", "fill")
+    occurrences = aligned.groupBy(*occurrence).agg(F.collect_set(word).alias("words"))
 
-    judged = occurrences.select(*pair, "item_words", F.size("words").alias("matched_words"), *_slot_checks(F.col("words")))
+    words = F.col("words")
+    judged = occurrences.select(*pair, "item_words", F.size(words).alias("matched_words"), *_slot_checks(words))
     judged = judged.withColumn("coverage", F.col("matched_words") / F.col("item_words"))
     is_enough = (F.col("matched_words") >= overlap.min_words) | (F.col("coverage") >= overlap.min_share)
     best_first = Window.partitionBy(*pair).orderBy(F.desc("matched_words"), "changed_slots", "item_words")
@@ -148,18 +150,20 @@ def _benchmark_windows(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
     items = benchmark.select("item_id", text_or_empty().alias("text")).distinct()
     items = canonicalised(items.withColumn("item_hash", F.xxhash64("text"))).withColumn("item_words", F.size("literal"))
     width = F.when(F.col("item_words") >= overlap.shortest_item, F.least(F.col("item_words"), F.lit(overlap.window)))
-    windows = _windows(items, F.array(width)).withColumn("slots", F.slice("template", F.col("place") + 1, F.col("width")))
+    slots = F.slice("template", F.col("place") + 1, F.col("width"))
+    windows = _windows(items, F.array(width)).withColumn("slots", slots)
     is_specific = 4 * F.size(F.filter("slots", _is_slot)) <= 3 * F.col("width")
-    return windows.where((F.col("view") == _LITERAL) | is_specific).select(
+    return windows.where((F.col("view") == _VIEWS.index("literal")) | is_specific).select(
         "window", "item_id", "item_hash", "item_words", "view", "width", "slots",
         F.col("place").alias("item_place"), F.col("fill").alias("item_fill"),
     )
 
 
 def _windows(views: DataFrame, widths: Column) -> DataFrame:
-    """Every ``window`` of each of the widths in both views, as a hash, with its ``place`` and the words that ``fill`` it."""
-    hashed = [F.transform(view, lambda word: F.xxhash64(word)) for view in ("literal", "template")]
-    rows = views.select("*", F.posexplode(F.array(*hashed)).alias("view", "hashes")).withColumn("width", F.explode(widths))
+    """The hash of every ``window`` of those widths in both views, its ``place``, and the words that ``fill`` it."""
+    hashed = [F.transform(view, lambda word: F.xxhash64(word)) for view in _VIEWS]
+    rows = views.select("*", F.posexplode(F.array(*hashed)).alias("view", "hashes"))
+    rows = rows.withColumn("width", F.explode(widths))
     last = F.size("hashes") - F.col("width")
     rows = rows.withColumn("place", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))))
     first, width = F.col("place") + 1, F.col("width")

@@ -130,7 +130,7 @@ def _neighbourhoods(sets: DataFrame, similarity: Similarity) -> DataFrame:
     candidates = materialize(
         lookup(entries, materialize(shared.where("size > 1")), ["bucket"], "doc_id", "inner")
         .groupBy("doc_id", "n_shingles")
-        .agg(F.collect_list("bucket").alias("buckets"), F.min("lowest").alias("home"), F.sum("size").alias("centrality"))
+        .agg(*map(F.expr, ("collect_list(bucket) AS buckets", "min(lowest) AS home", "sum(size) AS centrality")))
     )
     entries = candidates.select("doc_id", "n_shingles", "home", "centrality", F.explode("buckets").alias("bucket"))
     hoods = materialize(entries.groupBy("bucket").agg(F.min("home").alias("hood")))

@@ -74,7 +74,11 @@ def build_index(vectors: DataFrame, shape: GraphShape = GraphShape()) -> DataFra
 
 
 def search_index(
-    index: DataFrame, queries: DataFrame, k: int, beam: int = GraphShape.search_beam, block_size: int = QUERIES_PER_BLOCK
+    index: DataFrame,
+    queries: DataFrame,
+    k: int,
+    beam: int = GraphShape.search_beam,
+    block_size: int = QUERIES_PER_BLOCK,
 ) -> DataFrame:
     """Each query's ``k`` nearest found: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 

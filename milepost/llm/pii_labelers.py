@@ -21,13 +21,15 @@ _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 
 _CAPITALISED = "[A-ZÀ-ÖØ-Þ][a-zß-öø-ÿ]{1,30}"
 _NAME = re.compile(rf"{_CAPITALISED}(?: (?:[A-Z]\. |d[aeo]s? |v[ao]n )?{_CAPITALISED}){{1,3}}\b")
-_SPELT_AT = re.compile(r"[\[({] ?(?:at|AT) ?[\])}] ?[\w-]{1,63}(?:(?: ?[\[({] ?(?:dot|DOT) ?[\])}] ?|\.| dot )[\w-]{1,63}){1,5}")
+_SPELT_DOT = r" ?[\[({] ?(?:dot|DOT) ?[\])}] ?|\.| dot "
+_SPELT_AT = re.compile(r"[\[({] ?(?:at|AT) ?[\])}] ?[\w-]{1,63}" + rf"(?:(?:{_SPELT_DOT})[\w-]{{1,63}}){{1,5}}")
+_DATE = "[0-9]{1,2}[./][0-9]{1,2}[./][12][0-9]{3}|[12][0-9]{3}-[0-9]{2}-[0-9]{2}"
 _WITH_DIGITS = {
     "phone": re.compile(r"(?<![\w.-])(?:\([0-9]{2,4}\) ?|[0-9]{2,4}[ .-])[0-9]{3,5}[ .-][0-9]{4}(?![\w-])"),
     "ip": re.compile(r"(?<![\w:])[0-9a-fA-F]{1,4}(?::[0-9a-fA-F]{0,4}){2,7}(?![\w:])"),
     "national_id": re.compile(r"(?<![\w.-])[0-9]{3}(?:-[0-9]{2}-[0-9]{4}|\.[0-9]{3}\.[0-9]{3}-[0-9]{2})(?![\w-])"),
     "iban": re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?\b"),
-    "birth_date": re.compile(r"(?<![\w./-])(?:[0-9]{1,2}[./][0-9]{1,2}[./][12][0-9]{3}|[12][0-9]{3}-[0-9]{2}-[0-9]{2})\b"),
+    "birth_date": re.compile(rf"(?<![\w./-])(?:{_DATE})\b"),
     "address": re.compile(rf"(?<![\w.-])[0-9]{{1,5}}(?: {_CAPITALISED}){{2,4}}\b"),
 }
 _DIGIT = re.compile("[0-9]")
@@ -82,7 +84,9 @@ _CUES = {
 
 # Words that announce a number or a name that is not a person's.
 _COUNTER_CUES = frozenset(
-    "build chapter invoice isbn licensed model order part published release released serial sku tracking under version".split()
+    """
+    build chapter invoice isbn licensed model order part published release released serial sku tracking under version
+    """.split()
 )
 
 
@@ -133,7 +137,8 @@ def features(found: Mention) -> list[str]:
     kind = found.span.kind
     shape = re.sub(r"[^\W\d_]+", "a", _DIGIT.sub("9", found.value[:40]))
     context = [f"before {word}" for word in found.before[-2:]] + [f"after {word}" for word in found.after[:1]]
-    return [kind, f"{kind} shape {shape}", *(f"{kind} {cue}" for cue in context), *(f"{kind} has {w}" for w in found.words[:4])]
+    details = [f"shape {shape}", *context, *(f"has {word}" for word in found.words[:4])]
+    return [kind, *(f"{kind} {detail}" for detail in details)]
 
 
 def _strict_pattern(found: Mention) -> int:

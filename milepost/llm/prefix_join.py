@@ -46,7 +46,8 @@ def with_enclosing(rows: DataFrame, prefixes: DataFrame, slices: int | None = No
             copies.select("slice", F.col("high").alias("key"), F.lit(_CLOSE).alias("step")),
         ]
     )
-    placed = probes.select(_slice_of(F.col("key"), F.col("tie"), cuts).alias("slice"), "key", "row", F.lit(_PROBE).alias("step"))
+    own_slice = _slice_of(F.col("key"), F.col("tie"), cuts)
+    placed = probes.select(own_slice.alias("slice"), "key", "row", F.lit(_PROBE).alias("step"))
 
     # Place n of the stack holds the interval that was opened last at height n.
     sweep = Window.partitionBy("slice").orderBy("key", F.desc("step")).rowsBetween(Window.unboundedPreceding, 0)
@@ -54,7 +55,8 @@ def with_enclosing(rows: DataFrame, prefixes: DataFrame, slices: int | None = No
     deepest = ends.select(height).agg(F.max("height")).first()[0] or 1
     opened = [(F.col("step") == _OPEN) & (F.col("height") == place + 1) for place in range(deepest)]
     stack = F.array(*(F.last(F.when(here, F.col("entry")), ignorenulls=True).over(sweep) for here in opened))
-    swept = union_all([ends, placed]).select("*", height).withColumn("stack", F.slice(stack, 1, F.col("height").cast("int")))
+    events = union_all([ends, placed]).select("*", height)
+    swept = events.withColumn("stack", F.slice(stack, 1, F.col("height").cast("int")))
     return swept.where(F.col("step") == _PROBE).select("row.*", "stack")
 
 

@@ -23,18 +23,17 @@ from milepost.llm.pii import find_personal_data
 from milepost.llm.shingles import Similarity
 from milepost.llm.spans import listed
 from milepost.llm.toxicity import SeverityModel, score_toxicity, train_severity_model
-from milepost.llm.url_rules import ALLOW, BLOCK, judge_urls
+from milepost.llm.url_rules import judge_urls
 from milepost.operators.joins import lookup
 from milepost.sources.scratch import materialize, new_folder
-from milepost.sources.tables import local_rows
 
-URL_RULES = (
-    {"action": ALLOW, "host": "com", "path": "/"},
-    {"action": BLOCK, "host": "example.com", "path": "/en/"},
-    {"action": ALLOW, "host": "www.example.com", "path": "/en/"},
-    {"action": BLOCK, "host": "net", "path": "/es/"},
-    {"action": BLOCK, "host": "net", "path": "/fr/"},
-)
+URL_RULES = """
+VALUES ('allow', 'com', '/'),
+       ('block', 'example.com', '/en/'),
+       ('allow', 'www.example.com', '/en/'),
+       ('block', 'net', '/es/'),
+       ('block', 'net', '/fr/') AS rules(action, host, path)
+"""
 
 
 def near_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -106,8 +105,7 @@ def token_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def url_report(spark: SparkSession, folder: str) -> DataFrame:
     """Each page's verdict under ``URL_RULES``. A page that no rule fits is allowed."""
-    rules = local_rows(spark, URL_RULES, "action string, host string, path string")
-    return judge_urls(read_table(spark, folder, "pages"), rules)
+    return judge_urls(read_table(spark, folder, "pages"), spark.sql(URL_RULES))
 
 
 def neighbour_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -86,7 +86,8 @@ def train_randomness_model(samples: DataFrame) -> RandomnessModel:
     usable = samples.where(F.col("is_random").isNotNull() & F.col("token").rlike(rf"\A{_IN_TOKEN}{{2,}}\z"))
     transitions = usable.select("is_random", F.explode(_transitions(F.col("token"))).alias("transition"))
     # At most two rows per pair of characters.
-    counts = Counter({(row[0], row[1]): row[2] for row in transitions.groupBy("is_random", "transition").count().collect()})
+    counted = transitions.groupBy("is_random", "transition").count().collect()
+    counts = Counter({(is_random, transition): count for is_random, transition, count in counted})
 
     ratios = [0.0] * _CODES**2
     for previous in _ALPHABET:

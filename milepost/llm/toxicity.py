@@ -63,7 +63,11 @@ class SeverityModel:
 
 
 def train_severity_model(
-    documents: DataFrame, grades: DataFrame, steps: int = 1, max_examples: int = MAX_EXAMPLES, max_words: int = MAX_WORDS
+    documents: DataFrame,
+    grades: DataFrame,
+    steps: int = 1,
+    max_examples: int = MAX_EXAMPLES,
+    max_words: int = MAX_WORDS,
 ) -> SeverityModel:
     """Fit the model to documents and their ``grades``: ``doc_id`` and a ``grade`` from 0, harmless, upward.
 
@@ -96,7 +100,8 @@ def train_severity_model(
     model = SeverityModel(words, *fit_cumulative_link(features, given, evidence))
     if steps == 1:
         return model
-    return SeverityModel(words, *fit_cumulative_link(features, _refined(given, model.scores(features), steps), evidence))
+    refined = _refined(given, model.scores(features), steps)
+    return SeverityModel(words, *fit_cumulative_link(features, refined, evidence))
 
 
 def score_toxicity(documents: DataFrame, model: SeverityModel) -> DataFrame:
@@ -178,7 +183,8 @@ def _telling_words(examples: DataFrame, max_words: int) -> tuple[np.ndarray, np.
     toxic, texts = F.col("toxic"), F.col("texts")
     harmless = texts - toxic
     surprise = 2 * (
-        toxic * F.log(toxic / (texts * share)) + F.coalesce(harmless * F.log(harmless / (texts * (1 - share))), F.lit(0))
+        toxic * F.log(toxic / (texts * share))
+        + F.coalesce(harmless * F.log(harmless / (texts * (1 - share))), F.lit(0))
     )
     odds_ratio = (toxic + share) / (harmless + 1 - share) * (1 - share) / share
     telling = counts.where((toxic > texts * share) & (surprise > _SIGNIFICANT)).orderBy(surprise.desc(), "word")

@@ -61,7 +61,8 @@ def members(file: pa.NativeFile) -> Iterator[Member]:
         )
         place += _CENTRAL_HEADER.size
         name = directory[place : place + name_size].decode("utf-8" if flags & _UTF8_NAME else "cp437", "replace")
-        _, size, header = _widened([full_size, size, header], directory[place + name_size : place + name_size + extra_size])
+        extra = directory[place + name_size : place + name_size + extra_size]
+        _, size, header = _widened([full_size, size, header], extra)
         place += name_size + extra_size + comment_size
         if flags & _ENCRYPTED:
             raise DamagedArchive(f"{name} is encrypted")

@@ -71,7 +71,9 @@ def test_any_truncation_is_reported_as_damage():
 
 def test_the_sample_pages_come_back(spark, data_dir):
     rows = list(pd.read_parquet(data_dir / "sf0.01" / "pages.parquet").itertuples(index=False))
-    assert sorted(map(tuple, archive_round_trip(spark, str(data_dir / "sf0.01")).collect()), key=str) == expected_report(rows)
+    assert sorted(
+        map(tuple, archive_round_trip(spark, str(data_dir / "sf0.01")).collect()), key=str
+    ) == expected_report(rows)
 
 
 def test_odd_pages_and_a_crowd_of_copies_come_back(spark, as_if_large, tmp_path):
@@ -79,7 +81,12 @@ def test_odd_pages_and_a_crowd_of_copies_come_back(spark, as_if_large, tmp_path)
     rows = [
         *((key, "http://example.org/copy", large) for key in range(300, 100, -1)),
         *[(101, None, large), (None, "", large), (300, None, large), (1, "no scheme", small), (2, None, small)],
-        *[(3, "http://a/\r\nWARC-Type: revisit", framed), (4, None, None), (5, None, ""), (-6, "x", "long " * 2_000_000)],
+        *[
+            (3, "http://a/\r\nWARC-Type: revisit", framed),
+            (4, None, None),
+            (5, None, ""),
+            (-6, "x", "long " * 2_000_000),
+        ],
     ]
     pages(spark, rows).repartition(3).write.parquet(str(tmp_path / "pages.parquet"))
     assert sorted(map(tuple, archive_round_trip(spark, str(tmp_path)).collect()), key=str) == expected_report(rows)
@@ -92,7 +99,9 @@ def test_packages_are_standard_and_single_records_can_be_fetched(spark, tmp_path
     assert written.count() > 3 and written.groupBy().sum("records").first()[0] == 40
     for path in folder.glob("*.wacz"):
         with zipfile.ZipFile(path) as package:
-            assert package.testzip() is None and gzip.decompress(package.read("archive/data.warc.gz")).startswith(b"WARC/1.1")
+            assert package.testzip() is None and gzip.decompress(
+                package.read("archive/data.warc.gz")
+            ).startswith(b"WARC/1.1")
             for entry in json.loads(package.read("datapackage.json"))["resources"]:
                 assert entry["hash"] == "sha256:" + hashlib.sha256(package.read(entry["path"])).hexdigest()
 
@@ -110,13 +119,18 @@ def test_archives_without_an_index_or_compressed_by_the_zip_are_scanned(spark, t
     (tmp_path / "b.wacz").write_bytes(zipped({"y.warc": gzip.decompress(resource("two"))}, zipfile.ZIP_DEFLATED))
     found = find_packages(spark, str(tmp_path))
     records = read_packages(found.union(found).union(table(spark, [(None,)], "package string")))
-    assert sorted((row.payload, row.http_status) for row in records.collect()) == [(b"chunked", 404), (b"one", None), (b"two", None)]
+    assert sorted((row.payload, row.http_status) for row in records.collect()) == [
+        (b"chunked", 404), (b"one", None), (b"two", None)
+    ]
 
 
 def test_damage_fails_the_read_or_is_reported_beside_the_sound_records(spark, tmp_path):
     records = [resource("one"), resource("two")[:-9] + bytes(9), resource("six")]
     offsets = [sum(map(len, records[:place])) for place in range(3)]
-    lines = [index_line("urn:x", "2020", {"filename": "a.warc.gz", "offset": o, "length": len(r)}) for o, r in zip(offsets, records)]
+    lines = [
+        index_line("urn:x", "2020", {"filename": "a.warc.gz", "offset": o, "length": len(r)})
+        for o, r in zip(offsets, records)
+    ]
     index = gzip.compress("".join(lines).encode())
     (tmp_path / "a.wacz").write_bytes(zipped({"archive/a.warc.gz": b"".join(records), "indexes/index.cdx.gz": index}))
     (tmp_path / "b.wacz").write_bytes(b"not a package")

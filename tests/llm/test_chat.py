@@ -9,7 +9,15 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from milepost.llm.chat import INSTRUCTION_TEMPLATE, START, ChatTemplate, Role, format_conversations, read_back, run_machine
+from milepost.llm.chat import (
+    INSTRUCTION_TEMPLATE,
+    START,
+    ChatTemplate,
+    Role,
+    format_conversations,
+    read_back,
+    run_machine,
+)
 from milepost.llm.corpus import read_table
 from milepost.llm.definitions import CHAT_REPORT
 from milepost.llm.queries import chat_report

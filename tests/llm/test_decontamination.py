@@ -12,7 +12,9 @@ from milepost.llm.decontamination import canonicalised, drop_contaminated, find_
 from milepost.llm.queries import contamination_report
 from tests.llm.corpus import assert_runs_in_the_jvm, documents, prose, table, with_clashes
 
-QUESTION = "{0} walks {2} {4} to the market and {1} walks {3} {5} to the river. How much farther does {6} walk than {7}?"
+QUESTION = (
+    "{0} walks {2} {4} to the market and {1} walks {3} {5} to the river. How much farther does {6} walk than {7}?"
+)
 ORIGINAL = QUESTION.format("Tom", "Ann", 12, 7, "miles", "miles", "Tom", "Ann")
 SHORT = "name the largest moon around saturn"
 LONG = prose(random.Random(0), 80)
@@ -20,7 +22,16 @@ LONG = prose(random.Random(0), 80)
 
 @pytest.fixture(scope="module")
 def benchmark(spark):
-    items = [(1, ORIGINAL), (1, ORIGINAL), (2, SHORT), (3, LONG), (4, None), (5, ""), (6, "yes or no"), (7, "1 2 3 4 5 6 7 8 9")]
+    items = [
+        (1, ORIGINAL),
+        (1, ORIGINAL),
+        (2, SHORT),
+        (3, LONG),
+        (4, None),
+        (5, ""),
+        (6, "yes or no"),
+        (7, "1 2 3 4 5 6 7 8 9"),
+    ]
     return with_clashes(table(spark, items, "item_id bigint, text string"))
 
 

@@ -67,7 +67,9 @@ def test_the_joint_estimate_is_near_the_truth_and_has_the_largest_likelihood(own
 
 @pytest.mark.parametrize("width", [1, 3, 5])
 def test_shingle_sets_have_the_sizes_and_overlaps_of_plain_ones(width):
-    texts = ["", " \t\n", "A", "a b", "a\x0bb\x0cc\rd e f", "A B C D E F", "É é É é É é", "a\u00a0b c\x1cd", "a a a a a a"]
+    texts = [
+        "", " \t\n", "A", "a b", "a\x0bb\x0cc\rd e f", "A B C D E F", "É é É é É é", "a\u00a0b c\x1cd", "a a a a a a"
+    ]
     hashed, plain = shingle_sets(pa.array(texts), width), [plain_shingles(text, width) for text in texts]
     for one, two in np.ndindex(len(texts), len(texts)):
         assert len(np.intersect1d(hashed[one], hashed[two])) == len(plain[one] & plain[two])

@@ -9,7 +9,14 @@ import pandas as pd
 import pytest
 
 from milepost.llm.hnsw import NO_NODE, Graph
-from milepost.llm.neighbours import GraphShape, build_index, nearest_neighbours, recall, search_exhaustively, search_index
+from milepost.llm.neighbours import (
+    GraphShape,
+    build_index,
+    nearest_neighbours,
+    recall,
+    search_exhaustively,
+    search_index,
+)
 from milepost.llm.queries import neighbour_report
 from tests.llm.corpus import table, with_clashes
 
@@ -21,7 +28,9 @@ def vectors(spark, rows):
 def brute_force(rows: list[tuple], queries: list[tuple], k: int) -> list[tuple]:
     found = []
     for query_id, query in queries:
-        scores = [(-reduce(operator.add, map(operator.mul, query, vector)), key) for key, vector in rows if key != query_id]
+        scores = [
+            (-reduce(operator.add, map(operator.mul, query, vector)), key) for key, vector in rows if key != query_id
+        ]
         found += [(query_id, rank, key, -score) for rank, (score, key) in enumerate(sorted(scores)[:k], start=1)]
     return found
 

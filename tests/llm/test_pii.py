@@ -97,9 +97,13 @@ def test_the_classifier_adds_what_the_labelers_back_and_no_look_alikes(spark):
 def test_odd_rows_each_get_their_spans(spark):
     long = "a" * 300_000 + " " + "7" * 300_000 + ".1.1.1 " + "@" * 100_000 + " x@example.org"
     rows = [(1, None), (2, ""), (3, long), (4, "10.0.0.1"), (4, "10.0.0.1"), (None, "10.0.0.1")]
-    found = [(row.doc_id, [span[:3] for span in row.spans]) for row in find_personal_data(documents(spark, rows)).collect()]
+    found = [
+        (row.doc_id, [span[:3] for span in row.spans]) for row in find_personal_data(documents(spark, rows)).collect()
+    ]
     ip = [("ip", 0, 8)]
-    assert sorted(found, key=str) == [(1, []), (2, []), (3, [("email", len(long) - 13, len(long))]), (4, ip), (4, ip), (None, ip)]
+    assert sorted(found, key=str) == [
+        (1, []), (2, []), (3, [("email", len(long) - 13, len(long))]), (4, ip), (4, ip), (None, ip)
+    ]
 
 
 def test_an_empty_table_gives_no_rows(spark):

@@ -17,7 +17,9 @@ from tests.llm.corpus import prose, table, with_clashes
 def write_corpus(spark, folder, rows: list[tuple], toxic: list[tuple], items: list[tuple]) -> str:
     full_rows = [(key, text, None, "web", len(text or "")) for key, text in rows]
     tables = {
-        "documents": with_clashes(table(spark, full_rows, "doc_id bigint, text string, lang string, source string, n_chars bigint")),
+        "documents": with_clashes(
+            table(spark, full_rows, "doc_id bigint, text string, lang string, source string, n_chars bigint")
+        ),
         "labels": table(spark, toxic, "doc_id bigint, toxic int"),
         "benchmark": table(spark, items, "item_id bigint, text string"),
     }

@@ -55,7 +55,9 @@ def test_unseen_texts_get_their_grade_and_a_severity_near_it(spark, model):
 def test_odd_rows_are_each_judged_on_their_whole_text(spark, model):
     chance = random.Random(3)
     shouted, clean = graded_text(chance, 2).upper().replace(" ", "!!"), graded_text(chance, 0)
-    harmless = [(1, None), (2, ""), (3, "?!"), (4, graded_text(chance, 0, 200_000)), (5, clean), (5, clean), (None, clean)]
+    harmless = [
+        (1, None), (2, ""), (3, "?!"), (4, graded_text(chance, 0, 200_000)), (5, clean), (5, clean), (None, clean)
+    ]
     given = documents(spark, [*harmless, (6, shouted), (None, shouted), (7, graded_text(chance, 2, 200_000))])
     kept = drop_toxic(given, model)
     assert kept.dtypes == given.dtypes
@@ -78,7 +80,9 @@ def test_without_toxic_examples_nothing_is_toxic(spark, labels):
 
 def test_held_out_documents_are_told_apart(spark, data_dir):
     corpus, labels = (read_table(spark, str(data_dir / "sf0.1"), name) for name in ("documents", "labels"))
-    taught = train_severity_model(corpus, labels.where("doc_id % 4 > 0").selectExpr("doc_id", "toxic AS grade"), steps=2)
+    taught = train_severity_model(
+        corpus, labels.where("doc_id % 4 > 0").selectExpr("doc_id", "toxic AS grade"), steps=2
+    )
     held_out = labels.where("doc_id % 4 = 0").selectExpr("doc_id", "toxic = 1 AS truth")
     scored = score_toxicity(corpus, taught).join(held_out, "doc_id").toArrow().to_pandas()
     assert scored.toxic[scored.truth].mean() >= 0.9
