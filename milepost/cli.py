@@ -20,11 +20,13 @@ from milepost.monitoring.ledger import Run
 from milepost.monitoring.metrics import metrics_text
 from milepost.plans import exchange, repair
 from milepost.plans.aggregates import refresh_aggregates
+from milepost.plans.backups import restore_silver
 from milepost.plans.catalog import CatalogWarehouse
 from milepost.plans.cleaning import replay_bronze
 from milepost.plans.daily import run_daily
 from milepost.plans.ingest import DEFAULT_YEARS, ingest_years
 from milepost.plans.load import load_star
+from milepost.plans.star import read_dates
 from milepost.quality import queries as quality
 from milepost.quality.gate import run_quality_gate
 from milepost.schema import BASE_TABLES, RECEIPTS, RUN_LEDGER
@@ -32,11 +34,12 @@ from milepost.serving import pages, reports
 from milepost.session import build_session
 from milepost.sources.jdbc import Database
 from milepost.sources.scratch import scratch_scope
-from milepost.sources.tables import Warehouse
+from milepost.sources.tables import COMPACTED_FILE_BYTES, Compaction, Warehouse
 from milepost.streaming.alerts import raise_alerts
-from milepost.streaming.consumer import consume_queue, trim_queue
+from milepost.streaming.consumer import consume_queue
 from milepost.streaming.layers import ingest_arrivals, load_arrivals
 from milepost.streaming.live_views import LIVE_TABLES
+from milepost.streaming.trimming import QUEUE_READERS, trim_queue
 
 ANALYSES = {
     name: function
@@ -50,6 +53,7 @@ _GROWING_TABLES = {spec.name: spec for spec in (*BASE_TABLES, RECEIPTS, RUN_LEDG
 _OPTIONS = {
     "landing": {"help": "folder that holds the delivered files"},
     "folder": {"help": "folder to write to; it must not exist yet"},
+    "backups": {"help": "folder that holds the consumer's backups"},
     "year": {"type": int},
     "view": {"choices": sorted(_LIVE_VIEWS)},
     "table": {"choices": sorted(_GROWING_TABLES | _LIVE_VIEWS)},
@@ -58,6 +62,11 @@ _OPTIONS = {
     "--max-records": {"type": int, "help": "records to take from each file; 0 means all"},
     "--max-messages": {"type": int, "help": "good messages to consume; 0 means all"},
     "--batch-rows": {"type": int, "help": "facts to store per write; 0 means all at once"},
+    "--verify": {"action": "store_true", "help": "also reread files whose size and modification time are unchanged"},
+    "--wait-for": {"nargs": "+", "choices": QUEUE_READERS, "help": "readers that need the queue but never ran"},
+    "--file-bytes": {"type": int, "help": "size of the files to aim for"},
+    "--first": {"type": date.fromisoformat, "help": "earliest accident date"},
+    "--last": {"type": date.fromisoformat, "help": "latest accident date"},
     "--limit": {"type": int},
     "--cursor": {"help": "next_cursor of the previous page"},
     "--offset": {"type": int},
@@ -71,12 +80,23 @@ def _follow(warehouse: Warehouse, view: str) -> None:
     _LIVE_VIEWS[view].follow(warehouse)
 
 
-def _compact(warehouse: Warehouse, table: str) -> None:
+def _compact(warehouse: Warehouse, table: str, file_bytes: int = COMPACTED_FILE_BYTES) -> Compaction | None:
     """Rewrite a table that appends have left in many small files."""
     if table in _LIVE_VIEWS:
-        _LIVE_VIEWS[table].compact(warehouse)
-    else:
-        warehouse.compact(_GROWING_TABLES[table])
+        return _LIVE_VIEWS[table].compact(warehouse)
+    return warehouse.compact(_GROWING_TABLES[table], file_bytes)
+
+
+def _export_dates(
+    warehouse: Warehouse, table: str, folder: str, first: date | None = None, last: date | None = None
+) -> None:
+    """Write the silver rows or the facts of a range of accident dates as Parquet."""
+    read_dates(warehouse, _GROWING_TABLES.get(table) or _LIVE_VIEWS[table].spec, first, last).write.parquet(folder)
+
+
+def _repair_fact_keys(warehouse: Warehouse) -> int:
+    """Point every fact at the dimension members that its silver row names."""
+    return repair.repair_fact_keys(warehouse).count()
 
 
 def _remove_rerun_duplicates(warehouse: Warehouse) -> int:
@@ -113,8 +133,8 @@ def _analyze(warehouse: Warehouse, analysis: str, folder: str) -> None:
 
 # Each command's function, which takes the warehouse first, and the options that it is given by name.
 _STAGES = {
-    "daily": (run_daily, "landing", "--years", "--max-records"),
-    "ingest": (ingest_years, "landing", "--years", "--max-records"),
+    "daily": (run_daily, "landing", "--years", "--max-records", "--verify"),
+    "ingest": (ingest_years, "landing", "--years", "--max-records", "--verify"),
     "ingest-arrivals": (ingest_arrivals, "landing"),
     "transform": (consume_queue, "--max-messages"),
     "replay-bronze": (replay_bronze,),
@@ -126,14 +146,17 @@ _JOBS = {
     "follow": (_follow, "view"),
     "alert": (raise_alerts,),
     "refresh": (refresh_aggregates,),
-    "compact": (_compact, "table"),
-    "trim-queue": (trim_queue,),
+    "compact": (_compact, "table", "--file-bytes"),
+    "trim-queue": (trim_queue, "--wait-for"),
+    "restore-silver": (restore_silver, "backups"),
+    "repair-keys": (_repair_fact_keys,),
     "reload-year": (repair.reload_year, "year"),
     "remove-duplicates": (_remove_rerun_duplicates,),
     "merge-locations": (_merge_duplicate_locations,),
     "merge-roads": (_merge_road_number_variants,),
     "import-database": (_import_database,),
     "export-database": (_export_database,),
+    "export-dates": (_export_dates, "table", "folder", "--first", "--last"),
     "export-pages": (pages.export_pages, "folder", "--limit"),
     "analyze": (_analyze, "analysis", "folder"),
 }

@@ -8,14 +8,20 @@ shared parts, which a statement pulls in by writing ``{{_name}}``.
 from __future__ import annotations
 
 import re
+from functools import cache
 from pathlib import Path
 
 
 def sql_definitions() -> dict[str, str]:
     """The statement of every query that SQL can express, by the query's name."""
-    texts = {path.stem: path.read_text(encoding="utf-8") for path in sorted(Path(__file__).parent.glob("*/sql/*.sql"))}
+    return {name: with_parts(text) for name, text in _texts().items() if not name.startswith("_")}
 
-    def expanded(name: str) -> str:
-        return re.sub(r"\{\{(\w+)\}\}", lambda part: f"\n{expanded(part[1])}", texts[name])
 
-    return {name: expanded(name) for name in texts if not name.startswith("_")}
+def with_parts(statement: str) -> str:
+    """The statement with everything that it pulls in written out."""
+    return re.sub(r"\{\{(\w+)\}\}", lambda part: f"\n{with_parts(_texts()[part[1]])}", statement)
+
+
+@cache
+def _texts() -> dict[str, str]:
+    return {path.stem: path.read_text(encoding="utf-8") for path in sorted(Path(__file__).parent.glob("*/sql/*.sql"))}

@@ -17,6 +17,7 @@ from milepost.operators.joins import absent_from
 from milepost.operators.shaping import union_all
 from milepost.schema import QUEUE, RECEIPTS, RUN_LEDGER
 from milepost.sources.tables import Tables
+from milepost.streaming.messages import MESSAGE_KEY, with_producer
 
 
 class Metric(NamedTuple):
@@ -53,8 +54,8 @@ def metric_samples(tables: Tables) -> DataFrame:
 
 def waiting_messages(tables: Tables) -> DataFrame:
     """The ids of the messages that have no receipt."""
-    messages = tables.read(QUEUE).select("message_id").distinct()
-    return absent_from(messages, tables.read(RECEIPTS), ["message_id"]) if tables.exists(RECEIPTS) else messages
+    messages = with_producer(tables.read(QUEUE, lineage=True)).select(*MESSAGE_KEY).distinct()
+    return absent_from(messages, tables.read(RECEIPTS), MESSAGE_KEY) if tables.exists(RECEIPTS) else messages
 
 
 def metrics_text(tables: Tables) -> str:

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from milepost.operators.joins import lookup
+from milepost.operators.joins import lookup, not_yet_stored
 from milepost.operators.sizing import measured
 from milepost.sources.scratch import materialize
 
@@ -40,11 +40,24 @@ def redirect(rows: DataFrame, column: str, surplus: DataFrame, spread: str) -> D
     return lookup(rows, targets, [column], spread).withColumn(column, F.coalesce("kept_key", column)).drop("kept_key")
 
 
-def drop_copies(stream: DataFrame, key: str) -> DataFrame:
-    """A stream with each key's first row only.
+def first_deliveries(
+    rows: DataFrame, keys: Sequence[str], seen: Callable[[int, int], DataFrame] | None = None
+) -> DataFrame:
+    """One row per key, with its number of ``deliveries``, of rows whose repeats are whole copies.
 
-    Unlike a batch, a stream doesn't reduce copies before it shuffles them. They are therefore dropped
-    per reading task first, so that a row that is sent very often doesn't flood one state store.
+    Repeats are found from the keys alone, and only their rows go through an aggregate. ``seen`` gives
+    the keys to leave out, for a range of the last key column.
     """
-    per_task = stream.withColumn("_task", F.spark_partition_id()).dropDuplicates([key, "_task"])
-    return per_task.drop("_task").dropDuplicates([key])
+    extent, number = Observation(), keys[-1]
+    figures = {"low": F.min(number), "high": F.max(number), "most_copies": F.max("count")}
+    counts = rows.groupBy(*keys).count().observe(extent, *(value.alias(name) for name, value in figures.items()))
+    repeated = materialize(counts.where("count > 1").select(*keys))
+    low, high, most_copies = map(extent.get.get, figures)
+
+    distinct = rows.withColumn("deliveries", F.lit(1).cast("bigint"))
+    if most_copies and most_copies > 1:
+        content = (F.first(column).alias(column) for column in rows.columns if column not in keys)
+        copies = rows.join(repeated, list(keys), "left_semi")
+        reduced = copies.groupBy(*keys).agg(F.count("*").alias("deliveries"), *content)
+        distinct = distinct.join(repeated, list(keys), "left_anti").unionByName(reduced)
+    return not_yet_stored(distinct, seen(low, high), keys) if seen and most_copies else distinct

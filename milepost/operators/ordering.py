@@ -8,7 +8,7 @@ sample, and must not move when a lost task is computed again.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from itertools import accumulate
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -86,6 +86,17 @@ def seek(rows: DataFrame, value: Column, skip: int) -> Place | None:
     return Place(low, skip)
 
 
+def consecutive_parts(rows: DataFrame, key: str, parts: int) -> list[DataFrame]:
+    """Cut rows into ranges of a non-null integer. Part ``n`` ends with ``n / parts`` of its values, rounded up."""
+    values = rows.select(key).distinct()
+    count = values.count()
+    if not count:
+        return [rows] * parts
+    ends = [seek(values, F.col(key), -(-count * n // parts) - 1).value for n in range(1, parts)]
+    within = [F.lit(False), *(F.col(key) <= end for end in ends), F.lit(True)]
+    return [rows.where(~earlier & this) for earlier, this in pairwise(within)]
+
+
 def lower_medians(rows: DataFrame, groups: Sequence[str], value: str, spread: str) -> DataFrame:
     """Each group's exact median of a non-null column: the lower middle value for an even count.
 

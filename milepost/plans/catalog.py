@@ -26,7 +26,7 @@ class CatalogWarehouse(Warehouse):
         return f"{self.prefix}{spec.layer}.{spec.name}"
 
     def create_tables(self) -> None:
-        """Create the three schemas and ten tables where they are absent. Stored rows are never touched."""
+        """Create the three schemas and ten tables where they are absent. Stored rows never change."""
         for layer in LAYERS:
             folder = _quoted(f"{self.root}/{layer}")
             self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.prefix}{layer} LOCATION {folder}")
@@ -37,19 +37,25 @@ class CatalogWarehouse(Warehouse):
             )
             self.spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {self.name_of(spec)} ({columns}) "
-                f"USING parquet LOCATION {_quoted(self.create(spec))}"
+                f"USING parquet OPTIONS (recursiveFileLookup true) LOCATION {_quoted(self.create(spec))}"
             )
+            if len(self.folders(spec)) > 1:
+                self.compact(spec)
 
     def append(self, spec: TableSpec, rows: DataFrame) -> int:
         written = super().append(spec, rows)
         self._point_at_current_version(spec)
         return written
 
-    def replace(self, spec: TableSpec, rows: DataFrame) -> int:
-        written = super().replace(spec, rows)
+    def _publish(self, spec: TableSpec, rows: DataFrame, **description) -> int:
+        written = super()._publish(spec, rows, **description)
         self._point_at_current_version(spec)
         return written
 
+    def _to_inherit(self, unchanged: list[str]) -> list[str]:
+        """A catalog table has one location, so a new version must hold its unchanged years too."""
+        return []
+
     def _point_at_current_version(self, spec: TableSpec) -> None:
         if spec in PUBLIC_TABLES:
             self.spark.sql(f"ALTER TABLE {self.name_of(spec)} SET LOCATION {_quoted(self.location(spec))}")

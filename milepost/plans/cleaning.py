@@ -22,7 +22,8 @@ from milepost.monitoring.ledger import TRANSFORM, Run, recorded_stage
 from milepost.operators.joins import absent_from
 from milepost.operators.shaping import compute_once
 from milepost.operators.sizing import use_all_cores
-from milepost.schema import ACCIDENT_FIELDS, BRONZE, COUNT_COLUMNS, SILVER
+from milepost.plans.withdrawal import withdraw_superseded
+from milepost.schema import ACCIDENT_FIELDS, BRONZE, COUNT_COLUMNS, SILVER, WITHDRAWN
 from milepost.sources.tables import Warehouse
 
 IS_DATED = "data_inversa IS NOT NULL"
@@ -86,11 +87,14 @@ def replay_bronze(warehouse: Warehouse, bronze: DataFrame | None = None, run: Ru
     """Clean the bronze rows that silver lacks straight into silver, without the queue.
 
     Rows keep their bronze id, so a second replay adds nothing and parses only the undated ones.
+    Records that were superseded, or removed as duplicates, stay out.
     """
     bronze = warehouse.read(BRONZE) if bronze is None else bronze
     with recorded_stage(warehouse, TRANSFORM, run) as report:
+        withdraw_superseded(warehouse)
         dropped = Observation()
-        cleaned = clean_records(bronze_records(absent_from(bronze, warehouse.read(SILVER), ["id"]), "id"))
+        settled = warehouse.read(SILVER).select("id").union(warehouse.read(WITHDRAWN).select("id"))
+        cleaned = clean_records(bronze_records(absent_from(bronze, settled, ["id"]), "id"))
         counted = cleaned.observe(dropped, F.expr(f"count_if(NOT ({IS_DATED})) AS undated"))
         appended = warehouse.append(SILVER, counted.where(IS_DATED))
         report.rows(appended)

@@ -18,16 +18,17 @@ def run_daily(
     years: Iterable[int | str] = DEFAULT_YEARS,
     max_records: int = 0,
     run: Run | None = None,
+    verify: bool = False,
 ) -> None:
     """Bring the warehouse up to date with the landed files of the given years.
 
     Each of the three writing stages reads only what is new to it. The first stage that fails ends the
     job with its exception, and is recorded in the ledger like the stages before it. Running the job
     again never loses or doubles a row. A failed quality check raises ``QualityError`` and leaves the
-    loaded tables as they are.
+    loaded tables as they are. A file that is republished under its name replaces its earlier edition.
     """
     run = run or Run()
-    ingest_years(warehouse, landing, years, max_records, run)
+    ingest_years(warehouse, landing, years, max_records, run, verify)
     consume_queue(warehouse, run=run)
     load_arrivals(warehouse, run=run)
     run_quality_gate(warehouse, run)

@@ -2,6 +2,10 @@
 
 Three writes follow each other: bronze, the queue, and last the list of ingested files. A file that
 a stopped run did not get onto the list is read again, and only its missing records are added.
+
+A file that was written again is held against the records that bronze has of it. If those are still
+its first records, it has at most grown. Otherwise it is a new edition and is ingested whole, and the
+transform stage withdraws the one before.
 """
 
 from __future__ import annotations
@@ -9,19 +13,19 @@ from __future__ import annotations
 import json
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from milepost.functions.json_records import json_keys, record_to_json
-from milepost.functions.numeric import or_zero
 from milepost.monitoring.ledger import INGESTION, Run, StageReport, recorded_stage
-from milepost.operators.joins import not_yet_stored
+from milepost.operators.joins import absent_from, not_yet_stored
 from milepost.plans.publish import pack_messages
 from milepost.schema import BRONZE, INGESTED_FILES, LINEAGE_FIELDS, QUEUE, SILVER, TableSpec
 from milepost.sources.delimited import DelimitedFiles, open_files
 from milepost.sources.landing import LandedFile, list_files
-from milepost.sources.scratch import scratch_scope
+from milepost.sources.scratch import materialize_with_totals, scratch_scope
 from milepost.sources.tables import Warehouse, local_rows
 
 DEFAULT_YEARS = ("2021", "2022", "2023")
@@ -31,9 +35,18 @@ PORTION_FILES = 4000
 PORTION_BYTES = 512 * 2**30
 
 _RANGES = (
-    "source_file string, source_year string, first_ordinal bigint, last_ordinal bigint, first_id bigint, "
-    "size_when_complete bigint"
+    "source_file string, source_year string, edition int, first_ordinal bigint, last_ordinal bigint, first_id bigint, "
+    "complete boolean, stamp string"
 )
+_DIGEST = "bit_xor(xxhash64(row_ordinal, raw_data))"
+
+
+class _Extent(NamedTuple):
+    """How far an edition of a file has got, and a digest of its records up to there."""
+
+    edition: int = 1
+    last_ordinal: int = 0
+    digest: int | None = None
 
 
 def ingest_years(
@@ -42,38 +55,46 @@ def ingest_years(
     years: Iterable[int | str] = DEFAULT_YEARS,
     max_records: int = 0,
     run: Run | None = None,
+    verify: bool = False,
 ) -> int:
     """Ingest every ``acidentes_<year>.csv`` below the landing folder. Returns the new records' number.
 
     ``max_records`` caps the records taken from each file; 0 means all. A year without a file and a
     zero-byte file are recorded as errors. ``FileNotFoundError`` is raised if nothing is left to read.
+    With ``verify``, files are compared with bronze even if their size and modification time are as before.
     """
     if max_records < 0:
         raise ValueError(f"max_records must not be negative, got {max_records}")
     years = sorted({str(year) for year in years})
-    with recorded_stage(warehouse, INGESTION, run) as report:
-        found = [file for file in list_files(warehouse.spark, landing) if file.year in years]
-        for year in years:
-            sizes = [file.size for file in found if file.year == year]
-            report.errors("missing_file", 0 if sizes else 1, year)
-            report.errors("empty_file", sizes.count(0), year)
-        readable = [file for file in found if file.size]
-        if not readable:
+    with recorded_stage(warehouse, INGESTION, run) as report, scratch_scope(warehouse.spark):
+        of_year = [F.col("year") == year for year in years]
+        found, totals = materialize_with_totals(
+            list_files(warehouse.spark, landing).where(F.col("year").isin(years)),
+            **{f"files_{n}": F.count_if(is_it) for n, is_it in enumerate(of_year)},
+            **{f"empty_{n}": F.count_if(is_it & (F.col("size") == 0)) for n, is_it in enumerate(of_year)},
+            readable=F.count_if(F.col("size") > 0),
+        )
+        for n, year in enumerate(years):
+            report.errors("missing_file", 0 if totals[f"files_{n}"] else 1, year)
+            report.errors("empty_file", totals[f"empty_{n}"], year)
+        if not totals["readable"]:
             raise FileNotFoundError(f"no accident file for {', '.join(years)} below {landing}")
-        return ingest_files(warehouse, readable, report, max_records)
-
+        return ingest_files(warehouse, found, report, max_records, verify)
 
-def ingest_files(warehouse: Warehouse, files: Sequence[LandedFile], report: StageReport, max_records: int = 0) -> int:
-    """Store and publish those records of the files that are not ingested yet.
 
-    A file that was read to its end is not opened again unless its size has changed; then only the
-    records after the last stored one are taken.
-    """
-    known = _ingested_so_far(warehouse)
-    unread = [file for file in files if not _is_done(file, known.get(file.name), max_records)]
+def ingest_files(
+    warehouse: Warehouse, files: DataFrame, report: StageReport, max_records: int = 0, verify: bool = False
+) -> int:
+    """Store and publish those records of the listed files that are not ingested yet."""
+    unread = files.where("size > 0")
+    if not verify:
+        enough = f"complete OR {max_records} BETWEEN 1 AND last_ordinal"
+        last_stamps = warehouse.read(INGESTED_FILES).groupBy(F.col("source_file").alias("name"))
+        done = last_stamps.agg(F.expr(f"max_by(IF({enough}, stamp, NULL), ingested_at) AS stamp"))
+        unread = absent_from(unread, done, ["name", "stamp"]).select(*LandedFile._fields)
     ingested = 0
     for portion in _portions(unread):
-        for year, count in _ingest_portion(warehouse, portion, known, max_records).items():
+        for year, count in _ingest_portion(warehouse, portion, max_records).items():
             report.rows(count, year)
             ingested += count
     return ingested
@@ -91,83 +112,105 @@ def unpack_fields(bronze: DataFrame) -> DataFrame:
     )
 
 
-def _ingested_so_far(warehouse: Warehouse) -> dict[str, Row]:
-    entries = (
-        warehouse.read(INGESTED_FILES)
-        .groupBy("source_file")
-        .agg(
-            F.max("last_ordinal").alias("last_ordinal"),
-            F.max_by("size_when_complete", "ingested_at").alias("size_when_complete"),
-        )
-    )
-    return {entry.source_file: entry for entry in entries.collect()}
-
-
-def _is_done(file: LandedFile, entry: Row | None, max_records: int) -> bool:
-    return entry is not None and (entry.size_when_complete == file.size or 0 < max_records <= entry.last_ordinal)
-
-
-def _portions(files: Iterable[LandedFile]) -> Iterator[list[LandedFile]]:
-    portion, size = [], 0
-    for file in files:
-        portion.append(file)
-        size += file.size
-        if len(portion) >= PORTION_FILES or size >= PORTION_BYTES:
-            yield portion
-            portion, size = [], 0
-    if portion:
+def _portions(files: DataFrame) -> Iterator[list[LandedFile]]:
+    """The files in name order. Only one portion at a time leaves the executors."""
+    rest = files
+    while rows := rest.orderBy("name").take(PORTION_FILES):
+        portion, size = [], 0
+        for row in rows:
+            if size < PORTION_BYTES:
+                portion.append(LandedFile(*row))
+                size += row.size
         yield portion
+        if len(portion) == len(rows) < PORTION_FILES:
+            return
+        rest = files.where(F.col("name") > portion[-1].name)
 
 
-def _ingest_portion(
-    warehouse: Warehouse, files: Sequence[LandedFile], known: dict[str, Row], max_records: int
-) -> Counter:
+def _ingest_portion(warehouse: Warehouse, files: Sequence[LandedFile], max_records: int) -> Counter:
     """Store, publish and list the files. Returns the number of new records by source year."""
     spark = warehouse.spark
 
     def of_these_files(spec: TableSpec) -> DataFrame:
-        return warehouse.read(spec, lineage=True).where(F.col("source_file").isin([file.name for file in files]))
+        rows = warehouse.read(spec, lineage=True).where(F.col("source_file").isin([file.name for file in files]))
+        return rows if spec is QUEUE else rows.fillna(1, ["edition"])
+
+    def extents(spec: TableSpec, ordinal: str, digest: str) -> dict[str, _Extent]:
+        if not warehouse.exists(spec):
+            return {}
+        editions = of_these_files(spec).dropna(subset=ordinal).groupBy("source_file", "edition")
+        return {name: _Extent(*rest) for name, *rest in sorted(editions.agg(F.max(ordinal), F.expr(digest)).collect())}
 
-    def unlisted_records() -> DataFrame:
-        """The files' bronze rows beyond those that an earlier run has listed as ingested."""
-        listed = {file.name: known[file.name].last_ordinal for file in files if file.name in known}
-        last_listed = F.from_json(F.lit(json.dumps(listed)), "map<string,bigint>")[F.col("source_file")]
-        return of_these_files(BRONZE).where(F.col("row_ordinal") > or_zero(last_listed))
+    stored, listed = extents(BRONZE, "row_ordinal", _DIGEST), extents(INGESTED_FILES, "last_ordinal", "NULL")
+    # An edition without records is only on the list.
+    stored |= {name: entry for name, entry in listed.items() if entry.edition > stored.get(name, _Extent()).edition}
 
     with scratch_scope(spark), open_files(spark, files) as opened:
+        changed = _republished(warehouse, opened, files, stored)
         # Bronze and silver draw on one sequence of ids, as a record keeps its id in both.
-        plan = _plan_ranges(files, opened.record_counts(), known, max_records, warehouse.highest_key(BRONZE, SILVER))
+        last_id = warehouse.highest_key(BRONZE, SILVER)
+        plan = _plan_ranges(files, opened.record_counts(), stored, changed, max_records, last_id)
         ranges = local_rows(spark, plan, _RANGES)
-        records = _bronze_rows(opened, ranges)
-        warehouse.append(BRONZE, not_yet_stored(records, unlisted_records(), ["source_file", "row_ordinal"]))
+        warehouse.append(BRONZE, _bronze_rows(opened, ranges))
 
-    published = of_these_files(QUEUE).select(F.explode("record_ids").alias("id"))
-    warehouse.append(QUEUE, pack_messages(not_yet_stored(unlisted_records(), published, ["id"])))
-    warehouse.append(INGESTED_FILES, ranges.coalesce(1))
-
-    by_year = Counter()
+    by_year, starts, resumes = Counter(), {}, False
     for entry in plan:
-        by_year[entry["source_year"]] += entry["last_ordinal"] - entry["first_ordinal"] + 1
+        before = listed.get(entry["source_file"], _Extent())
+        last_listed = before.last_ordinal if before.edition == entry["edition"] else 0
+        starts[entry["source_file"]] = entry["edition"], last_listed
+        resumes |= last_listed + 1 < entry["first_ordinal"]
+        by_year[entry["source_year"]] += entry["last_ordinal"] - last_listed
+
+    start = F.from_json(F.lit(json.dumps(starts)), "map<string,array<bigint>>")[F.col("source_file")]
+    unlisted = of_these_files(BRONZE).where((F.col("edition") == start[0]) & (F.col("row_ordinal") > start[1]))
+    if resumes:
+        unlisted = not_yet_stored(unlisted, of_these_files(QUEUE).select(F.explode("record_ids").alias("id")), ["id"])
+    warehouse.append(QUEUE, pack_messages(unlisted if resumes else unlisted.where(F.col("id") > last_id)))
+    warehouse.append(INGESTED_FILES, ranges.coalesce(1))
     return by_year
 
 
+def _republished(
+    warehouse: Warehouse, opened: DelimitedFiles, files: Sequence[LandedFile], stored: dict[str, _Extent]
+) -> set[str]:
+    """The files that no longer begin with the records that bronze has of them."""
+    known = [
+        {"source_file": file.name, "source_year": file.year, "first_ordinal": 1, "last_ordinal": extent.last_ordinal}
+        for file in files
+        if (extent := stored.get(file.name, _Extent())).last_ordinal
+    ]
+    if not known:
+        return set()
+    records = _bronze_rows(opened, local_rows(warehouse.spark, known, _RANGES))
+    digests = dict(records.groupBy("source_file").agg(F.expr(_DIGEST)).collect())
+    return {name for name in (entry["source_file"] for entry in known) if digests.get(name) != stored[name].digest}
+
+
 def _plan_ranges(
-    files: Sequence[LandedFile], counts: dict[str, int], known: dict[str, Row], max_records: int, last_id: int
+    files: Sequence[LandedFile],
+    counts: dict[str, int],
+    stored: dict[str, _Extent],
+    changed: set[str],
+    max_records: int,
+    last_id: int,
 ) -> list[dict]:
-    """For each file, the ordinals still to be taken and the consecutive ids that they get."""
+    """For each file, the edition and the ordinals still to be taken, and the consecutive ids that they get."""
     plan = []
     for file in files:
-        available = counts.get(file.name, 0)
-        taken = known[file.name].last_ordinal if file.name in known else 0
-        last_ordinal = max(taken, min(available, max_records or available))
+        available, extent = counts.get(file.name, 0), stored.get(file.name, _Extent())
+        edition, taken = (extent.edition + 1, 0) if file.name in changed else (extent.edition, extent.last_ordinal)
+        # A cap never leaves a new edition with fewer records than were taken of the last.
+        last_ordinal = min(available, max(max_records or available, extent.last_ordinal))
         plan.append(
             {
                 "source_file": file.name,
                 "source_year": file.year,
+                "edition": edition,
                 "first_ordinal": taken + 1,
                 "last_ordinal": last_ordinal,
                 "first_id": last_id + 1,
-                "size_when_complete": file.size if last_ordinal >= available else None,
+                "complete": last_ordinal == available,
+                "stamp": file.stamp,
             }
         )
         last_id += last_ordinal - taken
@@ -182,4 +225,5 @@ def _bronze_rows(files: DelimitedFiles, ranges: DataFrame) -> DataFrame:
         record_to_json(F.col("keys"), values).alias("raw_data"),
         "source_file",
         "row_ordinal",
+        "edition",
     )

@@ -16,10 +16,13 @@ from milepost.monitoring.ledger import LOAD, Run, recorded_stage
 from milepost.operators.joins import not_yet_stored
 from milepost.operators.ordering import Numbered, number_rows
 from milepost.plans.aggregates import update_aggregates
-from milepost.plans.dimensions import DIMENSIONS, natural_keys
+from milepost.plans.dimensions import DIMENSIONS, LOCATION, natural_keys
 from milepost.schema import FACTS, MEASURES, SILVER
-from milepost.sources.scratch import scratch_scope
-from milepost.sources.tables import Warehouse
+from milepost.sources.scratch import materialize, materialize_with_totals, scratch_scope
+from milepost.sources.tables import ACCIDENT_YEAR, Warehouse
+
+# The dimensions that don't grow with the accidents.
+_SMALL = tuple(dimension for dimension in DIMENSIONS if dimension is not LOCATION)
 
 
 def load_star(
@@ -34,22 +37,25 @@ def load_star(
         raise ValueError(f"batch_rows must not be negative, got {batch_rows}")
     silver = warehouse.read(SILVER) if silver is None else silver
     with recorded_stage(warehouse, LOAD, run) as report:
-        loaded = 0
-        if not silver.isEmpty():
-            loaded = load_rows(warehouse, silver, batch_rows)
+        loaded = load_rows(warehouse, silver, batch_rows)
+        if loaded is not None:
             update_aggregates(warehouse)
-        report.rows(loaded)
-    return loaded
+        report.rows(loaded or 0)
+    return loaded or 0
+
 
+def load_rows(warehouse: Warehouse, silver: DataFrame, batch_rows: int = 0) -> int | None:
+    """Extend the dimensions from the silver rows, and append a fact for each that has none yet.
 
-def load_rows(warehouse: Warehouse, silver: DataFrame, batch_rows: int = 0) -> int:
-    """Extend the dimensions from the silver rows, and append a fact for each that has none yet."""
-    lowest, highest = silver.agg(F.min("id"), F.max("id")).first()
-    if lowest is None:
-        return 0
+    Returns the new facts' number, or None if there is no silver row. Silver is scanned three times,
+    each time for other columns.
+    """
+    ids = extend_dimensions(warehouse, silver)
+    if ids is None:
+        return None
     # Facts are stored in id order, so this range lets an increment skip the older files.
-    loaded = warehouse.read(FACTS).where(F.col("source_id").between(lowest, highest)).selectExpr("source_id AS id")
-    first_key = extend_dimensions(warehouse, silver)
+    loaded = warehouse.read_between(FACTS, "source_id", *ids).selectExpr("source_id AS id")
+    first_key = warehouse.highest_key(FACTS) + 1
     with scratch_scope(warehouse.spark):
         facts, total = build_facts(warehouse, not_yet_stored(silver, loaded, ["id"]), first_key)
         step = batch_rows or max(total, 1)
@@ -58,26 +64,36 @@ def load_rows(warehouse: Warehouse, silver: DataFrame, batch_rows: int = 0) -> i
     return total
 
 
-def extend_dimensions(warehouse: Warehouse, silver: DataFrame) -> int:
-    """Add the silver rows' missing members to all five dimensions, and return the next free fact key.
+def extend_dimensions(warehouse: Warehouse, silver: DataFrame) -> tuple[int, int] | None:
+    """Add the silver rows' missing members to all five dimensions. Returns their range of ids, if there are any.
 
     New keys also exceed those that stored facts point at. Otherwise a fact whose member is lost
     would silently attach itself to an unrelated new one.
     """
-    keys = [FACTS.key, *(dimension.key for dimension in DIMENSIONS)]
-    used = warehouse.read(FACTS).selectExpr(*(f"coalesce(max({key}), 0) AS {key}" for key in keys)).first()
-    accidents = natural_keys(silver)
-    run_together(
-        warehouse.spark,
-        [partial(dimension.extend, warehouse, accidents, above=used[dimension.key]) for dimension in DIMENSIONS],
-    )
-    return used[FACTS.key] + 1
+    accidents, used = natural_keys(silver), warehouse.highest(FACTS)
+    keys = [dimension.natural_key for dimension in _SMALL]
+    members = accidents.groupingSets(keys, *(column for key in keys for column in key))
+    with scratch_scope(warehouse.spark):
+        members, ids = materialize_with_totals(
+            members.agg(F.min("id").alias("low"), F.max("id").alias("high")), low=F.min("low"), high=F.max("high")
+        )
+        if ids["low"] is None:
+            return None
+        sources = {**dict.fromkeys(_SMALL, members), LOCATION: accidents}
+        run_together(
+            warehouse.spark,
+            [partial(each.extend, warehouse, rows, above=used.get(each.key, 0)) for each, rows in sources.items()],
+        )
+    return ids["low"], ids["high"]
 
 
 def build_facts(warehouse: Warehouse, silver: DataFrame, first_key: int) -> Numbered:
     """One fact per silver row with a date and a state, keyed consecutively in id order."""
     accidents = natural_keys(silver).where("data_completa IS NOT NULL AND uf IS NOT NULL")
-    for dimension in DIMENSIONS:
+    for dimension in _SMALL:
         accidents = dimension.resolve(warehouse, accidents)
-    facts = accidents.selectExpr(*(dimension.key for dimension in DIMENSIONS), *MEASURES, "horario", "id AS source_id")
-    return number_rows(facts, ["source_id"], FACTS.key, first_key)
+    keys, year = [each.key for each in _SMALL], f"year(data_completa) AS {ACCIDENT_YEAR}"
+    narrow = accidents.selectExpr("id", *keys, *LOCATION.natural_key, *MEASURES, "horario", year)
+    # Heavy locations and the ranges of the sort are both found by sampling, which then reads just this copy.
+    facts = LOCATION.resolve(warehouse, materialize(narrow)).drop(*LOCATION.natural_key)
+    return number_rows(facts.withColumnRenamed("id", "source_id"), ["source_id"], FACTS.key, first_key)

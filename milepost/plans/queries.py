@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import uuid
 from contextlib import suppress
+from datetime import date
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,18 +18,20 @@ from milepost import schema
 from milepost.concurrency import run_together
 from milepost.functions.calendar import utc_date
 from milepost.operators.joins import absent_from
+from milepost.operators.ordering import consecutive_parts
 from milepost.operators.shaping import union_all
 from milepost.plans import dimensions, repair
-from milepost.plans.aggregates import CAUSE_YEAR, STATE_YEAR, refresh_aggregates
+from milepost.plans.aggregates import AGGREGATES, CAUSE_YEAR, STATE_YEAR, refresh_aggregates, update_aggregates
 from milepost.plans.catalog import CatalogWarehouse
 from milepost.plans.cleaning import replay_bronze
 from milepost.plans.daily import run_daily
 from milepost.plans.drills import outage
+from milepost.plans.exchange import export_database, import_database
 from milepost.plans.ingest import ingest_years, unpack_fields
 from milepost.plans.load import load_star
 from milepost.plans.publish import publish_records
-from milepost.plans.star import with_attributes
-from milepost.quality.audits import file_yield
+from milepost.plans.star import read_dates, with_attributes
+from milepost.quality.audits import control_totals, file_yield
 from milepost.quality.gate import QualityError
 from milepost.sources.jdbc import URL_SETTING, Database
 from milepost.sources.landing import Delivery
@@ -183,6 +186,51 @@ def refresh_cause_year_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return CAUSE_YEAR.refresh(Warehouse.temporary(spark), Export(spark, data_dir))
 
 
+def incremental_summary_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Let the facts arrive in three loads, add each to both stored aggregates, and return those.
+
+    The second update is cut off with only one aggregate stored, and is then retried.
+    """
+    export = Export(spark, data_dir)
+    warehouse = Warehouse.copy_of(export, [schema.DIM_DATE, schema.DIM_LOCATION, schema.DIM_CAUSE])
+    for load_no, facts in enumerate(consecutive_parts(export.read(schema.FACTS), schema.FACTS.key, 3), start=1):
+        warehouse.append(schema.FACTS, facts)
+        if load_no == 2:
+            with outage(warehouse, [schema.CAUSE_YEAR_SUMMARY]) as failing:
+                update_aggregates(failing)
+        update_aggregates(warehouse)
+    both = union_all(warehouse.read(each.table).withColumn("table_name", F.lit(each.table.name)) for each in AGGREGATES)
+    groups = ["table_name", "ano", "uf", "causa_acidente", "categoria_causa"]
+    return both.select(*groups, *both.drop(*groups).columns)
+
+
+def read_by_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store silver and the facts by year, read four ranges of dates from each, and total them per day."""
+    warehouse = Warehouse.copy_of(Export(spark, data_dir), [schema.SILVER, schema.FACTS, schema.DIM_DATE])
+    ranges = {
+        "until": (None, date(2020, 2, 29)),
+        "new_year": (date(2020, 12, 15), date(2021, 1, 15)),
+        "since": (date(2021, 1, 1), None),
+        "all": (None, None),
+    }
+
+    def dated(name: str, spec: schema.TableSpec) -> DataFrame:
+        rows, day = read_dates(warehouse, spec, *ranges[name]), "data_inversa"
+        if spec is schema.FACTS:
+            rows, day = with_attributes(rows, warehouse, schema.DIM_DATE, "data_completa", how="left"), "data_completa"
+        return rows.selectExpr(
+            f"'{name}' AS range_name",
+            f"'{spec.name}' AS table_name",
+            f"{day} AS accident_date",
+            f"{spec.key} AS key",
+            "mortos",
+        )
+
+    totals = ("count(*) AS row_count", "sum(mortos) AS total_mortos", "min(key) AS first_key", "max(key) AS last_key")
+    rows = union_all(dated(name, spec) for name in ranges for spec in (schema.SILVER, schema.FACTS))
+    return rows.groupBy("range_name", "table_name", "accident_date").agg(*map(F.expr, totals))
+
+
 def init_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the catalog tables, move the export in, create them again, and describe what is stored."""
     export = Export(spark, data_dir)
@@ -214,7 +262,7 @@ def relational_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     facts, key = Export(spark, data_dir).read(schema.FACTS), schema.FACTS.key
     table = f"{schema.FACTS.name}_{uuid.uuid4().hex[:12]}"
     database.append(table, facts, key)
-    stored = database.read(spark, table, key, unique=True)
+    stored = database.read(spark, table, key)
     return stored.groupBy(utc_date(F.col("loaded_at")).alias("load_date")).agg(
         F.count("*").alias("facts"),
         F.min(key).alias("first_key"),
@@ -226,6 +274,25 @@ def relational_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def database_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drill the move out of a database: cut it off within silver, finish it, and return control totals.
+
+    The database is a new one inside the session's own process, since the drill must fill it first.
+    """
+    export, database, warehouse = Export(spark, data_dir), Database.in_process(spark), Warehouse.temporary(spark)
+    export_database(export, database)
+    half_of_silver = export.read(schema.SILVER).count() // 2
+    with outage(warehouse, [schema.SILVER], after_appends=1) as failing:
+        import_database(failing, database, rows_per_write=max(half_of_silver, 1))
+    import_database(Warehouse(spark, warehouse.root), database)
+    return control_totals(warehouse)
+
+
+def repair_fact_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mend the dimension keys in a copy of the star from silver, and list the keys that changed."""
+    return repair.repair_fact_keys(Warehouse.copy_of(Export(spark, data_dir), [schema.SILVER, *schema.STAR_TABLES]))
+
+
 def remove_rerun_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write silver and the facts without the copies that reruns left, and list the removed rows."""
     return repair.remove_rerun_duplicates(Warehouse.temporary(spark), Export(spark, data_dir))

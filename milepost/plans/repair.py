@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milepost.functions.numeric import or_zero
@@ -16,9 +16,12 @@ from milepost.operators.duplicates import redirect, surplus_rows, without_surplu
 from milepost.operators.joins import lookup
 from milepost.operators.shaping import union_all
 from milepost.plans.aggregates import update_aggregates
+from milepost.plans.dimensions import DIMENSIONS, natural_keys
 from milepost.plans.load import build_facts, extend_dimensions
+from milepost.plans.star import read_dates
+from milepost.plans.withdrawal import DUPLICATE, list_as_withdrawn
 from milepost.schema import ACCIDENT_FIELDS, DIM_DATE, DIM_LOCATION, FACTS, LOCATION_KEY, SILVER
-from milepost.sources.scratch import materialize, scratch_scope
+from milepost.sources.scratch import materialize, materialize_with_totals, scratch_scope
 from milepost.sources.tables import Tables, Warehouse
 
 
@@ -35,7 +38,8 @@ def remove_rerun_duplicates(warehouse: Warehouse, source: Tables | None = None)
     facts = redirect(source.read(FACTS), "source_id", copied_rows, spread=FACTS.key)
     copied_facts = materialize(surplus_rows(facts.where("source_id IS NOT NULL"), ["source_id"], FACTS.key))
 
-    warehouse.replace(FACTS, without_surplus(facts, FACTS.key, copied_facts).orderBy(FACTS.key))
+    list_as_withdrawn(warehouse, copied_rows.selectExpr("removed_key AS id"), DUPLICATE)
+    warehouse.replace(FACTS, without_surplus(facts, FACTS.key, copied_facts).repartitionByRange(FACTS.key))
     warehouse.replace(SILVER, without_surplus(source.read(SILVER, lineage=True), SILVER.key, copied_rows))
     return union_all(
         removed.select(F.lit(spec.name).alias("table_name"), "removed_key", "kept_key")
@@ -69,27 +73,82 @@ def reload_year(warehouse: Warehouse, year: int, silver: DataFrame | None = None
     """Replace a year's facts by a fresh load from silver. Returns the number of new facts.
 
     A fact belongs to the year if its date key or its silver row says so. All other facts keep their
-    keys and values, and silver rows of other years are not loaded.
+    keys and values, and silver rows of other years are not loaded. Years that lose no fact keep their files.
     """
-    silver = warehouse.read(SILVER) if silver is None else silver
-    of_year = silver.where(F.col("data_inversa").between(date(year, 1, 1), date(year, 12, 31)))
+    span = date(year, 1, 1), date(year, 12, 31)
+    silver = read_dates(warehouse, SILVER, *span) if silver is None else silver
+    of_year = silver.where(F.col("data_inversa").between(*span))
     days = warehouse.read(DIM_DATE).where(F.col("ano") == year).select(DIM_DATE.key)
-
-    kept = lookup(warehouse.read(FACTS), days, [DIM_DATE.key], spread=FACTS.key, how="left_anti")
-    kept = lookup(kept, of_year.selectExpr("id AS source_id"), ["source_id"], spread=FACTS.key, how="left_anti")
-    first_key = extend_dimensions(warehouse, of_year)
+    by_day, by_source = (
+        lookup(warehouse.read(FACTS), keys, keys.columns, spread=FACTS.key, how="left_semi").select(FACTS.key)
+        for keys in (days, of_year.selectExpr("id AS source_id"))
+    )
+    extend_dimensions(warehouse, of_year)
     with scratch_scope(warehouse.spark):
-        fresh, total = build_facts(warehouse, of_year, first_key)
-        facts = kept.unionByName(fresh.withColumn("loaded_at", F.current_timestamp()))
-        warehouse.replace(FACTS, facts.orderBy(FACTS.key))
+        fresh, total = build_facts(warehouse, of_year, warehouse.highest_key(FACTS) + 1)
+        warehouse.exchange(FACTS, leaving=materialize(by_day.union(by_source)), arriving=fresh)
     update_aggregates(warehouse)
     return total
 
 
+def repair_fact_keys(warehouse: Warehouse) -> DataFrame:
+    """Point every fact at the members that its silver row names, and list the keys that changed.
+
+    A key is ``relinked`` to a stored member, gets a ``member_added``, or is ``cleared`` where the row
+    names none. A fact without a silver row only loses the keys that lead nowhere.
+    """
+    faulty, totals = materialize_with_totals(_faulty_facts(warehouse), facts=F.count("*"))
+    last_keys = {dimension: warehouse.highest_key(dimension.table) for dimension in DIMENSIONS}
+    sources = faulty.selectExpr("source_id AS id").distinct()
+    accidents = materialize(warehouse.read(SILVER).join(sources, "id", "left_semi"))
+    extend_dimensions(warehouse, accidents)
+
+    resolved = natural_keys(accidents)
+    for dimension in DIMENSIONS:
+        resolved = dimension.resolve(warehouse, resolved)
+    right_keys = resolved.selectExpr("id AS source_id", *(f"{each.key} AS right_{each.key}" for each in DIMENSIONS))
+    faulty = materialize(lookup(faulty, materialize(right_keys), ["source_id"], spread=FACTS.key))
+    if totals["facts"]:
+        mended = {each.key: F.expr(f"IF(wrong_{each.key}, right_{each.key}, {each.key})") for each in DIMENSIONS}
+        warehouse.exchange(FACTS, leaving=faulty, arriving=faulty.withColumns(mended))
+    update_aggregates(warehouse)
+
+    def changes(key: str, last_stored: int) -> DataFrame:
+        return faulty.where(f"wrong_{key}").selectExpr(
+            FACTS.key,
+            f"'{key}' AS column_name",
+            f"{key} AS old_key",
+            f"""CASE WHEN right_{key} IS NULL THEN 'cleared' WHEN right_{key} > {last_stored} THEN 'member_added'
+                ELSE 'relinked' END AS action""",
+            f"IF(right_{key} <= {last_stored}, right_{key}, NULL) AS stored_key",
+        )
+
+    return union_all(changes(dimension.key, last_stored) for dimension, last_stored in last_keys.items())
+
+
+def _faulty_facts(warehouse: Warehouse) -> DataFrame:
+    """The facts with a dimension key to mend, and a flag ``wrong_<key>`` for each of the five."""
+
+    def member(dimension) -> Column:
+        return F.when(F.col(dimension.natural_key[0]).isNotNull(), F.struct(*dimension.natural_key))
+
+    named = natural_keys(warehouse.read(SILVER)).select(
+        F.col("id").alias("source_id"), F.struct(*(member(each).alias(each.key) for each in DIMENSIONS)).alias("named")
+    )
+    facts, flags = materialize(lookup(warehouse.read(FACTS), named, ["source_id"], spread=FACTS.key)), []
+    for dimension in DIMENSIONS:
+        key, found, wanted = F.col(dimension.key), F.col("found"), F.col("named")[dimension.key]
+        members = warehouse.read(dimension.table).select(key, F.struct(*dimension.natural_key).alias("found"))
+        is_wrong = (key.isNotNull() & found.isNull()) | (F.col("named").isNotNull() & ~found.eqNullSafe(wanted))
+        flags.append(f"wrong_{dimension.key}")
+        facts = lookup(facts, members, [dimension.key], spread=FACTS.key).withColumn(flags[-1], is_wrong).drop("found")
+    return facts.where(" OR ".join(flags)).drop("named")
+
+
 def _merge_locations(warehouse: Warehouse, locations: DataFrame, facts: DataFrame) -> DataFrame:
     merged = materialize(surplus_rows(locations, LOCATION_KEY, DIM_LOCATION.key))
 
-    warehouse.replace(FACTS, redirect(facts, DIM_LOCATION.key, merged, spread=FACTS.key).orderBy(FACTS.key))
+    warehouse.replace(FACTS, redirect(facts, DIM_LOCATION.key, merged, FACTS.key).repartitionByRange(FACTS.key))
     warehouse.replace(DIM_LOCATION, without_surplus(locations, DIM_LOCATION.key, merged))
     moved = facts.groupBy(F.col(DIM_LOCATION.key).alias("removed_key")).agg(
         F.count("*").alias("facts"), F.sum("mortos").alias("mortos")

@@ -3,13 +3,32 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 
 from milepost.operators.joins import lookup
 from milepost.operators.shaping import sums_of
-from milepost.schema import DIM_LOCATION, FACTS, TableSpec
-from milepost.sources.tables import Tables
+from milepost.schema import DIM_DATE, DIM_LOCATION, FACTS, TableSpec
+from milepost.sources.tables import UNDATED, Tables, Warehouse
+
+
+def read_dates(warehouse: Warehouse, spec: TableSpec, first: date | None = None, last: date | None = None) -> DataFrame:
+    """The rows of silver or of the facts with an accident date in a range, both ends included.
+
+    The files of other years are not touched. Only a range without any bound has the undated facts.
+    """
+    if not spec.by_year:
+        raise ValueError(f"{spec.name} is not stored by accident year")
+    if first is None and last is None:
+        return warehouse.read(spec)
+    first, last = first or date.min, last or date.max
+    rows = warehouse.read_years(spec, lambda year: year != UNDATED and first.year <= int(year) <= last.year)
+    in_range = f"BETWEEN DATE '{first}' AND DATE '{last}'"
+    if spec is not FACTS:
+        return rows.where(f"data_inversa {in_range}")
+    days = warehouse.read(DIM_DATE).where(f"data_completa {in_range}").select(DIM_DATE.key)
+    return lookup(rows, days, [DIM_DATE.key], spread=FACTS.key, how="left_semi").select(*FACTS.columns)
 
 
 def with_attributes(

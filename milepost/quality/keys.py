@@ -1,4 +1,4 @@
-"""Key constraints as checks, since Parquet tables don't enforce them."""
+"""Key and null constraints as checks, since Parquet tables don't enforce them."""
 
 from __future__ import annotations
 
@@ -9,12 +9,25 @@ from pyspark.sql import functions as F
 
 from milepost.operators.shaping import union_all
 from milepost.plans.dimensions import DIMENSIONS
-from milepost.schema import BASE_TABLES, DIMENSION_TABLES, FACTS, SILVER
+from milepost.schema import (
+    BASE_TABLES,
+    BRONZE,
+    DIM_CAUSE,
+    DIM_DATE,
+    DIM_TYPE,
+    DIMENSION_TABLES,
+    FACTS,
+    SILVER,
+    TableSpec,
+)
 from milepost.sources.tables import Tables
 
 # Each column of the fact table that points at another table's key.
 FOREIGN_KEYS = {**{dimension.key: dimension for dimension in DIMENSION_TABLES}, "source_id": SILVER}
 
+# The columns that must never be null, beside each table's key.
+MANDATORY = {BRONZE: "raw_data", DIM_DATE: "data_completa", DIM_CAUSE: "causa_acidente", DIM_TYPE: "tipo_acidente"}
+
 
 def uniqueness(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row that tells how often the key repeats. Null equals null."""
@@ -70,3 +83,20 @@ def foreign_key_checks(tables: Tables) -> DataFrame:
         )
         for column, parent in FOREIGN_KEYS.items()
     )
+
+
+def null_checks(tables: Tables) -> DataFrame:
+    """The nulls in every column of the eight tables, in one scan of each. Only a required column can fail."""
+
+    def of_table(spec: TableSpec) -> DataFrame:
+        findings = (
+            f"""named_struct(
+                'column_name', '{name}', 'required', {name in (spec.key, MANDATORY.get(spec))},
+                'checked_rows', count(*), 'null_rows', count_if({name} IS NULL),
+                'first_null_key', min(IF({name} IS NULL, {spec.key}, NULL)))"""
+            for name in spec.columns
+        )
+        totals = tables.read(spec).selectExpr(f"array({', '.join(findings)}) AS findings")
+        return totals.selectExpr(f"'{spec.name}' AS table_name", "inline(findings)")
+
+    return union_all(map(of_table, BASE_TABLES)).selectExpr("*", "NOT required OR null_rows = 0 AS passed")

@@ -28,6 +28,11 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return keys.foreign_key_checks(tables_at(spark, data_dir))
 
 
+def check_not_null_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nulls in every column, and whether the mandatory ones have none."""
+    return keys.null_checks(tables_at(spark, data_dir))
+
+
 def audit_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Short lines, long lines and header drift in each landed file."""
     return audits.landed_file_audit(tables_at(spark, data_dir).read(CSV_LINES))

@@ -55,7 +55,8 @@ class TableSpec:
     """Name and column types of a table.
 
     ``lineage`` columns are stored next to the public ones so that a rerun can tell what it has
-    already written. Readers only see them when they ask for them.
+    already written. Readers only see them when they ask for them. The highest value of each ``rising``
+    column is noted with every write, and a ``by_year`` table has a folder per accident year.
     """
 
     layer: str
@@ -64,6 +65,8 @@ class TableSpec:
     lineage: Mapping[str, str] = field(default_factory=dict)
     defaults: Mapping[str, str] = field(default_factory=dict)
     write_options: Mapping[str, str] = field(default_factory=dict)
+    rising: tuple[str, ...] = ()
+    by_year: bool = False
 
     @property
     def key(self) -> str:
@@ -91,16 +94,19 @@ BRONZE = TableSpec(
     "bronze",
     "acidentes_raw",
     {"id": "bigint", "raw_data": "string", "source_file": "string", "ingested_at": "timestamp"},
-    lineage={"row_ordinal": "bigint"},
+    lineage={"row_ordinal": "bigint", "edition": "int"},
     defaults={"ingested_at": "current_timestamp()"},
+    rising=("id",),
 )
 
 SILVER = TableSpec(
     "silver",
     "acidentes",
     {"id": "bigint", **ACCIDENT_FIELDS, "processed_at": "timestamp"},
-    lineage={"message_id": "bigint", "record_no": "int"},
+    lineage={"producer": "string", "message_id": "bigint", "record_no": "int"},
     defaults={"processed_at": "current_timestamp()"},
+    rising=("id", "message_id"),
+    by_year=True,
 )
 
 DIM_DATE = TableSpec(
@@ -119,23 +125,31 @@ DIM_DATE = TableSpec(
         "dia_semana_nome": "string",
         "fim_de_semana": "boolean",
     },
+    rising=("sk_tempo",),
 )
 DIM_LOCATION = TableSpec(
-    "gold", "dim_localizacao", {"sk_localizacao": "bigint", **accident_fields(*LOCATION_KEY, *LOCATION_ATTRIBUTES)}
+    "gold",
+    "dim_localizacao",
+    {"sk_localizacao": "bigint", **accident_fields(*LOCATION_KEY, *LOCATION_ATTRIBUTES)},
+    rising=("sk_localizacao",),
 )
 DIM_CAUSE = TableSpec(
     "gold",
     "dim_causa",
     {"sk_causa": "bigint", "causa_acidente": "string", "categoria_causa": "string"},
     defaults={"categoria_causa": "NULL"},
+    rising=("sk_causa",),
 )
 DIM_TYPE = TableSpec(
     "gold",
     "dim_tipo_acidente",
     {"sk_tipo": "bigint", "tipo_acidente": "string", "classificacao": "string"},
     defaults={"classificacao": "NULL"},
+    rising=("sk_tipo",),
+)
+DIM_CONDITION = TableSpec(
+    "gold", "dim_condicao", {"sk_condicao": "bigint", **accident_fields(*CONDITIONS)}, rising=("sk_condicao",)
 )
-DIM_CONDITION = TableSpec("gold", "dim_condicao", {"sk_condicao": "bigint", **accident_fields(*CONDITIONS)})
 DIMENSION_TABLES = (DIM_DATE, DIM_LOCATION, DIM_CAUSE, DIM_TYPE, DIM_CONDITION)
 
 FACTS = TableSpec(
@@ -149,6 +163,8 @@ FACTS = TableSpec(
         "loaded_at": "timestamp",
     },
     defaults={**dict.fromkeys(MEASURES, "0"), "loaded_at": "current_timestamp()"},
+    rising=("sk_acidente", "source_id", *(dimension.key for dimension in DIMENSION_TABLES)),
+    by_year=True,
 )
 STAR_TABLES = (FACTS, *DIMENSION_TABLES)
 BASE_TABLES = (BRONZE, SILVER, *STAR_TABLES)
@@ -197,14 +213,30 @@ QUEUE = TableSpec(
 INGESTED_FILES = TableSpec(
     "operations",
     "ingested_files",
-    {"source_file": "string", "last_ordinal": "bigint", "size_when_complete": "bigint", "ingested_at": "timestamp"},
+    {
+        "source_file": "string",
+        "edition": "int",
+        "last_ordinal": "bigint",
+        "complete": "boolean",
+        "stamp": "string",
+        "ingested_at": "timestamp",
+    },
     defaults={"ingested_at": "current_timestamp()"},
+    rising=("edition",),
+)
+WITHDRAWN = TableSpec(
+    "operations",
+    "withdrawn_records",
+    {"id": "bigint", "reason": "string", "withdrawn_at": "timestamp"},
+    defaults={"withdrawn_at": "current_timestamp()"},
+    rising=("id",),
 )
 RECEIPTS = TableSpec(
     "operations",
     "consumed_messages",
-    {"message_id": "bigint", "status": "string", "run_id": "bigint", "consumed_at": "timestamp"},
+    {"message_id": "bigint", "producer": "string", "status": "string", "run_id": "bigint", "consumed_at": "timestamp"},
     defaults={"consumed_at": "current_timestamp()"},
+    rising=("message_id",),
 )
 REJECTS = TableSpec(
     "operations",
@@ -217,6 +249,7 @@ REJECTS = TableSpec(
         "body": "string",
     },
     write_options=_MESSAGE_ROW_GROUPS,
+    rising=("message_id",),
 )
 RUN_LEDGER = TableSpec(
     "operations",

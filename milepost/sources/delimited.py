@@ -10,17 +10,20 @@ numbers lines within a split as it reads them, and adds the count of the splits
 
 from __future__ import annotations
 
+import codecs
 from collections.abc import Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from milepost.functions.fields import decode_line, field_count, field_names, field_values, split_line
+from milepost.functions.fields import ENCODING, decode_line, field_count, field_names, field_values, split_line
 from milepost.functions.tasks import place_in_task, task_number
 from milepost.operators.shaping import compute_once
 from milepost.operators.sizing import broadcast_limit
-from milepost.sources.filesystem import path_of
+from milepost.sources.filesystem import PARALLEL_CALLS, FileSystem, path_of
 from milepost.sources.landing import LandedFile
 from milepost.sources.scratch import materialize_with_totals
 from milepost.sources.tables import local_rows
@@ -41,12 +44,12 @@ class DelimitedFiles:
 
     def __init__(self, spark: SparkSession, files: Sequence[LandedFile]) -> None:
         pieces = [
-            {"uri": uri, "source_file": file.name, "piece_no": piece_no}
-            for file in files
+            {"uri": uri, "source_file": file.name, "piece_no": piece_no, "mark": mark}
+            for file, mark in zip(files, _byte_order_marks(spark, files))
             for piece_no, uri in enumerate(file.pieces)
         ]
         self._lines = _scan(spark, [piece["uri"] for piece in pieces])
-        owners = local_rows(spark, pieces, "uri string, source_file string, piece_no int")
+        owners = local_rows(spark, pieces, "uri string, source_file string, piece_no int, mark string")
         self._splits, totals = materialize_with_totals(_describe_splits(self._lines, owners), size=F.expr(_SIZE))
         self._splits_fit_broadcast = totals["size"] <= broadcast_limit(spark)
 
@@ -110,6 +113,18 @@ def open_files(spark: SparkSession, files: Sequence[LandedFile]) -> Iterator[Del
             spark.conf.unset(_SPLIT_COUNT_SETTING)
 
 
+def _byte_order_marks(spark: SparkSession, files: Sequence[LandedFile]) -> list[str]:
+    """What the text reader drops from each file's header: three bytes that are characters in Latin-1."""
+    store = FileSystem(spark, unquote(files[0].pieces[0]))
+
+    def mark(file: LandedFile) -> str:
+        start = store.read_start(unquote(file.pieces[0]), len(codecs.BOM_UTF8) + 1)
+        return codecs.BOM_UTF8.decode(ENCODING) if start[:-1] == codecs.BOM_UTF8 and start[-1] not in b"\r\n" else ""
+
+    with ThreadPoolExecutor(PARALLEL_CALLS) as pool:
+        return list(pool.map(mark, files))
+
+
 def _scan(spark: SparkSession, uris: Sequence[str]) -> DataFrame:
     return (
         spark.read.text([path_of(uri) for uri in uris])
@@ -131,7 +146,7 @@ def _describe_splits(lines: DataFrame, owners: DataFrame) -> DataFrame:
         F.min("position").alias("position"),
         F.min_by("line", "position").alias("line"),
     )
-    header = F.first("line").over(in_file.orderBy("piece_no", "split_start", "position"))
+    header = F.concat("mark", F.first("line").over(in_file.orderBy("piece_no", "split_start", "position")))
     kept = F.when(F.col("width") <= field_count(F.col("header")), F.col("lines")).otherwise(0)
     return (
         by_width.join(owners, "uri")

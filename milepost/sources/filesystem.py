@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import re
+from contextlib import closing
 from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
+# Calls that are made per file go out this many at a time, as each mostly waits for the store.
+PARALLEL_CALLS = 8
+
 
 def escape_glob(path: str) -> str:
     """Make a path safe to hand to a Spark reader, which treats paths as patterns."""
@@ -38,6 +42,19 @@ class FileSystem:
             return []
         return sorted(status.getPath().getName() for status in self._hadoop.listStatus(self._path(folder)))
 
+    def count_files(self, folder: str) -> int:
+        """The files below a folder, at any depth. None is opened."""
+        return self._hadoop.getContentSummary(self._path(folder)).getFileCount() if self.exists(folder) else 0
+
+    def read_start(self, path: str, size: int = 2**24) -> bytes:
+        """The first bytes of a file; by default enough for all of a small one."""
+        with closing(self._hadoop.open(self._path(path))) as stream:
+            return bytes(stream.readNBytes(size))
+
+    def write_text(self, path: str, text: str) -> None:
+        with closing(self._hadoop.create(self._path(path), True)) as stream:
+            stream.write(text.encode())
+
     def make_folder(self, path: str) -> None:
         self._hadoop.mkdirs(self._path(path))
 

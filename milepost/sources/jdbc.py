@@ -3,17 +3,30 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from contextlib import closing
+from dataclasses import dataclass, field, replace
+from typing import NamedTuple
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from milepost.operators.joins import absent_from
 from milepost.session import is_local
 from milepost.sources.filesystem import FileSystem
-from milepost.sources.scratch import new_folder
+from milepost.sources.scratch import materialize, new_folder, scratch_scope
 
 URL_SETTING = "spark.milepost.jdbc.url"
 
 
+class Extent(NamedTuple):
+    """A table's number of rows, and its lowest and highest key if it has any."""
+
+    rows: int
+    lowest: int | None
+    highest: int | None
+
+
 @dataclass(frozen=True)
 class Database:
     """A database that is written at ``write_url`` and read at ``read_url``, such as a replica's.
@@ -54,21 +67,49 @@ class Database:
         return cls(f"jdbc:derby:{storage}:{path};create=true")
 
     def append(self, table: str, rows: DataFrame, key: str) -> None:
-        """Insert rows in batches, creating the table if it is absent.
+        """Insert the rows whose key the table lacks, in batches. An absent table is created with that primary key.
 
-        Each task commits once, so a task that dies leaves nothing behind. One that dies between its
-        commit and its report is run again; ``read`` can drop the copies that this leaves.
+        Each task commits once. If one dies between its commit and its report, the primary key fails
+        its second attempt, and the write goes on with the rows that are still missing.
         """
+        # A replica may lag, and rows that it still lacks would be inserted again.
+        spark, primary = rows.sparkSession, replace(self, read_url=None)
         options = {**self.properties, "batchsize": str(self.batch_size)}
-        rows.repartition(self.connections, key).write.jdbc(self.write_url, table, "append", options)
-
-    def read(self, spark: SparkSession, table: str, key: str, unique: bool = False) -> DataFrame:
-        """Read the whole table in parallel slices of an integer key.
-
-        With ``unique``, a key that was inserted more than once is returned once.
-        """
+        self._create(table, rows, key)
+        while True:
+            before = primary.extent(spark, table, key).rows
+            with scratch_scope(spark):
+                stored = materialize(primary.read(spark, table, key).select(key)) if before else rows.limit(0)
+                missing = absent_from(rows, stored, [key]).repartitionByRange(self.connections, key)
+                try:
+                    return missing.sortWithinPartitions(key).write.jdbc(self.write_url, table, "append", options)
+                except Py4JJavaError:
+                    if primary.extent(spark, table, key).rows == before:
+                        raise
+
+    def extent(self, spark: SparkSession, table: str, key: str) -> Extent:
+        """Counted by the database itself."""
+        totals = f'(SELECT count(*) AS total, min("{key}") AS lowest, max("{key}") AS highest FROM {table}) extent'
+        url = self.read_url or self.write_url
+        return Extent(*spark.read.jdbc(url, totals, properties=dict(self.properties)).first())
+
+    def read(self, spark: SparkSession, table: str, key: str, between: tuple[int, int] | None = None) -> DataFrame:
+        """Read the table as it is stored, or a range of its integer key, in parallel slices."""
         url, options = self.read_url or self.write_url, {**self.properties, "fetchsize": str(self.batch_size)}
-        extent = f'(SELECT min("{key}") AS lowest, max("{key}") AS highest FROM {table}) extent'
-        lowest, highest = spark.read.jdbc(url, extent, properties=options).first()
+        lowest, highest = between or self.extent(spark, table, key)[1:]
         rows = spark.read.jdbc(url, table, key, lowest or 0, highest or 0, self.connections, properties=options)
-        return rows.dropDuplicates([key]) if unique else rows
+        return rows.where(rows[key].between(*between)) if between else rows
+
+    def _create(self, table: str, rows: DataFrame, key: str) -> None:
+        try:
+            rows.limit(0).write.jdbc(self.write_url, table, "errorifexists", dict(self.properties))
+        except AnalysisException as error:
+            if "already exists" in str(error):
+                return
+            raise
+        jvm = rows.sparkSession._jvm
+        properties = jvm.java.util.Properties()
+        properties.update(self.properties)
+        with closing(jvm.java.sql.DriverManager.getConnection(self.write_url, properties)) as connection:
+            for change in (f'ALTER COLUMN "{key}" SET NOT NULL', f'ADD PRIMARY KEY ("{key}")'):
+                connection.createStatement().execute(f"ALTER TABLE {table} {change}")

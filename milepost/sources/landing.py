@@ -9,49 +9,47 @@ from __future__ import annotations
 import hashlib
 import re
 import uuid
-from collections import defaultdict
 from collections.abc import Iterable
-from dataclasses import dataclass
-from urllib.parse import unquote, urlsplit
+from concurrent.futures import ThreadPoolExecutor
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from milepost.sources.filesystem import FileSystem, escape_glob
+from milepost.sources.filesystem import PARALLEL_CALLS, FileSystem, escape_glob
 
-_YEARLY_NAME = re.compile(r"(?:.*/)?acidentes_([0-9]{4})\.csv", re.DOTALL)
-_PIECE = re.compile(r"(.+)/part-(\d+)[^/]*")
+_YEARLY_NAME = r"(?:\A|/)acidentes_([0-9]{4})\.csv\z"
+_PIECE = r"(?<=[^/])/part-(\d+)[^/]*\z"
+_ENCODED_NAME = r"\A%(?:[A-Za-z0-9]|%[0-9A-F]{2})*+\z"
 _PORTABLE_NAME = re.compile(r"(?:[A-Za-z0-9][\w -]*/)*(?!part-\d)[A-Za-z0-9][\w .-]*\.csv", re.ASCII)
+_SCHEME_AND_HOST = r"^[^:]+:(//[^/]*)?"
 _LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_LISTED = ("_metadata.file_path AS uri", "length")
+_LISTED = ("_metadata.file_path AS uri", "length", "unix_millis(modificationTime) AS modified")
 
 
-@dataclass(frozen=True)
-class LandedFile:
-    """A delivered file: its path below the landing folder, and the URIs of its pieces in order."""
+class LandedFile(NamedTuple):
+    """A delivered file: its path below the landing folder, and the URIs of its pieces in order.
+
+    ``year`` is that of a name like ``acidentes_2022.csv``. The ``stamp`` changes when the file is written again.
+    """
 
     name: str
-    pieces: tuple[str, ...]
+    pieces: list[str]
     size: int
+    stamp: str
+    year: str | None
 
-    @property
-    def year(self) -> str | None:
-        """The year in a name like ``acidentes_2022.csv``."""
-        yearly = _YEARLY_NAME.fullmatch(self.name)
-        return yearly[1] if yearly else None
 
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """A row like :class:`LandedFile` for every file below the folder, zero-byte ones included. None is opened."""
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    listing = reader.load([escape_glob(folder)] if FileSystem(spark, folder).exists(folder) else [])
 
-def list_files(spark: SparkSession, folder: str) -> list[LandedFile]:
-    """Every file below the folder, zero-byte ones included, in name order. None is opened."""
-    if not FileSystem(spark, folder).exists(folder):
-        return []
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(escape_glob(folder))
-    files = {file.name: file for file in listed_files(listing.selectExpr(*_LISTED), folder)}
-    root = _root_path(spark, folder)
-    for uri in listing.inputFiles():
-        name, _ = _locate(uri, root)
-        files.setdefault(name, LandedFile(name, (), 0))
-    return [files[name] for name in sorted(files)]
+    # A scan has no row for a zero-byte file, but the index that it is planned from has its name.
+    uris = spark._jvm.scala.Predef.genericWrapArray(listing._jdf.inputFiles()).toList()
+    indexed = spark._jsparkSession.createDataset(uris, getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING())
+    names_only = DataFrame(indexed.toDF(), spark).selectExpr("value", "0L", "0L")
+    return listed_files(listing.selectExpr(*_LISTED).union(names_only), folder)
 
 
 def watch_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,17 +60,21 @@ def watch_files(spark: SparkSession, folder: str) -> DataFrame:
     return reader.option("maxFileAge", "36500d").load(escape_glob(folder)).selectExpr(*_LISTED)
 
 
-def listed_files(listing: DataFrame, folder: str) -> list[LandedFile]:
-    """Assemble files from a listing of their pieces, which is no larger than Spark's own file index."""
-    root = _root_path(listing.sparkSession, folder)
-    pieces = defaultdict(list)
-    for uri, length in listing.collect():
-        name, piece_no = _locate(uri, root)
-        pieces[name].append((piece_no, uri, length))
-    return [
-        LandedFile(name, tuple(uri for _, uri, _ in sorted(found)), sum(length for _, _, length in found))
-        for name, found in sorted(pieces.items())
-    ]
+def listed_files(listing: DataFrame, folder: str) -> DataFrame:
+    """Assemble the rows of :func:`list_files` from a listing of the files' pieces."""
+    root = re.sub(_SCHEME_AND_HOST, "", FileSystem(listing.sparkSession, folder).qualified(folder)).rstrip("/")
+    path = F.url_decode(F.replace(F.regexp_replace("uri", _SCHEME_AND_HOST, ""), F.lit("+"), F.lit("%2B")))
+    pieces = listing.withColumn("stored", F.substr(path, F.lit(len(root) + 2)))
+    piece = F.struct(F.regexp_extract("stored", _PIECE, 1).try_cast("bigint").alias("piece_no"), "uri")
+    return (
+        pieces.groupBy(_given_name(F.regexp_replace("stored", _PIECE, "")).alias("name"))
+        .agg(
+            F.sort_array(F.collect_list(F.when(F.col("length") > 0, piece)))["uri"].alias("pieces"),
+            F.sum("length").alias("size"),
+            F.expr("concat(sum(length), ' bytes at ', max(modified)) AS stamp"),
+        )
+        .withColumn("year", F.nullif(F.regexp_extract("name", _YEARLY_NAME, 1), F.lit("")))
+    )
 
 
 class Delivery:
@@ -98,14 +100,17 @@ class Delivery:
 
     def land(self, names: Iterable[str] | None = None) -> None:
         """Make the named files, or all of them, appear in the landing folder, each in one step."""
-        for name in self.names if names is None else names:
-            staged = f"{self._staging}/file={hashlib.sha1(name.encode()).hexdigest()}"
-            target = f"{self._folder}/{_stored_name(name)}"
-            pieces = [piece for piece in self._files.names_in(staged) if piece.startswith("part-")]
-            if pieces:
-                self._files.move(f"{staged}/{pieces[0]}" if len(pieces) == 1 else staged, target)
-            else:
-                self._files.create_empty(target)
+        with ThreadPoolExecutor(PARALLEL_CALLS) as pool:
+            list(pool.map(self._land_one, self.names if names is None else names))
+
+    def _land_one(self, name: str) -> None:
+        staged = f"{self._staging}/file={hashlib.sha1(name.encode()).hexdigest()}"
+        target = f"{self._folder}/{_stored_name(name)}"
+        pieces = [piece for piece in self._files.names_in(staged) if piece.startswith("part-")]
+        if pieces:
+            self._files.move(f"{staged}/{pieces[0]}" if len(pieces) == 1 else staged, target)
+        else:
+            self._files.create_empty(target)
 
 
 def _stored_name(name: str) -> str:
@@ -115,14 +120,6 @@ def _stored_name(name: str) -> str:
     return "%" + re.sub(rb"[^A-Za-z0-9]", lambda byte: b"%%%02X" % byte[0][0], name.encode()).decode()
 
 
-def _root_path(spark: SparkSession, folder: str) -> str:
-    return re.sub(r"^[^:]+:(//[^/]*)?", "", FileSystem(spark, folder).qualified(folder)).rstrip("/") + "/"
-
-
-def _locate(uri: str, root: str) -> tuple[str, int]:
-    """The name of the landed file that a listed URI belongs to, and its place among the pieces."""
-    stored, piece_no = unquote(urlsplit(uri).path).removeprefix(root), 0
-    if piece := _PIECE.fullmatch(stored):
-        stored, piece_no = piece[1], int(piece[2])
-    decoded = unquote(stored[1:])
-    return decoded if _stored_name(decoded) == stored else stored, piece_no
+def _given_name(stored: Column) -> Column:
+    """The reverse of :func:`_stored_name`."""
+    return F.coalesce(F.when(stored.rlike(_ENCODED_NAME), F.try_url_decode(F.substr(stored, F.lit(2)))), stored)

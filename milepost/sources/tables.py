@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import json
+import math
 import re
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
-from functools import partial, reduce
-from typing import Protocol
+from functools import partial
+from typing import NamedTuple, Protocol
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -15,13 +18,20 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from milepost.concurrency import run_together
-from milepost.schema import LAYERS, TableSpec
+from milepost.operators.joins import lookup
+from milepost.operators.sizing import estimated_bytes
+from milepost.schema import DIM_DATE, FACTS, LAYERS, TableSpec
 from milepost.sources.filesystem import FileSystem, escape_glob
 from milepost.sources.scratch import new_folder
 
+# The column that names the folders of a table that is stored by year. It isn't part of the table.
+ACCIDENT_YEAR, UNDATED = "accident_year", "undated"
+
+COMPACTED_FILE_BYTES = 256 * 2**20
+
 _VERSION = re.compile(r"v\d{9}")
 _FIRST_VERSION = "v000000000"
-_PUBLISHED = "_PUBLISHED"
+_PUBLISHED, _DESCRIPTION, _HIGHEST, _APPENDED = "_PUBLISHED", "_version.json", "_highest.json", "appended"
 
 # A stream works through a backlog in batches of at most this many files, and notes its progress after each.
 FILES_PER_BATCH = 10_000
@@ -37,18 +47,19 @@ class Tables(Protocol):
     """Anything that tables can be read from."""
 
     spark: SparkSession
+    root: str
 
     def exists(self, spec: TableSpec) -> bool:
         """Whether the table has been created."""
 
-    def version(self, spec: TableSpec) -> str:
-        """A name that stays the same as long as the table is only appended to."""
+    def history(self, spec: TableSpec) -> list[str]:
+        """The table's versions since its rows were last changed other than by appends, oldest first."""
 
     def read(self, spec: TableSpec, lineage: bool = False) -> DataFrame:
         """The table's public columns, and with ``lineage`` also those that reruns rely on."""
 
-    def stream(self, spec: TableSpec, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-        """The table as a stream, lineage columns included."""
+    def stream(self, spec: TableSpec, since: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+        """The rows of a version in the table's history, and all appended later, lineage columns included."""
 
 
 def tables_at(spark: SparkSession, folder: str) -> Tables:
@@ -59,8 +70,9 @@ def tables_at(spark: SparkSession, folder: str) -> Tables:
 
 
 def _file_stream(spark: SparkSession, pattern: str, spec: TableSpec, files_per_batch: int) -> DataFrame:
-    reader = spark.readStream.schema(spec.ddl(lineage=True))
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+    # Copied files often keep an old modification time, and must not be skipped for it.
+    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d", "recursiveFileLookup": True}
+    return spark.readStream.schema(spec.ddl(lineage=True)).options(**options).parquet(pattern)
 
 
 @dataclass(frozen=True)
@@ -70,21 +82,45 @@ class Export:
     spark: SparkSession
     folder: str
 
+    @property
+    def root(self) -> str:
+        return FileSystem(self.spark, self.folder).qualified(self.folder)
+
     def exists(self, spec: TableSpec) -> bool:
         return FileSystem(self.spark, self.folder).exists(f"{self.folder}/{spec.name}.parquet")
 
-    def version(self, spec: TableSpec) -> str:
-        return _FIRST_VERSION
+    def history(self, spec: TableSpec) -> list[str]:
+        return [_FIRST_VERSION]
 
     def read(self, spec: TableSpec, lineage: bool = False) -> DataFrame:
         return self.spark.read.schema(spec.ddl(lineage)).parquet(f"{escape_glob(self.folder)}/{spec.name}.parquet")
 
-    def stream(self, spec: TableSpec, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    def stream(self, spec: TableSpec, since: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
         # A file stream refuses the path of a single file, but accepts a pattern that matches one.
         pattern = f"{escape_glob(self.folder)}/{{{spec.name}.parquet}}"
         return _file_stream(self.spark, pattern, spec, files_per_batch)
 
 
+class Compaction(NamedTuple):
+    """How many data files a table had before it was compacted, and has now."""
+
+    files_before: int
+    files_after: int
+
+
+class _Version(NamedTuple):
+    """A version's own folder, the older year folders that it ``inherits``, and whether it only ``repacks`` rows."""
+
+    name: str
+    inherits: Sequence[str] = ()
+    repacks: bool = False
+
+    @property
+    def appends(self) -> str:
+        """Appends lie apart from repacked rows, so that a stream that has seen those can read just them."""
+        return f"{self.name}/{_APPENDED}" if self.repacks else self.name
+
+
 class Warehouse:
     """Parquet tables under ``<root>/<layer>/<table>/<version>``, for one writer and many readers.
 
@@ -96,6 +132,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self._files = FileSystem(spark, root)
+        self._published: dict[str, _Version] = {}
         self.root = self._files.qualified(root)
 
     @classmethod
@@ -110,16 +147,21 @@ class Warehouse:
         warehouse.append_all({spec: source.read(spec) for spec in specs})
         return warehouse
 
+    def history(self, spec: TableSpec) -> list[str]:
+        return [version.name for version in self._history(spec)]
+
     def version(self, spec: TableSpec) -> str:
-        """The name of the table's current version."""
-        folder = self._table_folder(spec)
-        newest_first = reversed(self._versions(spec))
-        published = (version for version in newest_first if self._files.exists(f"{folder}/{version}/{_PUBLISHED}"))
-        return next(published, _FIRST_VERSION)
+        """A name that stays the same as long as the table is only appended to or repacked."""
+        return self._history(spec)[0].name
 
     def location(self, spec: TableSpec) -> str:
-        """The folder of the table's current version."""
-        return f"{self._table_folder(spec)}/{self.version(spec)}"
+        """The own folder of the table's current version."""
+        return self.folders(spec)[0]
+
+    def folders(self, spec: TableSpec) -> list[str]:
+        """All folders that the table's current rows lie in."""
+        current = self._history(spec)[-1]
+        return [f"{self._table_folder(spec)}/{folder}" for folder in (current.name, *current.inherits)]
 
     def exists(self, spec: TableSpec) -> bool:
         return self._files.exists(self.location(spec))
@@ -130,66 +172,203 @@ class Warehouse:
         self._files.make_folder(location)
         return location
 
-    def progress_folder(self, job: str, source_version: str = _FIRST_VERSION) -> str:
-        """Where a streaming job keeps its checkpoint. With a new version of its source it starts anew."""
-        return f"{self.root}/progress/{job}/{source_version}"
-
     def read(self, spec: TableSpec, lineage: bool = False) -> DataFrame:
         """The rows stored right now. Later writes don't change the returned DataFrame."""
-        location = self.location(spec)
-        if self._files.exists(location):
-            return self.spark.read.schema(spec.ddl(lineage)).parquet(escape_glob(location))
-        columns = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in spec.types(lineage).items())
-        return self.spark.sql(f"SELECT {columns} WHERE false")
-
-    def stream(self, spec: TableSpec, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-        """The table's rows, and those appended later, as a stream. Lineage columns are included."""
-        return _file_stream(self.spark, escape_glob(self.create(spec)), spec, files_per_batch)
+        folders = self.folders(spec)
+        return self._scan(spec, map(escape_glob, folders) if self._files.exists(folders[0]) else [], lineage)
+
+    def read_years(self, spec: TableSpec, wanted: Callable[[str], bool], lineage: bool = False) -> DataFrame:
+        """At least the rows of the wanted years, which are asked for by the names of their folders."""
+        parts = [part for part, year in self._parts(spec).items() if not year or wanted(year)]
+        return self._scan(spec, (self._pattern(spec, part) for part in parts), lineage)
+
+    def read_between(self, spec: TableSpec, column: str, low: int, high: int) -> DataFrame:
+        """The rows, with lineage, whose rising column lies in a range. One above all stored values opens no file."""
+        if low > self.highest(spec).get(column, low - 1):
+            return self._scan(spec, [], lineage=True)
+        return self.read(spec, lineage=True).where(F.col(column).between(low, high))
+
+    def stream(self, spec: TableSpec, since: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+        self.create(spec)
+        first, *later = (version for version in self._history(spec) if version.name >= since)
+        folders = ",".join([first.name, *first.inherits, *(version.appends for version in later)])
+        return _file_stream(self.spark, self._pattern(spec, f"{{{folders}}}"), spec, files_per_batch)
 
     def append(self, spec: TableSpec, rows: DataFrame) -> int:
         """Add rows to the table and return their number."""
-        return self._write(spec, rows, self.location(spec))
+        highest = self.highest(spec)
+        written, highest = self._write(spec, rows, self._history(spec)[-1].appends, highest)
+        self._note_highest(spec, highest)
+        return written
+
+    def append_all(self, tables: Mapping[TableSpec, DataFrame]) -> list[int]:
+        """Append to several tables side by side."""
+        if FACTS in tables and DIM_DATE in tables:
+            calendar = self.read(DIM_DATE).unionByName(_conform(DIM_DATE, tables[DIM_DATE]))
+            tables = {**tables, FACTS: _with_year_of_day(tables[FACTS], calendar)}
+        return run_together(self.spark, [partial(self.append, spec, rows) for spec, rows in tables.items()])
 
     def replace(self, spec: TableSpec, rows: DataFrame) -> int:
-        """Publish rows as the table's next version and return their number."""
-        latest = max(self._versions(spec), default=_FIRST_VERSION)
-        folder = f"{self._table_folder(spec)}/v{int(latest[1:]) + 1:09d}"
-        written = self._write(spec, rows, folder)
-        self._files.create_empty(f"{folder}/{_PUBLISHED}")
-        return written
+        """Publish rows as the table's next version and return their number. Its streams start anew."""
+        return self._publish(spec, rows)
 
     def store(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
         """Replace the table and return what is then stored."""
         self.replace(spec, rows)
         return self.read(spec)
 
-    def append_all(self, tables: Mapping[TableSpec, DataFrame]) -> list[int]:
-        """Append to several tables side by side."""
-        return run_together(self.spark, [partial(self.append, spec, rows) for spec, rows in tables.items()])
-
-    def compact(self, spec: TableSpec) -> int:
-        """Publish the table's rows anew in key order, in place of the many small files that appends leave."""
-        return self.replace(spec, self.read(spec, lineage=True).orderBy(spec.key))
+    def exchange(self, spec: TableSpec, leaving: DataFrame, arriving: DataFrame | None = None) -> None:
+        """Publish a table that is stored by year without the ``leaving`` keys, and with the ``arriving`` rows.
+
+        Only the years that lose a row are written again. If nothing changes, nothing is published.
+        """
+        parts, leaving, losing = self._parts(spec), leaving.select(spec.key), set()
+        if parts:
+            year = F.regexp_extract("_metadata.file_path", f"/{ACCIDENT_YEAR}=([^/]*)/[^/]*$", 1).alias("year")
+            found = self.read(spec).select(spec.key, year).join(leaving, spec.key, "left_semi")
+            losing = {row.year for row in found.select("year").distinct().collect()}
+        if not losing and arriving is None:
+            return
+        inherited = self._to_inherit([part for part, year in parts.items() if year and year not in losing])
+        rewritten = self._scan(spec, (self._pattern(spec, part) for part in parts if part not in inherited), True)
+        rows = rewritten.join(leaving, spec.key, "left_anti")
+        if arriving is not None:
+            rows = rows.unionByName(_conform(spec, arriving))
+        self._publish(spec, self._with_year(spec, rows).repartitionByRange(spec.key), inherits=inherited)
+
+    def repack(self, spec: TableSpec, rows: DataFrame) -> int:
+        """Publish the table's rows, or those that are still needed, in other files. Its streams carry on."""
+        return self._publish(spec, rows, repacks=True)
+
+    def compact(self, spec: TableSpec, file_bytes: int = COMPACTED_FILE_BYTES) -> Compaction:
+        """Repack the many small files that appends leave into files of up to about that size, in key order."""
+        if file_bytes < 1:
+            raise ValueError(f"file_bytes must be positive, got {file_bytes}")
+        stored = self.read(spec, lineage=True)
+        rows = self._with_year(spec, stored)
+        order = [column for column in (ACCIDENT_YEAR, spec.key) if column in rows.columns]
+        files = max(math.ceil(estimated_bytes(stored) / file_bytes), 1)
+        self.repack(spec, rows.repartitionByRange(files, *order).sortWithinPartitions(*order))
+        return Compaction(*(len(table._jdf.inputFiles()) for table in (stored, self.read(spec))))
+
+    def highest(self, spec: TableSpec) -> dict[str, int]:
+        """The highest value that each rising column has ever held, for those that have held any.
+
+        Every write leaves a note of them. The table is scanned only if its files have changed since,
+        as after a job that stopped between the two.
+        """
+        if not spec.rising:
+            return {}
+        note, path = {"state": None, "highest": {}}, f"{self._table_folder(spec)}/{_HIGHEST}"
+        if self._files.exists(path):
+            with suppress(json.JSONDecodeError):
+                note = json.loads(self._files.read_start(path))
+        if note["state"] == self._state(spec):
+            return note["highest"]
+        return _higher(note["highest"], self.read(spec, lineage=True).agg(*_maxima(spec)).first().asDict())
 
     def highest_key(self, *specs: TableSpec) -> int:
-        """The largest key in any of the tables, or 0 if they are empty."""
-        keys = [self.read(spec).selectExpr(f"{spec.key} AS key") for spec in specs if self.exists(spec)]
-        return reduce(DataFrame.union, keys).selectExpr("coalesce(max(key), 0)").collect()[0][0] if keys else 0
+        """The largest key that any of the tables has held, or 0."""
+        keys = (self.highest(spec).get(spec.key) for spec in specs)
+        return max((key for key in keys if key is not None), default=0)
 
     def _table_folder(self, spec: TableSpec) -> str:
         return f"{self.root}/{spec.layer}/{spec.name}"
 
+    def _pattern(self, spec: TableSpec, part: str) -> str:
+        return f"{escape_glob(self._table_folder(spec))}/{part}"
+
     def _versions(self, spec: TableSpec) -> list[str]:
         return [name for name in self._files.names_in(self._table_folder(spec)) if _VERSION.fullmatch(name)]
 
-    def _write(self, spec: TableSpec, rows: DataFrame, folder: str) -> int:
-        written = Observation()
-        counted = _conform(spec, rows).observe(written, F.expr("count(*) AS rows"))
-        counted.write.options(**spec.write_options).mode("append").parquet(folder)
-        return written.get["rows"]
+    def _history(self, spec: TableSpec) -> list[_Version]:
+        history = []
+        for name in reversed([name for name in self._versions(spec) if name != _FIRST_VERSION]):
+            folder = f"{self._table_folder(spec)}/{name}"
+            if folder not in self._published and self._files.exists(f"{folder}/{_PUBLISHED}"):
+                described = self._files.exists(f"{folder}/{_DESCRIPTION}")
+                description = json.loads(self._files.read_start(f"{folder}/{_DESCRIPTION}")) if described else {}
+                self._published[folder] = _Version(name, **description)
+            if version := self._published.get(folder):
+                history.insert(0, version)
+                if not version.repacks:
+                    return history
+        return [_Version(_FIRST_VERSION), *history]
+
+    def _parts(self, spec: TableSpec) -> dict[str, str]:
+        """The table's year folders with their years, and with an empty one any files that lie beside those."""
+        current = self._history(spec)[-1]
+        parts = list(current.inherits)
+        for folder in {current.name, current.appends}:
+            for name in self._files.names_in(f"{self._table_folder(spec)}/{folder}"):
+                if name.startswith(f"{ACCIDENT_YEAR}=") or name.endswith(".parquet"):
+                    parts.append(f"{folder}/{name if '=' in name else '*.parquet'}")
+        return {part: part.partition("=")[2] for part in parts}
+
+    def _to_inherit(self, unchanged: list[str]) -> list[str]:
+        return unchanged
+
+    def _scan(self, spec: TableSpec, patterns: Iterable[str], lineage: bool) -> DataFrame:
+        if patterns := list(patterns):
+            return self.spark.read.schema(spec.ddl(lineage)).parquet(*patterns, recursiveFileLookup=True)
+        columns = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in spec.types(lineage).items())
+        return self.spark.sql(f"SELECT {columns} WHERE false")
+
+    def _with_year(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
+        """Add the year to rows that are stored by it. Facts get none while the warehouse has no calendar."""
+        if not spec.by_year or ACCIDENT_YEAR in rows.columns:
+            return rows
+        if spec is not FACTS:
+            return rows.withColumn(ACCIDENT_YEAR, F.year("data_inversa"))
+        return _with_year_of_day(rows, self.read(DIM_DATE)) if self.exists(DIM_DATE) else rows
+
+    def _publish(self, spec: TableSpec, rows: DataFrame, **description) -> int:
+        latest = max(self._versions(spec), default=_FIRST_VERSION)
+        name = f"v{int(latest[1:]) + 1:09d}"
+        written, highest = self._write(spec, rows, name, self.highest(spec))
+        if description:
+            self._files.write_text(f"{self._table_folder(spec)}/{name}/{_DESCRIPTION}", json.dumps(description))
+        self._files.create_empty(f"{self._table_folder(spec)}/{name}/{_PUBLISHED}")
+        self._note_highest(spec, highest)
+        return written
+
+    def _write(self, spec: TableSpec, rows: DataFrame, folder: str, highest: dict) -> tuple[int, dict]:
+        """Returns the number of rows, and the ``highest`` values with theirs included."""
+        rows, seen = self._with_year(spec, rows), Observation()
+        years = [ACCIDENT_YEAR] if spec.by_year and ACCIDENT_YEAR in rows.columns else []
+        rows = _conform(spec, rows, *(f"coalesce(string({year}), '{UNDATED}') AS {year}" for year in years))
+        rows = rows.observe(seen, F.expr("count(*) AS _rows"), *_maxima(spec))
+        writer = rows.sortWithinPartitions(*years, spec.key).write.partitionBy(*years) if years else rows.write
+        writer.options(**spec.write_options).mode("append").parquet(f"{self._table_folder(spec)}/{folder}")
+        totals = seen.get
+        return totals.pop("_rows"), _higher(highest, totals)
+
+    def _state(self, spec: TableSpec) -> str | None:
+        """Files are only ever added to a version, so their number tells whether it has changed."""
+        name = self._history(spec)[-1].name
+        files = self._files.count_files(f"{self._table_folder(spec)}/{name}")
+        return f"{name} with {files} files" if files else None
+
+    def _note_highest(self, spec: TableSpec, highest: dict[str, int]) -> None:
+        if spec.rising:
+            note = json.dumps({"state": self._state(spec), "highest": highest})
+            self._files.write_text(f"{self._table_folder(spec)}/{_HIGHEST}", note)
+
+
+def _maxima(spec: TableSpec) -> list:
+    return [F.expr(f"max({column}) AS {column}") for column in spec.rising]
+
+
+def _higher(noted: dict[str, int], seen: dict[str, int | None]) -> dict[str, int]:
+    return noted | {column: max(value, noted.get(column, value)) for column, value in seen.items() if value is not None}
+
+
+def _with_year_of_day(facts: DataFrame, calendar: DataFrame) -> DataFrame:
+    years = calendar.select(DIM_DATE.key, F.year("data_completa").alias(ACCIDENT_YEAR))
+    return lookup(facts, years, [DIM_DATE.key], spread=FACTS.key)
 
 
-def _conform(spec: TableSpec, rows: DataFrame) -> DataFrame:
+def _conform(spec: TableSpec, rows: DataFrame, *extra: str) -> DataFrame:
     """Put columns in the table's order and types. Only lineage and defaulted ones may be absent."""
     given = set(rows.columns)
     fillers = {**dict.fromkeys(spec.lineage, "NULL"), **spec.defaults}
@@ -197,5 +376,6 @@ def _conform(spec: TableSpec, rows: DataFrame) -> DataFrame:
         *(
             f"CAST({name if name in given else fillers.get(name, name)} AS {kind}) AS {name}"
             for name, kind in spec.types(lineage=True).items()
-        )
+        ),
+        *extra,
     )

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from milepost.functions.roads import ROAD, SEGMENT, segment_start
-from milepost.operators.joins import absent_from, lookup
+from milepost.operators.joins import lookup, not_yet_stored
 from milepost.schema import DIM_LOCATION, FACTS, QUEUE, TableSpec, accident_fields
-from milepost.sources.scratch import materialize, scratch_scope
+from milepost.sources.scratch import materialize, materialize_with_totals, scratch_scope
 from milepost.sources.tables import Tables, Warehouse
-from milepost.streaming.messages import dated_records, distinct_messages
-from milepost.streaming.runner import drain
+from milepost.streaming.messages import MESSAGE_KEY, dated_records
+from milepost.streaming.readers import unseen_rows
+from milepost.streaming.runner import Subscription
 
 HOTSPOT_ALERTS = TableSpec(
     "live",
@@ -24,6 +25,8 @@ HOTSPOT_ALERTS = TableSpec(
         **accident_fields("mortos", "feridos_graves"),
         "known_fatal": "bigint",
     },
+    lineage={"producer": "string"},
+    rising=("message_id",),
 )
 
 
@@ -46,15 +49,21 @@ def raise_alerts(
     ``queue`` and ``star`` hold those tables, if the warehouse itself doesn't. Segments are judged by
     the star as it is when the run starts.
     """
-    queue = queue or warehouse
+    subscription = Subscription(warehouse, HOTSPOT_ALERTS.name, QUEUE, queue)
     with scratch_scope(warehouse.spark):
         hotspots = materialize(fatal_segments(star or warehouse, min_fatal))
 
         def alert(batch: DataFrame, _: int) -> None:
-            records = dated_records(distinct_messages(batch), (*ROAD, "km", "mortos", "feridos_graves"))
-            serious = records.where("mortos > 0 OR feridos_graves > 0").select("*", segment_start())
-            alerts = lookup(serious, hotspots, SEGMENT, spread="message_id", how="inner")
-            raised = warehouse.read(HOTSPOT_ALERTS)
-            warehouse.append(HOTSPOT_ALERTS, absent_from(alerts, raised, ["message_id", "record_no"]))
+            with unseen_rows(warehouse, HOTSPOT_ALERTS.name, QUEUE, batch, subscription.origin) as messages:
+                records = dated_records(messages, (*ROAD, "km", "mortos", "feridos_graves"), "producer")
+                serious = materialize(records.where("mortos > 0 OR feridos_graves > 0").select("*", segment_start()))
+                alerts, ids = materialize_with_totals(
+                    lookup(serious, hotspots, SEGMENT, spread="message_id", how="inner"),
+                    low=F.min("message_id"),
+                    high=F.max("message_id"),
+                )
+                if ids["low"] is not None:
+                    raised = warehouse.read_between(HOTSPOT_ALERTS, "message_id", **ids)
+                    warehouse.append(HOTSPOT_ALERTS, not_yet_stored(alerts, raised, [*MESSAGE_KEY, "record_no"]))
 
-        drain(queue.stream(QUEUE), warehouse.progress_folder(HOTSPOT_ALERTS.name, queue.version(QUEUE)), alert)
+        subscription.catch_up(alert)

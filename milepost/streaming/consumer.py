@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections import Counter
 from dataclasses import dataclass, field
+from datetime import datetime, timezone
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -15,20 +16,28 @@ from pyspark.sql import functions as F
 
 from milepost.concurrency import run_together
 from milepost.monitoring.ledger import TRANSFORM, Run, StageReport, recorded_stage
-from milepost.operators.joins import absent_from, lookup, not_yet_stored
+from milepost.operators.duplicates import first_deliveries
+from milepost.operators.joins import absent_from, not_yet_stored
 from milepost.operators.ordering import number_rows, seek
+from milepost.operators.shaping import union_all
+from milepost.operators.sizing import use_all_cores
+from milepost.plans.backups import back_up
 from milepost.plans.cleaning import IS_DATED, clean_records
-from milepost.schema import ACCIDENT_FIELDS, BRONZE, QUEUE, RECEIPTS, REJECTS, SILVER, TableSpec
+from milepost.plans.withdrawal import withdraw_superseded
+from milepost.schema import ACCIDENT_FIELDS, BRONZE, QUEUE, RECEIPTS, REJECTS, SILVER, WITHDRAWN
 from milepost.sources.scratch import materialize_with_totals, scratch_scope
 from milepost.sources.tables import FILES_PER_BATCH, Tables, Warehouse
-from milepost.streaming.messages import ERROR_TYPES, distinct_messages, judge, open_records
-from milepost.streaming.runner import drain
+from milepost.streaming.messages import ERROR_TYPES, MESSAGE_KEY, judge, open_records, with_producer
+from milepost.streaming.runner import Subscription
 
 LOADED, REJECTED = "loaded", "rejected"
 
 # Every message has exactly one such row among its opened records.
 _FIRST_OF_MESSAGE = "coalesce(record_no, 1) = 1"
 
+# A reject is known by its content, as a backlog can be inspected without naming its producer.
+_SAME_REJECT = ("message_id", "published_at", "body")
+
 
 @dataclass
 class Consumed:
@@ -49,44 +58,33 @@ def consume_queue(
     """Clean the waiting messages into silver. ``queue`` holds them, if the warehouse itself doesn't.
 
     Without a cap the queue is read as a stream until it is empty. With ``max_messages`` the run takes
-    messages in id order and ends right after that many good ones; the rest keep waiting.
+    messages in id order and ends right after that many good ones; the rest keep waiting. A queue
+    elsewhere is known by its address, and its ids are never taken for those of another.
     """
     if max_messages < 0:
         raise ValueError(f"max_messages must not be negative, got {max_messages}")
     queue, run = queue or warehouse, run or Run()
     with recorded_stage(warehouse, TRANSFORM, run) as report:
-        consumer = _Consumer(warehouse, run, report)
+        withdraw_superseded(warehouse)
+        consumer, subscription = _Consumer(warehouse, run, report), Subscription(warehouse, TRANSFORM, QUEUE, queue)
+        named = partial(with_producer, origin=subscription.origin)
         if max_messages:
-            consumer.consume(consumer.up_to_good(queue.read(QUEUE, lineage=True), max_messages))
+            consumer.consume(consumer.up_to_good(named(queue.read(QUEUE, lineage=True)), max_messages))
         else:
-            progress = warehouse.progress_folder(TRANSFORM, queue.version(QUEUE))
-            drain(queue.stream(QUEUE, files_per_batch), progress, lambda batch, _: consumer.consume(batch))
+            subscription.catch_up(lambda deliveries, _: consumer.consume(named(deliveries)), files_per_batch)
     return consumer.result
 
 
-def trim_queue(warehouse: Warehouse) -> int:
-    """Publish a version of the queue without the consumed messages. Returns the number of deliveries left."""
-    if not warehouse.exists(QUEUE):
-        return 0
-    deliveries, receipts = warehouse.read(QUEUE, lineage=True), warehouse.read(RECEIPTS).select("message_id")
-    placed = deliveries.withColumn("_place", F.col("_metadata.row_index"))
-    return warehouse.replace(QUEUE, lookup(placed, receipts, ["message_id"], spread="_place", how="left_anti"))
-
-
-def backup_folder(warehouse: Warehouse, run: Run) -> str:
-    """Where a run keeps a Parquet copy of the rows that it cleaned."""
-    return f"{warehouse.root}/backups/{SILVER.name}/run_id={run.run_id}"
-
-
 def set_aside_bad_messages(warehouse: Warehouse, deliveries: DataFrame, run: Run | None = None) -> Counter:
     """Store the bad messages that are not among the rejects yet, and count them by error type.
 
     Nothing is consumed, so this can inspect a backlog before it is loaded.
     """
     with recorded_stage(warehouse, TRANSFORM, run) as report, scratch_scope(warehouse.spark):
-        unseen = absent_from(distinct_messages(deliveries), warehouse.read(REJECTS), ["message_id"])
-        bad = judge(unseen).where("records IS NULL").drop("records")
-        rejects, counts = materialize_with_totals(bad, **_error_counts())
+        messages = use_all_cores(first_deliveries(deliveries, ["message_id"]), "message_id")
+        bad = judge(messages).where("records IS NULL").drop("records")
+        unseen = absent_from(bad, warehouse.read(REJECTS), _SAME_REJECT, nulls_match=True)
+        rejects, counts = materialize_with_totals(unseen, **_error_counts())
         warehouse.append(REJECTS, rejects)
         for error_type, count in counts.items():
             report.errors(error_type, count)
@@ -115,7 +113,7 @@ class _Batch:
     @classmethod
     def of(cls, messages: DataFrame) -> _Batch:
         judged = judge(messages).withColumn("body", F.expr("IF(records IS NULL, body, NULL)"))
-        records = open_records(judged, *REJECTS.columns, "record_ids")
+        records = open_records(judged, *REJECTS.columns, "producer", "record_ids")
         identified = records.withColumn("id", F.expr("get(record_ids, record_no - 1)")).drop("record_ids")
         opened, totals = materialize_with_totals(
             clean_records(identified),
@@ -138,7 +136,9 @@ class _Batch:
 
     @property
     def silver_rows(self) -> DataFrame:
-        return self.opened.where(IS_DATED).select("id", *SILVER.lineage, *ACCIDENT_FIELDS)
+        """Their time is a constant, so that silver and the backup get the same."""
+        now = F.lit(datetime.now(timezone.utc)).alias("processed_at")
+        return self.opened.where(IS_DATED).select("id", *ACCIDENT_FIELDS, now, *SILVER.lineage)
 
 
 class _Consumer:
@@ -156,14 +156,16 @@ class _Consumer:
         Only the head of the queue is parsed to find it, and a longer head if that had too few.
         """
         message_id, head_length = F.col("message_id"), count + count // 4
-        while True:
-            end = seek(self._waiting(deliveries.select(message_id)), message_id, head_length)
-            head = deliveries.where(message_id <= end.value) if end else deliveries
-            if last := seek(judge(self._waiting(head)).where("records IS NOT NULL"), message_id, count - 1):
-                return deliveries.where(message_id <= last.value)
-            if end is None:
-                return deliveries
-            head_length *= 8
+        waiting = absent_from(deliveries.select(*MESSAGE_KEY).distinct(), self._warehouse.read(RECEIPTS), MESSAGE_KEY)
+        with scratch_scope(self._warehouse.spark):
+            while True:
+                end = seek(waiting, message_id, head_length)
+                head = deliveries.where(message_id <= end.value) if end else deliveries
+                if last := seek(judge(self._waiting(head)).where("records IS NOT NULL"), message_id, count - 1):
+                    return deliveries.where(message_id <= last.value)
+                if end is None:
+                    return deliveries
+                head_length *= 8
 
     def consume(self, deliveries: DataFrame) -> None:
         """Store the rows and rejects of the messages that are still waiting, and then their receipts."""
@@ -171,8 +173,8 @@ class _Consumer:
             batch = _Batch.of(self._waiting(deliveries))
             if not batch.good_messages and not batch.rejected:
                 return
-            writes = (self._store_rows, self._back_up, self._store_rejects)
-            stored, *_ = run_together(self._warehouse.spark, [partial(write, batch) for write in writes])
+            writes = (self._store_rows, self._store_rejects)
+            stored, _ = run_together(self._warehouse.spark, [partial(write, batch) for write in writes])
             self._report.rows(stored)
             self._acknowledge(batch)
 
@@ -183,41 +185,40 @@ class _Consumer:
         self.result.rejected += batch.rejected
 
     def _waiting(self, deliveries: DataFrame) -> DataFrame:
-        return absent_from(distinct_messages(deliveries), self._warehouse.read(RECEIPTS), ["message_id"])
-
-    def _stored_around(self, spec: TableSpec, column: str, ids: tuple[int, int]) -> DataFrame:
-        return self._warehouse.read(spec, lineage=True).where(F.col(column).between(*ids))
+        receipts = partial(self._warehouse.read_between, RECEIPTS, "message_id")
+        return use_all_cores(first_deliveries(deliveries, MESSAGE_KEY, receipts), "message_id")
 
     def _store_rows(self, batch: _Batch) -> int:
-        """Append the rows that silver lacks.
+        """Append the rows that silver lacks, and then back up all of the batch's rows as silver has them.
 
         Records from this warehouse's bronze bring their id. Those of other producers are known by
         their place in a message, and draw new ids from the sequence that bronze and silver share.
         """
-        warehouse, stored = self._warehouse, 0
+        warehouse, new, earlier = self._warehouse, [], []
         if batch.record_ids:
-            known = self._stored_around(SILVER, "id", batch.record_ids)
-            stored += warehouse.append(SILVER, not_yet_stored(batch.silver_rows.where("id IS NOT NULL"), known, ["id"]))
+            known, withdrawn = (warehouse.read_between(spec, "id", *batch.record_ids) for spec in (SILVER, WITHDRAWN))
+            rows = not_yet_stored(batch.silver_rows.where("id IS NOT NULL"), withdrawn, ["id"])
+            new.append(not_yet_stored(rows, known, ["id"]))
+            earlier.append(known.join(rows, "id", "left_semi"))
         if batch.has_rows_without_id:
-            known, place = self._stored_around(SILVER, "message_id", batch.message_ids), list(SILVER.lineage)
-            missing = not_yet_stored(batch.silver_rows.where("id IS NULL"), known, place)
-            numbered, total = number_rows(missing, place, "id", warehouse.highest_key(BRONZE, SILVER) + 1)
-            stored += warehouse.append(SILVER, numbered) if total else 0
-        return stored
-
-    def _back_up(self, batch: _Batch) -> None:
+            known, place = warehouse.read_between(SILVER, "message_id", *batch.message_ids), list(SILVER.lineage)
+            rows, first_id = batch.silver_rows.where("id IS NULL"), warehouse.highest_key(BRONZE, SILVER) + 1
+            new.append(number_rows(not_yet_stored(rows, known, place), place, "id", first_id).rows)
+            earlier.append(known.join(rows, place, "left_semi"))
+        stored = warehouse.append(SILVER, union_all(new)) if new else 0
         if batch.good_messages:
-            batch.silver_rows.write.mode("append").parquet(backup_folder(self._warehouse, self._run))
+            back_up(warehouse, self._run, union_all(new + earlier or [batch.silver_rows]))
+        return stored
 
     def _store_rejects(self, batch: _Batch) -> None:
         if batch.rejected:
             rejects = batch.opened.where("error_type IS NOT NULL")
-            known = self._stored_around(REJECTS, "message_id", batch.message_ids)
-            self._warehouse.append(REJECTS, absent_from(rejects, known, ["message_id"]))
+            known = self._warehouse.read_between(REJECTS, "message_id", *batch.message_ids)
+            self._warehouse.append(REJECTS, absent_from(rejects, known, _SAME_REJECT, nulls_match=True))
 
     def _acknowledge(self, batch: _Batch) -> None:
         receipts = batch.opened.where(_FIRST_OF_MESSAGE).select(
-            "message_id",
+            *MESSAGE_KEY,
             F.when(F.col("error_type").isNull(), LOADED).otherwise(REJECTED).alias("status"),
             F.lit(self._run.run_id).alias("run_id"),
         )

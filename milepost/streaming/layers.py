@@ -2,28 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-
 from milepost.monitoring.ledger import INGESTION, LOAD, Run, recorded_stage
 from milepost.plans.aggregates import update_aggregates
 from milepost.plans.ingest import ingest_files
 from milepost.plans.load import load_rows
 from milepost.schema import FACTS, SILVER
-from milepost.sources.filesystem import path_of
 from milepost.sources.landing import listed_files, watch_files
 from milepost.sources.tables import Tables, Warehouse
-from milepost.streaming.runner import drain
+from milepost.streaming.runner import Subscription, drain
 
 
 def ingest_arrivals(warehouse: Warehouse, landing: str, run: Run | None = None) -> None:
     """Ingest every file, of any name, that has arrived in the landing folder since the last call.
 
-    Files must appear whole, for instance by being renamed into the folder.
+    Files must appear whole, for instance by being renamed into the folder. A name arrives only
+    once; a file that is republished under it is taken in by ``ingest_years``.
     """
     with recorded_stage(warehouse, INGESTION, run) as report:
         drain(
             watch_files(warehouse.spark, landing),
-            warehouse.progress_folder(INGESTION),
+            f"{warehouse.root}/progress/{INGESTION}",
             lambda listing, _: ingest_files(warehouse, listed_files(listing, landing), report),
         )
 
@@ -34,17 +32,8 @@ def load_arrivals(warehouse: Warehouse, source: Tables | None = None, run: Run |
     ``source`` holds silver, if the warehouse itself doesn't. Once a repair has replaced the
     warehouse's silver, it is gone through again from its start, which adds only what is missing.
     """
-    source = source or warehouse
     with recorded_stage(warehouse, LOAD, run) as report:
-
-        def load_files(arrivals: DataFrame, _: int) -> None:
-            paths = [path_of(uri) for (uri,) in arrivals.distinct().collect()]
-            if paths:
-                report.rows(load_rows(warehouse, warehouse.spark.read.schema(SILVER.ddl()).parquet(*paths)))
-
-        # The stream only names the new files. The load reads a few of their columns at a time, which a
-        # stream's own batch can't be pruned to.
-        arrivals = source.stream(SILVER).select("_metadata.file_path")
-        drain(arrivals, warehouse.progress_folder(LOAD, source.version(SILVER)), load_files)
+        arrivals = Subscription(warehouse, LOAD, SILVER, source)
+        arrivals.catch_up(lambda silver, _: report.rows(load_rows(warehouse, silver) or 0))
         if warehouse.exists(FACTS):
             update_aggregates(warehouse)

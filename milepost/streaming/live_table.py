@@ -1,63 +1,77 @@
-"""A stored table that a streaming aggregation keeps up to date."""
+"""A stored aggregate that follows a table."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from milepost.operators.joins import absent_from
 from milepost.schema import TableSpec
-from milepost.sources.filesystem import FileSystem
 from milepost.sources.tables import Tables, Warehouse
-from milepost.streaming.runner import drain
+from milepost.streaming.readers import receipts_of, unseen_rows
+from milepost.streaming.runner import Subscription
 
 
 class LiveTable:
-    """The result of ``aggregate`` over a ``source`` table, with one row per key, upserted by a stream.
+    """One row per ``key``, merged from what the rows of a ``source`` table contribute to it.
 
-    A batch appends only the rows that it changed, marked with its number, and readers take each
-    key's latest one. An upsert thus costs as much as its batch, not as the table, and a batch that
-    is replayed after a restart changes nothing. :meth:`compact` leaves the superseded rows behind.
+    ``contributions`` turns source rows into rows of the key and the ``measures``. Each measure has a
+    type and an aggregate, such as ``sum``, that can also merge its own results. A batch appends one
+    row per key that it touches, and readers merge each key's rows. An upsert thus costs as much as
+    its batch, and there is no state beside the table. :meth:`compact` stores the merged rows.
+
+    If source rows are ``redelivered``, their ids are kept so that each counts once. ``shown`` are the
+    SQL expressions that readers get.
     """
 
     def __init__(
         self,
         name: str,
         source: TableSpec,
-        aggregate: Callable[[DataFrame], DataFrame],
-        key: Sequence[str],
-        columns: Mapping[str, str],
+        contributions: Callable[[DataFrame], DataFrame],
+        key: Mapping[str, str],
+        measures: Mapping[str, tuple[str, str]],
+        redelivered: bool = False,
+        shown: Sequence[str] = ("*",),
     ) -> None:
-        self.spec = TableSpec("live", name, columns, lineage={"batch_id": "bigint"})
+        columns = {**key, **{measure: kind for measure, (_, kind) in measures.items()}}
+        self.spec = TableSpec("live", name, columns, {"origin": "string", "batch_id": "bigint"}, rising=("batch_id",))
         self.source = source
-        self._aggregate = aggregate
-        self._key = key
+        self._contributions, self._key, self._redelivered, self._shown = contributions, list(key), redelivered, shown
+        self._merges = [f"{merge}({measure}) AS {measure}" for measure, (merge, _) in measures.items()]
 
     def follow(self, warehouse: Warehouse, tables: Tables | None = None) -> None:
         """Take in the source rows that are waiting. ``tables`` holds them, if the warehouse itself doesn't.
 
-        Once a repair or a compaction has replaced the source, the result is built again from its start.
+        Once a repair has changed the source, what it contributed is built again from its start.
         """
-        tables = tables or warehouse
-        progress = warehouse.progress_folder(self.spec.name, tables.version(self.source))
-        if warehouse.exists(self.spec) and not FileSystem(warehouse.spark, progress).exists(progress):
-            warehouse.replace(self.spec, warehouse.read(self.spec).limit(0))
+        subscription = Subscription(warehouse, self.spec.name, self.source, tables)
+        origin = subscription.origin
+        if subscription.starts_anew:
+            for spec in filter(warehouse.exists, (self.spec, receipts_of(self.spec.name, self.source))):
+                warehouse.replace(spec, warehouse.read(spec, lineage=True).where(F.col("origin") != origin))
 
-        def upsert(changed: DataFrame, batch_id: int) -> None:
-            warehouse.append(self.spec, changed.withColumn("batch_id", F.lit(batch_id)))
+        def upsert(batch: DataFrame, batch_id: int) -> None:
+            # A batch that is replayed after a restart finds its number on the keys that it has reached.
+            reached = warehouse.read_between(self.spec, "batch_id", batch_id, batch_id).where(F.col("origin") == origin)
+            unseen = unseen_rows(warehouse, self.spec.name, self.source, batch, origin)
+            with unseen if self._redelivered else nullcontext(batch) as rows:
+                changes = absent_from(self._merged(self._contributions(rows)), reached, self._key)
+                warehouse.append(self.spec, changes.withColumns({"origin": F.lit(origin), "batch_id": F.lit(batch_id)}))
 
-        drain(self._aggregate(tables.stream(self.source)), progress, upsert, mode="update")
+        subscription.catch_up(upsert)
 
     def read(self, warehouse: Warehouse) -> DataFrame:
         """The current row of every key."""
-        return self._latest(warehouse).select(*self.spec.columns)
+        return self._merged(warehouse.read(self.spec)).selectExpr(*self._shown)
 
     def compact(self, warehouse: Warehouse) -> None:
-        """Publish the current rows as a new version, so that reading stays cheap."""
-        warehouse.replace(self.spec, self._latest(warehouse))
+        """Publish the merged rows as a new version, so that reading stays cheap."""
+        by_origin = warehouse.read(self.spec, lineage=True).groupBy(*self._key, "origin")
+        warehouse.replace(self.spec, by_origin.agg(*map(F.expr, [*self._merges, "max(batch_id) AS batch_id"])))
 
-    def _latest(self, warehouse: Warehouse) -> DataFrame:
-        rows = warehouse.read(self.spec, lineage=True)
-        values = F.struct(*rows.drop(*self._key).columns)
-        return rows.groupBy(*self._key).agg(F.max_by(values, "batch_id").alias("row")).select(*self._key, "row.*")
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*self._key).agg(*map(F.expr, self._merges))

@@ -1,7 +1,7 @@
 """Live views: stored results that follow a stream.
 
 None sets a watermark, because accidents are reported and corrected more than a year late and must
-still count. State is kept small instead: it holds aggregates and the ids of messages, never rows.
+still count. Nothing is held in memory instead: a view is its stored rows, and the ids that it has seen.
 """
 
 from __future__ import annotations
@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from milepost.functions.calendar import SECONDS_PER_HOUR, moment_of
 from milepost.functions.numeric import floor_div, is_finite, or_zero
 from milepost.functions.roads import ROAD
-from milepost.operators.duplicates import drop_copies
 from milepost.operators.shaping import sums_of
 from milepost.plans.aggregates import SUMMED_MEASURES
 from milepost.plans.cleaning import ACCIDENT_NO, IS_DATED, bronze_records, clean_records
@@ -22,93 +21,84 @@ from milepost.streaming.messages import dated_records
 
 BURST_GAP_SECONDS = SECONDS_PER_HOUR
 _VERSION_FIELDS = ("data_inversa", "uf", "causa_acidente", "mortos", "feridos_graves")
+_TOTAL = ("sum", "bigint")
 
 
-def daily_state_totals(deliveries: DataFrame) -> DataFrame:
-    """Totals per accident day and state, straight from queue messages. A late record corrects its own day."""
-    return (
-        dated_records(drop_copies(deliveries, "message_id"), ("uf", *SUMMED_MEASURES))
-        .where("uf IS NOT NULL")
-        .groupBy("data_inversa", "uf")
-        .agg(
-            F.count("*").alias("total_acidentes"),
-            *(F.sum(measure).alias(f"total_{measure}") for measure in SUMMED_MEASURES),
-            F.max("published_at").alias("last_published_at"),
-        )
+def _queued_accidents(messages: DataFrame) -> DataFrame:
+    """Accidents straight from queue messages. A late record corrects its own day."""
+    totals = (f"{measure} AS total_{measure}" for measure in SUMMED_MEASURES)
+    accidents = dated_records(messages, ("uf", *SUMMED_MEASURES)).where("uf IS NOT NULL")
+    return accidents.selectExpr(
+        "data_inversa", "uf", "1 AS total_acidentes", *totals, "published_at AS last_published_at"
     )
 
 
 DAILY_STATE_TOTALS = LiveTable(
     "daily_state_totals",
     source=QUEUE,
-    aggregate=daily_state_totals,
-    key=("data_inversa", "uf"),
-    columns={
-        **accident_fields("data_inversa", "uf"),
-        "total_acidentes": "bigint",
-        **{f"total_{measure}": "bigint" for measure in SUMMED_MEASURES},
-        "last_published_at": "timestamp",
+    contributions=_queued_accidents,
+    key=accident_fields("data_inversa", "uf"),
+    measures={
+        **{f"total_{measure}": _TOTAL for measure in ("acidentes", *SUMMED_MEASURES)},
+        "last_published_at": ("max", "timestamp"),
     },
+    redelivered=True,
 )
 
 
-def latest_versions(bronze: DataFrame) -> DataFrame:
-    """The latest version of each accident in bronze. The highest id wins, whenever it arrives."""
-    return (
-        clean_records(bronze_records(bronze, "id"), (ACCIDENT_NO, *_VERSION_FIELDS))
-        .where(f"{IS_DATED} AND {ACCIDENT_NO} IS NOT NULL")
-        .groupBy(ACCIDENT_NO)
-        .agg(
-            F.max_by(F.struct(F.col("id").alias("bronze_id"), *_VERSION_FIELDS), "id").alias("latest"),
-            F.min_by("mortos", "id").alias("first_mortos"),
-            F.count("*").alias("versions"),
-        )
-        .selectExpr(ACCIDENT_NO, "latest.*", "versions", "bigint(latest.mortos) - first_mortos AS mortos_change")
+def _versions(bronze: DataFrame) -> DataFrame:
+    """Each record as a version of its accident. The highest id is the latest, whenever it arrives."""
+    records = clean_records(bronze_records(bronze, "id"), (ACCIDENT_NO, *_VERSION_FIELDS))
+    return records.where(f"{IS_DATED} AND {ACCIDENT_NO} IS NOT NULL").select(
+        ACCIDENT_NO,
+        F.struct("id", *_VERSION_FIELDS).alias("latest"),
+        F.struct("id", "mortos").alias("earliest"),
+        F.lit(1).alias("versions"),
     )
 
 
+def _version_type(*fields: str) -> str:
+    return f"struct<bronze_id bigint, {', '.join(map(' '.join, accident_fields(*fields).items()))}>"
+
+
 LATEST_VERSIONS = LiveTable(
     "latest_versions",
     source=BRONZE,
-    aggregate=latest_versions,
-    key=(ACCIDENT_NO,),
-    columns={
-        ACCIDENT_NO: "string",
-        "bronze_id": "bigint",
-        **accident_fields(*_VERSION_FIELDS),
-        "versions": "bigint",
-        "mortos_change": "bigint",
+    contributions=_versions,
+    key={ACCIDENT_NO: "string"},
+    measures={
+        "latest": ("max", _version_type(*_VERSION_FIELDS)),
+        "earliest": ("min", _version_type("mortos")),
+        "versions": _TOTAL,
     },
+    shown=(ACCIDENT_NO, "latest.*", "versions", "bigint(latest.mortos) - earliest.mortos AS mortos_change"),
 )
 
 
-def road_activity(silver: DataFrame) -> DataFrame:
-    """Each road's accidents per slot of time, from which :func:`accident_bursts` follow.
+def _accidents_by_slot(silver: DataFrame) -> DataFrame:
+    """Accidents by road and slot of time, from which :func:`accident_bursts` follow.
 
     A slot is as long as the gap that ends a burst, so its accidents always share a burst. Unlike a
-    session window per road, this spreads a busy road's state over all tasks.
+    session window per road, this spreads a busy road over all tasks.
     """
-    return (
-        silver.withColumn("moment", moment_of(F.col("data_inversa"), F.col("horario")))
-        .dropna(subset=[*ROAD, "moment"])
-        .groupBy(*ROAD, floor_div(F.col("moment"), BURST_GAP_SECONDS).alias("slot"))
-        .agg(
-            F.min("moment").alias("first_moment"),
-            F.max("moment").alias("last_moment"),
-            F.count("*").alias("accidents"),
-            F.sum("mortos").alias("total_mortos"),
-        )
+    timed = silver.withColumn("moment", moment_of(F.col("data_inversa"), F.col("horario")))
+    return timed.dropna(subset=[*ROAD, "moment"]).select(
+        *ROAD,
+        floor_div(F.col("moment"), BURST_GAP_SECONDS).alias("slot"),
+        *map(F.expr, ("moment AS first_moment", "moment AS last_moment", "1 AS accidents", "mortos AS total_mortos")),
     )
 
 
 ROAD_ACTIVITY = LiveTable(
     "road_activity",
     source=SILVER,
-    aggregate=road_activity,
-    key=(*ROAD, "slot"),
-    columns={
-        **accident_fields(*ROAD),
-        **dict.fromkeys(("slot", "first_moment", "last_moment", "accidents", "total_mortos"), "bigint"),
+    contributions=_accidents_by_slot,
+    key={**accident_fields(*ROAD), "slot": "bigint"},
+    measures={
+        "first_moment": ("min", "bigint"),
+        "last_moment": ("max", "bigint"),
+        "accidents": _TOTAL,
+        "total_mortos": _TOTAL,
     },
 )
 
@@ -134,33 +124,26 @@ def accident_bursts(activity: DataFrame, min_accidents: int = 3) -> DataFrame:
     )
 
 
-def stage_windows(ledger: DataFrame) -> DataFrame:
-    """Each stage's entries, errors, rows and run time in windows of six hours that start every hour."""
+def _entries_by_window(ledger: DataFrame) -> DataFrame:
+    """Ledger entries in each of the windows of six hours, starting every hour, that they fall into."""
     successful_duration = F.when(F.col("error_type").isNull() & is_finite(F.col("duration_s")), F.col("duration_s"))
-    return (
-        drop_copies(ledger, "entry_id")
-        .groupBy(F.window("finished_at", "6 hours", "1 hour"), "stage")
-        .agg(
-            F.count("*").alias("entries"),
-            F.count("error_type").alias("errors"),
-            or_zero(F.sum("row_count")).alias("total_rows"),
-            or_zero(F.sum(successful_duration)).alias("duration_sum"),
-        )
-        .withColumn("window_start", F.col("window.start"))
+    return ledger.withColumn("window", F.window("finished_at", "6 hours", "1 hour")).select(
+        F.col("window.start").alias("window_start"),
+        "stage",
+        F.lit(1).alias("entries"),
+        F.col("error_type").isNotNull().cast("int").alias("errors"),
+        or_zero("row_count").alias("total_rows"),
+        or_zero(successful_duration).alias("duration_sum"),
     )
 
 
 STAGE_WINDOWS = LiveTable(
     "stage_windows",
     source=RUN_LEDGER,
-    aggregate=stage_windows,
-    key=("window_start", "stage"),
-    columns={
-        "window_start": "timestamp",
-        "stage": "string",
-        **dict.fromkeys(("entries", "errors", "total_rows"), "bigint"),
-        "duration_sum": "double",
-    },
+    contributions=_entries_by_window,
+    key={"window_start": "timestamp", "stage": "string"},
+    measures={**dict.fromkeys(("entries", "errors", "total_rows"), _TOTAL), "duration_sum": ("sum", "double")},
+    redelivered=True,
 )
 
 LIVE_TABLES = (DAILY_STATE_TOTALS, LATEST_VERSIONS, ROAD_ACTIVITY, STAGE_WINDOWS)

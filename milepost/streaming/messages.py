@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 
 from milepost.functions.json_records import is_json, parse_records
 from milepost.operators.shaping import compute_once
-from milepost.operators.sizing import use_all_cores
 from milepost.plans.cleaning import IS_DATED, clean_records
 from milepost.schema import ACCIDENT_FIELDS
+from milepost.streaming.runner import OWN
+
+# Each producer numbers its messages by itself.
+MESSAGE_KEY = ("producer", "message_id")
 
 EMPTY_BODY, INVALID_JSON, NOT_RECORDS = ERROR_TYPES = ("empty_body", "invalid_json", "not_records")
 
@@ -20,10 +23,11 @@ _FLAT_OBJECT = r'\{(?>"(?>[^"\\]+|\\.)*+"|[^"{}]+)*+\}'
 _WHOLE_LEADING_RECORDS = rf"\A\s*+\[\s*+{_FLAT_OBJECT}(?:\s*+,\s*+{_FLAT_OBJECT})*+"
 
 
-def distinct_messages(deliveries: DataFrame) -> DataFrame:
-    """One row per message, with its number of ``deliveries``. Copies are reduced before the shuffle."""
-    content = (F.first(column).alias(column) for column in deliveries.columns if column != "message_id")
-    return use_all_cores(deliveries.groupBy("message_id").agg(F.count("*").alias("deliveries"), *content), "message_id")
+def with_producer(deliveries: DataFrame, origin: str = OWN) -> DataFrame:
+    """Name each delivery's producer. Only the warehouse's own ingestion may bring ids for its records."""
+    if origin == OWN:
+        return deliveries.withColumn("producer", F.expr(f"IF(batch_no IS NULL, '{OWN}', 'ingestion')"))
+    return deliveries.withColumns({"producer": F.lit(origin), "record_ids": F.lit(None).cast("array<bigint>")})
 
 
 def judge(messages: DataFrame) -> DataFrame:
@@ -41,9 +45,9 @@ def open_records(judged: DataFrame, *columns: str) -> DataFrame:
     return opened.selectExpr(*columns, "place + 1 AS record_no", "record")
 
 
-def dated_records(messages: DataFrame, fields: Iterable[str]) -> DataFrame:
-    """The given cleaned fields of every dated record in a good message. Works on streams too."""
-    records = open_records(judge(messages), "message_id", "published_at")
+def dated_records(messages: DataFrame, fields: Iterable[str], *columns: str) -> DataFrame:
+    """The given cleaned fields of every dated record in a good message, with further columns of the message."""
+    records = open_records(judge(messages), "message_id", "published_at", *columns)
     return clean_records(records, dict.fromkeys(("data_inversa", *fields))).where(IS_DATED)
 
 

@@ -6,20 +6,28 @@ that stored progress and state carry over from one run to the next.
 
 from __future__ import annotations
 
+import logging
 import math
+from contextlib import suppress
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from milepost.functions.calendar import utc_date
 from milepost.monitoring.ledger import Run
+from milepost.operators.joins import lookup
+from milepost.operators.ordering import consecutive_parts, number_rows
+from milepost.operators.shaping import union_all
 from milepost.operators.sizing import estimated_splits
+from milepost.plans.backups import backup_folder, restore_silver
 from milepost.plans.dimensions import CAUSE, CONDITION, DATE, LOCATION, TYPE
 from milepost.plans.drills import outage
 from milepost.plans.ingest import unpack_fields
 from milepost.plans.star import with_attributes
-from milepost.schema import ACCIDENT_FIELDS, BRONZE, CSV_LINES, FACTS, QUEUE, RECEIPTS, REJECTS, SILVER
+from milepost.schema import ACCIDENT_FIELDS, BRONZE, CSV_LINES, FACTS, QUEUE, RECEIPTS, REJECTS, SILVER, TableSpec
 from milepost.sources.landing import Delivery
-from milepost.sources.scratch import new_folder
+from milepost.sources.scratch import materialize, new_folder
 from milepost.sources.tables import Export, Warehouse
 from milepost.streaming import live_views
 from milepost.streaming.alerts import HOTSPOT_ALERTS, raise_alerts
@@ -27,14 +35,19 @@ from milepost.streaming.consumer import consume_queue, set_aside_bad_messages
 from milepost.streaming.layers import ingest_arrivals, load_arrivals
 from milepost.streaming.live_table import LiveTable
 from milepost.streaming.messages import salvaged_records
-from milepost.streaming.runner import replay
+from milepost.streaming.runner import Subscription, replay
+from milepost.streaming.trimming import trim_queue
+
+_STREAMED_IDS = TableSpec("live", "streamed_ids", {"id": "bigint"})
+
+log = logging.getLogger(__name__)
 
 
 def transform_queue_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drain the queue into an empty silver table, and return its rows by message and place."""
     warehouse = Warehouse.temporary(spark)
     consume_queue(warehouse, Export(spark, data_dir))
-    return warehouse.read(SILVER, lineage=True).select(*SILVER.lineage, *ACCIDENT_FIELDS)
+    return warehouse.read(SILVER, lineage=True).select("message_id", "record_no", *ACCIDENT_FIELDS)
 
 
 def transform_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,6 +90,88 @@ def consume_bounded_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return _with_silver_totals(statuses, warehouse).drop("total_mortos")
 
 
+def trim_consumed_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drill trimming with two readers that take turns at lagging, and return what is stored after each trim."""
+    warehouse, totals = Warehouse.temporary(spark), live_views.DAILY_STATE_TOTALS
+    waves = consecutive_parts(Export(spark, data_dir).read(QUEUE), "message_id", 3)
+    first, second, third = (partial(warehouse.append, QUEUE, wave) for wave in waves)
+    consume, follow = partial(consume_queue, warehouse), partial(totals.follow, warehouse)
+    stored = []
+    for phase, steps in enumerate([(first, consume, follow, second, consume), (third, follow), (consume, follow)], 1):
+        for step in steps:
+            step()
+        trim_queue(warehouse)
+        figures = (
+            warehouse.read(QUEUE).selectExpr(
+                "count(DISTINCT message_id) queued_messages", "min(message_id) first_queued_id"
+            ),
+            warehouse.read(SILVER).selectExpr("count(*) silver_rows"),
+            warehouse.read(REJECTS).selectExpr("count(*) rejected_messages"),
+            totals.read(warehouse).selectExpr(
+                "coalesce(sum(total_acidentes), 0) live_accidents", "coalesce(sum(total_mortos), 0) live_mortos"
+            ),
+        )
+        # Spark takes two readings of one folder for the same, so each phase's figures are stored at once.
+        stored.append(materialize(union_all(figures).withColumn("phase", F.lit(phase))))
+    rows = union_all(stored)
+    return rows.groupBy("phase").agg(*(F.max(name).alias(name) for name in rows.drop("phase").columns))
+
+
+def restore_silver_from_backups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drill the backups: consume in two runs, one cut off and retried, rebuild silver elsewhere, and compare."""
+    warehouse, target = Warehouse.temporary(spark), Warehouse.temporary(spark)
+    first, second = consecutive_parts(Export(spark, data_dir).read(QUEUE), "message_id", 2)
+    warehouse.append(QUEUE, first)
+    with outage(warehouse, [RECEIPTS]) as failing:
+        consume_queue(failing, run=Run(1))
+    consume_queue(warehouse, run=Run(1, attempt=2))
+    warehouse.append(QUEUE, second)
+    consume_queue(warehouse, run=Run(2))
+    # Without a single good message there are no backups, and nothing is lost.
+    with suppress(FileNotFoundError):
+        restore_silver(target, backup_folder(warehouse))
+
+    originals = warehouse.read(SILVER).select("id", F.struct(*SILVER.columns).alias("original"))
+    return (
+        target.read(SILVER)
+        .join(originals, "id", "left")
+        .groupBy(F.year("data_inversa").alias("ano"), "uf")
+        .agg(
+            F.count("*").alias("restored_rows"),
+            F.count_distinct("id").alias("distinct_ids"),
+            F.count_if(F.struct(*SILVER.columns) == F.col("original")).alias("identical_rows"),
+            F.sum("mortos").alias("total_mortos"),
+        )
+    )
+
+
+def compact_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drill compaction under a lagging stream, and return silver with how often each row was streamed.
+
+    Silver is first stored as daily appends leave it, with the files of each arrival day apart.
+    """
+    warehouse = Warehouse.temporary(spark)
+    silver = Export(spark, data_dir).read(SILVER).withColumn("day", utc_date(F.col("processed_at")))
+    days, count = number_rows(silver.select("day").distinct(), ["day"], "day_no", first=0)
+    silver, day_no = lookup(silver, days, ["day"], spread="id"), F.col("day_no").cast("int")
+
+    def store(first: int, end: int) -> None:
+        some_days = silver.where(day_no.between(first, end - 1))
+        warehouse.append(SILVER, some_days.repartitionById(max(end - first, 1), day_no - first))
+
+    def stream() -> None:
+        subscription = Subscription(warehouse, _STREAMED_IDS.name, SILVER)
+        subscription.catch_up(lambda rows, _: warehouse.append(_STREAMED_IDS, rows))
+
+    store(0, count // 2)
+    stream()
+    store(count // 2, count)
+    log.info("%s: %s", SILVER.name, warehouse.compact(SILVER))
+    stream()
+    streamed = warehouse.read(_STREAMED_IDS).groupBy("id").agg(F.count("*").alias("times_streamed"))
+    return warehouse.read(SILVER).join(streamed, "id", "left").fillna(0, ["times_streamed"])
+
+
 def stream_files_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the archived files in two waves, ingest each as it arrives, and return totals per file."""
     warehouse, landing = Warehouse.temporary(spark), new_folder(spark, "landing")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable, Iterator
 
 from pyspark.errors import StreamingQueryException
@@ -10,10 +11,44 @@ from pyspark.sql import functions as F
 
 from milepost.operators.sizing import use_all_cores
 from milepost.schema import BRONZE, QUEUE, TableSpec
-from milepost.sources.tables import Tables, Warehouse
+from milepost.sources.filesystem import FileSystem, path_of
+from milepost.sources.tables import FILES_PER_BATCH, Tables, Warehouse
 
+# The origin of rows that a warehouse holds itself. That of any others is the address of their tables.
+OWN = "own"
 
-def drain(stream: DataFrame, progress: str, handle: Callable[[DataFrame, int], object], mode: str = "append") -> None:
+
+class Subscription:
+    """A job's place in a table, which the warehouse keeps for each source apart.
+
+    The place outlasts compaction and trimming. Once a repair has changed the table's rows, the job
+    starts anew from the table as it is then.
+    """
+
+    def __init__(self, warehouse: Warehouse, job: str, spec: TableSpec, source: Tables | None = None) -> None:
+        self._spec, self._source = spec, source or warehouse
+        self.origin = OWN if self._source.root == warehouse.root else self._source.root
+        suffix = "" if self.origin == OWN else f"-{hashlib.sha1(self.origin.encode()).hexdigest()}"
+        self._folder = f"{warehouse.root}/progress/{job}{suffix}"
+        history, begun = self._source.history(spec), FileSystem(warehouse.spark, self._folder).names_in(self._folder)
+        self._since = next((version for version in history if version in begun), history[-1])
+        self.has_ever_run, self.starts_anew = bool(begun), bool(begun) and self._since not in begun
+
+    def catch_up(self, handle: Callable[[DataFrame, int], object], files_per_batch: int = FILES_PER_BATCH) -> None:
+        """Pass each batch of waiting rows and its number to ``handle``, as :func:`drain` does."""
+        reader = self._source.spark.read.schema(self._spec.ddl(lineage=True)).option("recursiveFileLookup", True)
+
+        def read_files(arrivals: DataFrame, batch_id: int) -> None:
+            if paths := [path_of(uri) for (uri,) in arrivals.distinct().collect()]:
+                handle(reader.parquet(*paths), batch_id)
+
+        # The stream only names a batch's files. Jobs read a few of their columns at a time, which a
+        # stream's own batch can't be pruned to.
+        arrivals = self._source.stream(self._spec, self._since, files_per_batch).select("_metadata.file_path")
+        drain(arrivals, f"{self._folder}/{self._since}", read_files)
+
+
+def drain(stream: DataFrame, progress: str, handle: Callable[[DataFrame, int], object]) -> None:
     """Pass each waiting batch and its number to ``handle``, then stop.
 
     The position is kept in the ``progress`` folder. A batch that fails is handed over again by the
@@ -28,7 +63,7 @@ def drain(stream: DataFrame, progress: str, handle: Callable[[DataFrame, int], o
             failures.append(error)
             raise
 
-    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", progress).trigger(availableNow=True)
+    writer = stream.writeStream.option("checkpointLocation", progress).trigger(availableNow=True)
     query = writer.foreachBatch(handle_batch).start()
     try:
         query.awaitTermination()

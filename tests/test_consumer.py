@@ -3,15 +3,20 @@
 from __future__ import annotations
 
 import json
+import os
+import time
 from pathlib import Path
 
 from milepost.monitoring.ledger import Run
 from milepost.monitoring.reports import error_counts, row_totals
+from milepost.plans.backups import backup_folder, restore_silver
 from milepost.plans.drills import outage
 from milepost.plans.ingest import ingest_years
 from milepost.schema import BRONZE, INGESTED_FILES, QUEUE, RECEIPTS, REJECTS, RUN_LEDGER, SILVER
-from milepost.streaming.consumer import backup_folder, consume_queue, set_aside_bad_messages, trim_queue
+from milepost.sources.tables import Warehouse
+from milepost.streaming.consumer import consume_queue, set_aside_bad_messages
 from milepost.streaming.messages import judge, salvaged_records
+from milepost.streaming.trimming import trim_queue
 from tests.rows import land, message, record, tuples
 
 CUT_OFF = '[{"uf": "SP"}, {"uf'
@@ -109,3 +114,41 @@ def test_trimming_keeps_waiting_messages_and_loses_nothing_of_a_file_that_grows(
     bronze = warehouse.read(BRONZE, lineage=True)
     assert tuples(bronze, "row_ordinal") == [(place,) for place in range(1, 6)]
     assert tuples(warehouse.read(SILVER), "id") == sorted(set(tuples(bronze, "id"))) == tuples(bronze, "id")
+
+
+def test_a_file_that_arrives_with_a_month_old_time_is_consumed(warehouse, export):
+    def arrive(key: int) -> set[str]:
+        before = set(warehouse.read(QUEUE).inputFiles())
+        warehouse.append(QUEUE, export(queue_messages=[message(key, [])]).read(QUEUE))
+        return set(warehouse.read(QUEUE).inputFiles()) - before
+
+    arrive(1)
+    consume_queue(warehouse)
+    for uri in arrive(2):
+        os.utime(uri.removeprefix("file:"), (0, time.time() - 30 * 86400))
+    arrive(3)
+    consume_queue(warehouse)
+    assert tuples(warehouse.read(RECEIPTS), "message_id") == [(1,), (2,), (3,)]
+
+
+def test_producers_with_equal_message_ids_are_all_loaded(warehouse, export, tmp_path):
+    ingest_years(warehouse, land(tmp_path / "in", "acidentes_2021.csv", "data_inversa;uf", "2021-01-01;AC"))
+    warehouse.append(QUEUE, export(queue_messages=[message(1, [record(uf="BA")])]).read(QUEUE))
+    elsewhere = export(queue_messages=[message(1, [record(uf="CE")])])
+    for queue in (warehouse, elsewhere, elsewhere):
+        consume_queue(warehouse, queue)
+    assert tuples(warehouse.read(SILVER), "id", "uf") == [(1, "AC"), (2, "BA"), (3, "CE")]
+
+
+def test_after_retries_each_backup_equals_silver_and_restores_it(spark, warehouse, export):
+    queue = export(queue_messages=[message(1, [record(), record()]), message(2, [record(uf=None)])])
+    for attempt in (1, 2):
+        with outage(warehouse, [RECEIPTS]) as failing:
+            consume_queue(failing, queue, run=Run(7, attempt))
+    consume_queue(warehouse, queue, run=Run(8))
+
+    silver, rebuilt = sorted(warehouse.read(SILVER, lineage=True).collect()), Warehouse.temporary(spark)
+    for run_id in (7, 8):
+        assert sorted(spark.read.parquet(backup_folder(warehouse, Run(run_id))).collect()) == silver
+    assert [restore_silver(rebuilt, backup_folder(warehouse)) for _ in range(2)] == [3, 0]
+    assert sorted(rebuilt.read(SILVER, lineage=True).collect()) == silver

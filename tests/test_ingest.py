@@ -1,14 +1,16 @@
 from __future__ import annotations
 
 import json
+import os
 
 import pytest
 
 from milepost.plans.drills import outage
 from milepost.plans.ingest import ingest_years, unpack_fields
+from milepost.quality.audits import landed_file_audit
 from milepost.schema import BRONZE, CSV_LINES, INGESTED_FILES, QUEUE, RUN_LEDGER
 from milepost.sources.delimited import open_files
-from milepost.sources.landing import Delivery, list_files
+from milepost.sources.landing import Delivery, LandedFile, list_files
 from milepost.streaming.layers import ingest_arrivals
 from tests.conftest import settings
 from tests.rows import land, tuples
@@ -62,7 +64,7 @@ def test_a_file_without_records_is_ingested_as_nothing(warehouse, landing, lines
 def test_more_lines_than_were_counted_are_an_error_and_not_misnumbered(spark, landing):
     land(landing, "a.csv", "n", "1234")
     wanted = spark.sql("SELECT 'a.csv' AS source_file, 1 AS first_ordinal, 9 AS last_ordinal")
-    with open_files(spark, list_files(spark, str(landing))) as files:
+    with open_files(spark, [LandedFile(*list_files(spark, str(landing)).first())]) as files:
         land(landing, "a.csv", "n", "1", "2")
         with pytest.raises(Exception, match="changed while it was being read"):
             files.records(wanted).collect()
@@ -145,9 +147,37 @@ def test_archived_lines_are_landed_byte_for_byte_and_never_outside_the_folder(sp
     lines = [{"line_id": key, "source_file": name, "line": line} for key, (name, line) in enumerate(archive)]
     Delivery(export(csv_lines=lines[::-1]).read(CSV_LINES), str(landing)).land()
     assert (landing / "lote/a.csv").read_bytes() == b"\xe3;b\n\nc\n"
-    assert [(file.name, file.size) for file in list_files(spark, str(landing))] == [
+    assert tuples(list_files(spark, str(landing)), "name", "size") == [
         ("../x", 2),
         ("empty.csv", 0),
         ("lote/a.csv", 7),
     ]
     assert list(landing.parent.iterdir()) == [landing]
+
+
+def test_a_change_that_keeps_size_and_time_is_found_by_verifying(warehouse, landing):
+    def publish(line: str) -> str:
+        folder = land(landing, "acidentes_2021.csv", "n", line)
+        os.utime(landing / "acidentes_2021.csv", (0, 10**9))
+        return folder
+
+    ingest_years(warehouse, publish("1"))
+    assert [ingest_years(warehouse, publish("2"), verify=verify) for verify in (False, True, True)] == [0, 1, 0]
+
+
+def test_a_file_that_changes_after_a_stopped_run_is_a_new_edition(warehouse, landing):
+    with outage(warehouse, [QUEUE]) as failing:
+        ingest_years(failing, land(landing, "acidentes_2021.csv", "n", "1"))
+    ingest_years(warehouse, land(landing, "acidentes_2021.csv", "n", "2"))
+    assert tuples(warehouse.read(BRONZE, lineage=True), "id", "edition") == [(1, 1), (2, 2)]
+    assert [record["n"] for records in messages(warehouse) for record in records] == ["2"]
+
+
+def test_ingestion_and_the_audit_both_keep_a_byte_order_mark(warehouse, export, landing):
+    lines = [b"\xef\xbb\xbfuf;br", b"SP;101"]
+    rows = [{"line_id": key, "source_file": "acidentes_2021.csv", "line": line} for key, line in enumerate(lines)]
+    archive = export(csv_lines=rows).read(CSV_LINES)
+    Delivery(archive, str(landing)).land()
+    ingest_years(warehouse, str(landing))
+    assert unpack_fields(warehouse.read(BRONZE, lineage=True)).first().field_names == ["ï»¿uf", "br"]
+    assert landed_file_audit(archive).first().extra_columns == ["ï»¿uf"]

@@ -6,7 +6,9 @@ from milepost.plans.drills import Outage, outage
 from milepost.schema import BRONZE, QUEUE, SILVER
 from milepost.sources.tables import Warehouse
 from milepost.streaming.alerts import HOTSPOT_ALERTS, raise_alerts
+from milepost.streaming.consumer import consume_queue
 from milepost.streaming.live_views import DAILY_STATE_TOTALS, LATEST_VERSIONS, ROAD_ACTIVITY, accident_bursts
+from milepost.streaming.trimming import trim_queue
 from tests.rows import accident, bronze_row, fact, location, message, record, tuples
 
 
@@ -71,3 +73,23 @@ def test_a_redelivered_message_raises_no_second_alert(warehouse, export):
         raise_alerts(warehouse, arrive(warehouse, export, QUEUE, message(1, records)), star)
     alerts = warehouse.read(HOTSPOT_ALERTS)
     assert tuples(alerts, "message_id", "record_no", "km_start", "known_fatal") == [(1, 1, 10, 2)]
+
+
+def test_totals_and_alerts_lose_nothing_to_a_trim_and_count_nothing_again(warehouse, export):
+    star = export(fato_acidente=[fact(1, mortos=1), fact(2, mortos=5)], dim_localizacao=[location(1, km=10)])
+    first, second = (message(key, [record(br=101, km=15, mortos=key)]) for key in (1, 2))
+
+    def read_all() -> tuple[list, list]:
+        DAILY_STATE_TOTALS.follow(warehouse)
+        raise_alerts(warehouse, star=star)
+        return tuples(DAILY_STATE_TOTALS.read(warehouse), "total_mortos"), tuples(
+            warehouse.read(HOTSPOT_ALERTS), "mortos"
+        )
+
+    arrive(warehouse, export, QUEUE, first)
+    read_all()
+    consume_queue(arrive(warehouse, export, QUEUE, second))
+    assert trim_queue(warehouse) == 1
+    arrive(warehouse, export, QUEUE, first)
+    assert read_all() == ([(3,)], [(1,), (2,)])
+    assert trim_queue(warehouse) == 0

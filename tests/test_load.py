@@ -13,12 +13,13 @@ from milepost.plans.daily import run_daily
 from milepost.plans.dimensions import CAUSE, CONDITION, DATE, LOCATION, natural_keys
 from milepost.plans.drills import outage
 from milepost.plans.load import load_star
+from milepost.plans.star import read_dates
 from milepost.quality.gate import QualityError
 from milepost.quality.keys import foreign_key_checks, unique_key_checks
 from milepost.schema import FACTS, RUN_LEDGER, SILVER, STAR_TABLES, STATE_YEAR_SUMMARY
 from milepost.sources.tables import Warehouse
 from milepost.streaming.layers import load_arrivals
-from tests.rows import accident, calendar_day, fact, land, location, tuples
+from tests.rows import accident, bronze_row, calendar_day, fact, land, location, record, tuples
 
 
 @pytest.fixture
@@ -155,7 +156,65 @@ def test_reloading_a_year_leaves_the_other_facts_as_they_are(export):
         fato_acidente=[fact(1), fact(7, source_id=2, sk_tempo=2), fact(8, source_id=2, sk_tempo=None)],
     )
     warehouse = Warehouse.copy_of(stored, STAR_TABLES)
+    files_of_2020 = read_dates(warehouse, FACTS, last=date(2020, 12, 31)).inputFiles()
     assert repair.reload_year(warehouse, 2021, stored.read(SILVER)) == 1
+    assert sorted(read_dates(warehouse, FACTS, last=date(2020, 12, 31)).inputFiles()) == sorted(files_of_2020)
     kept, fresh = sorted(warehouse.read(FACTS).collect())
     assert kept == min(stored.read(FACTS).collect()) and (fresh.sk_acidente, fresh.mortos) == (9, 4)
     assert tuples(warehouse.read(STATE_YEAR_SUMMARY), "ano", "total_mortos") == [(2020, 0), (2021, 4)]
+
+
+def test_republished_files_replace_their_earlier_editions_and_no_others(warehouse, tmp_path):
+    def publish(**deaths: list[int]) -> str:
+        for name, counts in deaths.items():
+            lines = (f"{2020 if name == 'same' else 2021}-01-01;SP;{name};{count}" for count in counts)
+            land(tmp_path / "in", f"{name}/acidentes_2021.csv", "data_inversa;uf;municipio;mortos", *lines)
+        return str(tmp_path / "in")
+
+    def untouched() -> list:
+        of_2020 = [read_dates(warehouse, spec, last=date(2020, 12, 31)) for spec in (SILVER, FACTS)]
+        return [sorted(of_2020[0].inputFiles()), *(sorted(rows.collect()) for rows in of_2020)]
+
+    later = {
+        "edited": [1, 3], "emptied": [], "grown": [1, 2, 2], "inserted": [0, 1, 2], "same": [1, 2], "shortened": [1]
+    }
+    run_daily(warehouse, publish(**dict.fromkeys(later, [1, 2])))
+    before = untouched()
+    for _ in range(2):
+        run_daily(warehouse, publish(**later))
+        assert tuples(warehouse.read(SILVER), "municipio", "mortos") == [
+            (name, n) for name in later for n in later[name]
+        ]
+        assert tuples(warehouse.read(FACTS), "source_id", "mortos") == tuples(warehouse.read(SILVER), "id", "mortos")
+        assert tuples(warehouse.read(STATE_YEAR_SUMMARY), "total_acidentes", "total_mortos") == [(2, 3), (9, 13)]
+        assert warehouse.read(schema.BRONZE).count() == 12 + 7 and untouched() == before
+    assert replay_bronze(warehouse).appended == 0
+
+
+def test_a_replay_does_not_bring_removed_duplicates_back(warehouse, export):
+    bronze = export(acidentes_raw=[bronze_row(1, record()), bronze_row(2, record())]).read(schema.BRONZE)
+    replay_bronze(warehouse, bronze)
+    repair.remove_rerun_duplicates(warehouse)
+    assert replay_bronze(warehouse, bronze).appended == 0
+    assert tuples(warehouse.read(SILVER), "id") == [(1,)]
+
+
+def test_repaired_keys_lead_to_the_members_that_silver_names_and_stay_repaired(export):
+    stored = export(
+        acidentes=[accident(1, br=None, causa_acidente="nan")],
+        dim_tempo=[calendar_day(1, "2020-01-01"), calendar_day(2, "2021-03-01")],
+        dim_localizacao=[location(1, br=None), location(2, br=None)],
+        dim_causa=[{"sk_causa": 1, "causa_acidente": "Sono"}],
+        dim_tipo_acidente=[{"sk_tipo": 1, "tipo_acidente": "Batida"}],
+        fato_acidente=[fact(1, sk_localizacao=2), fact(2, source_id=None)],
+    )
+    warehouse = Warehouse.copy_of(stored, [SILVER, *STAR_TABLES])
+    changes = repair.repair_fact_keys(warehouse)
+    assert tuples(changes, *changes.columns) == [
+        (1, "sk_causa", 1, "cleared", None),
+        (1, "sk_condicao", 1, "member_added", None),
+        (1, "sk_tempo", 1, "relinked", 2),
+        (2, "sk_condicao", 1, "cleared", None),
+    ]
+    assert tuples(read_dates(warehouse, FACTS, first=date(2021, 1, 1)), FACTS.key, "sk_condicao") == [(1, 2)]
+    assert repair.repair_fact_keys(warehouse).isEmpty() and warehouse.read(FACTS).count() == 2

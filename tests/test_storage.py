@@ -1,6 +1,6 @@
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date, timedelta
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -8,12 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from milepost.plans.catalog import CatalogWarehouse
-from milepost.schema import FACTS, PUBLIC_TABLES, TableSpec
+from milepost.plans.star import read_dates
+from milepost.schema import FACTS, PUBLIC_TABLES, SILVER, TableSpec
 from milepost.sources.jdbc import Database
 from milepost.sources.scratch import materialize, scratch_scope, shared_folder
-from tests.rows import NOON, fact, tuples
+from milepost.streaming.runner import Subscription
+from tests.rows import NOON, accident, fact, tuples
 
-NUMBERS = TableSpec("gold", "numbers", {"id": "bigint"})
+NUMBERS = TableSpec("gold", "numbers", {"id": "bigint"}, rising=("id",))
 
 
 def test_readers_keep_the_previous_version_until_a_replacement_is_complete(spark, warehouse):
@@ -76,3 +78,48 @@ def test_a_cluster_must_name_its_shared_folder():
     assert shared_folder(named) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=cluster, conf={}))
+
+
+def test_the_highest_key_includes_rows_that_a_stopped_write_did_not_note(spark, warehouse):
+    warehouse.append(NUMBERS, spark.range(3))
+    spark.range(7).write.mode("append").parquet(warehouse.location(NUMBERS))
+    assert warehouse.highest_key(NUMBERS) == 6
+    warehouse.replace(NUMBERS, spark.range(1))
+    assert warehouse.highest_key(NUMBERS) == 6
+
+
+def test_streams_see_each_row_once_across_compactions_whenever_they_began(spark, warehouse):
+    def stream(job: str) -> list[int]:
+        seen = []
+        Subscription(warehouse, job, NUMBERS).catch_up(lambda rows, _: seen.extend(row.id for row in rows.collect()))
+        return sorted(seen)
+
+    warehouse.append(NUMBERS, spark.range(0, 2, numPartitions=2))
+    assert stream("early") == [0, 1]
+    warehouse.append(NUMBERS, spark.range(2, 4, numPartitions=2))
+    assert warehouse.compact(NUMBERS) == (4, 1)
+    warehouse.append(NUMBERS, spark.range(4, 5))
+    warehouse.compact(NUMBERS)
+    warehouse.append(NUMBERS, spark.range(5, 6))
+    assert (stream("early"), stream("late"), warehouse.read(NUMBERS).count()) == ([2, 3, 4, 5], [*range(6)], 6)
+
+
+def test_a_range_of_dates_opens_only_the_files_of_its_years(warehouse, export):
+    for first_id in (0, 10):
+        days = enumerate(["2019-12-31", "2020-01-01", "2020-01-02", "2021-01-01"], start=first_id)
+        warehouse.append(SILVER, export(acidentes=[accident(key, data_inversa=day) for key, day in days]).read(SILVER))
+    found = read_dates(warehouse, SILVER, date(2020, 1, 1), date(2020, 1, 1))
+    assert tuples(found, "id") == [(1,), (11,)] and found.columns == list(SILVER.columns)
+    assert all("=2020/" in path for path in found.inputFiles())
+
+
+def test_a_repeated_write_adds_no_row_to_a_database_and_a_doubled_row_is_seen(spark):
+    database = Database.in_process(spark)
+    for size in (3, 3, 5):
+        database.append("numbers", spark.range(size), "id")
+    assert database.extent(spark, "numbers", "id") == (5, 0, 4)
+    with pytest.raises(Exception, match="duplicate key"):
+        database.append("numbers", spark.range(2).selectExpr("9L AS id"), "id")
+
+    spark.range(2).selectExpr("9L AS id").write.jdbc(database.write_url, "without_key")
+    assert database.read(spark, "without_key", "id").count() == 2
