@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from milepost.operators.joins import lookup
-from milepost.operators.sizing import fits_broadcast
 from milepost.plans.star import with_attributes
 from milepost.schema import DIM_CAUSE, DIM_DATE, DIM_LOCATION, DIM_TYPE, FACTS, LOCATION_KEY, TableSpec, accident_fields
 from milepost.sources.tables import Tables
@@ -26,21 +27,21 @@ ACCIDENT_LIST = TableSpec(
 
 
 def listed_facts(
-    star: Tables, facts: DataFrame | None = None, uf: str | None = None, fact_bound: int | None = None
+    star: Tables, facts: DataFrame | None = None, uf: str | None = None, location_keys: Collection[int] | None = None
 ) -> DataFrame:
     """The facts that are on the list, with date and location; only one state's if ``uf`` is given.
 
-    ``fact_bound`` is a known limit on the number of facts. Few facts are sent to the locations
-    instead of the other way round.
+    ``location_keys`` are those of the facts, if they are few. Only these locations are then read.
     """
     facts = star.read(FACTS) if facts is None else facts
     locations = star.read(DIM_LOCATION).select(DIM_LOCATION.key, *LOCATION_KEY)
     if uf is not None:
         locations = locations.where(F.col("uf") == uf)
-    if fact_bound is not None and fits_broadcast(facts, fact_bound):
-        located = locations.join(F.broadcast(facts), DIM_LOCATION.key)
-    else:
-        located = lookup(facts, locations, [DIM_LOCATION.key], spread=FACTS.key, how="inner")
+    if location_keys is not None:
+        listed = ", ".join(f"{key}L" for key in location_keys)
+        locations = locations.where(f"{DIM_LOCATION.key} IN ({listed or 'NULL'})")
+    bound = None if location_keys is None else len(location_keys)
+    located = lookup(facts, locations, [DIM_LOCATION.key], spread=FACTS.key, how="inner", row_bound=bound)
     return with_attributes(located, star, DIM_DATE, "data_completa", "ano")
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from operator import itemgetter
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,9 +11,9 @@ from pyspark.sql import functions as F
 from milepost.functions.cursors import cursor_of, decode_cursor, encode_cursor
 from milepost.functions.numeric import ceil_div
 from milepost.operators.ordering import number_rows, seek
-from milepost.schema import FACTS
+from milepost.schema import DIM_LOCATION, FACTS
 from milepost.serving.accident_list import ACCIDENT_LIST, accident_list, describe, listed_facts
-from milepost.sources.scratch import materialize_with_totals, scratch_scope
+from milepost.sources.scratch import scratch_scope
 from milepost.sources.tables import Tables, local_rows
 
 DEFAULT_LIMIT = 50
@@ -20,7 +21,9 @@ MAX_LIMIT = 500
 STATE_CODE_LENGTH = 2
 
 # A page is looked for among this many keys first, then among the next number, and at last among all.
-_KEY_SPANS = (2**15, 2**23, 2**64)
+_KEY_SPANS = (2**10, 2**14, 2**23, 2**64)
+# Up to this many keys, their locations are looked up one by one instead of joining the whole dimension.
+_NARROW_SPAN = 2**14
 _HIGHEST_KEY = 2**63 - 1
 # To find an offset, facts are counted in blocks of 2^9 consecutive keys.
 _BLOCK_BITS = 9
@@ -117,14 +120,17 @@ def _start_at(star: Tables, offset: int, uf: str | None) -> tuple[int, int] | No
 def _fetch(star: Tables, first_key: int, skip: int, limit: int, uf: str | None) -> tuple[DataFrame, int, int | None]:
     """A page of the list from a key on, with its number of items and its last key.
 
-    Facts are stored in key order, so a narrow range of keys reads only a few row groups.
+    Facts are stored in key order, so a narrow range of keys reads only a few row groups. The page
+    itself is held in memory, and leaves no file behind.
     """
+    facts, key = star.read(FACTS), F.col(FACTS.key)
     for span in _KEY_SPANS:
-        nearby = star.read(FACTS).where(F.col(FACTS.key).between(first_key, min(first_key + span - 1, _HIGHEST_KEY)))
-        listed = listed_facts(star, nearby, uf, fact_bound=span)
-        page, totals = materialize_with_totals(
-            listed.orderBy(FACTS.key).offset(skip).limit(limit), count=F.count("*"), last_key=F.max(FACTS.key)
-        )
-        if totals["count"] == limit:
+        last_key = min(first_key + span - 1, _HIGHEST_KEY)
+        nearby, locations = facts.where(key.between(first_key, last_key)), None
+        if span <= _NARROW_SPAN:
+            locations = {row[0] for row in nearby.select(DIM_LOCATION.key).collect()} - {None}
+        page = listed_facts(star, nearby, uf, locations).orderBy(key).offset(skip).limit(limit)
+        items = sorted(as_dicts(describe(page, star)), key=itemgetter(FACTS.key))
+        if len(items) == limit or facts.where(key > last_key).isEmpty():
             break
-    return describe(page, star).orderBy(FACTS.key).limit(limit), totals["count"], totals["last_key"]
+    return local_rows(star.spark, items, ACCIDENT_LIST.ddl()), len(items), items[-1][FACTS.key] if items else None

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
+from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -10,12 +13,13 @@ from pyspark.sql import DataFrameWriter
 from milepost.plans.cleaning import replay_bronze
 from milepost.plans.daily import run_daily
 from milepost.plans.ingest import ingest_years
-from milepost.plans.load import load_star
+from milepost.plans.load import load_rows, load_star
 from milepost.quality.gate import post_load_checks
-from milepost.schema import BRONZE, FACTS, SILVER, STATE_YEAR_SUMMARY
+from milepost.schema import BRONZE, FACTS, QUEUE, RECEIPTS, SILVER, STATE_YEAR_SUMMARY
 from milepost.serving.pages import page_by_cursor
+from milepost.streaming.consumer import consume_queue
 from tests.conftest import settings
-from tests.rows import accident, bronze_row, calendar_day, fact, land, location, record
+from tests.rows import accident, bronze_row, calendar_day, fact, land, location, message, record
 
 SORT_IN_ONE_TASK = re.compile(r"Sort .*\n.*Exchange SinglePartition")
 
@@ -25,6 +29,24 @@ def plan_of(rows) -> str:
         return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def executed_plans(spark) -> Iterator[list[str]]:
+    """A list that, after the block, holds the physical plan of every query that ran in it."""
+
+    def executions() -> Iterator:
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        listed = spark._jsparkSession.sharedState().statusStore().executionsList()
+        return (listed.apply(place) for place in reversed(range(listed.size())))
+
+    plans, last_before = [], next((execution.executionId() for execution in executions()), -1)
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        yield plans
+    for execution in executions():
+        if execution.executionId() <= last_before:
+            break
+        plans.append(execution.physicalPlanDescription())
+
+
 @pytest.fixture
 def writes(monkeypatch) -> list[tuple]:
     """The folder and the DataFrame of every Parquet write, intermediate ones included."""
@@ -66,11 +88,44 @@ def test_a_later_load_adds_only_its_own_facts_to_the_summary(warehouse, export,
     assert f"GreaterThan({FACTS.key},1)" in plan_of(last_write(writes, STATE_YEAR_SUMMARY))
 
 
-def test_a_full_page_reads_one_narrow_range_of_keys(export, writes):
-    star = export(fato_acidente=[fact(51)], dim_tempo=[calendar_day(1, "2021-01-01")], dim_localizacao=[location(1)])
-    assert page_by_cursor(star, limit=1, cursor="NTA=").count == 1
-    ((_, page),) = writes
-    assert re.search(rf"GreaterThanOrEqual\({FACTS.key},51\), LessThanOrEqual\({FACTS.key},\d{{5}}\)", plan_of(page))
+def test_a_full_page_reads_a_narrow_range_of_facts_and_only_their_locations(spark, export, writes):
+    facts, days = [fact(51, sk_localizacao=4), fact(52, sk_localizacao=6)], [calendar_day(1, "2021-01-01")]
+    star = export(fato_acidente=facts, dim_tempo=days, dim_localizacao=[location(key) for key in range(9)])
+    with executed_plans(spark) as plans:
+        assert page_by_cursor(star, limit=1, cursor="NTA=").count == 1
+    narrow = rf"GreaterThanOrEqual\({FACTS.key},51\), LessThanOrEqual\({FACTS.key},\d{{4}}\)"
+    assert len(plans) == 2 and all(re.search(narrow, plan) for plan in plans) and not writes
+    assert "In(sk_localizacao, [4,6])" in plans[0]
+
+
+def test_a_load_of_large_tables_scans_silver_three_times(spark, warehouse, export, as_if_large):
+    silver = export(acidentes=[accident(1), accident(2, km=3)]).read(SILVER)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k"}), executed_plans(spark) as plans:
+        load_star(warehouse, silver)
+    assert sum(f"/{SILVER.name}.parquet" in plan for plan in plans) == 3
+
+
+def test_an_increment_opens_no_earlier_file_to_find_its_keys(warehouse, tmp_path):
+    """The earlier files are overwritten with made-up junk, so that opening any of them would fail."""
+    run_daily(warehouse, land(tmp_path / "in", "acidentes_2021.csv", "data_inversa;uf", "2021-05-01;SP"))
+    earlier = {spec: warehouse.read(spec).inputFiles() for spec in (BRONZE, QUEUE, RECEIPTS, SILVER, FACTS)}
+
+    def spoil(*specs) -> None:
+        for uri in (uri for spec in specs for uri in earlier[spec]):
+            Path(uri.removeprefix("file:")).write_bytes(b"junk")
+
+    spoil(QUEUE, RECEIPTS, SILVER, FACTS)
+    ingest_years(warehouse, land(tmp_path / "in", "acidentes_2022.csv", "data_inversa;uf", "2022-05-01;SP"))
+    spoil(BRONZE)
+    consume_queue(warehouse)
+    assert load_rows(warehouse, warehouse.read_years(SILVER, "2022".__eq__)) == 1
+    assert warehouse.read_years(FACTS, "2022".__eq__).select(FACTS.key, "source_id").collect() == [(2, 2)]
+
+
+def test_messages_that_were_delivered_once_pass_through_no_aggregate(spark, warehouse, export):
+    with executed_plans(spark) as plans:
+        consume_queue(warehouse, export(queue_messages=[message(1, [record()]), message(2, [record()])]))
+    assert plans and not any("first(body" in plan for plan in plans)
 
 
 def test_the_gate_lets_parquet_skip_sound_facts(export):
