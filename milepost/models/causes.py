@@ -43,9 +43,13 @@ def suggest_causes(training: DataFrame, accidents: DataFrame) -> DataFrame:
         .groupBy("case", "cause")
         .agg((F.first("share") * F.exp(or_zero(F.sum("log_lift")))).alias("odds"))
         .groupBy("case")
-        .agg(F.expr("min_by(cause, struct(-round(odds, 12), cause)) predicted_cause"), F.expr("max(odds) / sum(odds) confidence"))
+        .agg(
+            F.expr("min_by(cause, struct(-round(odds, 12), cause)) AS predicted_cause"),
+            F.expr("max(odds) / sum(odds) AS confidence"),
+        )
+        .select("case.*", "predicted_cause", "confidence")
     )
-    suggested = lookup(asked, materialize(suggestions.select("case.*", "*").drop("case")), ["type", "traits"], spread="id")
+    suggested = lookup(asked, materialize(suggestions), ["type", "traits"], spread="id")
     return suggested.select("id", "causa_acidente", "predicted_cause", "confidence")
 
 
@@ -59,6 +63,7 @@ def _shares_by_type(counts: DataFrame) -> DataFrame:
 def _lifts(counts: DataFrame, shares: DataFrame) -> DataFrame:
     by_trait = counts.withColumn("trait", F.explode("traits"))
     of_types = lookup(by_trait.groupBy("type", "trait").agg(*sums_of("count")), shares, ["type"], "trait", "inner")
-    both = union_all([by_trait.select("cause", "trait", "count"), of_types.selectExpr("cause", "trait", "count * share AS expected")])
+    expected = of_types.selectExpr("cause", "trait", "count * share AS expected")
+    both = union_all([by_trait.select("cause", "trait", "count"), expected])
     lift = (or_zero(F.sum("count")) + _PRIOR_ACCIDENTS) / (F.sum("expected") + _PRIOR_ACCIDENTS)
     return both.groupBy("cause", "trait").agg(F.log(lift).alias("log_lift"))

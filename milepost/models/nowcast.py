@@ -40,7 +40,7 @@ def nowcast(silver: DataFrame, as_of: date | None = None) -> DataFrame:
     return (
         counts.where(age.between(0, longest_delay))
         .groupBy("uf", "month")
-        .agg(F.sum(F.when(had_arrived, F.col("count")).otherwise(0)).alias("reported"), F.sum("count").alias("known_now"))
+        .agg(F.sum(F.col("count") * had_arrived.cast("int")).alias("reported"), F.sum("count").alias("known_now"))
         .withColumn("usual_share", F.try_divide(arrived_by_age[age], F.lit(sum(settled.values()))))
         .select(
             "uf",

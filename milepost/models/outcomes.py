@@ -42,8 +42,9 @@ class Outcome:
     def train(self, accidents: DataFrame) -> DataFrame:
         """Fit a model: a table of ``trait`` and ``weight`` that can be stored like any other."""
         observed = accidents.selectExpr(f"{traits_sql(PREDICTORS)} AS traits", f"double({self.truth}) AS outcome")
+        moments = ("count(*) AS n", "sum(outcome) AS total", "sum(outcome * outcome) AS squares")
         combinations, totals = materialize_with_totals(
-            observed.groupBy("traits").agg(*map(F.expr, ("count(*) n", "sum(outcome) total", "sum(outcome * outcome) squares"))),
+            observed.groupBy("traits").agg(*map(F.expr, moments)),
             mean=F.expr("coalesce(sum(total) / sum(n), 0)"),
             variance=F.expr("sum(squares) / sum(n) - pow(sum(total) / sum(n), 2)"),
         )
@@ -64,10 +65,12 @@ class Outcome:
 
         features = F.array(*(F.expr(f"sum(IF(place = {n}, effect, 0))") for n in range(len(priors))))
         examples = lookup(by_trait, effects, ["trait"], spread="traits", how="inner").groupBy("traits", "n", "total")
-        examples = materialize(examples.agg(array_to_vector(features).alias("features")).selectExpr("*", "total / n AS label"))
+        examples = examples.agg(array_to_vector(features).alias("features"))
+        examples = materialize(examples.selectExpr("features", "n", "total / n AS label"))
         fit = GeneralizedLinearRegression(family=self.family, weightCol="n", regParam=1e-3, tol=0.01).fit(examples)
         weight = F.col("effect") * number_array(fit.coefficients.toArray(), "double")[F.col("place")]
-        return effects.select("trait", weight.alias("weight")).union(anywhere.withColumn("weight", F.lit(fit.intercept)))
+        intercept = anywhere.withColumn("weight", F.lit(fit.intercept))
+        return effects.select("trait", weight.alias("weight")).union(intercept)
 
     def score(self, model: DataFrame, accidents: DataFrame) -> DataFrame:
         """Each accident's id, true outcome and estimate. A trait that the model hasn't seen weighs nothing."""
@@ -75,7 +78,8 @@ class Outcome:
         traits = scored.select("traits").distinct().withColumn("trait", F.explode(F.array_append("traits", _ANY)))
         total = or_zero(F.sum("weight"))
         estimate = 1 / (1 + F.exp(-total)) if self.family == "binomial" else F.exp(total)
-        estimates = lookup(traits, model, ["trait"], spread="traits").groupBy("traits").agg(estimate.alias(self.estimate))
+        weighted = lookup(traits, model, ["trait"], spread="traits")
+        estimates = weighted.groupBy("traits").agg(estimate.alias(self.estimate))
         return lookup(scored, materialize(estimates), ["traits"], spread="id").drop("traits")
 
     def _link(self, mean: Column) -> Column:
@@ -96,7 +100,8 @@ def _prior_accidents(means: DataFrame, mean: float) -> dict[int, float]:
         F.expr("count(*) AS values"),
         F.expr("sum(n) - sum(double(n) * n) / sum(n) AS size"),
     )
-    telling = variances.withColumn("excess", F.expr("spread - (values - 1) * within")).where("values > 1 AND excess > 1e-9")
+    excess = F.expr("spread - (values - 1) * within")
+    telling = variances.withColumn("excess", excess).where("values > 1 AND excess > 1e-9")
     return dict(sorted(telling.selectExpr("predictor", "greatest(within * size / excess, 0.01)").collect()))
 
 

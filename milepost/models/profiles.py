@@ -41,7 +41,8 @@ def cluster_profiles(accidents: DataFrame, subject: Sequence[str], traits: Seque
     compared by their square roots, which keeps common traits from drowning rare ones.
     """
     each_trait = accidents.selectExpr(*subject, f"explode({traits_sql(traits)}) AS trait")
-    counts = materialize(each_trait.groupBy(*subject, "trait").count().withColumn("slot", F.pmod(F.hash("trait"), _SLOTS)))
+    counts = materialize(each_trait.groupBy(*subject, "trait").count())
+    counts = counts.withColumn("slot", F.pmod(F.hash("trait"), _SLOTS))
     overall = counts.groupBy("slot", "trait").agg(*sums_of("count")).groupBy("slot")
     slots = sorted(overall.agg(F.expr("max_by(trait, struct(count, trait))"), F.sum("count")).collect())
     names, totals = [name for _, name, _ in slots], np.array([total for *_, total in slots])
@@ -86,7 +87,9 @@ def categorized_causes(star: Tables, categories: int = 8) -> DataFrame:
     )
 
 
-def _profiles(counts: DataFrame, subject: Sequence[str], traits_per_accident: int, average: dict[int, float]) -> DataFrame:
+def _profiles(
+    counts: DataFrame, subject: Sequence[str], traits_per_accident: int, average: dict[int, float]
+) -> DataFrame:
     blended_size = F.col("accidents") + _PRIOR_ACCIDENTS
     slots, shares = number_array(average, "int"), number_array(average.values(), "double")
 

@@ -96,7 +96,8 @@ class _Road:
             lowest = np.minimum.accumulate(opening, axis=1)
             end = (paid[:, 1:] - through[rows] - lowest).argmax(axis=1)
             start = (lowest == lowest[np.arange(len(rows)), end, None]).argmax(axis=1)
-            accidents, expected = running[rows, end + 1] - running[rows, start], through[rows, end] - before[rows, start]
+            accidents = running[rows, end + 1] - running[rows, start]
+            expected = through[rows, end] - before[rows, start]
             found = np.column_stack([start, end, accidents, expected, log_likelihood_ratio(accidents, expected)])
             np.maximum.at(best[:, -1], rows, found[:, -1])
             leads = found[:, -1] >= best[rows, -1]
@@ -108,7 +109,8 @@ class _Road:
         low, high = np.zeros((3, len(rows))), probe(rows, np.ones(len(rows)))
         while len(rows):
             gain_low, gain_high = (price * accidents - expected for price, accidents, expected in (low, high))
-            corner = np.maximum(low[0] * (gain_high - gain_low) / np.maximum(high[0] - low[0], 1e-15) - gain_low, least[rows])
+            crossing = (gain_high - gain_low) / np.maximum(high[0] - low[0], 1e-15)
+            corner = np.maximum(low[0] * crossing - gain_low, least[rows])
             bound = log_likelihood_ratio((gain_high + corner) / high[0], corner)
             floor = min(max(floor, best[:, -1].max()), threshold)
             is_open = (bound > np.maximum(best[rows, -1], floor) + 1e-9) & (high[1] - low[1] > 1)

@@ -51,12 +51,13 @@ def rising_stretches(silver: DataFrame, significance: float = 0.05) -> DataFrame
         days, day_no = np.unique(rows["day"].to_numpy(), return_inverse=True)
         counts, places = np.zeros((len(marks), len(days)), np.int64), np.searchsorted(all_days, days)
         counts[segment_no, day_no] = rows["count"].to_numpy()
-        marks, days = marks.tolist(), days.tolist()
-        found = (
-            (*road, marks[first], marks[last] + SEGMENT_KM, days[start], days[end], seen, expected, seen / expected, ratio)
-            for first, last, start, end, seen, expected, ratio in rises(counts, shares[places], shares[places + 1], threshold)
-        )
-        return pa.Table.from_pylist([dict(zip(schema.names, rise)) for rise in found], schema)
+        found = []
+        for rise in rises(counts, shares[places], shares[places + 1], threshold):
+            stretch = int(marks[rise.first_segment]), int(marks[rise.last_segment]) + SEGMENT_KM
+            period = int(days[rise.first_day]), int(days[rise.last_day])
+            figures = rise.accidents, rise.expected, rise.accidents / rise.expected, rise.log_likelihood_ratio
+            found.append(dict(zip(schema.names, (*road, *stretch, *period, *figures))))
+        return pa.Table.from_pylist(found, schema)
 
     # The work per road is far more than its bytes suggest, so the roads must not be merged into few tasks.
     tasks = int(silver.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -84,27 +84,37 @@ def test_with_500_types_and_200_causes_the_models_keep_up_with_the_baselines(spa
         }
     )
     folder = export(acidentes=[accident(key, **values) for key, values in table.to_dict("index").items()]).folder
-    fatal, injured, caused = (query(spark, folder).toArrow().to_pandas().set_index("id").sort_index() for query in PREDICTIONS)
+    fatal, injured, caused = (
+        query(spark, folder).toArrow().to_pandas().set_index("id").sort_index() for query in PREDICTIONS
+    )
 
     def baseline(column: str) -> pd.Series:
         return table.tipo_acidente[training:].map(table[:training].groupby("tipo_acidente")[column].mean())
 
     assert area_under_curve(fatal.fatal, fatal.probability) >= area_under_curve(fatal.fatal, baseline("mortos")) - 0.005
-    assert ((injured.predicted - injured.injured) ** 2).mean() <= 1.02 * ((baseline("feridos_leves") - injured.injured) ** 2).mean()
+    assert ((injured.predicted - injured.injured) ** 2).mean() <= 1.02 * (
+        (baseline("feridos_leves") - injured.injured) ** 2
+    ).mean()
     assert (caused.predicted_cause == caused.causa_acidente).all()
 
 
 def test_a_mistyped_year_leaves_the_nowcast_as_it_is(spark, data_dir, export):
     silver = spark.read.parquet(str(data_dir / "sf0.01" / "acidentes.parquet"))
     mistyped = export(acidentes=[accident(-1, data_inversa="2032-03-01")]).read(SILVER)
-    with_it, without = (tuples(months, *months.columns) for months in (nowcast(silver.union(mistyped)), nowcast(silver)))
+    with_it, without = (
+        tuples(months, *months.columns) for months in (nowcast(silver.union(mistyped)), nowcast(silver))
+    )
     assert with_it == without and len(without) > 100
     assert max(tuples(nowcast(silver, as_of=date(2022, 5, 17)), "month_start")) == (date(2022, 5, 1),)
 
 
 def test_the_forecast_uses_history_of_any_age(spark, export):
     sundays = [date(2023, 1, 1) - timedelta(weeks=back) for back in range(400)]
-    rows = [*((day, "SP") for day in sundays[:270] * 30), *((day, "MG") for day in sundays[270:] * 30), (date(202, 1, 1), "SP")]
+    rows = [
+        *((day, "SP") for day in sundays[:270] * 30),
+        *((day, "MG") for day in sundays[270:] * 30),
+        (date(202, 1, 1), "SP"),
+    ]
     folder = export(acidentes=[accident(key, data_inversa=day, uf=uf) for key, (day, uf) in enumerate(rows)]).folder
     weeks = queries.weekly_accident_forecast(spark, folder)
     assert set(tuples(weeks, "uf", "forecast")) == {("SP", 26.0), ("MG", 4.0)}
@@ -186,9 +196,16 @@ def test_the_scan_finds_a_planted_rise_and_nothing_else(spark, export):
 
 def test_the_scan_finds_a_current_rise_beside_a_stronger_old_one(export):
     chance = random.Random(2)
-    areas = [(3000, "12", range(300), range(700)), (150, "1", range(20, 40), range(50, 80)), (80, "1", range(250, 270), range(670, 700))]
+    areas = [
+        (3000, "12", range(300), range(700)),
+        (150, "1", range(20, 40), range(50, 80)),
+        (80, "1", range(250, 270), range(670, 700)),
+    ]
     events = [[chance.choice(choices) for choices in area] for count, *area in areas for _ in range(count)]
-    rows = [accident(key, br=road, km=km, data_inversa=date(2020, 1, 1) + timedelta(day)) for key, (road, km, day) in enumerate(events)]
+    rows = [
+        accident(key, br=road, km=km, data_inversa=date(2020, 1, 1) + timedelta(day))
+        for key, (road, km, day) in enumerate(events)
+    ]
     found = rising_stretches(export(acidentes=rows).read(SILVER)).where("significant")
     assert tuples(found, "br", "km_from", "km_to") == [("1", 20, 40), ("1", 250, 270)]
 
@@ -200,13 +217,20 @@ def test_the_search_of_a_road_equals_trying_every_stretch_and_period(seed):
     before, through = np.sort(chance.random(28)).reshape(14, 2).T
     ratios = {
         (first, last, start, end): log_likelihood_ratio(
-            counts[first : last + 1, start : end + 1].sum(), counts[first : last + 1].sum() * (through[end] - before[start])
+            counts[first : last + 1, start : end + 1].sum(), counts[first : last + 1].sum() * (
+                through[end] - before[start]
+            )
+        )
+        for (first, last), (start, end) in product(
+            *(combinations_with_replacement(range(size), 2) for size in counts.shape)
         )
-        for (first, last), (start, end) in product(*(combinations_with_replacement(range(size), 2) for size in counts.shape))
     }
     expected = []
     for area in sorted(ratios, key=ratios.get, reverse=True):
-        is_free = all(area[0] > last or area[1] < first or area[2] > end or area[3] < start for first, last, start, end in expected)
+        is_free = all(
+            area[0] > last or area[1] < first or area[2] > end or area[3] < start
+            for first, last, start, end in expected
+        )
         if is_free and ratios[area] > (3 if expected else 0):
             expected.append(area)
     assert [rise[:4] for rise in rises(counts, before, through, threshold=3)] == expected
@@ -215,8 +239,12 @@ def test_the_search_of_a_road_equals_trying_every_stretch_and_period(seed):
 def test_segments_that_differ_only_in_rare_traits_are_told_apart(export):
     common = [(km, f"common {kind}") for km in range(0, 40, 10) for kind in range(300)] * 2
     rare = [(km, f"rare {km % 20} {kind}") for km in range(0, 40, 10) for kind in range(50)]
-    silver = export(acidentes=[accident(key, km=km, tipo_acidente=kind) for key, (km, kind) in enumerate(common + rare)]).read(SILVER)
-    assert [number for _, number in tuples(segment_clusters(silver, clusters=2), "km_start", "cluster_no")] in ([1, 2] * 2, [2, 1] * 2)
+    silver = export(
+        acidentes=[accident(key, km=km, tipo_acidente=kind) for key, (km, kind) in enumerate(common + rare)]
+    ).read(SILVER)
+    assert [
+        number for _, number in tuples(segment_clusters(silver, clusters=2), "km_start", "cluster_no")
+    ] in ([1, 2] * 2, [2, 1] * 2)
 
 
 def test_segments_are_grouped_by_their_mix_and_not_by_their_size(export):
