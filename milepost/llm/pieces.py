@@ -8,14 +8,14 @@ then projects them, through that alignment, onto byte spans of the source.
 from __future__ import annotations
 
 import os
-import re
-from array import array
 from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,20 +24,19 @@ from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
 from milepost.llm.batches import list_array, portions
 from milepost.llm.corpus import text_or_empty
-from milepost.llm.normaliser import SPACE_MARK, Normaliser
+from milepost.llm.normaliser import SPACE_MARK, Aligned, Normaliser
 from milepost.operators.sizing import use_all_cores
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
-# The memory in which a task keeps the pieces of words, and what an entry takes beside its content.
-_REMEMBERED_BYTES, _BYTES_PER_ENTRY = 2**26, 128
+# Within this much text, each distinct word is segmented once; this many go to the library in one call.
+_BYTES_AT_ONCE, _WORDS_PER_CALL = 2**22, 64
 
-_WORD = re.compile(rb" *[^ ]+| +")
-_MARK = SPACE_MARK.encode()
+_SPACE, _MARK = ord(" "), SPACE_MARK.encode()
 
 
 class PieceCodec:
-    """Encodes and decodes single texts with a serialised model."""
+    """Encodes and decodes texts with a serialised model."""
 
     def __init__(self, model: bytes) -> None:
         proto = sentencepiece_model_pb2.ModelProto.FromString(model)
@@ -58,48 +57,67 @@ class PieceCodec:
         self._characters = np.where(is_byte, ~self._continues, [len(spelling) for spelling in spellings])
 
         # Merges can't cross into the next word unless a piece has a space after something else.
-        splits_at_words = (
+        self._splits_at_words = (
             proto.trainer_spec.model_type == proto.trainer_spec.BPE
+            and proto.trainer_spec.byte_fallback
             and proto.normalizer_spec.escape_whitespaces
-            and SPACE_MARK in spellings
             and not any(SPACE_MARK in spelling.lstrip(SPACE_MARK) for spelling in spellings)
         )
-        self._words: dict[bytes, bytes] | None = {} if splits_at_words else None
-        self._remembered_bytes = 0
 
-    def encode(self, source: bytes) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of UTF-8 text and their bounds: piece ``n`` stands for ``source[bounds[n]:bounds[n + 1]]``.
+    def encode(self, sources: Sequence[bytes]) -> list[tuple[np.ndarray, np.ndarray]]:
+        """The ids of UTF-8 texts and their bounds: piece ``n`` stands for ``source[bounds[n]:bounds[n + 1]]``.
 
         Of several pieces for one source character, the last has that character and the others are empty.
         """
-        text, origins = self._normalise(source)
-        if self._words is None:
-            ids = np.array(self._segmenter.encode(text), np.int32)
-        else:
-            ids = self._ids_by_word(_WORD.findall(text.replace(_MARK, b" ")))
-        characters = self._characters.take(ids)
-        unknown = np.flatnonzero(ids == self._segmenter.unk_id())
-        if len(unknown):
-            spellings = self._segmenter.encode(text.decode(), out_type=str)
-            characters[unknown] = [len(spellings[place]) for place in unknown]
-        first_characters = np.cumsum(characters) - characters - self._continues.take(ids)
-        return ids, np.append(origins.take(first_characters), origins[-1])
+        normalised = list(map(self._normalise, sources))
+        texts = [aligned.text for aligned in normalised]
+        segmented = self._segment_by_word(texts) if self._splits_at_words else map(self._segment, texts)
+        return [(ids, self._bounds(ids, aligned)) for ids, aligned in zip(segmented, normalised)]
 
     def decode(self, ids: np.ndarray) -> str:
-        return self._decoder.decode(ids.tolist()) if len(ids) else ""
+        return self._decoder.decode(ids) if len(ids) else ""
 
     def knows(self, ids: np.ndarray) -> bool:
         return bool(np.all((ids >= 0) & (ids < len(self._characters))))
 
-    def _ids_by_word(self, words: list[bytes]) -> np.ndarray:
-        """Words that were met lately are not segmented again."""
-        if self._remembered_bytes > _REMEMBERED_BYTES:
-            self._words, self._remembered_bytes = {}, 0
-        if new := list(set(words).difference(self._words)):
-            ids = [array("i", pieces).tobytes() for pieces in self._segmenter.encode(new, num_threads=1)]
-            self._words.update(zip(new, ids))
-            self._remembered_bytes += sum(map(len, new + ids)) + _BYTES_PER_ENTRY * len(new)
-        return np.frombuffer(b"".join(map(self._words.__getitem__, words)), np.int32)
+    def _segment(self, text: bytes) -> np.ndarray:
+        return np.asarray(self._segmenter.encode_as_numpy(text) if text else [], np.int32)
+
+    def _segment_by_word(self, texts: list[bytes]) -> list[np.ndarray]:
+        texts = [text.replace(_MARK, b" ") for text in texts]
+        data, text_starts = np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0, *map(len, texts)])
+        begins_word = np.zeros(len(data) + 1, bool)
+        begins_word[1:-1], begins_word[text_starts] = (data[1:] == _SPACE) & (data[:-1] != _SPACE), True
+        starts = np.flatnonzero(begins_word)
+        buffers = [None, pa.py_buffer(starts), pa.py_buffer(data)]
+        words = pa.Array.from_buffers(pa.large_string(), len(starts) - 1, buffers).dictionary_encode()
+        pieces = self._segment_words(words.dictionary).take(words.indices)
+        return np.split(pieces.values.to_numpy(), pieces.offsets.to_numpy()[np.searchsorted(starts, text_starts[1:-1])])
+
+    def _segment_words(self, words: pa.Array) -> pa.LargeListArray:
+        """Words can share a call as long as each begins with a space and doesn't end with one."""
+        starts = np.cumsum(np.append(0, pc.binary_length(words)))
+        joined = words.buffers()[2].to_pybytes()
+        is_space = np.frombuffer(joined, np.uint8) == _SPACE
+        begins_call = np.append(~is_space[starts[:-1]] | is_space[starts[:-1] - 1], True)
+        begins_call[::_WORDS_PER_CALL] = True
+        calls = [joined[start:end] for start, end in pairwise(starts[begins_call].tolist())]
+        ids = np.concatenate([self._segment(call) for call in calls or [b""]])
+        first_characters = self._first_characters(ids, self._characters.take(ids))
+        word_starts = np.cumsum(np.append(0, pc.utf8_length(words)))
+        return pa.LargeListArray.from_arrays(np.searchsorted(first_characters, word_starts), ids)
+
+    def _bounds(self, ids: np.ndarray, aligned: Aligned) -> np.ndarray:
+        characters = self._characters.take(ids)
+        unknown = np.flatnonzero(ids == self._segmenter.unk_id())
+        if len(unknown):
+            spellings = self._segmenter.encode(aligned.text.decode(), out_type=str)
+            characters[unknown] = [len(spellings[place]) for place in unknown]
+        return np.append(aligned.origins.take(self._first_characters(ids, characters)), aligned.origins[-1])
+
+    def _first_characters(self, ids: np.ndarray, characters: np.ndarray) -> np.ndarray:
+        """Which character of the normalised text each piece begins in."""
+        return np.cumsum(characters) - characters - self._continues.take(ids)
 
 
 def load_model(path: str | None = None) -> bytes:
@@ -109,7 +127,9 @@ def load_model(path: str | None = None) -> bytes:
     return Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)).read_bytes()
 
 
-def encode_texts(documents: DataFrame, model: bytes, keep: Sequence[str] = ("doc_id",), decode: bool = False) -> DataFrame:
+def encode_texts(
+    documents: DataFrame, model: bytes, keep: Sequence[str] = ("doc_id",), decode: bool = False
+) -> DataFrame:
     """Per row: the ``keep`` columns, and the ``ids`` and ``bounds`` of :meth:`PieceCodec.encode` for its ``text``.
 
     With ``decode``, the text that the ids give back follows as ``decoded``. No begin or end ids are
@@ -140,8 +160,8 @@ def _encode(batches: Iterator[pa.RecordBatch], model: Broadcast, decode: bool) -
     codec = None
     for batch in batches:
         codec = codec or PieceCodec(model.value)
-        for rows in portions(batch["_source"]):
-            ids, bounds = zip(*map(codec.encode, batch["_source"][rows].cast(pa.binary()).to_pylist()))
+        for rows in portions(batch["_source"], _BYTES_AT_ONCE):
+            ids, bounds = zip(*codec.encode(batch["_source"][rows].cast(pa.binary()).to_pylist()))
             result = batch[rows].append_column("ids", list_array(ids)).append_column("bounds", list_array(bounds))
             if decode:
                 result = result.append_column("decoded", pa.array(map(codec.decode, ids), pa.string()))

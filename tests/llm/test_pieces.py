@@ -15,7 +15,9 @@ from milepost.llm.pieces import PieceCodec, decode_ids, encode_texts, load_model
 from milepost.llm.queries import token_report
 from tests.llm.corpus import documents, table
 
-TRICKY = [*" \t\n\r\0▁aé😀ﬁ㈱½\u00a0\u200b\u0301\ufeff\ufffd´ｶﾞ한", "  ", "the ", "<s>", "<0x41>", "ＸＹ", "\u1112\u1161\u11ab"]
+TRICKY = [
+    *" \t\n\r\0▁aé😀ﬁ㈱½\u00a0\u200b\u0301\ufeff\ufffd´ｶﾞ한", "  ", "the ", "<s>", "<0x41>", "ＸＹ", "\u1112\u1161\u11ab"
+]
 
 
 @cache
@@ -26,6 +28,7 @@ def codec_and_library(variant: str) -> tuple[PieceCodec, SentencePieceProcessor]
         proto.normalizer_spec.precompiled_charsmap = type(proto.normalizer_spec).FromString(spec).precompiled_charsmap
     proto.normalizer_spec.remove_extra_whitespaces = "tidy" in variant
     proto.trainer_spec.treat_whitespace_as_suffix = "suffix" in variant
+    proto.normalizer_spec.add_dummy_prefix = "no prefix" not in variant
     if "symbol" in variant:
         proto.pieces.add(piece="ＸＹ", type=proto.SentencePiece.USER_DEFINED)
     if "unknown" in variant:
@@ -34,12 +37,14 @@ def codec_and_library(variant: str) -> tuple[PieceCodec, SentencePieceProcessor]
     return PieceCodec(proto.SerializeToString()), SentencePieceProcessor(model_proto=proto.SerializeToString())
 
 
-@pytest.mark.parametrize("variant", ["as it is", "rules", "tidy", "rules tidy symbol", "rules tidy suffix", "unknown"])
+@pytest.mark.parametrize(
+    "variant", ["as it is", "no prefix", "rules", "tidy", "rules tidy symbol", "rules tidy suffix", "unknown"]
+)
 @settings(max_examples=400, deadline=None, database=None)
 @given(parts=st.lists(st.sampled_from(TRICKY) | st.text(max_size=3), max_size=25))
 def test_ids_spans_and_decoding_are_the_librarys(variant, parts):
     (codec, library), text = codec_and_library(variant), "".join(parts)
-    ids, bounds = codec.encode(text.encode())
+    ids, bounds = codec.encode([b"before  ", text.encode(), b"", *map(str.encode, parts)])[1]
     pieces = library.encode_as_proto(text.encode()).pieces
     assert ids.tolist() == library.encode(text)
     assert list(zip(bounds, bounds[1:])) == [(piece.begin, piece.end) for piece in pieces]
@@ -48,7 +53,7 @@ def test_ids_spans_and_decoding_are_the_librarys(variant, parts):
 
 def test_a_piece_points_at_the_bytes_that_were_rewritten_into_it():
     (codec, library), source = codec_and_library("rules tidy"), "  The   ﬁrst".encode()
-    ids, bounds = codec.encode(source)
+    ((ids, bounds),) = codec.encode([source])
     assert [library.id_to_piece(int(piece)) for piece in ids] == ["▁the", "▁first"]
     assert [source[start:end].decode() for start, end in zip(bounds, bounds[1:])] == ["The", "   ﬁrst"]
 
@@ -59,12 +64,16 @@ def test_the_report_has_the_librarys_digests(spark, data_dir):
     assert len(report) == len(texts)
     for row in report:
         ids = library.encode(texts[row.doc_id])
-        digests = [hashlib.sha256(value.encode()).hexdigest() for value in (",".join(map(str, ids)), library.decode(ids))]
+        digests = [
+            hashlib.sha256(value.encode()).hexdigest() for value in (",".join(map(str, ids)), library.decode(ids))
+        ]
         assert row[1:] == (len(ids), *digests, len(texts[row.doc_id].encode()))
 
 
 def test_odd_rows_make_the_round_trip(spark):
-    rows = [(1, None), (2, ""), (3, " "), (4, "wörd 😀\n" * 150_000), (5, "x" * 200_000), (6, "a"), (6, "a"), (None, "b")]
+    rows = [
+        (1, None), (2, ""), (3, " "), (4, "wörd 😀\n" * 150_000), (5, "x" * 200_000), (6, "a"), (6, "a"), (None, "b")
+    ]
     encoded = encode_texts(documents(spark, rows), load_model(), keep=["doc_id", "ids", "size"])
     assert encoded.columns == ["doc_id", "size", "ids", "bounds"]
     decoded = sorted(map(tuple, decode_ids(encoded, load_model()).collect()), key=str)
