@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from milepost.functions.binding import let
 from milepost.functions.numeric import number_array
 from milepost.llm.corpus import bounded_sample, id_and_text, text_or_empty
-from milepost.llm.spans import matches, redacted
+from milepost.llm.spans import matches, redacted, running
 from milepost.operators.sizing import use_all_cores
 
 PATTERN_KINDS = ("assign", "access", "hex")
@@ -36,6 +36,7 @@ _HEXADECIMAL = "[0-9a-f]{24,}"
 _ALPHABET = string.ascii_letters + string.digits + "+/_-"
 _IN_TOKEN = "[A-Za-z0-9+/_-]"
 _CODES = 128
+_BY_START = "array<struct<start: int, kind: string, end: int>>"
 
 # Words that are common in programs and their settings, which a corpus of prose may lack.
 _PROGRAM_WORDS = """
@@ -141,16 +142,14 @@ def labelled_samples(documents: DataFrame, max_documents: int = SAMPLE_DOCUMENTS
 
 
 def secret_spans(text: Column, model: RandomnessModel, suspicion: Suspicion = Suspicion()) -> Column:
-    """The spans of a non-null text, kind by kind.
+    """The spans of a non-null text, by start.
 
     ``assign``, ``access`` and ``hex`` are whole matches of their patterns, and may overlap each
     other. ``random`` is a token that the model suspects and that no such match contains.
     """
 
     def as_kind(kind: str, found: Column) -> Column:
-        return F.transform(
-            found, lambda m: F.struct(F.lit(kind).alias("kind"), m["start"].alias("start"), m["end"].alias("end"))
-        )
+        return F.transform(found, lambda match: F.struct(match["start"], F.lit(kind), match["end"])).cast(_BY_START)
 
     def has_long_value(match: Column) -> Column:
         return F.length(F.regexp_extract(match["value"], _ASSIGNMENT, 2)) >= _SHORTEST_VALUE
@@ -160,22 +159,15 @@ def secret_spans(text: Column, model: RandomnessModel, suspicion: Suspicion = Su
         needed = F.greatest(F.lit(suspicion.min_evidence), by_length)
         return token["value"].rlike("[A-Za-z].*[A-Za-z]") & (model.evidence(token["value"]) >= needed)
 
-    def in_text(text: Column) -> Column:
-        def with_random(known: Column) -> Column:
-            def is_new(token: Column) -> Column:
-                return ~F.exists(known, lambda span: (span["start"] <= token["start"]) & (token["end"] <= span["end"]))
-
-            tokens = F.filter(matches(text, f"{_IN_TOKEN}{{{suspicion.min_length},}}"), looks_random)
-            return F.concat(known, as_kind("random", F.filter(tokens, is_new)))
-
-        by_pattern = F.concat(
+    def all_kinds(text: Column) -> Column:
+        return F.concat(
             as_kind("assign", F.filter(matches(text, _ASSIGNMENT), has_long_value)),
             as_kind("access", matches(text, _ACCESS_KEY)),
             as_kind("hex", matches(text, _HEXADECIMAL)),
+            as_kind("random", F.filter(matches(text, f"{_IN_TOKEN}{{{suspicion.min_length},}}"), looks_random)),
         )
-        return let(by_pattern, with_random)
 
-    return let(text, in_text)
+    return let(F.sort_array(let(text, all_kinds)), _without_contained_tokens)
 
 
 def find_secrets(documents: DataFrame, model: RandomnessModel, suspicion: Suspicion = Suspicion()) -> DataFrame:
@@ -204,6 +196,18 @@ def redact_secrets(
     return rows.select(row.alias("row")).select("row.*")
 
 
+def _without_contained_tokens(spans: Column) -> Column:
+    """Of spans with the same start, a random token sorts last, so any match that contains it comes before it."""
+
+    def unless_contained(span: Column, reach: Column) -> Column:
+        fields = (span[name].alias(name) for name in ("kind", "start", "end"))
+        return F.when((span["kind"] != "random") | (span["end"] > reach), F.struct(*fields))
+
+    match_ends = F.transform(spans, lambda span: F.when(span["kind"] != "random", span["end"]).otherwise(0))
+    reaches = running(match_ends, lambda reach, end: F.greatest(reach, end))
+    return F.array_compact(F.zip_with(spans, reaches, unless_contained))
+
+
 def _transitions(token: Column) -> Column:
     """Each pair of neighbouring characters as one number."""
 

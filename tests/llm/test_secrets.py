@@ -42,7 +42,7 @@ def test_pattern_spans_are_those_of_plain_regular_expressions(spark, model):
     chance = random.Random(1)
     parts = ["token", "PassWord", "api_key", "ſecret", "AKIA", "Q7Q7Q7Q7", "abcdef012345", *"=: \"'\n😀é", "abcde"]
     texts = ["".join(chance.choices(parts, k=chance.randint(0, 40))) for _ in range(1500)]
-    texts.append(" 😀 ".join(["token=abcdefg", "0" * 24] * 700))
+    texts.append(" 😀 ".join(["token=abcdefg", "0" * 24] * 20_000))
     for key, spans in find_secrets(documents(spark, enumerate(texts)), model).collect():
         assert sorted(tuple(span) for span in spans if span.kind != "random") == sorted(plain_spans(texts[key]))
 
