@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from milepost.functions.numeric import is_finite
 from milepost.llm.batches import list_array
 from milepost.llm.hnsw import NO_NODE, Graph
+from milepost.operators.joins import lookup
 from milepost.sources.scratch import materialize
 
 QUERIES_PER_BLOCK = 4096
@@ -114,8 +115,8 @@ def _search(index: DataFrame, queries: DataFrame, k: int, block_size: int, candi
     blocks, block_counts = _dealt(queries, block_size, "block")
     shard_counts = index.groupBy("dimensions").agg((F.max("shard") + 1).alias("parts"))
     each = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
-    shards = index.join(block_counts, "dimensions").withColumn("block", each)
-    blocks = blocks.join(materialize(shard_counts), "dimensions").withColumn("shard", each)
+    shards = lookup(index, block_counts, ["dimensions"], "shard", "inner").withColumn("block", each)
+    blocks = lookup(blocks, materialize(shard_counts), ["dimensions"], "vec_id", "inner").withColumn("shard", each)
     meeting = ["dimensions", "shard", "block"]
     meetings = shards.groupBy(*meeting).cogroup(blocks.groupBy(*meeting))
     found = meetings.applyInArrow(search, "query_id bigint, vec_id bigint, score double")
@@ -130,8 +131,8 @@ def _dealt(vectors: DataFrame, size: int, name: str) -> tuple[DataFrame, DataFra
     usable = vectors.where(F.col("vec_id").isNotNull() & is_sound & F.exists(vector, lambda value: value != 0))
     usable = usable.select(F.size(vector).alias("dimensions"), F.col("vec_id").cast("bigint"), vector)
     counts = materialize(usable.groupBy("dimensions").agg(F.ceil(F.count("*") / size).alias("parts")))
-    dealt = usable.join(counts, "dimensions").withColumn(name, F.pmod(F.xxhash64("vec_id"), F.col("parts")))
-    return dealt.drop("parts"), counts
+    counted = lookup(usable, counts, ["dimensions"], "vec_id", "inner")
+    return counted.withColumn(name, F.pmod(F.xxhash64("vec_id"), F.col("parts"))).drop("parts"), counts
 
 
 def _arrays(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
