@@ -2,17 +2,46 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 # The arrays derived from this much text still fit a processor's cache.
 PORTION_BYTES = 2**20
 
+BATCH_BYTES = 3 * 2**20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+Batches = Iterator[pa.RecordBatch]
+
+
+def keep_batches_small(spark: SparkSession) -> None:
+    """Bound the batches that Python is sent, unless the session names a bound of its own.
+
+    Spark's default suits narrow rows. With whole documents, its copies take hundreds of megabytes per
+    task outside the heap. No result depends on the setting.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+
+
+def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
+    """``mapInArrow`` over small batches. Workers outlive their tasks, so each task hands its memory back."""
+
+    def task(batches: Batches) -> Batches:
+        yield from function(batches)
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
+
+    keep_batches_small(rows.sparkSession)
+    return rows.mapInArrow(task, schema)
+
 
 def portions(texts: pa.Array, size: int = PORTION_BYTES) -> Iterator[slice]:
     """Consecutive ranges of whole texts, each of about ``size`` bytes, or of one text that is longer."""

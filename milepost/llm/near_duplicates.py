@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milepost.llm import setsketch
-from milepost.llm.batches import portions
+from milepost.llm.batches import map_batches, portions
 from milepost.llm.corpus import id_and_text, id_list
 from milepost.llm.shingles import Similarity, shingle_sets, spanning_links
 from milepost.operators.components import connected_components
@@ -50,7 +50,7 @@ def near_duplicate_classes(
     ignored, and an empty table gives no rows. The result doesn't depend on ``block_weight``.
     """
     texts = id_and_text(documents)
-    sketched = use_all_cores(texts, "doc_id").mapInArrow(partial(_sketch, width=similarity.words), _SKETCHES)
+    sketched = map_batches(use_all_cores(texts, "doc_id"), partial(_sketch, width=similarity.words), _SKETCHES)
     sketches = materialize(sketched)
     linkable = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
     sets = materialize(
@@ -161,7 +161,8 @@ def _links_across_blocks(placed: DataFrame, links: DataFrame, similarity: Simila
 
 def _able_to_link(placed: DataFrame, similarity: Similarity) -> DataFrame:
     """The members that have enough shingles in common with their neighbourhood to be linked within it."""
-    numbered = placed.select("hood", "doc_id", "hub", "smallest", "text").mapInArrow(
+    numbered = map_batches(
+        placed.select("hood", "doc_id", "hub", "smallest", "text"),
         partial(_with_shingles, width=similarity.words),
         "hood bigint, doc_id bigint, hub bigint, smallest bigint, n_shingles bigint, shingle bigint",
     )

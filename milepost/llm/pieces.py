@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
-from milepost.llm.batches import list_array, portions
+from milepost.llm.batches import list_array, map_batches, portions
 from milepost.llm.corpus import text_or_empty
 from milepost.llm.normaliser import SPACE_MARK, Aligned, Normaliser
 from milepost.operators.sizing import use_all_cores
@@ -141,7 +141,7 @@ def encode_texts(
     kept = documents.select(*keep).drop(*results.names)
     rows = use_all_cores(documents.select(*kept.columns, text_or_empty().alias("_source")), "_source")
     encode = partial(_encode, model=documents.sparkSession.sparkContext.broadcast(model), decode=decode)
-    return rows.mapInArrow(encode, StructType([*kept.schema, *results]))
+    return map_batches(rows, encode, StructType([*kept.schema, *results]))
 
 
 def decode_ids(encoded: DataFrame, model: bytes, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
@@ -153,7 +153,7 @@ def decode_ids(encoded: DataFrame, model: bytes, keep: Sequence[str] = ("doc_id"
     ids = F.coalesce(F.transform("ids", lambda value: F.coalesce(value, F.lit(-1))), F.array(F.lit(-1)))
     decode = partial(_decode, model=encoded.sparkSession.sparkContext.broadcast(model))
     schema = StructType([*kept.schema]).add("text", "string")
-    return encoded.select(*kept.columns, ids.alias("_source")).mapInArrow(decode, schema)
+    return map_batches(encoded.select(*kept.columns, ids.alias("_source")), decode, schema)
 
 
 def _encode(batches: Iterator[pa.RecordBatch], model: Broadcast, decode: bool) -> Iterator[pa.RecordBatch]:

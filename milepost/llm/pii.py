@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from milepost.llm.batches import portions
+from milepost.llm.batches import map_batches, portions
 from milepost.llm.corpus import bounded_sample, id_and_text
 from milepost.llm.fitting import minimize, sigmoid
 from milepost.llm.pii_labelers import LABELERS, candidates, features, mention
@@ -70,7 +70,7 @@ def find_personal_data(documents: DataFrame, max_examples: int = MAX_EXAMPLES) -
 def collect_votes(documents: DataFrame) -> DataFrame:
     """Per row: ``doc_id`` and its candidate ``spans``, each with its ``votes`` and hashed ``features``."""
     schema = f"doc_id bigint, spans array<struct<{_BOUNDS}, votes: array<tinyint>, features: array<int>>>"
-    return use_all_cores(id_and_text(documents), "doc_id").mapInArrow(_vote, schema)
+    return map_batches(use_all_cores(id_and_text(documents), "doc_id"), _vote, schema)
 
 
 def train_span_model(voted: DataFrame, max_examples: int = MAX_EXAMPLES) -> SpanModel:
@@ -97,7 +97,7 @@ def classify_spans(voted: DataFrame, model: SpanModel) -> DataFrame:
             judged = pa.record_batch({**bounds, "probability": probability}).to_struct_array()
             yield batch.set_column(1, "spans", pa.ListArray.from_arrays(batch["spans"].offsets, judged))
 
-    judged = voted.mapInArrow(with_probability, f"doc_id bigint, spans array<struct<{_BOUNDS}, probability: double>>")
+    judged = map_batches(voted, with_probability, f"doc_id bigint, spans array<struct<{_BOUNDS}, probability: double>>")
     return judged.withColumn("spans", F.filter("spans", lambda span: span["certain"] | (span["probability"] > 0.5)))
 
 

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from milepost.llm.batches import hash_strings, portions, split_words
+from milepost.llm.batches import hash_strings, keep_batches_small, map_batches, portions, split_words
 from milepost.llm.corpus import bounded_sample, id_and_text, text_or_empty
 from milepost.llm.fitting import minimize, sigmoid
 from milepost.operators.sizing import use_all_cores
@@ -86,7 +86,8 @@ def train_severity_model(
         sample = materialize(bounded_sample(known, max_examples, "doc_id"))
         examples = use_all_cores(id_and_text(documents), "doc_id").join(F.broadcast(sample), "doc_id")
         words, evidence = _telling_words(examples, max_words)
-        hits = examples.mapInArrow(
+        hits = map_batches(
+            examples,
             partial(_training_rows, words=words),
             "doc_id bigint, grade bigint, exposure double, columns array<int>, values array<float>",
         )
@@ -110,6 +111,7 @@ def score_toxicity(documents: DataFrame, model: SeverityModel) -> DataFrame:
     Every row is scored on its own and on its whole text, also a repeated one or one without an id. A
     null text is empty. Other columns are ignored, and an empty table gives no rows.
     """
+    keep_batches_small(documents.sparkSession)
     scored = use_all_cores(id_and_text(documents), "doc_id").select("doc_id", _exceedance(model).alias("above"))
     return scored.select(
         "doc_id",
@@ -124,6 +126,7 @@ def drop_toxic(documents: DataFrame, model: SeverityModel, tolerated_grade: int
     """The rows, with all their columns, whose median grade is at most ``tolerated_grade``."""
     if tolerated_grade >= len(model.thresholds):
         return documents
+    keep_batches_small(documents.sparkSession)
     return documents.where(_exceedance(model)[tolerated_grade] <= 0.5)
 
 
@@ -173,7 +176,7 @@ def _refined(grades: np.ndarray, scores: np.ndarray, steps: int) -> np.ndarray:
 
 def _telling_words(examples: DataFrame, max_words: int) -> tuple[np.ndarray, np.ndarray]:
     """The sorted hashes of the words overrepresented in toxic texts, and their log odds ratios."""
-    partial_counts = examples.mapInArrow(_document_frequencies, "word bigint, toxic bigint, texts bigint")
+    partial_counts = map_batches(examples, _document_frequencies, "word bigint, toxic bigint, texts bigint")
     counts, totals = materialize_with_totals(
         partial_counts.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("texts").alias("texts")),
         toxic=F.sum("toxic"),
