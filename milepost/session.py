@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -21,6 +22,10 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# Without its native library, Hadoop starts a process for each local file that it creates; vfork makes that cheap.
+_LINUX_JVM_OPTIONS = " -XX:+UseTransparentHugePages -Djdk.lang.Process.launchMechanism=VFORK"
+LOCAL_JVM_OPTIONS = "-XX:+UseParallelGC -Xms2g" + (_LINUX_JVM_OPTIONS if sys.platform == "linux" else "")
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether the session's tasks run inside its own process."""
@@ -39,7 +44,7 @@ def local_session(cores: int | str = "*", settings: Mapping[str, str] | None = N
     local = {
         "spark.master": f"local[{cores}]",
         "spark.driver.memory": "8g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms2g",
+        "spark.driver.extraJavaOptions": LOCAL_JVM_OPTIONS,
         "spark.sql.shuffle.partitions": "8",
         # Without Hadoop's native library, the default manager starts a process for most file operations.
         "spark.sql.streaming.checkpointFileManagerClass": (

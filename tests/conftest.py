@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from milepost.session import local_session
+from milepost.session import LOCAL_JVM_OPTIONS, local_session
 from milepost.sources.tables import Export, Warehouse
 from tests.rows import write_export
 
@@ -33,7 +33,9 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    return local_session(4, {"spark.sql.shuffle.partitions": "3"})
+    # Jobs this short never repay the optimizing compiler.
+    options = f"{LOCAL_JVM_OPTIONS} -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+    return local_session(4, {"spark.sql.shuffle.partitions": "3", "spark.driver.extraJavaOptions": options})
 
 
 @pytest.fixture(scope="session")
