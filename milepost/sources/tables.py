@@ -12,6 +12,7 @@ from functools import partial
 from typing import NamedTuple, Protocol
 
 import pyarrow as pa
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -261,7 +262,8 @@ class Warehouse:
             return {}
         note, path = {"state": None, "highest": {}}, f"{self._table_folder(spec)}/{_HIGHEST}"
         if self._files.exists(path):
-            with suppress(json.JSONDecodeError):
+            # A note that was cut off fails its checksum or doesn't parse, and the scan below replaces it.
+            with suppress(json.JSONDecodeError, Py4JJavaError):
                 note = json.loads(self._files.read_start(path))
         if note["state"] == self._state(spec):
             return note["highest"]

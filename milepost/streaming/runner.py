@@ -32,7 +32,7 @@ class Subscription:
         self._folder = f"{warehouse.root}/progress/{job}{suffix}"
         history, begun = self._source.history(spec), FileSystem(warehouse.spark, self._folder).names_in(self._folder)
         self._since = next((version for version in history if version in begun), history[-1])
-        self.has_ever_run, self.starts_anew = bool(begun), bool(begun) and self._since not in begun
+        self.has_ever_run, self.starts_anew = bool(begun), self._since not in begun
 
     def catch_up(self, handle: Callable[[DataFrame, int], object], files_per_batch: int = FILES_PER_BATCH) -> None:
         """Pass each batch of waiting rows and its number to ``handle``, as :func:`drain` does."""

@@ -106,6 +106,10 @@ def test_nothing_to_read_fails_and_is_recorded(warehouse, landing):
     assert tuples(warehouse.read(RUN_LEDGER).where("duration_s >= 0"), "error_type") == [("FileNotFoundError",)]
 
 
+def test_a_landing_folder_that_does_not_exist_has_no_files(spark, landing):
+    assert list_files(spark, str(landing)).isEmpty()
+
+
 def test_a_capped_run_is_continued_by_a_full_one_and_by_a_grown_file(warehouse, landing):
     folder = land(landing, "acidentes_2021.csv", "n", "1", "x;y", "1", "3")
     assert [ingest_years(warehouse, folder, max_records=cap) for cap in (2, 2, 0, 0)] == [2, 0, 1, 0]

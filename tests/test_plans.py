@@ -98,9 +98,9 @@ def test_a_full_page_reads_a_narrow_range_of_facts_and_only_their_locations(spar
     assert "In(sk_localizacao, [4,6])" in plans[0]
 
 
-def test_a_load_of_large_tables_scans_silver_three_times(spark, warehouse, export, as_if_large):
-    silver = export(acidentes=[accident(1), accident(2, km=3)]).read(SILVER)
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k"}), executed_plans(spark) as plans:
+def test_a_load_scans_silver_three_times_even_if_locations_are_too_many_to_broadcast(spark, warehouse, export):
+    silver = export(acidentes=[accident(key, km=key) for key in range(10_000)]).read(SILVER)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}), executed_plans(spark) as plans:
         load_star(warehouse, silver)
     assert sum(f"/{SILVER.name}.parquet" in plan for plan in plans) == 3
 
