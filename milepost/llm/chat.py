@@ -94,28 +94,7 @@ def run_machine(
     repeated row is a turn of its own. A null role or text is empty, and rows without a ``conv_id``
     form one conversation. Texts are never cut. Other columns are ignored; no rows give no rows.
     """
-    role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
-    block = F.struct("conv_id", F.floor(F.col("turn") / turns_per_block).alias("number")).alias("block")
-    rows = turns.select(block, "turn", role, text)
-
-    # What each block takes over from those before it is found without the texts.
-    blocks = Window.partitionBy("block.conv_id").orderBy(F.asc_nulls_last("block.number"))
-    summaries = rows.groupBy("block").agg(F.count("*").alias("turns"), F.max(F.struct("turn", "role")).alias("last"))
-    entries = summaries.select(
-        "block",
-        F.lag("last.role", default=START).over(blocks).alias("entry_state"),
-        (F.sum("turns").over(blocks) - F.col("turns")).alias("turns_before"),
-    )
-
-    in_block = Window.partitionBy("block").orderBy("turn", "role", "text")
-    steps = rows.join(entries, "block").select(
-        "block.conv_id",
-        (F.col("turns_before") + F.row_number().over(in_block) - 1).alias("position"),
-        F.coalesce(F.lag("role").over(in_block), "entry_state").alias("state"),
-        "role",
-        "text",
-    )
-    return steps.withColumns({"in_order": _is_allowed(template), "segments": _emission(template)}).drop("text")
+    return _steps(turns, template, turns_per_block).select("block.conv_id", "*").drop("block", "is_split")
 
 
 def format_conversations(
@@ -127,17 +106,16 @@ def format_conversations(
     that the conversation ends in a final state. Odd rows are treated as in :func:`run_machine`, which
     is also the way to handle a conversation that is too large to be one value.
     """
-    position = F.col("position")
-    conversations = (
-        run_machine(turns, template, turns_per_block)
-        .groupBy("conv_id")
-        .agg(
-            F.flatten(F.sort_array(F.collect_list(F.struct(position, "segments")))["segments"]).alias("segments"),
-            F.min(F.when(~F.col("in_order"), position)).alias("first_violation"),
-            F.max_by(F.col("role").isin(*template.final_states), position).alias("complete"),
-        )
+    steps, position = _steps(turns, template, turns_per_block), F.col("position")
+    gathered = (
+        F.flatten(F.sort_array(F.collect_list(F.struct(position, "segments")))["segments"]).alias("segments"),
+        F.min(F.when(~F.col("in_order"), position)).alias("first_violation"),
+        F.max_by(F.col("role").isin(*template.final_states), position).alias("complete"),
     )
-    return conversations.withColumn("formatted", F.array_join("segments.text", ""))
+    # A conversation of one block is together already, and only the others move a second time.
+    whole = steps.where("NOT is_split").groupBy("block").agg(*gathered).select("block.conv_id", "*").drop("block")
+    joined_up = steps.where("is_split").groupBy("block.conv_id").agg(*gathered)
+    return whole.union(joined_up).withColumn("formatted", F.array_join("segments.text", ""))
 
 
 def read_back(formatted: Column, template: ChatTemplate = INSTRUCTION_TEMPLATE) -> Column:
@@ -165,6 +143,33 @@ def learned_text(segments: Column, template: ChatTemplate = INSTRUCTION_TEMPLATE
     return template.unescape(F.array_join(F.filter(segments, lambda segment: segment["loss"])["text"], ""))
 
 
+def _steps(turns: DataFrame, template: ChatTemplate, turns_per_block: int) -> DataFrame:
+    role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
+    block = F.struct("conv_id", F.floor(F.col("turn") / turns_per_block).alias("number")).alias("block")
+    rows = turns.select(block, "turn", role, text)
+
+    # What each block takes over from those before it is found without the texts.
+    blocks = Window.partitionBy("block.conv_id").orderBy(F.asc_nulls_last("block.number"))
+    summaries = rows.groupBy("block").agg(F.count("*").alias("turns"), F.max(F.struct("turn", "role")).alias("last"))
+    entries = summaries.select(
+        "block",
+        F.lag("last.role", default=START).over(blocks).alias("entry_state"),
+        (F.sum("turns").over(blocks) - F.col("turns")).alias("turns_before"),
+        (F.count("*").over(Window.partitionBy("block.conv_id")) > 1).alias("is_split"),
+    )
+
+    in_block = Window.partitionBy("block").orderBy("turn", "role", "text")
+    steps = rows.join(entries, "block").select(
+        "block",
+        "is_split",
+        (F.col("turns_before") + F.row_number().over(in_block) - 1).alias("position"),
+        F.coalesce(F.lag("role").over(in_block), "entry_state").alias("state"),
+        "role",
+        "text",
+    )
+    return steps.withColumns({"in_order": _is_allowed(template), "segments": _emission(template)}).drop("text")
+
+
 def _is_allowed(template: ChatTemplate) -> Column:
     allowed = F.lit(False)
     for name, role in template.roles.items():
