@@ -6,8 +6,12 @@
 3. A neighbourhood is cut into blocks of bounded size. A task estimates and verifies the pairs of
    one block, and emits only a spanning forest of its links.
 4. The most central document of a neighbourhood, its hub, is put into every block, which connects a
-   crowd of near copies at linear cost. What stays apart from the hub, and could still have a
-   partner by the count of its shared shingles, is compared with every other block.
+   crowd of near copies at linear cost. What stays apart from the hub is a stray.
+5. Where strays fill more than a block, they may be crowds of their own that the blocks have cut up.
+   Those are put together through one leader per piece, also at linear cost. A member of a crowd
+   is a stray no longer if it has too few shingles in common with the other crowds.
+6. A stray that could still have a partner, by the count of its shared shingles, is compared with
+   every block.
 
 No bucket is capped, and no pair of documents is ever a row unless it is a verified link.
 """
@@ -16,6 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +42,8 @@ BLOCK_WEIGHT = 500_000
 _WEIGHT_OF_A_DOCUMENT = 250
 
 _SKETCHES = "doc_id bigint, n_shingles bigint, set_digest binary, registers binary"
+_MEMBER = ["hood", "doc_id"]
+_TEXT = [*_MEMBER, "text_hash"]
 
 
 def near_duplicate_classes(
@@ -98,10 +105,10 @@ def _near_links(sets: DataFrame, texts: DataFrame, similarity: Similarity, block
         ),
         split=F.count_if(F.col("blocks") > 1),
     )
-    placed = lookup(members.drop("centrality", "n_shingles"), shapes, ["hood"], "doc_id", "inner")
+    placed = lookup(members, shapes, ["hood"], "doc_id", "inner")
     placed = placed.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")))
     wanted = texts.join(id_list(members.select("doc_id")), "doc_id", "left_semi")
-    placed = placed.join(wanted.distinct(), "doc_id")
+    placed = placed.join(wanted.distinct(), "doc_id").withColumn("text_hash", F.xxhash64("text"))
     if totals["split"]:
         placed = materialize(placed)
 
@@ -110,8 +117,7 @@ def _near_links(sets: DataFrame, texts: DataFrame, similarity: Similarity, block
     links = _verified_links(in_blocks, ["hood", "block"], similarity)
     if not totals["split"]:
         return links
-    links = materialize(links)
-    return links.union(_links_across_blocks(placed.where("blocks > 1"), links, similarity, block_weight))
+    return _linked_across_blocks(placed.where("blocks > 1"), materialize(links), similarity, block_weight)
 
 
 def _neighbourhoods(sets: DataFrame, similarity: Similarity) -> DataFrame:
@@ -137,47 +143,104 @@ def _neighbourhoods(sets: DataFrame, similarity: Similarity) -> DataFrame:
     return lookup(entries, hoods, ["bucket"], "doc_id", "inner").drop("bucket", "home").distinct()
 
 
-def _links_across_blocks(placed: DataFrame, links: DataFrame, similarity: Similarity, block_weight: int) -> DataFrame:
-    """The links that the hubs of split neighbourhoods have left open."""
-    reached = connected_components(links)
-    of_hub = reached.selectExpr("node AS hub", "component AS hub_component")
-    members = _able_to_link(placed, similarity).join(reached.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    is_stray = F.coalesce("component", "doc_id") != F.coalesce("hub_component", "hub")
-    members, totals = materialize_with_totals(
-        lookup(materialize(members), of_hub, ["hub"], "doc_id").withColumn("stray", is_stray),
-        strays=F.count_if("stray"),
-    )
-    if not totals["strays"]:
-        return links.limit(0)
+def _linked_across_blocks(placed: DataFrame, links: DataFrame, similarity: Similarity, block_weight: int) -> DataFrame:
+    """The links, and those that the hubs of split neighbourhoods have left open."""
+    members = _with_components(_able_to_link(placed, similarity), links)
+    parts, most_parts = _parts_per_hood(members.where("stray"), block_weight)
+    if most_parts > 1:
+        members = materialize(lookup(members, parts, ["hood"], "doc_id", "inner"))
+        sparse, crowded = (members.where(condition).drop("parts") for condition in ("parts = 1", "parts > 1"))
+        crowded, links = _join_crowds(crowded, placed, links, similarity, block_weight)
+        members = materialize(sparse.unionByName(_settle_crowds(crowded, placed, similarity, block_weight)))
+        parts, most_parts = _parts_per_hood(members.where("stray"), block_weight)
+    if not most_parts:
+        return links
 
-    parts = materialize(members.where("stray").groupBy("hood").agg(_parts(block_weight).alias("parts")))
-    members = lookup(members.select("hood", "doc_id", "stray").distinct(), parts, ["hood"], "doc_id", "inner")
-    members = placed.join(members, ["hood", "doc_id"])
+    members = lookup(members.select(*_MEMBER, "stray").distinct(), parts, ["hood"], "doc_id", "inner")
+    members = placed.join(members, _MEMBER)
     strays = members.where("stray").withColumn("block", F.explode(_each_of("blocks")))
     strays = strays.withColumns({"part": F.pmod(F.hash("doc_id"), F.col("parts")), "probe": F.lit(True)})
     everyone = members.withColumn("part", F.explode(_each_of("parts"))).withColumn("probe", F.lit(False))
-    return _verified_links(strays.unionByName(everyone), ["hood", "block", "part"], similarity)
+    return links.union(_verified_links(strays.unionByName(everyone), ["hood", "block", "part"], similarity))
+
+
+def _with_components(members: DataFrame, links: DataFrame) -> DataFrame:
+    """Each member with its ``component`` under the links, and whether that makes it a ``stray``."""
+    reached = connected_components(links)
+    members = members.drop("component", "stray").join(reached.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    members = materialize(members.withColumn("component", F.coalesce("component", "doc_id")))
+    members = lookup(members, reached.selectExpr("node AS hub", "component AS hub_component"), ["hub"], "doc_id")
+    is_stray = F.col("component") != F.coalesce("hub_component", "hub")
+    return materialize(members.withColumn("stray", is_stray).drop("hub_component"))
+
+
+def _join_crowds(
+    members: DataFrame, placed: DataFrame, links: DataFrame, similarity: Similarity, block_weight: int
+) -> tuple[DataFrame, DataFrame]:
+    """The members and the links, after the most central stray of each component has met others like it.
+
+    Leaders meet in blocks, and those that get linked send one leader on. So each level has at most
+    half as many as the one before.
+    """
+    pieces, best = members.where("stray"), F.max(F.struct("centrality", "doc_id", "n_shingles"))
+    for level in count():
+        leaders = pieces.groupBy("hood", "component").agg(best.alias("best"), F.count("*").alias("size"))
+        leaders = materialize(leaders.where("size > 1").select("hood", "best.doc_id", "best.n_shingles"))
+        parts, most_parts = _parts_per_hood(leaders, block_weight)
+        if not most_parts:
+            return members, links
+        leaders = lookup(leaders.select(*_MEMBER), parts, ["hood"], "doc_id", "inner")
+        part = F.pmod(F.hash("doc_id", F.lit(level)), F.col("parts"))
+        dealt = placed.join(leaders, _MEMBER).withColumns({"part": part, "probe": F.lit(True)})
+        links = links.union(materialize(_verified_links(dealt, ["hood", "part"], similarity)))
+        members = _with_components(members, links)
+        pieces = members.join(leaders.where("parts > 1"), _MEMBER, "left_semi")
+
+
+def _settle_crowds(members: DataFrame, placed: DataFrame, similarity: Similarity, block_weight: int) -> DataFrame:
+    """The members, without the mark ``stray`` on those of a crowd that can have no partner in another crowd.
+
+    A crowd is the hub's component, or one that fills more than a block. The members of all others stay
+    strays, so their links with a crowd are still found from their side.
+    """
+    group, is_crowd = ["hood", "component"], (_parts(block_weight) > 1) | ~F.bool_or("stray")
+    crowds = materialize(members.groupBy(*group).agg(is_crowd.alias("is_crowd")).where("is_crowd"))
+    in_crowds = lookup(members, crowds, group, "doc_id", "left_semi").select(*_MEMBER, "component").distinct()
+    texts = materialize(placed.join(in_crowds, _MEMBER).select(*_TEXT, "component", "smallest", "text"))
+
+    shingles = _shingle_rows(use_all_cores(texts, "doc_id"), similarity)
+    owners = shingles.groupBy("hood", "shingle").agg((F.min("component") < F.max("component")).alias("several"))
+    common = lookup(shingles, materialize(owners.where("several")), ["hood", "shingle"], "doc_id", "left_semi")
+    counted = common.groupBy(*_TEXT, "size", "smallest").agg(F.least("size", F.count("*")).alias("shared"))
+    settled = texts.select(*_MEMBER).distinct().join(counted.where(_shares_enough(similarity)), _MEMBER, "left_anti")
+    marked = members.join(settled.withColumn("settled", F.lit(True)), _MEMBER, "left")
+    return marked.withColumn("stray", F.col("stray") & F.col("settled").isNull()).drop("settled")
 
 
 def _able_to_link(placed: DataFrame, similarity: Similarity) -> DataFrame:
     """The members that have enough shingles in common with their neighbourhood to be linked within it."""
-    numbered = map_batches(
-        placed.select("hood", "doc_id", "hub", "smallest", "text"),
-        partial(_with_shingles, width=similarity.words),
-        "hood bigint, doc_id bigint, hub bigint, smallest bigint, n_shingles bigint, shingle bigint",
-    )
+    owner = (F.min(name).alias(name) for name in ("doc_id", "text_hash", "size"))
     private = (
-        numbered.where("shingle IS NOT NULL")
+        _shingle_rows(placed.select(*_TEXT, "text"), similarity)
         .groupBy("hood", "shingle")
-        .agg(F.count("*").alias("owners"), F.min("doc_id").alias("doc_id"), F.min("n_shingles").alias("n_shingles"))
+        .agg(F.count("*").alias("owners"), *owner)
         .where("owners = 1")
-        .groupBy("hood", "doc_id", "n_shingles")
-        .agg(F.count("*").alias("private"))
+        .groupBy(*_TEXT, "size")
+        .agg((F.col("size") - F.count("*")).alias("shared"))
     )
-    members = numbered.where("shingle IS NULL").join(private, ["hood", "doc_id", "n_shingles"], "left")
-    shared = F.col("n_shingles") - F.coalesce("private", F.lit(0))
-    best_case = similarity.reached(shared, F.col("n_shingles"), F.greatest(shared, F.col("smallest")))
-    return members.where(best_case).select("hood", "doc_id", "hub", "n_shingles")
+    able = placed.join(private, _TEXT, "left").where(F.col("shared").isNull() | _shares_enough(similarity))
+    return able.select(*_MEMBER, "hub", "n_shingles", "centrality")
+
+
+def _shares_enough(similarity: Similarity) -> Column:
+    """Whether a text would be linked with the smallest possible partner that has all its ``shared`` shingles."""
+    return similarity.reached(F.col("shared"), F.col("size"), F.greatest("shared", "smallest"))
+
+
+def _shingle_rows(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """A row per ``shingle`` of each text, with the ``size`` of its set and the other columns."""
+    schema = texts.drop("text").schema.add("size", "long").add("shingle", "long")
+    return map_batches(texts, partial(_with_shingles, width=similarity.words), schema)
 
 
 def _verified_links(members: DataFrame, tile: list[str], similarity: Similarity) -> DataFrame:
@@ -198,8 +261,15 @@ def _parts(block_weight: int) -> Column:
     return F.ceil(F.sum(F.col("n_shingles") + _WEIGHT_OF_A_DOCUMENT) / block_weight)
 
 
-def _each_of(count: str) -> Column:
-    return F.sequence(F.lit(0), F.col(count) - 1)
+def _parts_per_hood(members: DataFrame, block_weight: int) -> tuple[DataFrame, int]:
+    """How many ``parts`` of a block's weight the members of each neighbourhood fill, and the most of any."""
+    counted = members.groupBy("hood").agg(_parts(block_weight).alias("parts"))
+    parts, totals = materialize_with_totals(counted, most=F.max("parts"))
+    return parts, totals["most"] or 0
+
+
+def _each_of(number: str) -> Column:
+    return F.sequence(F.lit(0), F.col(number) - 1)
 
 
 def _registers(sets: list[np.ndarray]) -> np.ndarray:
@@ -222,12 +292,10 @@ def _sketch(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Record
 
 
 def _with_shingles(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    """Each row once per shingle of its text, and once more without a shingle."""
     for batch in batches:
         for rows in portions(batch["text"]):
             sets = shingle_sets(batch["text"][rows], width)
             sizes = [len(own) for own in sets]
-            members = batch[rows].drop_columns(["text"]).append_column("n_shingles", pa.array(sizes))
-            yield members.append_column("shingle", pa.nulls(len(sets), pa.int64()))
+            members = batch[rows].drop_columns(["text"]).append_column("size", pa.array(sizes))
             repeated = members.take(np.repeat(np.arange(len(sets)), sizes))
             yield repeated.append_column("shingle", pa.array(np.concatenate(sets).view(np.int64)))

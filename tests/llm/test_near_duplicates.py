@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from milepost.llm import setsketch
+from milepost.llm import near_duplicates, setsketch
 from milepost.llm.definitions import NEAR_DUPLICATE_REPORT
 from milepost.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from milepost.llm.queries import near_duplicate_report
@@ -97,6 +97,39 @@ def test_crowds_chains_and_odd_texts_are_classed_as_by_brute_force(spark, as_if_
     assert sorted(map(tuple, found.collect())) == brute_force(rows, TRIGRAMS)
 
 
+@pytest.mark.parametrize("bridged", [False, True], ids=["apart", "bridged"])
+def test_two_crowds_in_one_neighbourhood_are_not_compared_member_by_member(spark, monkeypatch, bridged):
+    chance, verified, verify = random.Random(3), [], near_duplicates._verified_links
+
+    def counting(members, *arguments):
+        verified.append(members.count())
+        return verify(members, *arguments)
+
+    monkeypatch.setattr(near_duplicates, "_verified_links", counting)
+    common = prose(chance, 170)
+    templates = [f"{common} {prose(chance, 25)}" for _ in range(2)]
+    rows = [(key, edited(chance, templates[key % 2], 1)) for key in range(400)]
+    if bridged:
+        # Cut short, each template is linked with its own crowd and with the other short one.
+        rows += [(400 + n, " ".join(template.split()[:182])) for n, template in enumerate(templates)]
+    found = near_duplicate_classes(documents(spark, rows), TRIGRAMS, block_weight=6000)
+    assert sorted(map(tuple, found.collect())) == brute_force(rows, TRIGRAMS)
+    assert found.where("kept").count() == (1 if bridged else 2)
+    # A text is verified in its own block, and once more against the few loose strays.
+    assert sum(verified) < 2.5 * len(rows)
+
+
+def test_a_second_text_of_the_same_length_costs_a_document_no_link(spark):
+    chance = random.Random(4)
+    base = " ".join(f"w{n}" for n in range(200))
+    outliers = [edited(chance, base, 8) for _ in range(6)]
+    texts = [*outliers, *(edited(chance, text, 1) for text in [*outliers, *[base] * 60])]
+    unrelated = [(key, " ".join(f"other{key}x{n}" for n in range(200))) for key in range(12)]
+    rows = list(enumerate(texts))
+    found = near_duplicate_classes(documents(spark, [*rows, *unrelated]), TRIGRAMS, block_weight=6000)
+    assert sorted(set(map(tuple, found.collect()))) == brute_force(rows, TRIGRAMS)
+
+
 def test_one_row_of_each_class_stays_with_all_its_columns(spark):
     chance = random.Random(2)
     text, other = prose(chance, 200), prose(chance, 200)
