@@ -1,12 +1,15 @@
 """Repairs of a warehouse that earlier loads have damaged.
 
 Each publishes new versions of the tables it changes, facts before the table they point into. If it
-stops in between, no fact points at a removed row, and running it again completes it.
+stops in between, no fact points at a removed row, and running it again completes it. In silver and the
+facts, an accident year that needs no change keeps its files.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,9 +41,14 @@ def remove_rerun_duplicates(warehouse: Warehouse, source: Tables | None = None)
     facts = redirect(source.read(FACTS), "source_id", copied_rows, spread=FACTS.key)
     copied_facts = materialize(surplus_rows(facts.where("source_id IS NOT NULL"), ["source_id"], FACTS.key))
 
+    def one_fact_per_row(rows: DataFrame) -> DataFrame:
+        return without_surplus(redirect(rows, "source_id", copied_rows, spread=FACTS.key), FACTS.key, copied_facts)
+
     list_as_withdrawn(warehouse, copied_rows.selectExpr("removed_key AS id"), DUPLICATE)
-    warehouse.replace(FACTS, without_surplus(facts, FACTS.key, copied_facts).repartitionByRange(FACTS.key))
-    warehouse.replace(SILVER, without_surplus(source.read(SILVER, lineage=True), SILVER.key, copied_rows))
+    of_copies = _pointing_at(source.read(FACTS), "source_id", copied_rows)
+    _mend(warehouse, source, FACTS, of_copies.union(copied_facts.select("removed_key")), one_fact_per_row)
+    without_copies = partial(without_surplus, key=SILVER.key, surplus=copied_rows)
+    _mend(warehouse, source, SILVER, copied_rows.select("removed_key"), without_copies)
     return union_all(
         removed.select(F.lit(spec.name).alias("table_name"), "removed_key", "kept_key")
         for spec, removed in ((SILVER, copied_rows), (FACTS, copied_facts))
@@ -53,7 +61,7 @@ def merge_duplicate_locations(warehouse: Warehouse, source: Tables | None = None
     Such repeats come from databases whose unique constraints treat nulls as different from each other.
     """
     source = source or warehouse
-    return _merge_locations(warehouse, source.read(DIM_LOCATION), source.read(FACTS))
+    return _merge_locations(warehouse, source, source.read(DIM_LOCATION))
 
 
 def merge_road_number_variants(warehouse: Warehouse, source: Tables | None = None) -> DataFrame:
@@ -64,9 +72,9 @@ def merge_road_number_variants(warehouse: Warehouse, source: Tables | None = Non
     """
     source = source or warehouse
     whole_number = F.regexp_replace("br", r"\A(\d+)\.0+\z", "$1")
-    locations = source.read(DIM_LOCATION).withColumn("br", whole_number)
-    warehouse.replace(SILVER, source.read(SILVER, lineage=True).withColumn("br", whole_number))
-    return _merge_locations(warehouse, locations, source.read(FACTS))
+    misspelt = source.read(SILVER).where(F.col("br") != whole_number).select(SILVER.key)
+    _mend(warehouse, source, SILVER, misspelt, lambda rows: rows.withColumn("br", whole_number))
+    return _merge_locations(warehouse, source, source.read(DIM_LOCATION).withColumn("br", whole_number))
 
 
 def reload_year(warehouse: Warehouse, year: int, silver: DataFrame | None = None) -> int:
@@ -145,10 +153,35 @@ def _faulty_facts(warehouse: Warehouse) -> DataFrame:
     return facts.where(" OR ".join(flags)).drop("named")
 
 
-def _merge_locations(warehouse: Warehouse, locations: DataFrame, facts: DataFrame) -> DataFrame:
-    merged = materialize(surplus_rows(locations, LOCATION_KEY, DIM_LOCATION.key))
+def _mend(
+    warehouse: Warehouse, source: Tables, spec: TableSpec, keys: DataFrame, change: Callable[[DataFrame], DataFrame]
+) -> None:
+    """Store the source's table after a ``change`` that alters or drops only the rows with those keys.
+
+    In the warehouse's own table, just their years are written again, and without any nothing is.
+    """
+    rows = source.read(spec, lineage=True)
+    if source.root != warehouse.root:
+        warehouse.replace(spec, change(rows).repartitionByRange(spec.key) if spec is FACTS else change(rows))
+        return
+    with scratch_scope(warehouse.spark):
+        touched = rows.join(keys.toDF(spec.key), spec.key, "left_semi")
+        touched, totals = materialize_with_totals(touched, rows=F.count("*"))
+        if totals["rows"]:
+            warehouse.exchange(spec, leaving=touched, arriving=change(touched))
+
+
+def _pointing_at(facts: DataFrame, column: str, surplus: DataFrame) -> DataFrame:
+    """The keys of the facts whose column names a removed row."""
+    removed = surplus.select(F.col("removed_key").alias(column))
+    return lookup(facts, removed, [column], spread=FACTS.key, how="left_semi").select(FACTS.key)
+
+
+def _merge_locations(warehouse: Warehouse, source: Tables, locations: DataFrame) -> DataFrame:
+    facts, merged = source.read(FACTS), materialize(surplus_rows(locations, LOCATION_KEY, DIM_LOCATION.key))
 
-    warehouse.replace(FACTS, redirect(facts, DIM_LOCATION.key, merged, FACTS.key).repartitionByRange(FACTS.key))
+    move = partial(redirect, column=DIM_LOCATION.key, surplus=merged, spread=FACTS.key)
+    _mend(warehouse, source, FACTS, _pointing_at(facts, DIM_LOCATION.key, merged), move)
     warehouse.replace(DIM_LOCATION, without_surplus(locations, DIM_LOCATION.key, merged))
     moved = facts.groupBy(F.col(DIM_LOCATION.key).alias("removed_key")).agg(
         F.count("*").alias("facts"), F.sum("mortos").alias("mortos")

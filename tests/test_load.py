@@ -144,6 +144,26 @@ def test_merged_road_numbers_stay_merged_through_the_next_load(warehouse, export
     assert tuples(warehouse.read(LOCATION.table), "br") == [("20",), ("716",), ("716.05",)]
 
 
+@pytest.mark.parametrize(
+    "mend, road, remaining",
+    [(repair.remove_rerun_duplicates, "716", [1, 2]), (repair.merge_road_number_variants, "716.0", [1, 2, 3])],
+)
+def test_a_repair_rewrites_only_the_damaged_year_and_a_second_one_nothing(warehouse, export, mend, road, remaining):
+    def files(last: date | None = None) -> list[list[str]]:
+        return [sorted(read_dates(warehouse, spec, last=last).inputFiles()) for spec in (SILVER, FACTS)]
+
+    rows = [accident(1, br="716", data_inversa="2020-01-01"), accident(2, br="716"), accident(3, br=road)]
+    warehouse.append(SILVER, export(acidentes=rows).read(SILVER))
+    load_star(warehouse)
+    sound_year = files(date(2020, 12, 31))
+    mend(warehouse)
+    assert files(date(2020, 12, 31)) == sound_year
+    assert tuples(warehouse.read(SILVER), "id", "br") == [(key, "716") for key in remaining]
+    assert tuples(warehouse.read(FACTS), "source_id", "sk_localizacao") == [(key, 1) for key in remaining]
+    repaired = files()
+    assert mend(warehouse).isEmpty() and files() == repaired
+
+
 def test_reloading_a_year_leaves_the_other_facts_as_they_are(export):
     stored = export(
         acidentes=[
