@@ -6,7 +6,7 @@ the benchmark's. A template match counts only if its slots are filled consistent
 replaces a value of the question must replace it everywhere, and two names must stay two names.
 
 Only built-in expressions are used. With a benchmark that can be broadcast, just the matching
-windows are shuffled.
+windows are shuffled. A short instruction that many items share is matched once, not once per item.
 """
 
 from __future__ import annotations
@@ -17,17 +17,22 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from milepost.llm.corpus import id_and_text, id_list, text_or_empty
-from milepost.operators.joins import lookup
+from milepost.operators.joins import join_on, lookup
+from milepost.operators.shaping import union_all
 from milepost.operators.sizing import use_all_cores
-from milepost.sources.scratch import materialize_with_totals
+from milepost.sources.scratch import materialize, materialize_with_totals
 
 NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
 
 # A benchmark of up to this many windows, about 200 bytes each, is broadcast. A larger one is joined by shuffle.
 BROADCAST_WINDOWS = 500_000
 
+# A window that the benchmark has more often than this is boilerplate. That changes its cost, never a result.
+_BOILERPLATE_COPIES = 8
+
 _WORD = r"[\p{L}\p{M}]++|[0-9]++(?:[.,][0-9]++)*+"
 _VIEWS = ("literal", "template")
+_ITEM_VIEW = ["item_hash", "view"]
 
 # English numerals.
 _NUMERALS = """
@@ -114,10 +119,7 @@ def _findings(documents: DataFrame, benchmark: DataFrame, overlap: Overlap, broa
     texts = use_all_cores(id_and_text(documents), "doc_id").withColumn("text_hash", F.xxhash64("text"))
     widths = F.lit(sorted(totals["widths"]) or [overlap.window])
     windows = _windows(canonicalised(texts), widths).select("doc_id", "text_hash", "window", "place", "fill")
-    if totals["windows"] <= broadcast_windows:
-        hits = windows.join(F.broadcast(index), "window")
-    else:
-        hits = lookup(windows, index, ["window"], "doc_id", "inner")
+    hits = _hits(windows, index, overlap, broadcast=totals["windows"] <= broadcast_windows)
 
     # The hits of one occurrence lie on one diagonal. They are reduced to one row per word of the item.
     pair = ["doc_id", "text_hash", "item_id"]
@@ -134,10 +136,9 @@ def _findings(documents: DataFrame, benchmark: DataFrame, overlap: Overlap, broa
     words = F.col("words")
     judged = occurrences.select(*pair, "item_words", F.size(words).alias("matched_words"), *_slot_checks(words))
     judged = judged.withColumn("coverage", F.col("matched_words") / F.col("item_words"))
-    is_enough = (F.col("matched_words") >= overlap.min_words) | (F.col("coverage") >= overlap.min_share)
     best_first = Window.partitionBy(*pair).orderBy(F.desc("matched_words"), "changed_slots", "item_words")
     best = (
-        judged.where(is_enough & (F.col("conflicts") <= overlap.max_conflicts))
+        judged.where(_is_enough(overlap) & (F.col("conflicts") <= overlap.max_conflicts))
         .withColumn("choice", F.row_number().over(best_first))
         .where("choice = 1")
     )
@@ -145,6 +146,49 @@ def _findings(documents: DataFrame, benchmark: DataFrame, overlap: Overlap, broa
     return best.select(*pair, kind.alias("kind"), "matched_words", "coverage", "changed_slots")
 
 
+def _hits(windows: DataFrame, index: DataFrame, overlap: Overlap, broadcast: bool) -> DataFrame:
+    """The matches of the documents' windows with the benchmark's, or at least all that a finding can rest on.
+
+    Where an item's boilerplate is too short for a finding, every finding has one of its other windows
+    too. That boilerplate is thus tied to the item only at the places where those windows expect it.
+    """
+
+    def matching(table: DataFrame) -> DataFrame:
+        if broadcast:
+            return windows.join(F.broadcast(table), "window")
+        return lookup(windows, table, ["window"], "doc_id", "inner")
+
+    frequent = index.groupBy("window").count().where(F.col("count") > _BOILERPLATE_COPIES)
+    frequent, totals = materialize_with_totals(frequent, windows=F.count("*"))
+    if not totals["windows"]:
+        return matching(index)
+
+    boilerplate = lookup(index, frequent, ["window"], "item_id", "left_semi").drop("item_id").distinct()
+    deferred = materialize(_too_little(boilerplate, overlap))
+    telling = index.join(deferred, ["item_hash", "window"], "left_anti")
+    found = materialize(matching(union_all([telling, deferred.select("window").distinct()])))
+    hits, unassigned = found.where("item_hash IS NOT NULL"), found.where("item_hash IS NULL").select(*windows.columns)
+
+    occurrences = hits.selectExpr("doc_id", "text_hash", "item_id", *_ITEM_VIEW, "place - item_place AS diagonal")
+    expected = lookup(occurrences.distinct(), deferred, _ITEM_VIEW, "doc_id", "inner")
+    expected = expected.withColumn("place", F.col("diagonal") + F.col("item_place")).drop("diagonal")
+    spot = ["doc_id", "text_hash", "window", "place"]
+    return hits.unionByName(join_on(expected, unassigned.distinct(), spot, "inner", nulls_match=True))
+
+
+def _too_little(windows: DataFrame, overlap: Overlap) -> DataFrame:
+    """Of some windows of the benchmark, those that all together cover too little of their item for a finding."""
+    words = F.sequence("item_place", F.col("item_place") + F.col("width") - 1)
+    covered = F.size(F.array_distinct(F.flatten(F.collect_list(words))))
+    items = windows.groupBy(*_ITEM_VIEW, "item_words").agg(covered.alias("matched_words"))
+    return windows.join(items.where(~_is_enough(overlap)), _ITEM_VIEW, "left_semi")
+
+
+def _is_enough(overlap: Overlap) -> Column:
+    matched = F.col("matched_words")
+    return (matched >= overlap.min_words) | (matched / F.col("item_words") >= overlap.min_share)
+
+
 def _benchmark_windows(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
     """The items' windows. A template window that is mostly placeholders would fit any table, and is left out."""
     items = benchmark.select("item_id", text_or_empty().alias("text")).distinct()

@@ -8,6 +8,7 @@ import re
 import pandas as pd
 import pytest
 
+from milepost.llm import decontamination
 from milepost.llm.decontamination import canonicalised, drop_contaminated, find_contamination
 from milepost.llm.queries import contamination_report
 from tests.llm.corpus import assert_runs_in_the_jvm, documents, prose, table, with_clashes
@@ -70,6 +71,46 @@ def test_copies_and_consistent_variants_are_found_and_nothing_else(spark, as_if_
     assert_runs_in_the_jvm(found)
 
 
+@pytest.mark.parametrize("broadcast_windows", [10**6, 0], ids=["broadcast", "shuffled"])
+def test_an_instruction_that_all_items_share_counts_but_multiplies_no_rows(spark, monkeypatch, broadcast_windows):
+    chance, sizes, hits = random.Random(5), [], decontamination._hits
+
+    def counting(*arguments, **options):
+        rows = hits(*arguments, **options)
+        sizes.append(rows.count())
+        return rows
+
+    def findings() -> list[tuple]:
+        found = find_contamination(documents(spark, texts * 2), items, broadcast_windows=broadcast_windows)
+        return sorted((row[:4] for row in found.collect()), key=str)
+
+    short, long = "answer the following question within 5 minutes and explain why", prose(chance, 13)
+    bodies = [prose(chance, 30) for _ in range(110)]
+    asked = [f"{short if key < 100 else long} q{'x' * key} {body}" for key, body in enumerate(bodies)]
+    items = table(spark, enumerate(asked), "item_id bigint, text string")
+    texts = [
+        (1, " ".join(asked[1].split()[:13])),
+        (2, " ".join(asked[2].split()[:12])),
+        (3, asked[3].replace("5 minutes", "two hours")),
+        (4, f"{short} later {asked[4].removeprefix(short)}"),
+        (5, long),
+        (None, f"first {asked[6]}"),
+        *((key, f"{short} {prose(chance, 20)}") for key in range(10, 110)),
+    ]
+    expected = [
+        (1, 1, "verbatim", 13),
+        (3, 3, "reparameterised", 41),
+        (4, 4, "verbatim", 31),
+        *((5, key, "verbatim", 13) for key in range(100, 110)),
+        (None, 6, "verbatim", 41),
+    ]
+    monkeypatch.setattr(decontamination, "_hits", counting)
+    assert findings() == expected
+    monkeypatch.setattr(decontamination, "_BOILERPLATE_COPIES", len(asked))
+    assert findings() == expected
+    assert sizes[0] < 1_000 and sizes[1] > 100_000
+
+
 def test_rows_are_dropped_for_their_own_text_only(spark, benchmark):
     clean = [(1, "harmless"), (2, None), (3, "twice"), (3, "twice"), (None, "harmless")]
     given = documents(spark, [*clean, (1, ORIGINAL), (None, LONG), (4, SHORT), (4, SHORT)])
