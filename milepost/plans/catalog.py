@@ -47,10 +47,9 @@ class CatalogWarehouse(Warehouse):
         self._point_at_current_version(spec)
         return written
 
-    def _publish(self, spec: TableSpec, rows: DataFrame, **description) -> int:
-        written = super()._publish(spec, rows, **description)
+    def _make_current(self, spec: TableSpec, name: str, highest: dict, description: dict) -> None:
+        super()._make_current(spec, name, highest, description)
         self._point_at_current_version(spec)
-        return written
 
     def _to_inherit(self, unchanged: list[str]) -> list[str]:
         """A catalog table has one location, so a new version must hold its unchanged years too."""

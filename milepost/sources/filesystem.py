@@ -42,6 +42,9 @@ class FileSystem:
             return []
         return sorted(status.getPath().getName() for status in self._hadoop.listStatus(self._path(folder)))
 
+    def size(self, path: str) -> int:
+        return self._hadoop.getFileStatus(self._path(path)).getLen()
+
     def count_files(self, folder: str) -> int:
         """The files below a folder, at any depth. None is opened."""
         return self._hadoop.getContentSummary(self._path(folder)).getFileCount() if self.exists(folder) else 0

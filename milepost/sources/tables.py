@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import math
 import re
+import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from contextlib import suppress
 from dataclasses import dataclass
@@ -23,6 +24,7 @@ from milepost.operators.joins import lookup
 from milepost.operators.sizing import estimated_bytes
 from milepost.schema import DIM_DATE, FACTS, LAYERS, TableSpec
 from milepost.sources.filesystem import FileSystem, escape_glob
+from milepost.sources.merging import merge_pieces
 from milepost.sources.scratch import new_folder
 
 # The column that names the folders of a table that is stored by year. It isn't part of the table.
@@ -30,6 +32,9 @@ ACCIDENT_YEAR, UNDATED = "accident_year", "undated"
 
 COMPACTED_FILE_BYTES = 256 * 2**20
 
+# The stored bytes that one task of a compaction sorts. In memory their rows take over ten times as much.
+SLICE_BYTES = 16 * 2**20
+
 _VERSION = re.compile(r"v\d{9}")
 _FIRST_VERSION = "v000000000"
 _PUBLISHED, _DESCRIPTION, _HIGHEST, _APPENDED = "_PUBLISHED", "_version.json", "_highest.json", "appended"
@@ -242,14 +247,28 @@ class Warehouse:
         return self._publish(spec, rows, repacks=True)
 
     def compact(self, spec: TableSpec, file_bytes: int = COMPACTED_FILE_BYTES) -> Compaction:
-        """Repack the many small files that appends leave into files of up to about that size, in key order."""
+        """Repack the many small files that appends leave into files of up to about that size, in key order.
+
+        Rows are sorted in small slices, which are then joined end to end. So the memory of a task
+        depends neither on the table's size nor on that of its files.
+        """
         if file_bytes < 1:
             raise ValueError(f"file_bytes must be positive, got {file_bytes}")
         stored = self.read(spec, lineage=True)
         rows = self._with_year(spec, stored)
         order = [column for column in (ACCIDENT_YEAR, spec.key) if column in rows.columns]
-        files = max(math.ceil(estimated_bytes(stored) / file_bytes), 1)
-        self.repack(spec, rows.repartitionByRange(files, *order).sortWithinPartitions(*order))
+        slices = max(math.ceil(estimated_bytes(stored) / min(file_bytes, SLICE_BYTES)), 1)
+        name, highest = self._next_version(spec), self.highest(spec)
+        folder, pieces = f"{self._table_folder(spec)}/{name}", f"_slices-{uuid.uuid4().hex}"
+        # Short row groups let several tasks share the reading of a large file.
+        options = {"parquet.block.size": str(SLICE_BYTES), **spec.write_options}
+        try:
+            sliced = rows.repartitionByRange(slices, *order)
+            _, highest = self._write(spec, sliced, f"{name}/{pieces}", highest, in_key_order=True)
+            merge_pieces(self.spark, f"{folder}/{pieces}", folder, file_bytes, spec.ddl(lineage=True), options)
+        finally:
+            self._files.remove_folder(f"{folder}/{pieces}")
+        self._make_current(spec, name, highest, {"repacks": True})
         return Compaction(*(len(table._jdf.inputFiles()) for table in (stored, self.read(spec))))
 
     def highest(self, spec: TableSpec) -> dict[str, int]:
@@ -325,22 +344,31 @@ class Warehouse:
         return _with_year_of_day(rows, self.read(DIM_DATE)) if self.exists(DIM_DATE) else rows
 
     def _publish(self, spec: TableSpec, rows: DataFrame, **description) -> int:
-        latest = max(self._versions(spec), default=_FIRST_VERSION)
-        name = f"v{int(latest[1:]) + 1:09d}"
+        name = self._next_version(spec)
         written, highest = self._write(spec, rows, name, self.highest(spec))
+        self._make_current(spec, name, highest, description)
+        return written
+
+    def _next_version(self, spec: TableSpec) -> str:
+        latest = max(self._versions(spec), default=_FIRST_VERSION)
+        return f"v{int(latest[1:]) + 1:09d}"
+
+    def _make_current(self, spec: TableSpec, name: str, highest: dict, description: dict) -> None:
         if description:
             self._files.write_text(f"{self._table_folder(spec)}/{name}/{_DESCRIPTION}", json.dumps(description))
         self._files.create_empty(f"{self._table_folder(spec)}/{name}/{_PUBLISHED}")
         self._note_highest(spec, highest)
-        return written
 
-    def _write(self, spec: TableSpec, rows: DataFrame, folder: str, highest: dict) -> tuple[int, dict]:
+    def _write(
+        self, spec: TableSpec, rows: DataFrame, folder: str, highest: dict, in_key_order: bool = False
+    ) -> tuple[int, dict]:
         """Returns the number of rows, and the ``highest`` values with theirs included."""
         rows, seen = self._with_year(spec, rows), Observation()
         years = [ACCIDENT_YEAR] if spec.by_year and ACCIDENT_YEAR in rows.columns else []
         rows = _conform(spec, rows, *(f"coalesce(string({year}), '{UNDATED}') AS {year}" for year in years))
         rows = rows.observe(seen, F.expr("count(*) AS _rows"), *_maxima(spec))
-        writer = rows.sortWithinPartitions(*years, spec.key).write.partitionBy(*years) if years else rows.write
+        rows = rows.sortWithinPartitions(*years, spec.key) if years or in_key_order else rows
+        writer = rows.write.partitionBy(*years) if years else rows.write
         writer.options(**spec.write_options).mode("append").parquet(f"{self._table_folder(spec)}/{folder}")
         totals = seen.get
         return totals.pop("_rows"), _higher(highest, totals)

@@ -7,6 +7,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
@@ -128,5 +129,33 @@ def test_messages_that_were_delivered_once_pass_through_no_aggregate(spark, ware
     assert plans and not any("first(body" in plan for plan in plans)
 
 
+@pytest.mark.parametrize("spec, folders", [(SILVER, 2), (BRONZE, 1)], ids=["by year", "in one folder"])
+def test_compaction_sorts_small_slices_and_still_writes_large_files_in_key_order(
+    warehouse, export, writes, monkeypatch, spec, folders
+):
+    def files() -> list[Path]:
+        return [Path(uri.removeprefix("file:")) for uri in warehouse.read(spec).inputFiles()]
+
+    keys = [number * 7 % 3000 for number in range(3000)]
+    given = export(
+        acidentes=[accident(key, data_inversa=f"{2020 + key % 2}-05-01") for key in keys],
+        acidentes_raw=[bronze_row(key, record()) for key in keys],
+    ).read(spec)
+    warehouse.append(spec, given.repartition(3))
+    monkeypatch.setattr("milepost.sources.tables.SLICE_BYTES", sum(file.stat().st_size for file in files()) // 8)
+    writes.clear()
+    assert warehouse.compact(spec) == (3 * folders, folders)
+
+    sorts = [rows.selectExpr("spark_partition_id() AS task") for _, rows in writes if "Sort" in plan_of(rows)]
+    assert max(count for rows in sorts for _, count in rows.groupBy("task").count().collect()) < len(keys) / 4
+    assert all(ids == sorted(ids) for ids in (pq.read_table(file)["id"].to_pylist() for file in files()))
+
+    limit = max(file.stat().st_size for file in files()) * 3 // 4
+    assert warehouse.compact(spec, limit).files_after > folders
+    assert all(file.stat().st_size <= limit for file in files())
+    assert sorted(Path(warehouse.location(spec).removeprefix("file:")).rglob("*.parquet")) == sorted(files())
+    assert sorted(warehouse.read(spec).collect()) == sorted(given.collect())
+
+
 def test_the_gate_lets_parquet_skip_sound_facts(export):
     assert "Or(IsNull(sk_tempo),LessThan(mortos,0))" in plan_of(post_load_checks(export()))
