@@ -76,7 +76,8 @@ class Normaliser:
             text, origins = _without_extra_spaces(text, origins, self._spec.escape_whitespaces)
         if self._spec.add_dummy_prefix and self._space_is_suffix and lead < len(source):
             return Aligned(text + b" ", np.concatenate([origins, origins[-1:]]))
-        if self._spec.add_dummy_prefix and text:
+        # A source that the rules delete whole keeps its prefix, unless that counts as a surplus space.
+        if self._spec.add_dummy_prefix and (text if self._spec.remove_extra_whitespaces else source):
             return Aligned(b" " + text, np.concatenate([[lead], origins], dtype=np.int32))
         return Aligned(text, origins)
 

@@ -51,6 +51,14 @@ def test_ids_spans_and_decoding_are_the_librarys(variant, parts):
     assert codec.decode(ids) == library.decode(ids.tolist())
 
 
+@pytest.mark.parametrize("variant", ["rules", "rules tidy", "rules suffix", "rules no prefix"])
+def test_a_text_that_the_rules_delete_whole_is_encoded_as_by_the_library(variant):
+    (codec, library), source = codec_and_library(variant), b"\x1f"
+    ((ids, bounds),) = codec.encode([source])
+    pieces = library.encode_as_proto(source).pieces
+    assert list(zip(ids, bounds, bounds[1:])) == [(piece.id, piece.begin, piece.end) for piece in pieces]
+
+
 def test_a_piece_points_at_the_bytes_that_were_rewritten_into_it():
     (codec, library), source = codec_and_library("rules tidy"), "  The   ﬁrst".encode()
     ((ids, bounds),) = codec.encode([source])
