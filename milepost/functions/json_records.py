@@ -12,8 +12,6 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from milepost.functions.binding import let
-
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _RECORD = "map<string,string>"
 
@@ -77,4 +75,6 @@ def _parse_marked(text: Column, kind: str, mark: str) -> Column:
 
 def _first_if(pair: Column, accept: Callable[[Column, Column], Column]) -> Column:
     """The first of exactly two elements, if the two are accepted."""
-    return let(pair, lambda both: F.when(F.size(both) == 2, F.when(accept(both[0], both[1]), both[0])))
+    # Unlike a transform, a filter hands its element on without copying it.
+    accepted = F.filter(F.array(pair), lambda both: F.when(F.size(both) == 2, accept(both[0], both[1])))
+    return F.get(accepted, 0)[0]

@@ -34,8 +34,13 @@ _SOURCE_NAMES = {ACCIDENT_NO: "id"}
 
 
 def with_stripped_texts(rows: DataFrame, fields: Collection[str]) -> DataFrame:
-    """Add one column of stripped text per field of the ``record`` map, and the record's ``name_index``."""
-    return compute_once(rows, name_index=name_index(F.col("record"))).select("*", *map(_stripped, fields))
+    """Add one column of stripped text per field of the ``record`` map, and the record's ``name_index``.
+
+    That index isn't worked out again for rows that bring it as ``known_index``.
+    """
+    index = name_index(F.col("record"))
+    index = F.coalesce("known_index", index) if "known_index" in rows.columns else index
+    return compute_once(rows, name_index=index).select("*", *map(_stripped, fields))
 
 
 def typed_value(field: str, text: Column) -> Column:
@@ -56,7 +61,8 @@ def typed_value(field: str, text: Column) -> Column:
 
 def clean_records(rows: DataFrame, fields: Collection[str] = ACCIDENT_FIELDS) -> DataFrame:
     """Replace the ``record`` map by the cleaned fields. Undated records are still there."""
-    return with_stripped_texts(rows, fields).select(*rows.drop("record").columns, *map(_cleaned, fields))
+    others = rows.drop("record", "known_index").columns
+    return with_stripped_texts(rows, fields).select(*others, *map(_cleaned, fields))
 
 
 def clean_columns(rows: DataFrame) -> DataFrame:

@@ -129,10 +129,10 @@ def _portions(files: DataFrame) -> Iterator[list[LandedFile]]:
 
 def _ingest_portion(warehouse: Warehouse, files: Sequence[LandedFile], max_records: int) -> Counter:
     """Store, publish and list the files. Returns the number of new records by source year."""
-    spark = warehouse.spark
+    spark, is_theirs = warehouse.spark, F.col("source_file").isin([file.name for file in files])
 
     def of_these_files(spec: TableSpec) -> DataFrame:
-        rows = warehouse.read(spec, lineage=True).where(F.col("source_file").isin([file.name for file in files]))
+        rows = warehouse.read(spec, lineage=True).where(is_theirs)
         return rows if spec is QUEUE else rows.fillna(1, ["edition"])
 
     def extents(spec: TableSpec, ordinal: str, digest: str) -> dict[str, _Extent]:
@@ -157,12 +157,15 @@ def _ingest_portion(warehouse: Warehouse, files: Sequence[LandedFile], max_recor
     for entry in plan:
         before = listed.get(entry["source_file"], _Extent())
         last_listed = before.last_ordinal if before.edition == entry["edition"] else 0
-        starts[entry["source_file"]] = entry["edition"], last_listed
+        if last_listed + 1 != entry["first_ordinal"]:
+            starts[entry["source_file"]] = entry["edition"], last_listed
         resumes |= last_listed + 1 < entry["first_ordinal"]
         by_year[entry["source_year"]] += entry["last_ordinal"] - last_listed
 
+    # Every record searches this map from its start, so it holds only the files on which the list and bronze disagree.
     start = F.from_json(F.lit(json.dumps(starts)), "map<string,array<bigint>>")[F.col("source_file")]
-    unlisted = of_these_files(BRONZE).where((F.col("edition") == start[0]) & (F.col("row_ordinal") > start[1]))
+    past_start = (F.col("edition") == start[0]) & (F.col("row_ordinal") > start[1])
+    unlisted = of_these_files(BRONZE).where(F.when(start.isNull(), F.col("id") > last_id).otherwise(past_start))
     if resumes:
         unlisted = not_yet_stored(unlisted, of_these_files(QUEUE).select(F.explode("record_ids").alias("id")), ["id"])
     warehouse.append(QUEUE, pack_messages(unlisted if resumes else unlisted.where(F.col("id") > last_id)))

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milepost.functions.json_records import is_json, parse_records
+from milepost.functions.record_fields import name_index
 from milepost.operators.shaping import compute_once
 from milepost.plans.cleaning import IS_DATED, clean_records
 from milepost.schema import ACCIDENT_FIELDS
@@ -40,9 +41,15 @@ def judge(messages: DataFrame) -> DataFrame:
 
 
 def open_records(judged: DataFrame, *columns: str) -> DataFrame:
-    """One row per record, with its ``record_no`` from 1. A message without any keeps a row of nulls."""
-    opened = judged.select(*columns, F.posexplode_outer("records").alias("place", "record"))
-    return opened.selectExpr(*columns, "place + 1 AS record_no", "record")
+    """One row per record, with its ``record_no`` from 1. A message without any keeps a row of nulls.
+
+    The names of a message's first record are normalized once, as the ``known_index`` of all that share them.
+    """
+    first = F.get("records", 0)
+    usual = {"usual_names": F.map_keys(first), "usual_index": name_index(first)}
+    opened = judged.withColumns(usual).select(*columns, *usual, F.posexplode_outer("records").alias("place", "record"))
+    known_index = "IF(map_keys(record) = usual_names, usual_index, NULL) AS known_index"
+    return opened.selectExpr(*columns, "place + 1 AS record_no", "record", known_index)
 
 
 def dated_records(messages: DataFrame, fields: Iterable[str], *columns: str) -> DataFrame:

@@ -47,6 +47,13 @@ def test_a_bad_message_is_set_aside_and_the_rest_are_loaded_backed_up_and_record
     assert tuples(error_counts(warehouse.read(RUN_LEDGER)), "error_type", "errors") == [("invalid_json", 1)]
 
 
+def test_the_records_of_one_message_may_differ_in_their_names(warehouse, export):
+    day = {" Data Inversa ": "2021-05-01"}
+    records = [{**day, "UF": "SP"}, {"UF": "MG", **day}, {}, {**day, "br": "RJ"}, {**day, "UF": "BA"}]
+    consume_queue(warehouse, export(queue_messages=[message(1, records)]))
+    assert tuples(warehouse.read(SILVER), "id", "uf") == [(1, "SP"), (2, "MG"), (3, None), (4, "BA")]
+
+
 def test_no_backup_is_written_without_a_good_message(warehouse, export, tmp_path):
     consume_queue(warehouse, export(queue_messages=[message(1, CUT_OFF)]))
     assert not Path(tmp_path, "warehouse", "backups").exists()

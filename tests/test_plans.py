@@ -78,6 +78,12 @@ def test_lines_reach_bronze_without_a_shuffle(warehouse, tmp_path, writes):
     assert scan and "Exchange" not in above_the_scan
 
 
+def test_new_records_reach_the_queue_without_a_search_through_the_names_of_all_files(warehouse, tmp_path, writes):
+    ingest_years(warehouse, land(tmp_path / "in", "acidentes_2021.csv", "n", "1"))
+    assert "keys: [acidentes_2021.csv]" not in plan_of(last_write(writes, QUEUE))
+    assert warehouse.read(QUEUE, lineage=True).select("record_ids").collect() == [([1],)]
+
+
 def test_cleaning_parses_a_record_once(warehouse, export, writes):
     replay_bronze(warehouse, export(acidentes_raw=[bronze_row(1, record())]).read(BRONZE))
     assert plan_of(last_write(writes, SILVER)).count("from_json") == 1
